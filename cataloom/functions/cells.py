@@ -66,9 +66,11 @@ CONVERSIONS = {
 def cells_as_map(cells: Column) -> Column:
     """A record's named cells in order, missing values as null; of equal names the last stays."""
     names = cells["name"]
-    plain = F.size(F.array_distinct(names)) == F.size(cells)
-    last_of_name = F.filter(
-        cells, lambda cell, at: ~F.array_contains(F.slice(names, at + 2, F.size(cells)), cell["name"]).eqNullSafe(True)
-    )
-    named = F.filter(F.when(plain, cells).otherwise(last_of_name), lambda cell: cell["name"].isNotNull())
-    return F.map_from_entries(F.transform(named, lambda cell: F.struct(cell["name"], present(cell["value"]))))
+
+    def is_last_of_name(cell: Column, at: Column) -> Column:
+        return F.array_position(F.reverse(names), cell["name"]) == F.size(cells) - at
+
+    # Most records have neither a repeated nor a null name and skip the search for them.
+    is_plain = F.size(F.array_union(names, F.array(F.lit(None)))) > F.size(cells)
+    kept = F.when(is_plain, cells).otherwise(F.filter(cells, is_last_of_name))
+    return F.map_from_entries(F.transform(kept, lambda cell: F.struct(cell["name"], present(cell["value"]))))

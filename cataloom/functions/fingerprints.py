@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fingerprint(*values: Column | str) -> Column:
+def fingerprint(*columns: str) -> Column:
     """A fingerprint of a row's values, in which null differs from every value and keeps its place."""
-    parts = [part for value in values for part in (F.isnull(value), value)]
-    return F.struct(F.xxhash64(F.lit(0), *parts).alias("low"), F.xxhash64(F.lit(1), *parts).alias("high"))
+    parts = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
+    return F.expr(f"struct(xxhash64(0, {parts}) AS low, xxhash64(1, {parts}) AS high)")
 
 
 def set_fingerprint(member: Column) -> Column:

@@ -47,3 +47,14 @@ def has_content(text: Column | str) -> Column:
 def lowered(*names: str) -> list[Column]:
     """The named columns in lower case, under their own names."""
     return [F.lower(name).alias(name) for name in names]
+
+
+def captured(text: Column | str, pattern: str) -> Column:
+    """What the pattern's first group captures over the whole text; its other matches are only skipped."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+
+
+def unquoted(token: Column, closing: str, opening_length: int = 1) -> Column:
+    """A token's value: without its delimiters, and with each doubled closing character as one."""
+    inner = token.substr(F.lit(opening_length + 1), F.length(token) - (opening_length + 1))
+    return F.replace(inner, F.lit(closing * 2), F.lit(closing))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ID_LANES = 1 << 16
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
@@ -21,13 +19,19 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle and nothing later relies on the join's partitioning. A plain join to an aggregate by
-    the same key meets neither condition; joining on a packed copy of the key meets both.
-    Whether `details` is small enough to broadcast is left to Spark, which knows its size.
+    the same key meets neither condition. A null-safe join meets both, because Spark partitions it
+    by expressions of its own. Whether `details` is broadcast is left to Spark's size check.
     """
-    packed = F.struct(*keys).alias("packed_key")
-    extra = [name for name in details.columns if name not in keys]
-    joined = rows.select("*", packed).join(details.select(packed, *extra), "packed_key", how)
-    return joined.drop("packed_key")
+    sought = {key: f"sought_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in sought.items()))
+    renamed = details.toDF(*(sought.get(name, name) for name in details.columns))
+    joined = rows.join(renamed, same_key, how)
+    return joined if how in ("semi", "anti") else joined.drop(*sought.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates over each row's group. Unlike a window, this never gathers a group in one task."""
+    return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -40,18 +44,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _one_per_key(rows, keys, F.max_by, order_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order_by: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order_by)).alias("picked"))
-    return picked.select(*keys, "picked.*")
-
-
-def new_id(unique_key: Sequence[str], above: Column | int) -> Column:
-    """An id greater than `above` that differs between rows with different `unique_key` values.
-
-    Rows are hashed into lanes and numbered within each, so no task sees them all. The ids have
-    gaps but depend on the data alone, so a task that is run again hands out the same ones.
-    """
-    lane = F.pmod(F.xxhash64(*unique_key), F.lit(ID_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*unique_key)).cast("bigint") - 1
-    return turn * ID_LANES + lane + 1 + above
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order_by: Sequence[str]
+) -> DataFrame:
+    # One aggregate per column lets Spark prune the columns that nobody reads afterwards. They all
+    # come from the same row as long as rows that tie in `order_by` are copies.
+    order = order_by[0] if len(order_by) == 1 else F.struct(*order_by)
+    return rows.groupBy(*keys).agg(*(pick(name, order).alias(name) for name in rows.columns if name not in keys))

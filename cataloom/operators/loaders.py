@@ -1,11 +1,13 @@
 """Turn parser records into the rows of the catalog's child tables.
 
-The loaders keep every row, valid or not, and pass through all columns of their input that don't
-describe the record itself, so a caller can stamp records with their file first.
+The loaders keep every row, valid or not. Each row starts with its `stamp`: the scan's id, plus any
+other columns that the scan determines, such as its file's id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,14 @@ from cataloom.functions.cells import CONVERSIONS, cells_as_map, name_index, pick
 from cataloom.operators.groups import lookup
 from cataloom.tables import CALC_TABLES, DUMPED_FRAMES, METADATA, ROW_COUNT, STATISTICS, Field, Table
 
-RECORD_KEY = ["scan_id", "extract_name", "ordinal"]
+RECORD_KEY = ("scan_id", "extract_name", "ordinal")
+SCAN_STAMP = ("scan_id",)
 
 # What a setting's key reads without any key cell, and what a missing key or listed value reads.
 UNKNOWN_KEY = "unknown"
 NONE_TEXT = "None"
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Each record once, however often it was delivered."""
-    return records.select(*RECORD_KEY, "cells").distinct()
-
-
 def in_frame(records: DataFrame, table: Table) -> DataFrame:
     """The records of the frame that feeds `table`."""
     return records.where(F.col("extract_name") == table.frame)
@@ -40,13 +38,14 @@ def cell_for(field: Field) -> Column:
     return pick_cell(F.col("cells"), F.col("cell_index"), [name.lower() for name in field.spellings])
 
 
-def frame_rows(records: DataFrame, table: Table) -> DataFrame:
+def frame_rows(records: DataFrame, table: Table, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """One typed row of `table` per record of its frame."""
-    carried = [name for name in records.columns if name not in ("extract_name", "cells")]
-    picked = indexed(in_frame(records, table)).select(
-        *carried, *(cell_for(field).alias(field.name) for field in table.value_fields)
+    fields = table.value_fields
+    return (
+        indexed(in_frame(records, table))
+        .select(*stamp, "ordinal", *(cell_for(field).alias(field.name) for field in fields))
+        .select(*stamp, "ordinal", *(_typed(field).alias(field.name) for field in fields))
     )
-    return picked.select(*carried, *(_typed(field).alias(field.name) for field in table.value_fields))
 
 
 def _typed(field: Field) -> Column:
@@ -57,9 +56,9 @@ def _typed(field: Field) -> Column:
     return value
 
 
-def listed_tables(scans: DataFrame) -> DataFrame:
+def listed_tables(scans: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """One row per entry of each scan's table list."""
-    return scans.select("scan_id", F.posexplode("table_names").alias("ordinal", "table_name"))
+    return scans.select(*stamp, F.posexplode("table_names").alias("ordinal", "table_name"))
 
 
 def table_facts(records: DataFrame, frames: tuple[Table, ...] = (STATISTICS, CALC_TABLES)) -> DataFrame:
@@ -93,65 +92,63 @@ def table_facts(records: DataFrame, frames: tuple[Table, ...] = (STATISTICS, CAL
     )
 
 
-def table_rows(scans: DataFrame, records: DataFrame) -> DataFrame:
+def table_rows(scans: DataFrame, records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """The listed tables of distinct scans, each with its calculated flag and row count."""
-    named = F.col("table_name").isNotNull()
-    return lookup(listed_tables(scans), table_facts(records), ["scan_id", "table_name"]).select(
-        "scan_id",
+    return lookup(listed_tables(scans, stamp), table_facts(records), ["scan_id", "table_name"]).selectExpr(
+        *stamp,
         "ordinal",
         "table_name",
-        (named & F.col("is_calculated_table").eqNullSafe(True)).alias("is_calculated_table"),
-        F.when(named, F.col("table_row_count")).alias("table_row_count"),
+        "table_name IS NOT NULL AND is_calculated_table IS TRUE AS is_calculated_table",
+        "if(table_name IS NULL, NULL, table_row_count) AS table_row_count",
     )
 
 
-def listed_settings(scans: DataFrame, records: DataFrame) -> DataFrame:
+def listed_settings(scans: DataFrame, records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """The settings of scans whose parser gave them as a list and not as a frame."""
-    entries = scans.select("scan_id", F.posexplode("metadata").alias("ordinal", "entry")).select(
-        "scan_id",
+    entries = scans.select(*stamp, F.posexplode("metadata").alias("ordinal", "entry")).select(
+        *stamp,
         "ordinal",
         F.coalesce("entry.name", F.lit(NONE_TEXT)).alias("metadata_key"),
         F.coalesce("entry.value", F.lit(NONE_TEXT)).alias("metadata_value"),
     )
     framed = in_frame(records, METADATA).select("scan_id").distinct()
-    return lookup(entries, framed, ["scan_id"], "left_anti")
+    return lookup(entries, framed, ["scan_id"], "anti")
+
+
+def setting_rows(scans: DataFrame, records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
+    """Each scan's settings, from its frame or else from its list."""
+    return frame_rows(records, METADATA, stamp).unionByName(listed_settings(scans, records, stamp))
 
 
-def raw_dumps(records: DataFrame) -> DataFrame:
+def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """Each dumped frame of each scan as one JSON array, with counts of what the array holds.
 
     Records are rendered where they are read, so only finished text is shuffled. A dump is one
     value, which makes one frame of one file the largest thing that a task has to hold.
     """
-    members = F.col("members")
     rendered = (
         records.where(F.col("extract_name").isin(*DUMPED_FRAMES))
-        .select(*RECORD_KEY, cells_as_map(F.col("cells")).alias("members"))
-        .select(
-            "scan_id",
+        .select(*stamp, "extract_name", "ordinal", cells_as_map(F.col("cells")).alias("members"))
+        .selectExpr(
+            *stamp,
             "extract_name",
-            F.struct(
-                "ordinal",
-                F.to_json(members).alias("json"),
-                F.size(members).alias("members"),
-                (F.size(members) - F.size(F.array_compact(F.map_values(members)))).alias("nulls"),
-            ).alias("object"),
+            """struct(
+                ordinal,
+                to_json(members) AS json,
+                size(members) AS members,
+                size(filter(map_values(members), value -> value IS NULL)) AS nulls
+            ) AS object""",
         )
     )
-    objects = F.col("objects")
-
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
     return (
-        rendered.groupBy("scan_id", "extract_name")
+        rendered.groupBy(*stamp, "extract_name")
         .agg(F.sort_array(F.collect_set("object")).alias("objects"))
-        .select(
-            "scan_id",
+        .selectExpr(
+            *stamp,
             "extract_name",
-            F.concat(F.lit("["), F.array_join(objects["json"], ","), F.lit("]")).alias("extract_json"),
-            F.size(objects).cast("bigint").alias("records"),
-            total(objects["members"]).alias("members"),
-            total(objects["nulls"]).alias("null_members"),
+            "concat('[', array_join(objects.json, ','), ']') AS extract_json",
+            "bigint(size(objects)) AS records",
+            "aggregate(objects.members, 0L, (total, count) -> total + count) AS members",
+            "aggregate(objects.nulls, 0L, (total, count) -> total + count) AS null_members",
         )
     )

@@ -1,8 +1,11 @@
-"""Positions and running totals within groups that may be too large for one task.
+"""Positions, running totals and predecessors within groups that may be too large for one task.
 
 A window over a key sends all of that key's rows to one task. Here each group is cut into
-consecutive blocks instead: the window runs inside a block, and the totals of the earlier blocks
-are added from a table with one row per block.
+consecutive blocks instead: the window runs inside a block, and what the earlier blocks contribute
+is joined in from a table with one row per block.
+
+`order_by` must leave no ties, and `block` must never decrease along it. Without a `block`, the
+blocks are the partitions of a range shuffle, which are even whatever the data looks like.
 """
 
 from __future__ import annotations
@@ -14,60 +17,79 @@ from pyspark.sql import functions as F
 
 from cataloom.session import checkpoint
 
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 20_000
 
 
 def block_of(counter: str) -> Column:
     """The block of a row that a counter without repeats already orders."""
-    return F.floor(F.col(counter) / BLOCK_ROWS)
+    return F.expr(f"{counter} div {BLOCK_ROWS}")
 
 
-def running_totals(
+def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str],
-    totals: dict[str, Column],
+    name: str,
+    value: Column,
     block: Column | None = None,
 ) -> DataFrame:
-    """Add, for each entry of `totals`, its sum over the key's rows up to and including this one.
-
-    `order_by` must leave no ties. `block` must never decrease along it; without one, the blocks
-    are the partitions of a range shuffle, which are even whatever the data looks like.
-    """
-    if block is None:
-        ranged = rows.repartitionByRange(*keys, *order_by)
-        blocked = checkpoint(ranged.withColumn("block", F.spark_partition_id()))
-    else:
-        blocked = rows.withColumn("block", block)
+    """Add `name`, the sum of `value` over the key's rows up to and including this one."""
+    blocked = _in_blocks(rows, keys, order_by, block)
     place = [*keys, "block"]
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*place)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*place, F.struct(*(F.sum(n).over(earlier_blocks).alias(n) for n in totals)).alias("carried"))
-        .where(F.coalesce(*(F.col("carried")[name] for name in totals)).isNotNull())
+        .agg(F.sum(value).alias("total"))
+        .select(*place, F.sum("total").over(earlier).alias("carried"))
+        .where("carried IS NOT NULL")
     )
     so_far = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+        blocked.withColumn(name, F.sum(value).over(so_far))
         .join(carried, place, "left")
-        .withColumns({n: F.col(n) + F.coalesce(F.col("carried")[n], F.lit(0)) for n in totals})
+        .withColumn(name, F.expr(f"{name} + coalesce(carried, 0)"))
         .drop("block", "carried")
     )
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    name: str = "position",
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add `position`, each row's place from 1 among the rows of its key."""
-    return running_totals(rows, keys, order_by, {"position": F.lit(1)}, block)
+    """Add `name`, each row's place from 1 among the rows of its key."""
+    return with_running_total(rows, keys, order_by, name, F.lit(1), block)
 
 
-def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], offset: int, values: dict[str, Column | str]
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    name: str,
+    column: str,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add `values` from the row `offset` positions further on: lead and lag without a window."""
-    shifted = rows.withColumns({name: F.col(v) if isinstance(v, str) else v for name, v in values.items()})
-    neighbours = shifted.select(*keys, (F.col("position") - offset).alias("position"), *values)
-    return rows.join(neighbours, [*keys, "position"], "left")
+    """Add `name`, the preceding row's value in a `column` without nulls; a key's first row gets null."""
+    blocked = _in_blocks(rows, keys, order_by, block)
+    place = [*keys, "block"]
+    carried = (
+        blocked.groupBy(*place)
+        .agg(F.max_by(column, F.struct(*order_by)).alias("last"))
+        .select(*place, F.lag("last").over(Window.partitionBy(*keys).orderBy("block")).alias("carried"))
+        .where("carried IS NOT NULL")
+    )
+    return (
+        blocked.withColumn(name, F.lag(column).over(Window.partitionBy(*place).orderBy(*order_by)))
+        .join(carried, place, "left")
+        .withColumn(name, F.coalesce(name, "carried"))
+        .drop("block", "carried")
+    )
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column | None) -> DataFrame:
+    if block is not None:
+        return rows.withColumn("block", block)
+    # Range bounds come from a sample, so the blocks are stored once for both of their readers.
+    return checkpoint(rows.repartitionByRange(*keys, *order_by).withColumn("block", F.spark_partition_id()))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import file_name
-from cataloom.operators.groups import new_id, union_all
+from cataloom.operators.ids import new_id
 from cataloom.operators.scans import SCAN_ORDER, is_registrable, last_scans
 from cataloom.tables import PENDING, SUCCESS, UNREGISTERED
 
@@ -52,27 +52,24 @@ def final_entries(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def with_file_ids(entries: DataFrame, registry: DataFrame, highest_id: Column | int) -> DataFrame:
-    """Add `file_id` and `is_new`: a known path keeps its id, a new one gets one above `highest_id`."""
-    matched = entries.join(registry.select("file_path", "file_id"), "file_path", "left")
-    return matched.withColumns(
+def with_file_ids(entries: DataFrame, registry: DataFrame, taken_up_to: int = 0) -> DataFrame:
+    """Add `file_id` and `action`: a known path is updated and keeps its id, a new one is inserted.
+
+    New ids lie above those of the registry and above `taken_up_to`.
+    """
+    highest = F.greatest(registry.agg(F.max("file_id")).scalar(), F.lit(taken_up_to))
+    return entries.join(registry.select("file_path", "file_id"), "file_path", "left").withColumns(
         {
-            "is_new": F.isnull("file_id"),
-            "file_id": F.coalesce("file_id", new_id(["file_path"], highest_id)),
+            "action": F.when(F.isnull("file_id"), "inserted").otherwise("updated"),
+            "file_id": F.coalesce("file_id", new_id("file_path", highest)),
         }
     )
 
 
-def upsert(registry: DataFrame, entries: DataFrame, highest_id: Column | int) -> DataFrame:
+def upsert(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """The whole registry after `entries`, with each row's `action`: updated, inserted or kept."""
-    changed = with_file_ids(entries, registry, highest_id)
-    kept = registry.join(entries.select("file_path"), "file_path", "left_anti")
-    return union_all(
-        [
-            changed.withColumn("action", F.when(F.col("is_new"), "inserted").otherwise("updated")).drop("is_new"),
-            kept.withColumn("action", F.lit("kept")),
-        ]
-    )
+    kept = registry.join(entries, "file_path", "anti").withColumn("action", F.lit("kept"))
+    return with_file_ids(entries, registry).unionByName(kept)
 
 
 def compare_with_registry(latest: DataFrame, registry: DataFrame, how: str) -> DataFrame:
@@ -80,9 +77,7 @@ def compare_with_registry(latest: DataFrame, registry: DataFrame, how: str) -> D
 
     The change is unseen, new, changed, retry (same bytes, but never loaded) or unchanged.
     """
-    stored = registry.select(
-        "file_path", "file_id", F.col("file_hash").alias("stored_hash"), F.col("status").alias("stored_status")
-    )
+    stored = registry.selectExpr("file_path", "file_id", "file_hash AS stored_hash", "status AS stored_status")
     change = (
         F.when(F.isnull("file_hash"), "unseen")
         .when(F.isnull("file_id"), "new")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import exceeds, file_name, name_matches
-from cataloom.operators.groups import last_per_key
+from cataloom.operators.groups import last_per_key, lookup
 from cataloom.operators.loaders import NONE_TEXT
 from cataloom.operators.validation import find_violations
 from cataloom.tables import (
@@ -21,7 +21,7 @@ from cataloom.tables import (
     UNREGISTERED,
 )
 
-SCAN_ORDER = ["started_at", "scan_id"]
+SCAN_ORDER = ("started_at", "scan_id")
 
 
 def describe_scans(file_scans: DataFrame, pattern: str) -> DataFrame:
@@ -42,6 +42,11 @@ def describe_scans(file_scans: DataFrame, pattern: str) -> DataFrame:
     )
 
 
+def readable_scans(file_scans: DataFrame, pattern: str) -> DataFrame:
+    """The described scans that got hold of their file's bytes."""
+    return describe_scans(file_scans, pattern).where("is_readable")
+
+
 def is_registrable() -> Column:
     """Whether the file could be read and its path and name fit the registry."""
     return (
@@ -97,7 +102,7 @@ def judge_scans(scans: DataFrame, records: DataFrame) -> DataFrame:
     refused = (status == SUCCESS) & F.isnotnull("violations")
     explanation = F.format_string("%d value(s) refused, first %s", "violations", "first_violation")
     return (
-        answered.distinct()
+        answered.dropDuplicates(["scan_id"])
         .join(refusals, "scan_id", "left")
         .withColumns(
             {
@@ -115,4 +120,9 @@ def successful_scans(file_scans: DataFrame, records: DataFrame, pattern: str) ->
     scans = describe_scans(file_scans, pattern)
     parsed = scans.where(is_registrable() & F.isnotnull("finished_at") & F.isnull("error_kind"))
     refused = find_violations(parsed, records).select("scan_id").distinct()
-    return parsed.select("file_path", *SCAN_ORDER).distinct().join(refused, "scan_id", "left_anti")
+    return parsed.select("file_path", *SCAN_ORDER).distinct().join(refused, "scan_id", "anti")
+
+
+def records_of(scans: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that belong to one of the scans."""
+    return lookup(records, scans.select("scan_id"), ["scan_id"], "semi")

@@ -6,6 +6,8 @@ checked as data. A violation then fails its own scan and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ BAD_VALUE = "bad_value"
 _MOST_SPELLINGS = max(len(field.spellings) for table in FRAME_TABLES for field in table.fields)
 
 
-def field_cells(records: DataFrame, wanted=lambda field: True) -> DataFrame:
+def field_cells(records: DataFrame, wanted: Callable[[Field], bool] = lambda field: True) -> DataFrame:
     """One row per record and catalog field of its frame, with the field's `spec` and its `cell`.
 
-    The declarations are joined in as a literal, so one small expression serves all frames in a
+    The declarations travel as a literal, so one small expression serves all frames in a
     single pass over the records.
     """
     specs = ", ".join(
@@ -75,7 +77,7 @@ def _text_violations(rows: DataFrame, table: Table, name: str) -> DataFrame:
 def _row_count_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
     unreadable = table_facts(records, (STATISTICS,)).where(F.col("has_count") & F.isnull("table_row_count"))
     named = listed_tables(scans).where(F.isnotnull("table_name"))
-    affected = lookup(named, unreadable, ["scan_id", "table_name"], "left_semi")
+    affected = lookup(named, unreadable, ["scan_id", "table_name"], "semi")
     return _broken(affected, F.lit(TABLES.name), F.lit(ROW_COUNT.name), F.lit(BAD_VALUE))
 
 

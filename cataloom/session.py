@@ -4,44 +4,43 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.sources.filesystem import FileSystem
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs are tuned for; `settings` override them."""
     builder = SparkSession.builder.appName("cataloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints; a local session may leave it unset."""
+    """The folder that the session names for checkpoints; only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cataloom-")
-    if not context.getCheckpointDir():
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -67,11 +66,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark jobs side by side, so that small ones don't idle the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [run.result() for run in runs]

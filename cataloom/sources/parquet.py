@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cataloom.session import new_folder
-from cataloom.tables import Table
+from cataloom.sources.filesystem import FileSystem
+from cataloom.tables import RECORDS, SCANS, Table
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    return FileSystem(spark, folder).exists(table_path(folder, table.name))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table with its declared schema; nothing is inferred."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table.name))
 
 
+def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A harvest's raw input: the scans of files, and the records that the parser returned."""
+    return read_table(spark, data_dir, SCANS), read_table(spark, data_dir, RECORDS)
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
+def literal_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A job's own short lists, such as the names of its tables, as columns."""
+    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

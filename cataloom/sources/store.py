@@ -4,8 +4,9 @@ Parquet has no transactions, so a commit writes new folders and then names them
 manifest, `commits/<version>.json`. Readers follow the newest manifest and never see the folders
 of a run that died. Nothing is overwritten or deleted.
 
-Small tables are rewritten whole. A large one gets a layer instead, holding the new rows and the
-keys that they replace, so a harvest costs what it changes and not what the catalog holds.
+Small tables are rewritten whole. A large one keeps its base and gets an increment, holding the new
+rows and the keys that they replace, so a harvest costs what it changes and not what the catalog
+holds. Every so often a rewrite folds the increments back in.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 from cataloom.operators.groups import lookup, union_all
 from cataloom.session import in_parallel
 from cataloom.sources.filesystem import FileSystem
-from cataloom.sources.parquet import empty_table, read_table, table_path
-from cataloom.tables import RAW_EXTRACTS, Table
+from cataloom.sources.parquet import empty_table, has_table, read_table, table_path
+from cataloom.tables import EXPORTED_TABLES, Table
 
 REWRITE_BELOW_BYTES = 256 * 1024 * 1024
-MAX_LAYERS = 16
+MAX_INCREMENTS = 16
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,10 @@ class Change:
     rows: DataFrame
     keys: DataFrame | None = None
 
+    @classmethod
+    def append(cls, rows: DataFrame) -> Change:
+        return cls(rows, keys=rows.limit(0))
+
 
 class TableStore:
     """The tables at `root` as of its newest commit. One writer at a time is expected.
@@ -42,17 +48,10 @@ class TableStore:
     Until a table is first written it has the rows of its plain namesake in `seed_dir`, or none.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        seed_dir: str | None = None,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        self._rewrite_below_bytes = rewrite_below_bytes
         self.version = self._newest_version()
         if self.version:
             self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
@@ -60,77 +59,65 @@ class TableStore:
             seed = seed_dir and FileSystem(spark, seed_dir).qualified(seed_dir)
             self._manifest = {"seed": seed, "tables": {}, "marks": {}}
 
-    def mark(self, name: str, default=None):
+    def mark(self, name: str, default: object = None):
         """A value that was committed together with the tables, such as a stream's progress."""
         return self._manifest["marks"].get(name, default)
 
     def read(self, table: Table) -> DataFrame:
-        layers = self._manifest["tables"].get(table.name)
-        if not layers:
+        parts = [f"{self.root}/{folder}" for folder in self._manifest["tables"].get(table.name, [])]
+        if not parts:
             return self._read_seed(table)
-        rows = [self._read_folder(layer["rows"], table.schema) for layer in layers]
-        if len(layers) == 1:
-            return rows[0]
-        key_schema = f"{table.key} {table.field(table.key).type}"
-        replaced = union_all(
-            self._read_folder(layer["keys"], key_schema).withColumn("newest", F.lit(depth))
-            for depth, layer in enumerate(layers)
-            if depth
-        )
-        newest = replaced.groupBy(table.key).agg(F.max("newest").alias("newest"))
-        stacked = union_all(part.withColumn("depth", F.lit(depth)) for depth, part in enumerate(rows))
-        current = F.col("depth") >= F.coalesce("newest", F.lit(0))
-        return lookup(stacked, newest, [table.key]).where(current).select(*table.columns)
-
-    def commit(self, changes: Mapping[Table, Change], **marks) -> None:
-        """Apply all changes and set the marks in one step."""
+        if len(parts) == 1:
+            return read_table(self.spark, parts[0], table)
+
+        def stacked(kind: Table, start: int) -> DataFrame:
+            numbered = enumerate(parts[start:], start)
+            return union_all(read_table(self.spark, part, kind).withColumn("turn", F.lit(n)) for n, part in numbered)
+
+        replaced = stacked(_replaced_keys(table), 1).groupBy(table.key).agg(F.max("turn").alias("replaced_at"))
+        rows = lookup(stacked(table, 0), replaced, [table.key])
+        return rows.where("turn >= coalesce(replaced_at, 0)").select(*table.columns)
+
+    def commit(self, changes: Mapping[Table, Change], **marks: object) -> None:
+        """Apply all changes and set the marks in one step; raises if another writer got there first."""
         version = self.version + 1
         folder = f"data/{version:08d}-{uuid.uuid4().hex[:8]}"
-        written = in_parallel(
-            self.spark, lambda table: self._write(table, changes[table], folder), changes
-        )
+        written = in_parallel(self.spark, *(partial(self._write, folder, *item) for item in changes.items()))
         manifest = {
             "seed": self._manifest["seed"],
-            "tables": self._manifest["tables"] | {t.name: layers for t, layers in zip(changes, written)},
+            "tables": self._manifest["tables"] | {table.name: parts for table, parts in zip(changes, written)},
             "marks": self._manifest["marks"] | marks,
         }
         self._files.create_text(self._manifest_path(version), json.dumps(manifest, indent=1))
         self.version, self._manifest = version, manifest
 
-    def _write(self, table: Table, change: Change, folder: str) -> list[dict[str, str]]:
-        """Write one table's change and return the layers that the table then consists of."""
+    def _write(self, folder: str, table: Table, change: Change) -> list[str]:
+        """Write one table's change and return the folders that the table then consists of."""
+        target = f"{self.root}/{folder}"
         rows = change.rows.select(*table.columns)
-        layers, layer = [], {"rows": table_path(folder, table.name)}
+        kept = []
         if change.keys is not None:
             keys = change.keys.select(table.key)
-            if self._takes_layer(table):
-                layers = self._manifest["tables"][table.name]
-                layer["keys"] = table_path(folder, f"{table.name}_replaced")
-                keys.write.parquet(f"{self.root}/{layer['keys']}")
+            if kept := self._worth_keeping(table):
+                keys.write.parquet(table_path(target, _replaced_keys(table).name))
             else:
-                rows = lookup(self.read(table), keys, [table.key], "left_anti").unionByName(rows)
-        rows.write.parquet(f"{self.root}/{layer['rows']}")
-        return [*layers, layer]
-
-    def _takes_layer(self, table: Table) -> bool:
-        layers = self._manifest["tables"].get(table.name, [])
-        return (
-            0 < len(layers) < MAX_LAYERS
-            and self._files.size(f"{self.root}/{layers[0]['rows']}") >= self._rewrite_below_bytes
-        )
-
-    def _read_folder(self, folder: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+                rows = lookup(self.read(table), keys, [table.key], "anti").unionByName(rows)
+        rows.write.parquet(table_path(target, table.name))
+        return [*kept, folder]
+
+    def _worth_keeping(self, table: Table) -> list[str]:
+        """The table's folders if it is to get an increment, or none if it is to be rewritten."""
+        parts = self._manifest["tables"].get(table.name, [])
+        if not parts or len(parts) > MAX_INCREMENTS:
+            return []
+        base_bytes = self._files.size(table_path(f"{self.root}/{parts[0]}", table.name))
+        return parts if base_bytes >= REWRITE_BELOW_BYTES else []
 
     def _read_seed(self, table: Table) -> DataFrame:
         seed = self._manifest["seed"]
-        # Exports of a catalog often leave out the bulky raw dumps; any other gap is an error.
-        if seed is None or (
-            table is RAW_EXTRACTS
-            and not FileSystem(self.spark, seed).exists(table_path(seed, table.name))
-        ):
-            return empty_table(self.spark, table)
-        return read_table(self.spark, seed, table)
+        if seed and (table in EXPORTED_TABLES or has_table(self.spark, seed, table)):
+            return read_table(self.spark, seed, table)
+        return empty_table(self.spark, table)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}.json"
@@ -146,6 +133,10 @@ class TableStore:
         return version
 
 
+def _replaced_keys(table: Table) -> Table:
+    return Table(f"{table.name}_replaced", (table.field(table.key),))
+
+
 def open_catalog(spark: SparkSession, folder: str) -> TableStore:
     """The catalog that a harvest keeps at `folder`, or else the plain tables that lie there."""
     return TableStore(spark, folder, seed_dir=folder)

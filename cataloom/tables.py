@@ -119,6 +119,7 @@ FILES = Table(
         Field("status", limit=50, required=True),
         Field("error_message"),
     ),
+    key="file_path",
 )
 
 TABLES = _child(
@@ -222,13 +223,14 @@ RAW_EXTRACTS = _child(
     Field("extract_json"),
 )
 
-FRAME_TABLES = (
-    COLUMNS, MEASURES, CALC_TABLES, QUERIES, PARAMETERS, RELATIONSHIPS, STATISTICS, METADATA,
-)
+FRAME_TABLES = (COLUMNS, MEASURES, CALC_TABLES, QUERIES, PARAMETERS, RELATIONSHIPS, STATISTICS, METADATA)
 TYPED_TABLES = (TABLES, *FRAME_TABLES)
 CHILD_TABLES = (*TYPED_TABLES, RAW_EXTRACTS)
 CATALOG_TABLES = (FILES, *CHILD_TABLES)
 
+# Copies of the catalog for other systems leave out the bulky raw dumps.
+EXPORTED_TABLES = (FILES, *TYPED_TABLES)
+
 # Settings are key and value rows already, so only the other frames are also kept as raw JSON.
 DUMPED_FRAMES = tuple(table.frame for table in FRAME_TABLES if table is not METADATA)
 
