@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.sources.footers import read_footers
@@ -18,13 +18,10 @@ DATA_TABLES = ("customer", "orders", "lineitem", "part", "supplier", "events", "
 
 def _footers(spark: SparkSession, data_dir: str, tables: Sequence[str], output_dir: str | None) -> DataFrame:
     """Write the table `file_footers`, which also names each unreadable file, and return the readable ones."""
-    failures = Observation()
-    footers = read_footers(spark, {name: table_path(data_dir, name) for name in tables}).observe(
-        failures, F.count("error").alias("count"), F.expr("min(file_path || ': ' || error) AS example")
-    )
-    stored = deliver(footers, "file_footers", output_dir)
-    if failures.get["count"]:
-        log.warning("%(count)d data file(s) could not be read, such as %(example)s", failures.get)
+    paths = {name: table_path(data_dir, name) for name in tables}
+    stored = deliver(read_footers(spark, paths), "file_footers", output_dir)
+    if failure := stored.where("error IS NOT NULL").first():
+        log.warning("Some data files could not be read, such as %s: %s", failure.file_path, failure.error)
     return stored.where("error IS NULL")
 
 

@@ -6,13 +6,14 @@ values, so each run shows how far the predictions for the `unlabelled` rows can
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, Interaction, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import lowered
@@ -26,16 +27,16 @@ HOLD_OUT_EVERY = 5
 _COLUMN = ("file_id", "table_name", "column_name")
 _TABLE = ("file_id", "table_name")
 
-_KEY_EVIDENCE = {
-    "is_unique": "cardinality >= table_row_count",
-    "is_fullest": "cardinality >= most_values",
-    "uniqueness": "least(coalesce(try_divide(greatest(cardinality, 0), abs(double(table_row_count))), 0), 1)",
+# Each clue has a handful of possible values, and each of those gets a weight of its own.
+_KEY_CLUES = {
+    "uniqueness": "round(least(try_divide(double(cardinality), table_row_count), 1) * 5)",
     "links": "concat_ws('/', is_target IS TRUE, is_source IS TRUE, cardinality >= table_row_count)",
-    "last_word": "concat_ws('/', regexp_extract(column_name, '(id|key|no|ref|code|date|name)$'), cardinality >= most_values)",
-    "kind": "concat_ws('/', data_type, cardinality >= most_values)",
+    "last_word": "concat_ws('/', regexp_extract(column_name, '(id|key|no|ref|code|date|name)$'), is_fullest)",
+    "kind": "concat_ws('/', data_type, is_fullest)",
     "names_table": "contains(translate(column_name, ' _', ''), regexp_replace(table_name, '^dim|[ _0-9]', ''))",
     "is_hidden": "is_hidden",
 }
+_CLUE_SLOTS = 64
 
 # A column stores a few bits per row plus a dictionary entry per distinct value. The guesses assume
 # different entry widths; the regression blends them and corrects them by type and encoding.
@@ -59,17 +60,31 @@ def predict_key_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
     columns = _named(catalog, COLUMNS, "column_id", "data_type", "is_hidden", "is_key")
     evidence = lookup(lookup(lookup(columns, counts, _COLUMN), ends, _COLUMN), _table_sizes(catalog), _TABLE)
-    rows = checkpoint(
-        evidence.selectExpr("column_id", "file_id", "is_key", "double(is_key) AS label", *_aliased(_KEY_EVIDENCE))
+    slots = (f"{n * _CLUE_SLOTS} + pmod(hash(string({clue})), {_CLUE_SLOTS})" for n, clue in enumerate(_KEY_CLUES.values()))
+    rows = evidence.selectExpr("*", "cardinality >= most_values AS is_fullest").selectExpr(
+        "column_id", "file_id", "is_key", "double(is_key) AS label", f"array({', '.join(slots)}) AS slots"
     )
-    hasher = FeatureHasher(inputCols=list(_KEY_EVIDENCE), outputCol="features", numFeatures=1 << 12)
-    learning, others = _split(hasher.transform(rows))
-    if learning.isEmpty():
-        scored = others.withColumn("score", F.lit(0.0))
-    else:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(learning)
-        scored = model.transform(others).withColumn("score", vector_to_array("probability")[1])
-    return scored.selectExpr("column_id", "file_id", "row_set", "is_key", "score", "score >= 0.5 AS predicted_key")
+    learning, others = _split(checkpoint(rows))
+    return others.withColumn("score", _fit_key_score(learning)).selectExpr(
+        "column_id", "file_id", "row_set", "is_key", "score", "score >= 0.5 AS predicted_key"
+    )
+
+
+def _fit_key_score(learning: DataFrame) -> Column:
+    """Fit a logistic regression on `slots` and return its score as a plain expression.
+
+    Rows with the same clues are counted first, so the iterations run over a few thousand weighted
+    cases however many columns the catalog holds.
+    """
+    one_hot = f"transform(sequence(0, {len(_KEY_CLUES) * _CLUE_SLOTS - 1}), n -> double(array_contains(slots, n)))"
+    cases = checkpoint(learning.groupBy("slots", "label").count().sortWithinPartitions("slots", "label"))
+    if cases.isEmpty():
+        return F.lit(0.0)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4, family="binomial")
+    model = regression.fit(cases.withColumn("features", array_to_vector(F.expr(one_hot))))
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    margin = sum((weights[F.col("slots")[n]] for n in range(len(_KEY_CLUES))), F.lit(model.intercept))
+    return F.round(1 / (1 + F.exp(-margin)), 6)
 
 
 def predict_column_size(spark: SparkSession, catalog_dir: str) -> DataFrame:
