@@ -8,7 +8,6 @@ runs to the end and names nothing. The patterns scan in the same way as those fo
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from cataloom.functions.text import captured, unquoted
 CONNECTORS = ("Sql.Database", "Odbc.DataSource", "OData.Feed", "Web.Contents", "File.Contents", "Folder.Files")
 CASELESS_CONNECTOR = "Sql.Database"
 
+# Steps are told apart down to this depth of brackets, several times what query editors write.
 MAX_NESTING = 24
 
 _COMMENT = r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
@@ -39,6 +39,11 @@ def token_value(token: Column) -> Column:
     )
 
 
+def quoted_name(name: Column) -> Column:
+    """The #"name" token that stands for a name."""
+    return F.concat(F.lit('#"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def names(code: Column | str) -> Column:
     """The distinct plain and quoted names in the code, as written."""
     return F.array_distinct(captured(code, f"{_COMMENT}|({_NAME})|{_TEXT}?"))
@@ -67,16 +72,20 @@ def without_comments(code: Column | str) -> Column:
 
 # The functions below take code without comments. They see its structure only as far as it takes
 # to tell steps and arguments apart: brackets nest, and so does `let ... in`.
+_CALL_START = rf"\A\s*+({_WORD})\s*+\("
 _LET, _IN = r"let(?![\w.])", r"in(?![\w.])"
 _FLAT = rf'{_TEXT}?|{_FIELD}|(?!{_LET}|{_IN}){_WORD}|[^"()\[\]{{}},\w.]++'
-_NESTED = reduce(
-    lambda inner, _: rf"(?:[(\[{{]|{_LET})(?:{_FLAT}|,|{inner})*+(?:[)\]}}]|{_IN})?", range(MAX_NESTING), ","
-)
+
+
+def _bracketed(depth: int) -> str:
+    """A pattern for brackets, or a `let ... in`, with all that they hold. Regular expressions can't recurse."""
+    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
+    return rf"(?:[(\[{{]|{_LET})(?:{_FLAT}|,{inner})*+(?:[)\]}}]|{_IN})?"
 
 
 def pieces(code: Column | str) -> Column:
     """Split at the outermost commas: a query into its steps and its result, or a list of arguments."""
-    return captured(code, rf"\A\s*+{_LET}|((?:{_FLAT}|{_NESTED})++)|{_IN}")
+    return captured(code, rf"\A\s*+{_LET}|((?:{_FLAT}|{_bracketed(MAX_NESTING)})++)|{_IN}")
 
 
 def step_parts(piece: str) -> list[Column]:
@@ -88,9 +97,13 @@ def step_parts(piece: str) -> list[Column]:
     ]
 
 
+def starts_with_call(code: Column) -> Column:
+    return code.rlike(_CALL_START)
+
+
 def outer_call(body: str) -> list[Column]:
     """The `function` that a body starts with, or the empty text, and the `arguments` that it gets."""
-    call = rf"(?s)\A({_WORD})\s*+\((.*)\)"
+    call = rf"(?s){_CALL_START}(.*)\)"
     return [
         F.regexp_extract(body, call, 1).alias("function"),
         pieces(F.regexp_extract(body, call, 2)).alias("arguments"),
@@ -113,6 +126,11 @@ def fields(code: Column) -> Column:
     return F.transform(found, lambda field: token_value(F.trim(unquoted(field, "]"))))
 
 
-def record_value(code: Column | str, key: str) -> Column:
-    """The text that a record in the code gives for one of the keys in the pattern `key`, or null."""
-    return token_value(F.get(captured(code, rf"(?:{key})\s*+=\s*+({_TEXT})|{_TEXT}?|{_WORD}"), 0))
+def picked_object(code: Column | str) -> Column:
+    """The table or sheet that the code picks from a source: `dbo.Orders` for `{[Schema="dbo",Item="Orders"]}`."""
+
+    def given(keys: str) -> Column:
+        return token_value(F.get(captured(code, rf"(?:{keys})\s*+=\s*+({_TEXT})|{_TEXT}?|{_WORD}"), 0))
+
+    qualified = F.concat(F.coalesce(F.concat(given("Schema"), F.lit(".")), F.lit("")), given("Item|Name"))
+    return F.when(F.rlike(code, F.lit(r"\{\s*\[")), qualified)

@@ -20,7 +20,15 @@ def row_type(schema: str) -> pa.StructType:
 
 def to_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> list:
+    # NumPy converts many times faster than Arrow itself, but has no null for whole numbers.
+    kind = column.type
+    if pa.types.is_string(kind) or pa.types.is_boolean(kind) or (pa.types.is_integer(kind) and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def to_batches(rows: Iterable[tuple], kind: pa.StructType) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,62 +25,63 @@ MAX_SHARES = 32
 MAX_SIZE_IN_TASK = 200_000
 MAX_UNMERGED_HOPS = 16
 
-_STATE = ("file_id", "origin", "node", "label")
-_WALKED = "file_id bigint, origin array<string>, node string, label string, hops int"
+_PLACE = ("file_id", "node", "label")
+_MOVE = ("next_node", "next_label")
 
 
-def follow(starts: DataFrame, edges: DataFrame, origin: Sequence[str]) -> DataFrame:
+def follow(starts: DataFrame, edges: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """Every `node` that each origin reaches within its `file_id`, with the fewest `hops`, from 0.
 
-    `starts` has file_id, node and the text columns named in `origin`. `edges` has file_id, node and
-    next_node. Both may hold repeats, and cycles are harmless.
+    `starts` has file_id, node and the columns named in `origin`, which tell walks apart. `edges` has
+    file_id, node and next_node. Both may hold repeats, and cycles are harmless.
 
     A walk may also carry a `label`, such as the name that a column has at this point. An edge with
     a `next_label` changes it. Edges with a `label` are for walks with that label only, which then
     take no other edge from that node; one without a next_node is a dead end.
     """
     optional = starts.sparkSession.sql("SELECT string(NULL) AS label, string(NULL) AS next_label LIMIT 0")
-    rows = union_all([starts.withColumn("origin", F.array(*origin)), edges, optional])
-    graph = checkpoint(rows.select(*_STATE, "next_node", "next_label"))
+    parts = [starts.withColumn("is_start", F.lit(True)), edges.withColumn("is_start", F.lit(False)), optional]
+    graph = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *origin))
     sizes = graph.groupBy("file_id").agg(F.count("*").alias("size"))
     largest = sizes.agg(F.max("size")).first()[0] or 0
 
     if largest <= SHARE_SIZE:
-        walked = _walk_in_tasks(graph.withColumn("share", F.lit(0)))
+        walked = _walk_in_tasks(graph.withColumn("share", F.lit(0)), origin)
     else:
         sized = lookup(graph.distinct(), sizes.where(f"size > {SHARE_SIZE}"), ["file_id"]).fillna(1, ["size"])
-        walked = _walk_in_tasks(_shared_out(sized.where(f"size <= {MAX_SIZE_IN_TASK}")))
+        walked = _walk_in_tasks(_shared_out(sized.where(f"size <= {MAX_SIZE_IN_TASK}"), origin), origin)
         if largest > MAX_SIZE_IN_TASK:
-            walked = walked.unionByName(_walk_by_joins(checkpoint(sized.where(f"size > {MAX_SIZE_IN_TASK}"))))
-    unpacked = (f"origin[{at}] AS {name}" for at, name in enumerate(origin))
-    return walked.selectExpr("file_id", *unpacked, "node", "label", "hops")
+            huge = checkpoint(sized.where(f"size > {MAX_SIZE_IN_TASK}"))
+            walked = walked.unionByName(_walk_by_joins(huge, origin))
+    return walked.select("file_id", *origin, "node", "label", "hops")
 
 
-def _shared_out(graph: DataFrame) -> DataFrame:
+def _shared_out(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Give each `share` of a graph some of its origins and a copy of its edges."""
-    shares = f"int(least(ceil(size / {SHARE_SIZE}), {MAX_SHARES}))"
-    return graph.selectExpr(
-        "*", f"explode(if(origin IS NULL, sequence(0, {shares} - 1), array(pmod(hash(origin), {shares})))) AS share"
-    )
+    shares = F.expr(f"int(least(ceil(size / {SHARE_SIZE}), {MAX_SHARES if origin else 1}))")
+    own_share = F.array(F.pmod(F.hash("file_id", *origin), shares))
+    every_share = F.sequence(F.lit(0), shares - 1)
+    return graph.withColumn("share", F.explode(F.when(F.col("is_start"), own_share).otherwise(every_share)))
 
 
-def _walk_in_tasks(graph: DataFrame) -> DataFrame:
-    rows = graph.select("share", *_STATE, "next_node", "next_label")
-    return map_rows(rows.repartition("file_id", "share").sortWithinPartitions("file_id", "share"), _walk, _WALKED)
+def _walk_in_tasks(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
+    rows = graph.select("share", *_PLACE, *_MOVE, "is_start", *origin)
+    walked = ", ".join(f"{name} {kind}" for name, kind in graph.selectExpr(*_PLACE, "0 AS hops", *origin).dtypes)
+    return map_rows(rows.repartition("file_id", "share").sortWithinPartitions("file_id", "share"), _walk, walked)
 
 
 def _walk(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (_, file_id), graph in groupby(rows, key=lambda row: row[:2]):
+    for (_, file_id), graph in groupby(rows, key=itemgetter(0, 1)):
         starts, edges = defaultdict(set), defaultdict(set)
-        for _, _, origin, node, label, next_node, next_label in graph:
-            if origin is None:
-                edges[node, label].add((next_node, next_label))
-            else:
+        for _, _, node, label, next_node, next_label, is_start, *origin in graph:
+            if is_start:
                 starts[tuple(origin)].add((node, label))
+            else:
+                edges[node, label].add((next_node, next_label))
         for origin, frontier in starts.items():
             seen, hops = set(), 0
             while frontier:
-                yield from ((file_id, origin, node, label, hops) for node, label in frontier)
+                yield from ((file_id, node, label, hops, *origin) for node, label in frontier)
                 seen |= frontier
                 frontier = {
                     (next_node, label if next_label is None else next_label)
@@ -90,22 +92,22 @@ def _walk(rows: Iterator[tuple]) -> Iterator[tuple]:
                 hops += 1
 
 
-def _walk_by_joins(graph: DataFrame) -> DataFrame:
-    place = ["file_id", "node", "label"]
-    edges = graph.where("origin IS NULL").select(*place, "next_node", "next_label")
+def _walk_by_joins(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
+    edges = graph.where("NOT is_start").select(*_PLACE, *_MOVE)
     labelled, general = edges.where("label IS NOT NULL"), edges.where("label IS NULL").drop("label")
-    frontier = graph.where("origin IS NOT NULL").selectExpr(*_STATE, "0 AS hops")
+    has_labelled = not labelled.isEmpty()
+
+    def moves(frontier: DataFrame) -> DataFrame:
+        unclaimed = lookup(frontier, labelled, _PLACE, "anti") if has_labelled else frontier
+        moved = lookup(unclaimed, general, ["file_id", "node"], "inner")
+        return moved.unionByName(lookup(frontier, labelled, _PLACE, "inner")) if has_labelled else moved
+
+    arrival = ["file_id", "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops", *origin]
+    frontier = graph.where("is_start").selectExpr(*_PLACE, "0 AS hops", *origin)
     seen = [frontier]
     while not frontier.isEmpty():
-        unclaimed = lookup(frontier, labelled, place, "anti")
-        moves = [lookup(frontier, labelled, place, "inner"), lookup(unclaimed, general, place[:2], "inner")]
-        arrivals = (
-            union_all(moves)
-            .where("next_node IS NOT NULL")
-            .selectExpr("file_id", "origin", "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops")
-            .distinct()
-        )
-        frontier = checkpoint(lookup(arrivals, union_all(seen), _STATE, "anti"))
+        arrivals = moves(frontier).where("next_node IS NOT NULL").selectExpr(*arrival).distinct()
+        frontier = checkpoint(lookup(arrivals, union_all(seen), [*_PLACE, *origin], "anti"))
         seen.append(frontier)
         if len(seen) > MAX_UNMERGED_HOPS:
             seen = [checkpoint(union_all(seen).hint("rebalance"))]

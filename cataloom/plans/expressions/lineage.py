@@ -1,9 +1,8 @@
 """Trace model columns back through the steps of their queries to the columns of outside sources.
 
-Every step of every query is a node. A column walks from its query's result towards the sources,
-and the steps that rename, compute, merge or drop columns say what it is called on the other side.
-Any other step passes columns through from its first argument. Only a step's outermost call is
-interpreted, which is how query editors write them.
+A column walks from its query's result towards the sources, carrying its name as a label. The steps
+that rename, compute, merge or drop columns say what it is called on their other side. Any other
+step passes columns through from the table that it is given.
 """
 
 from __future__ import annotations
@@ -13,155 +12,98 @@ from pyspark.sql import functions as F
 
 from cataloom.functions import query_code as code
 from cataloom.operators.groups import first_per_key, lookup, union_all
+from cataloom.operators.steps import TABLE_MAKERS, query_steps, step_inputs, step_node
 from cataloom.operators.traversal import follow
 from cataloom.plans.expressions.sources import source_calls
 from cataloom.session import checkpoint
 from cataloom.sources.store import open_catalog
 from cataloom.tables import COLUMNS, PARAMETERS, QUERIES
 
-# The functions that make a table from values typed into the query.
-_ENTERED = ("Table.FromRows", "Table.FromRecords", "Table.FromColumns", "Table.FromList")
-
-# A walk that crosses a computed column also visits this node, which no step's name can collide with.
+# A walk that crosses a computed column also visits this node, which no step's node can collide with.
 _COMPUTED = "computed"
 
-# What a step does to single columns, as (name after the step, name before it or null if it had none).
-_RENAMES = """
-    CASE function
-        WHEN 'Table.RenameColumns' THEN
-            transform(first_texts, (name, at) -> array(name, if(at % 2 = 1, first_texts[at - 1], NULL)))
-        WHEN 'Table.SelectColumns' THEN transform(first_texts, name -> array(name, name))
-        WHEN 'Table.RemoveColumns' THEN transform(first_texts, name -> array(name, NULL))
-        WHEN 'Table.DuplicateColumn' THEN array(array(get(second_texts, 0), get(first_texts, 0)))
-        WHEN 'Table.AddColumn' THEN
-            transform(array_append(read_fields, NULL), field -> array(get(first_texts, 0), field))
-        WHEN 'Table.ExpandTableColumn' THEN
-            transform(second_texts, (name, at) -> array(coalesce(get(third_texts, at), name), name))
-    END
+_SOURCE = ("source_query", "connector", "target", "source_object", "source_column")
+
+_DERIVATION = """
+    CASE WHEN query_id IS NULL THEN 'no_query'
+         WHEN is_computed THEN 'computed'
+         WHEN source_query IS NULL THEN 'untraced'
+         WHEN connector IS NULL THEN 'entered'
+         WHEN source_column = column_name THEN 'copied'
+         ELSE 'renamed' END AS derivation
 """
 
 
 def column_source_lineage(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """One row per model column and source column that feeds it, or one row that says why there is none.
+    """Trace each model column to the source columns that can feed it, or say why there is none.
 
     `derivation` is copied, renamed or computed for a column with a source. Without one it is
     entered (typed into the query), computed, no_query (as in a calculated table) or untraced.
     """
     catalog = open_catalog(spark, catalog_dir)
-    queries = first_per_key(catalog.read(QUERIES), ["file_id", "table_name"], ["query_id"])
-    steps = checkpoint(_steps(queries))
-    inputs = checkpoint(_inputs(steps))
-
-    results = queries.groupBy("file_id", F.expr("lower(table_name) AS loads")).agg(F.min("query_id").alias("query_id"))
-    columns = lookup(catalog.read(COLUMNS).withColumn("loads", F.lower("table_name")), results, ["file_id", "loads"])
-    starts = columns.where("query_id IS NOT NULL").selectExpr(
-        "file_id", "string(column_id) AS column_id", "query_id || ':' AS node", "column_name AS label"
-    )
-    ends = _ends(steps, inputs, catalog.read(PARAMETERS))
-    walked = follow(starts, _edges(steps, inputs), ["column_id"]).selectExpr(
-        "bigint(column_id) AS column_id", "file_id", "node", "label AS source_column"
+    queries = catalog.read(QUERIES)
+    steps = query_steps(first_per_key(queries, ["file_id", "table_name"], ["query_id"]))
+    inputs = step_inputs(steps)
+
+    loaders = queries.groupBy("file_id", F.lower("table_name").alias("loads")).agg(F.min("query_id").alias("query_id"))
+    columns = lookup(catalog.read(COLUMNS).withColumn("loads", F.lower("table_name")), loaders, ["file_id", "loads"])
+    starts = columns.where("query_id IS NOT NULL").select(
+        "file_id", "column_id", step_node("").alias("node"), F.col("column_name").alias("label")
     )
+    walked = follow(starts, _edges(steps, inputs), ["column_id"]).withColumnRenamed("label", "source_column")
     arrived = checkpoint(
-        lookup(walked, ends, ["file_id", "node"]).where(f"source_query IS NOT NULL OR node = '{_COMPUTED}'")
+        lookup(walked, _ends(steps, inputs, catalog.read(PARAMETERS)), ["file_id", "node"])
+        .where(f"source_query IS NOT NULL OR node = '{_COMPUTED}'")
+        .select("column_id", *_SOURCE)
+        .distinct()
     )
-
-    source = ["source_query", "connector", "target", "source_object", "source_column"]
-    found = arrived.where("source_query IS NOT NULL").select("column_id", *source).distinct()
-    computed = arrived.where("source_query IS NULL").selectExpr("column_id", "true AS is_computed").distinct()
-    derivation = """
-        CASE WHEN query_id IS NULL THEN 'no_query' WHEN is_computed THEN 'computed'
-             WHEN source_query IS NULL THEN 'untraced' WHEN connector IS NULL THEN 'entered'
-             WHEN source_column = column_name THEN 'copied' ELSE 'renamed' END AS derivation
-    """
+    computed = arrived.where("source_query IS NULL").selectExpr("column_id", "true AS is_computed")
     return (
-        columns.join(found, "column_id", "left")
+        columns.join(arrived.where("source_query IS NOT NULL"), "column_id", "left")
         .join(computed, "column_id", "left")
-        .selectExpr("column_id", "file_id", "table_name", "column_name", derivation, *source)
-    )
-
-
-def _steps(queries: DataFrame) -> DataFrame:
-    """One row per step with its `node`, its call, the names that it takes tables from, and its `renames`."""
-    query = ["file_id", "query_id", "table_name"]
-    calls = (
-        queries.select(*query, F.explode(code.pieces(code.without_comments("expression"))).alias("piece"))
-        .select(*query, *code.step_parts("piece"))
-        .select("*", *code.outer_call("body"))
-    )
-    first, second, third = (F.get("arguments", at) for at in (1, 2, 3))
-    function = F.col("function")
-    return calls.withColumns(
-        {
-            "main": code.operands(F.coalesce(F.get("arguments", 0), "body")),
-            "joined": code.operands(F.when(function.isin("Table.Join", "Table.NestedJoin"), second)),
-            "nested_as": F.get(code.texts(F.when(function == "Table.NestedJoin", F.get("arguments", 4))), 0),
-            "first_texts": code.texts(first),
-            "second_texts": code.texts(second),
-            "third_texts": code.texts(third),
-            "read_fields": code.fields(second),
-        }
-    ).selectExpr(
-        *query,
-        *("step", "query_id || ':' || step AS node", "body", "function", "main", "joined", "nested_as"),
-        "if(function = 'Table.ExpandTableColumn', get(first_texts, 0), NULL) AS expands",
-        f"{_RENAMES} AS renames",
-    )
-
-
-def _inputs(steps: DataFrame) -> DataFrame:
-    """The `input` nodes of each step: an earlier step of its query by that name, or else another query."""
-    named = steps.selectExpr(
-        "file_id", "query_id", "node", "stack(2, NULL, main, nested_as, joined) AS (nested_as, tokens)"
-    ).select("file_id", "query_id", "node", "nested_as", F.explode(F.transform("tokens", code.token_value)).alias("name"))
-    own = steps.selectExpr("query_id", "step AS name", "node AS own_step")
-    others = steps.where("step = ''").selectExpr("file_id", "table_name AS name", "node AS other_query")
-    return (
-        lookup(lookup(named, own, ["query_id", "name"]), others, ["file_id", "name"])
-        .selectExpr("file_id", "query_id", "node", "nested_as", "coalesce(nullif(own_step, node), other_query) AS input")
-        .where("input IS NOT NULL")
+        .selectExpr("column_id", "file_id", "table_name", "column_name", _DERIVATION, *_SOURCE)
     )
 
 
 def _edges(steps: DataFrame, inputs: DataFrame) -> DataFrame:
     """The moves from a step towards its inputs. A merged table waits in a node of its own until expanded."""
-    direct = inputs.where("nested_as IS NULL").select("node", "input")
-    moves = f"""
-        concat(
-            if(function = 'Table.SelectColumns' AND size(renames) > 0, array(), array(array(NULL, input, NULL))),
-            if(function = 'Table.AddColumn', array(array(renames[0][0], '{_COMPUTED}', '')), array()),
-            transform(
-                filter(coalesce(renames, array()), rename -> rename[0] IS NOT NULL),
-                rename -> array(rename[0], nvl2(rename[1], coalesce(query_id || '/' || expands, input), NULL), rename[1])
-            )
-        )
-    """
-    through = (
-        steps.join(direct, "node", "left")
-        .selectExpr("file_id", "node", f"explode({moves}) AS move")
-        .selectExpr("file_id", "node", "move[0] AS label", "move[1] AS next_node", "move[2] AS next_label")
+    fed = steps.join(inputs.where("nested_as IS NULL").select("node", "input"), "node", "left")
+    keeps_listed_only = "function = 'Table.SelectColumns' AND size(renames) > 0"
+    passed = fed.where(f"({keeps_listed_only}) IS NOT TRUE").selectExpr("file_id", "node", "input AS next_node")
+    renamed = fed.withColumn("names", F.explode("renames")).selectExpr(
+        "file_id",
+        "node",
+        "names[0] AS label",
+        "if(names[1] IS NULL, NULL, coalesce(query_id || '/' || expands, input)) AS next_node",
+        "names[1] AS next_label",
+    )
+    computed = steps.selectExpr(
+        "file_id", "node", "computes AS label", f"'{_COMPUTED}' AS next_node", "'' AS next_label"
     )
     merged = inputs.where("nested_as IS NOT NULL").selectExpr(
         "file_id", "query_id || '/' || nested_as AS node", "input AS next_node"
     )
-    return union_all([through, merged])
+    return union_all([passed, merged, renamed.unionByName(computed).where("label IS NOT NULL")])
 
 
 def _ends(steps: DataFrame, inputs: DataFrame, parameters: DataFrame) -> DataFrame:
     """The steps at which a walk has found a source: a connector, the pick of a table from one, or typed values."""
-    item = code.record_value("body", "Item|Name")
-    source_object = F.when(item.isNotNull(), F.concat_ws(".", code.record_value("body", "Schema"), item))
     described = steps.select(
         *("file_id", "node", "function"),
         F.col("table_name").alias("source_query"),
-        F.when(F.col("body").rlike(r"\{\s*\["), source_object).alias("source_object"),
-        F.col("body").alias("expression"),
+        code.picked_object("table_code").alias("source_object"),
+        F.col("table_code").alias("expression"),
+    )
+    picks = (
+        described.where("function = '' AND source_object IS NOT NULL")
+        .join(inputs.select("node", "input"), "node")
+        .selectExpr("input AS node", "node AS pick", "source_object AS picked")
     )
-    connected = source_calls(described.drop("function"), parameters)
-    picks = described.where("function = '' AND source_object IS NOT NULL").join(inputs.select("node", "input"), "node")
-    picked = lookup(connected, picks.selectExpr("input AS node", "node AS pick", "source_object AS picked"), ["node"])
-    outside = picked.withColumns(
-        {"node": F.coalesce("pick", "node"), "source_object": F.coalesce("picked", "source_object")}
+    outside = lookup(source_calls(described, parameters), picks, ["node"]).selectExpr(
+        *("file_id", "source_query", "connector", "target"),
+        "coalesce(pick, node) AS node",
+        "coalesce(picked, source_object) AS source_object",
     )
-    entered = described.where(F.col("function").isin(*_ENTERED) & (F.size(code.connector_calls("expression")) == 0))
-    typed_in = entered.select("file_id", "node", "source_query").join(inputs, "node", "anti")
-    return union_all([outside.drop("pick", "picked"), typed_in])
+    is_typed_in = F.col("function").isin(*TABLE_MAKERS) & (F.size(code.connector_calls("expression")) == 0)
+    entered = described.where(is_typed_in).select("file_id", "node", "source_query").join(inputs, "node", "anti")
+    return union_all([outside, entered])

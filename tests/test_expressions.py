@@ -49,6 +49,11 @@ QUERIES = {
         Few = Table.SelectColumns(Shops, {"City"}),
         All = Table.Combine({Few, Raw})
     in All""",
+    "Inline": """Table.SelectRows(
+        Table.Join(
+            Table.SelectColumns(Table.RenameColumns(Raw, {{"Units", "Pieces"}}), {"Pieces"}), "shop",
+            Table.SelectColumns(Folder.Files("/drop"), {"Size"}), "id"),
+        each [Pieces] > Number.From(Web.Contents("/limit")))""",
     "Loop": "let Source = Loop in Source",
     "Cut": 'let Source = Table.RenameColumns(Raw, {{"x',
 }
@@ -72,6 +77,8 @@ LINEAGE = [
     ("Both", "City", "renamed", *SHOPS, "town"),
     ("Both", "City", "copied", *ORDERS, "City"),
     ("Both", "Units", "renamed", *ORDERS, "qty"),
+    ("Inline", "Pieces", "renamed", *ORDERS, "qty"),
+    ("Inline", "Size", "copied", "Inline", "Folder.Files", "/drop", None, "Size"),
     ("Loop", "x", "untraced", *NOWHERE),
     ("Cut", "x", "untraced", *NOWHERE),
     ("Calendar", "Date", "no_query", *NOWHERE),
