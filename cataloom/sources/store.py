@@ -6,7 +6,7 @@ of a run that died. Nothing is overwritten or deleted.
 
 Small tables are rewritten whole. A large one keeps its base and gets an increment, holding the new
 rows and the keys that they replace, so a harvest costs what it changes and not what the catalog
-holds. Every so often a rewrite folds the increments back in.
+holds. A folder is rewritten only once those after it outweigh it, which keeps their number logarithmic.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from cataloom.sources.parquet import empty_table, has_table, read_table, table_p
 from cataloom.tables import EXPORTED_TABLES, Table
 
 REWRITE_BELOW_BYTES = 256 * 1024 * 1024
-MAX_INCREMENTS = 16
 
 
 @dataclass(frozen=True)
@@ -64,19 +63,12 @@ class TableStore:
         return self._manifest["marks"].get(name, default)
 
     def read(self, table: Table) -> DataFrame:
-        parts = [f"{self.root}/{folder}" for folder in self._manifest["tables"].get(table.name, [])]
-        if not parts:
-            return self._read_seed(table)
-        if len(parts) == 1:
-            return read_table(self.spark, parts[0], table)
+        folders = self.folders(table)
+        return self._merged(table, folders) if folders else self._read_seed(table)
 
-        def stacked(kind: Table, start: int) -> DataFrame:
-            numbered = enumerate(parts[start:], start)
-            return union_all(read_table(self.spark, part, kind).withColumn("turn", F.lit(n)) for n, part in numbered)
-
-        replaced = stacked(_replaced_keys(table), 1).groupBy(table.key).agg(F.max("turn").alias("replaced_at"))
-        rows = lookup(stacked(table, 0), replaced, [table.key])
-        return rows.where("turn >= coalesce(replaced_at, 0)").select(*table.columns)
+    def folders(self, table: Table) -> list[str]:
+        """The folders below `root` that the table consists of, oldest first. Any others are history."""
+        return self._manifest["tables"].get(table.name, [])
 
     def commit(self, changes: Mapping[Table, Change], **marks: object) -> None:
         """Apply all changes and set the marks in one step; raises if another writer got there first."""
@@ -93,25 +85,46 @@ class TableStore:
 
     def _write(self, folder: str, table: Table, change: Change) -> list[str]:
         """Write one table's change and return the folders that the table then consists of."""
-        target = f"{self.root}/{folder}"
-        rows = change.rows.select(*table.columns)
-        kept = []
+        rows, kept = change.rows.select(*table.columns), []
         if change.keys is not None:
             keys = change.keys.select(table.key)
-            if kept := self._worth_keeping(table):
-                keys.write.parquet(table_path(target, _replaced_keys(table).name))
-            else:
-                rows = lookup(self.read(table), keys, [table.key], "anti").unionByName(rows)
-        rows.write.parquet(table_path(target, table.name))
+            kept, folded = self._split_folders(table)
+            earlier = self._merged(table, folded) if kept else self.read(table)
+            rows = lookup(earlier, keys, [table.key], "anti").unionByName(rows)
+            if kept:
+                replaced = _replaced_keys(table)
+                all_keys = union_all([keys, *(self._stored(replaced, old) for old in folded)])
+                all_keys.distinct().write.parquet(self._path(replaced, folder))
+        rows.write.parquet(self._path(table, folder))
         return [*kept, folder]
 
-    def _worth_keeping(self, table: Table) -> list[str]:
-        """The table's folders if it is to get an increment, or none if it is to be rewritten."""
-        parts = self._manifest["tables"].get(table.name, [])
-        if not parts or len(parts) > MAX_INCREMENTS:
-            return []
-        base_bytes = self._files.size(table_path(f"{self.root}/{parts[0]}", table.name))
-        return parts if base_bytes >= REWRITE_BELOW_BYTES else []
+    def _split_folders(self, table: Table) -> tuple[list[str], list[str]]:
+        """The table's folders that a commit leaves in place, and those that it folds into its own."""
+        folders = self.folders(table)
+        sizes = [self._files.size(self._path(table, folder)) for folder in folders]
+        for at, size in enumerate(sizes):
+            if size < max(REWRITE_BELOW_BYTES, sum(sizes[at + 1 :])):
+                return folders[:at], folders[at:]
+        return folders, []
+
+    def _merged(self, table: Table, folders: list[str]) -> DataFrame:
+        """The rows in the folders whose key no later folder replaces."""
+        if len(folders) < 2:
+            return self._stored(table, folders[0]) if folders else empty_table(self.spark, table)
+
+        def stacked(kind: Table, start: int) -> DataFrame:
+            numbered = enumerate(folders[start:], start)
+            return union_all(self._stored(kind, folder).withColumn("turn", F.lit(n)) for n, folder in numbered)
+
+        replaced = stacked(_replaced_keys(table), 1).groupBy(table.key).agg(F.max("turn").alias("replaced_at"))
+        rows = lookup(stacked(table, 0), replaced, [table.key])
+        return rows.where("turn >= coalesce(replaced_at, 0)").select(*table.columns)
+
+    def _stored(self, table: Table, folder: str) -> DataFrame:
+        return read_table(self.spark, f"{self.root}/{folder}", table)
+
+    def _path(self, table: Table, folder: str) -> str:
+        return table_path(f"{self.root}/{folder}", table.name)
 
     def _read_seed(self, table: Table) -> DataFrame:
         seed = self._manifest["seed"]

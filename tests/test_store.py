@@ -1,5 +1,3 @@
-import json
-
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -22,15 +20,27 @@ def rows_of(spark, keys, value):
 @given(st.lists(st.dictionaries(st.integers(0, 4), st.integers(0, 2)), min_size=5, max_size=5))
 def test_increments_and_rewrites_replace_exactly_the_named_keys(spark, tmp_path_factory, monkeypatch, steps):
     monkeypatch.setattr(store, "REWRITE_BELOW_BYTES", 0)
-    monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
-    root, expected = tmp_path_factory.mktemp("store"), {}
+    root, expected, folder_counts = tmp_path_factory.mktemp("store"), {}, []
     for step, counts in enumerate(steps):
         keys = [key for key, count in counts.items() for _ in range(count)]
         TableStore(spark, str(root)).commit({LEFT: Change(rows_of(spark, keys, step), rows_of(spark, counts, 0))})
         expected |= {key: [(key, step)] * count for key, count in counts.items()}
         assert bag(TableStore(spark, str(root)).read(LEFT)) == bag(sum(expected.values(), []))
-    manifests = [json.loads(path.read_text()) for path in sorted((root / "commits").glob("*.json"))]
-    assert [len(manifest["tables"]["left"]) for manifest in manifests] == [1, 2, 3, 1, 2]
+        folder_counts.append(len(TableStore(spark, str(root)).folders(LEFT)))
+    assert folder_counts[:2] == [1, 2]
+    assert folder_counts[-1] < len(steps)
+
+
+def test_a_large_base_stays_in_place_while_small_increments_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "REWRITE_BELOW_BYTES", 20_000)
+    tables = TableStore(spark, str(tmp_path))
+    tables.commit({LEFT: Change(spark.range(20_000).selectExpr("id AS key", "0L AS value"))})
+    base = tables.folders(LEFT)
+    for step in range(1, 5):
+        tables.commit({LEFT: Change(rows_of(spark, [0, step], step), rows_of(spark, [0, step, 100 + step], 0))})
+        assert tables.folders(LEFT)[:-1] == base
+    assert tables.read(LEFT).count() == 20_000 - 4
+    assert bag(tables.read(LEFT).where("value > 0")) == bag([(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
 
 
 def test_a_commit_that_fails_in_one_table_changes_none(spark, tmp_path):
