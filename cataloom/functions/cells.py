@@ -1,13 +1,13 @@
 """Finding and converting the cells of a parser record.
 
-A record is an array of (name, value) cells whose names drift between parser versions and whose
+A record is an array of (name, value) `cells` whose names drift between parser versions and whose
 values are all text. No conversion here raises: what can't be converted becomes null, and
 validation reports it, so that one bad value fails its file and not the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,24 +16,26 @@ from pyspark.sql import functions as F
 MISSING_TEXTS = ("NaN", "NaT")
 FALSE_TEXTS = ("", "0", "0.0", "false")
 
-_INTEGER = r"\A(-?[0-9]+)(?:\.[0-9]+)?\z"
+# A collation ignores case inside generated code; lower-casing each name takes an interpreted lambda.
+CASELESS_NAMES = "array<string COLLATE UTF8_LCASE>"
+
+_INTEGER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
 
-def name_index(cells: Column) -> Column:
-    """A record's lower-case cell names, last first. Compute it once, then call `pick_cell`."""
-    return F.reverse(F.transform(cells["name"], lambda name: F.lower(name)))
+def cell_index() -> Column:
+    """The names of a record's cells, last first and without case, for `pick_cell` to search."""
+    return F.expr(f"CAST(reverse(cells.name) AS {CASELESS_NAMES}) AS cell_index")
 
 
-def pick_cell(cells: Column, index: Column, spellings: Sequence[Column | str]) -> Column:
-    """The cell with the first of the lower-case spellings that the record has, or null.
+def pick_cell(spellings: Iterable[str]) -> Column:
+    """The cell with the first of the spellings, each an SQL expression, that the record has; or null.
 
     The choice goes by name alone, so a missing value doesn't fall through to the next spelling.
     Of cells with the same name the last wins.
     """
-    zero = F.lit(0)
-    from_end = F.coalesce(*(F.nullif(F.array_position(index, name), zero) for name in spellings))
-    return F.try_element_at(cells, -from_end.cast("int"))
+    choices = (f"get(cells, size(cells) - int(array_position(cell_index, {name})))" for name in spellings)
+    return F.expr(f"coalesce({', '.join(choices)})")
 
 
 def present(value: Column) -> Column:
@@ -47,7 +49,7 @@ def to_flag(text: Column) -> Column:
 
 def to_integer(text: Column) -> Column:
     """Digits with optional minus and decimals, cut toward zero; null beyond 64 bits."""
-    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("bigint")
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1)).try_cast("bigint")
 
 
 def to_timestamp(text: Column) -> Column:
@@ -63,8 +65,8 @@ CONVERSIONS = {
 }
 
 
-def cells_as_map(cells: Column) -> Column:
-    """A record's named cells in order, missing values as null; of equal names the last stays."""
+def uniquely_named(cells: Column) -> Column:
+    """The cells that a JSON object can hold: none without a name, and of equal names the last."""
     names = cells["name"]
 
     def is_last_of_name(cell: Column, at: Column) -> Column:
@@ -72,5 +74,4 @@ def cells_as_map(cells: Column) -> Column:
 
     # Most records have neither a repeated nor a null name and skip the search for them.
     is_plain = F.size(F.array_union(names, F.array(F.lit(None)))) > F.size(cells)
-    kept = F.when(is_plain, cells).otherwise(F.filter(cells, is_last_of_name))
-    return F.map_from_entries(F.transform(kept, lambda cell: F.struct(cell["name"], present(cell["value"]))))
+    return F.when(is_plain, cells).otherwise(F.filter(cells, is_last_of_name))

@@ -15,70 +15,83 @@ from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS,
 
 FILE_STAMP = ("file_id", "scan_id", "first_row_id")
 
+# The frames of a scan with more records than this may not fit in one text each, which would fail
+# the whole run. They are dumped as several arrays instead, one per block of ordinals.
+MAX_RECORDS_DUMPED_WHOLE = 10_000_000
 
-def with_row_ids(entries: DataFrame, scans: DataFrame, records: DataFrame, above: int) -> DataFrame:
-    """Reserve ids for the rows of each entry's `loaded_scan_id`, from `first_row_id` to `last_row_id`.
 
-    A row's id then follows from its ordinal, so ids keep the parser's order within a file and the
-    rows themselves are never shuffled or counted to get them.
+def plan_loads(entries: DataFrame, scans: DataFrame, records: DataFrame, above: int) -> DataFrame:
+    """Measure each entry's `loaded_scan_id`, and reserve row ids greater than `above` for it.
+
+    A row's id follows from its ordinal and `first_row_id`, so ids keep the parser's order within a
+    file and the rows themselves are never shuffled or counted to get them.
     """
     listed = "greatest(array_size(table_names), array_size(metadata)) AS ordinal"
     extents = (
         records.select("scan_id", "ordinal")
         .unionByName(scans.selectExpr("scan_id", listed))
         .groupBy(F.col("scan_id").alias("loaded_scan_id"))
-        .agg(F.min("ordinal").alias("lowest"), F.max("ordinal").alias("highest"))
+        .agg(
+            F.expr("least(min(ordinal), 0L) AS lowest"),
+            F.expr(f"greatest(max(ordinal), {len(DUMPED_FRAMES)}L) AS highest"),
+            F.expr(f"count(*) > {MAX_RECORDS_DUMPED_WHOLE} AS is_oversized"),
+        )
     )
-    lowest = F.expr("least(lowest, 0L)")
-    highest = F.expr(f"greatest(highest, {len(DUMPED_FRAMES)}L)")
     return (
         lookup(entries, extents, ["loaded_scan_id"])
-        .withColumn("reserved", new_id("file_path", above, highest - lowest + 1))
-        .withColumns(
-            {"first_row_id": nth_id("reserved", -lowest), "last_row_id": nth_id("reserved", highest - lowest)}
-        )
-        .drop("lowest", "highest", "reserved")
+        .withColumn("reserved", new_id("file_path", above, F.expr("coalesce(highest - lowest + 1, 0)")))
+        .withColumn("first_row_id", nth_id("reserved", F.expr("-lowest")))
+        .withColumn("last_row_id", nth_id("first_row_id", F.col("highest")))
+        .drop("reserved")
     )
 
 
-def stamped_scans(scans: DataFrame, entries: DataFrame) -> DataFrame:
-    """The scans that the entries load, each once, stamped with their file."""
+def stamped_scans(scans: DataFrame, loads: DataFrame) -> DataFrame:
+    """The scans of the planned loads, each once, stamped with their file."""
     lists = scans.select("scan_id", "table_names", "metadata")
-    return lists.join(_stamps(entries), "scan_id").dropDuplicates(["scan_id"])
+    return lists.join(_by_scan(loads).select(*FILE_STAMP), "scan_id").dropDuplicates(["scan_id"])
+
 
+def stamped_records(records: DataFrame, loads: DataFrame) -> DataFrame:
+    """The records of the planned loads, each once, stamped with their file and clustered by it.
 
-def stamped_records(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """The records that the entries load, each once, stamped with their file and clustered by it."""
-    known = records.where(F.col("extract_name").isin(*(table.frame for table in FRAME_TABLES)))
-    place = ["extract_name", *FILE_STAMP, "block", "ordinal"]
+    One shuffle serves the join, the removal of repeats and the clustering. Its key is salted with
+    the block of the ordinal, so a huge scan spreads over many tasks.
+    """
+    blocks = F.explode(F.sequence(block_of("lowest"), block_of("highest"))).alias("block")
+    place = ["extract_name", *FILE_STAMP, "is_oversized", "block", "ordinal"]
     return (
-        lookup(known, _stamps(entries), ["scan_id"], "inner")
+        records.where(F.col("extract_name").isin(*(table.frame for table in FRAME_TABLES)))
         .withColumn("block", block_of("ordinal"))
-        .repartition("file_id", "block")
+        .join(_by_scan(loads).select(*FILE_STAMP, "is_oversized", blocks), ["scan_id", "block"])
+        .repartition("scan_id", "block")
         .dropDuplicates(place)
         .sortWithinPartitions(*place)
-        .select(*FILE_STAMP, "ordinal", "cells", "extract_name")
+        .select(*place[1:], "cells", "extract_name")
     )
 
 
-def _stamps(entries: DataFrame) -> DataFrame:
-    loading = entries.where("loaded_scan_id IS NOT NULL")
-    return loading.selectExpr("file_id", "loaded_scan_id AS scan_id", "first_row_id")
+def _by_scan(loads: DataFrame) -> DataFrame:
+    return loads.where("loaded_scan_id IS NOT NULL").withColumnRenamed("loaded_scan_id", "scan_id")
 
 
 def child_rows(table: Table, scans: DataFrame, records: DataFrame) -> DataFrame:
     """The rows that stamped scans and records give one child table, with their ids."""
-    offset = F.col("ordinal")
     if table is TABLES:
         rows = table_rows(scans, records, FILE_STAMP)
     elif table is METADATA:
         rows = setting_rows(scans, records, FILE_STAMP)
     elif table is RAW_EXTRACTS:
-        rows = raw_dumps(records, FILE_STAMP)
-        offset = F.array_position(F.lit(list(DUMPED_FRAMES)), F.col("extract_name"))
+        rows = _dump_rows(records)
     else:
         rows = frame_rows(records, table, FILE_STAMP)
-    return rows.withColumn(table.id_column, nth_id("first_row_id", offset))
+    return rows.withColumn(table.id_column, nth_id("first_row_id", F.col("ordinal")))
+
+
+def _dump_rows(records: DataFrame) -> DataFrame:
+    dumps = raw_dumps(records.selectExpr("*", "if(is_oversized, block, 0) AS part"), (*FILE_STAMP, "part"))
+    frame = F.array_position(F.lit(list(DUMPED_FRAMES)), F.col("extract_name"))
+    return dumps.withColumn("ordinal", F.col("part") * len(DUMPED_FRAMES) + frame)
 
 
 def rows_per_file(read: Callable[[Table], DataFrame], tables: Iterable[Table] = TYPED_TABLES) -> DataFrame:

@@ -6,14 +6,23 @@ other columns that the scan determines, such as its file's id.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.cells import CONVERSIONS, cells_as_map, name_index, pick_cell, present, to_integer
+from cataloom.functions.cells import (
+    CASELESS_NAMES,
+    CONVERSIONS,
+    cell_index,
+    pick_cell,
+    present,
+    to_integer,
+    uniquely_named,
+)
 from cataloom.operators.groups import lookup
-from cataloom.tables import CALC_TABLES, DUMPED_FRAMES, METADATA, ROW_COUNT, STATISTICS, Field, Table
+from cataloom.tables import CALC_TABLES, DUMPED_FRAMES, METADATA, ROW_COUNT, STATISTICS, Feed, Field, Table
 
 RECORD_KEY = ("scan_id", "extract_name", "ordinal")
 SCAN_STAMP = ("scan_id",)
@@ -30,12 +39,40 @@ def in_frame(records: DataFrame, table: Table) -> DataFrame:
 
 def indexed(records: DataFrame) -> DataFrame:
     """Add the `cell_index` that `cell_for` searches."""
-    return records.withColumn("cell_index", name_index(F.col("cells")))
+    return records.select("*", cell_index())
 
 
 def cell_for(field: Field) -> Column:
     """The cell of an indexed record that feeds `field`, or null."""
-    return pick_cell(F.col("cells"), F.col("cell_index"), [name.lower() for name in field.spellings])
+    return pick_cell(f"'{name}'" for name in field.spellings)
+
+
+def field_cells(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One indexed row per record and field that its frame feeds, with the field's `spec` and its `cell`.
+
+    The declarations travel as a literal, so one small expression serves all frames in a
+    single pass over the records.
+    """
+    specs = defaultdict(list)
+    for feed in feeds:
+        specs[feed.frame].append(_spec(feed))
+    by_frame = ", ".join(f"'{frame}', array({', '.join(fields)})" for frame, fields in specs.items())
+    most_spellings = max(len(feed.field.spellings) for feed in feeds)
+    return (
+        indexed(records)
+        .selectExpr("*", f"explode(map({by_frame})[extract_name]) AS spec")
+        .withColumn("cell", pick_cell(f"get(spec.spellings, {at})" for at in range(most_spellings)))
+    )
+
+
+def _spec(feed: Feed) -> str:
+    field = feed.field
+    spellings = ", ".join(f"'{name}'" for name in field.spellings)
+    return f"""struct(
+        '{feed.table.name}' AS target, '{field.name}' AS field, '{field.type}' AS type,
+        int({field.limit or "NULL"}) AS max_units, {field.required} AS required,
+        CAST(array({spellings}) AS {CASELESS_NAMES}) AS spellings
+    )"""
 
 
 def frame_rows(records: DataFrame, table: Table, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
@@ -61,7 +98,7 @@ def listed_tables(scans: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFr
     return scans.select(*stamp, F.posexplode("table_names").alias("ordinal", "table_name"))
 
 
-def table_facts(records: DataFrame, frames: tuple[Table, ...] = (STATISTICS, CALC_TABLES)) -> DataFrame:
+def _table_facts(records: DataFrame) -> DataFrame:
     """What a scan's records say about each table: whether a formula defines it, and its row count.
 
     The count is that of the table's first statistics record, even if it is missing there.
@@ -71,30 +108,21 @@ def table_facts(records: DataFrame, frames: tuple[Table, ...] = (STATISTICS, CAL
     name = F.when(is_statistic, cell_for(STATISTICS.field("table_name"))).otherwise(
         cell_for(CALC_TABLES.field("table_name"))
     )
-    picked = indexed(records.where(F.col("extract_name").isin(*(t.frame for t in frames)))).select(
+    picked = indexed(records.where(F.col("extract_name").isin(STATISTICS.frame, CALC_TABLES.frame))).select(
         "scan_id",
         F.when(is_statistic, F.col("ordinal")).alias("statistic_ordinal"),
-        name["value"].alias("table_name"),
+        name["value"].alias("name_text"),
         cell_for(ROW_COUNT)["value"].alias("count_text"),
     )
-    count_text = present(F.col("count_text"))
-    counted = picked.select(
-        "scan_id",
-        "statistic_ordinal",
-        present(F.col("table_name")).alias("table_name"),
-        count_text.isNotNull().alias("has_count"),
-        to_integer(count_text).alias("row_count"),
-    )
-    return counted.groupBy("scan_id", "table_name").agg(
+    return picked.groupBy("scan_id", present(F.col("name_text")).alias("table_name")).agg(
         F.bool_or(F.isnull("statistic_ordinal")).alias("is_calculated_table"),
-        F.min_by("row_count", "statistic_ordinal").alias("table_row_count"),
-        F.min_by("has_count", "statistic_ordinal").alias("has_count"),
+        F.min_by(to_integer(F.col("count_text")), "statistic_ordinal").alias("table_row_count"),
     )
 
 
 def table_rows(scans: DataFrame, records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
     """The listed tables of distinct scans, each with its calculated flag and row count."""
-    return lookup(listed_tables(scans, stamp), table_facts(records), ["scan_id", "table_name"]).selectExpr(
+    return lookup(listed_tables(scans, stamp), _table_facts(records), ["scan_id", "table_name"]).selectExpr(
         *stamp,
         "ordinal",
         "table_name",
@@ -128,15 +156,16 @@ def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFram
     """
     rendered = (
         records.where(F.col("extract_name").isin(*DUMPED_FRAMES))
-        .select(*stamp, "extract_name", "ordinal", cells_as_map(F.col("cells")).alias("members"))
+        .withColumn("cells", uniquely_named(F.col("cells")))
+        .withColumn("texts", F.transform("cells.value", present))
         .selectExpr(
             *stamp,
             "extract_name",
             """struct(
                 ordinal,
-                to_json(members) AS json,
-                size(members) AS members,
-                size(filter(map_values(members), value -> value IS NULL)) AS nulls
+                to_json(map_from_arrays(cells.name, texts)) AS json,
+                size(texts) AS members,
+                size(texts) - size(array_compact(texts)) AS nulls
             ) AS object""",
         )
     )

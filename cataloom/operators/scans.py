@@ -123,6 +123,10 @@ def successful_scans(file_scans: DataFrame, records: DataFrame, pattern: str) ->
     return parsed.select("file_path", *SCAN_ORDER).distinct().join(refused, "scan_id", "anti")
 
 
-def records_of(scans: DataFrame, records: DataFrame) -> DataFrame:
-    """The records that belong to one of the scans."""
-    return lookup(records, scans.select("scan_id"), ["scan_id"], "semi")
+def id_span(scans: DataFrame, column: str = "scan_id") -> Column:
+    """A filter for the scan ids from the lowest to the highest in `column`.
+
+    Scan ids follow arrival, so with it a Parquet reader skips the files of earlier and later runs.
+    """
+    lowest, highest = scans.agg(F.min(column), F.max(column)).first()
+    return F.col("scan_id").between(F.lit(lowest), F.lit(highest))

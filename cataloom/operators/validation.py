@@ -6,99 +6,91 @@ checked as data. A violation then fails its own scan and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.cells import pick_cell, present, to_integer, to_timestamp
+from cataloom.functions.cells import present, to_integer, to_timestamp
 from cataloom.functions.text import exceeds
 from cataloom.operators.groups import lookup, union_all
-from cataloom.operators.loaders import RECORD_KEY, indexed, listed_settings, listed_tables, table_facts
-from cataloom.tables import FRAME_TABLES, METADATA, ROW_COUNT, STATISTICS, TABLES, Field, Table
+from cataloom.operators.loaders import RECORD_KEY, cell_for, field_cells, listed_settings, listed_tables
+from cataloom.tables import FEEDS, METADATA, ROW_COUNT, STATISTICS, TABLES, Field, Table
 
 MISSING = "missing"
 TOO_LONG = "too_long"
 BAD_VALUE = "bad_value"
 
-_MOST_SPELLINGS = max(len(field.spellings) for table in FRAME_TABLES for field in table.fields)
-
 
-def field_cells(records: DataFrame, wanted: Callable[[Field], bool] = lambda field: True) -> DataFrame:
-    """One row per record and catalog field of its frame, with the field's `spec` and its `cell`.
+def find_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per value that breaks a rule: scan_id, target, ordinal, field and rule.
 
-    The declarations travel as a literal, so one small expression serves all frames in a
-    single pass over the records.
+    The records' cells are read once and never shuffled. Both inputs may hold repeats, which are
+    dropped from the few violations and not from the input.
     """
-    specs = ", ".join(
-        f"'{table.frame}', array({', '.join(_spec(table, f) for f in table.value_fields if wanted(f))})"
-        for table in FRAME_TABLES
-    )
-    fields = indexed(records).select("*", F.expr(f"explode(map({specs})[extract_name])").alias("spec"))
-    spellings = [F.get("spec.spellings", at) for at in range(_MOST_SPELLINGS)]
-    cell = pick_cell(F.col("cells"), F.col("cell_index"), spellings)
-    return fields.withColumn("cell", cell).drop("cells", "cell_index")
+    return union_all(
+        [
+            _record_violations(scans, records),
+            _name_violations(listed_tables(scans), TABLES, "table_name"),
+            _name_violations(listed_settings(scans, records), METADATA, "metadata_key"),
+        ]
+    ).distinct()
 
 
-def _spec(table: Table, field: Field) -> str:
-    # A setting without a key gets a stand-in when it is loaded, so its cell may be missing.
-    required = field.required and table is not METADATA
-    spellings = ", ".join(f"'{name.lower()}'" for name in field.spellings)
-    return (
-        f"named_struct('target', '{table.name}', 'field', '{field.name}', 'type', '{field.type}', "
-        f"'max_units', cast({field.limit or 'null'} as int), 'required', {required}, "
-        f"'spellings', array({spellings}))"
+def _name_violations(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    return rows.where(F.isnull(name) | exceeds(name, table.field(name).limit)).selectExpr(
+        "scan_id",
+        f"'{table.name}' AS target",
+        "ordinal",
+        f"'{name}' AS field",
+        f"if({name} IS NULL, '{MISSING}', '{TOO_LONG}') AS rule",
     )
 
 
-def _can_be_refused(field: Field) -> bool:
-    return field.required or field.limit is not None or field.type in ("bigint", "timestamp_ntz")
-
+def _record_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
+    """The bad cells that would reach the catalog.
 
-def _record_violations(records: DataFrame) -> DataFrame:
-    texts = field_cells(records.select(*RECORD_KEY, "cells"), _can_be_refused).select(
-        "scan_id", "ordinal", "spec", F.col("cell.value").alias("text")
+    A row count gets there only from the first statistics record of a listed table, and is reported
+    at that table's place in the list. Any other cell stands for itself.
+    """
+    is_count = f"field = '{ROW_COUNT.name}'"
+    findings = (
+        _verdicts(records)
+        .where(f"if({is_count}, counted_table, rule) IS NOT NULL")
+        .withColumn("is_bad", F.isnotnull("rule"))
+        .groupBy(
+            *("scan_id", "target", "field", "counted_table"),
+            F.expr(f"if({is_count}, NULL, ordinal) AS own_ordinal"),
+            F.expr(f"if({is_count}, '{BAD_VALUE}', rule) AS rule"),
+        )
+        .agg(F.min_by("is_bad", "ordinal").alias("is_bad"))
+        .where("is_bad")
+    )
+    listed = listed_tables(scans).where("table_name IS NOT NULL").withColumnRenamed("table_name", "counted_table")
+    return (
+        lookup(findings, listed, ["scan_id", "counted_table"])
+        .selectExpr("scan_id", "target", "coalesce(own_ordinal, ordinal) AS ordinal", "field", "rule")
+        .where("ordinal IS NOT NULL")
     )
-    text, kind = F.col("text"), F.col("spec.type")
+
+
+def _verdicts(records: DataFrame) -> DataFrame:
+    """One row per record and field that can be refused, with the `rule` that it breaks or null."""
+    feeds = [feed for feed in FEEDS if _can_be_refused(feed.field)]
+    table_cell = F.when(F.col("spec.field") == ROW_COUNT.name, cell_for(STATISTICS.field("table_name")))
+    cells = field_cells(records.select(*RECORD_KEY, "cells"), feeds).withColumn("table_cell", table_cell)
+    text, kind = F.col("cell.value"), F.col("spec.type")
+    # A setting without a key gets a stand-in when it is loaded, so its cell may be missing.
+    is_required = F.col("spec.required") & (F.col("spec.target") != METADATA.name)
     rule = (
-        F.when(present(text).isNull(), F.when(F.col("spec.required"), MISSING))
+        F.when(present(text).isNull(), F.when(is_required, MISSING))
         .when(kind == "bigint", F.when(to_integer(text).isNull(), BAD_VALUE))
         .when(kind == "timestamp_ntz", F.when(to_timestamp(text).isNull(), BAD_VALUE))
         .when(exceeds(text, F.col("spec.max_units")), TOO_LONG)
     )
-    return _broken(texts, F.col("spec.target"), F.col("spec.field"), rule)
-
-
-def _text_violations(rows: DataFrame, table: Table, name: str) -> DataFrame:
-    rule = F.when(F.isnull(name), MISSING).when(exceeds(name, table.field(name).limit), TOO_LONG)
-    return _broken(rows, F.lit(table.name), F.lit(name), rule)
-
-
-def _row_count_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
-    unreadable = table_facts(records, (STATISTICS,)).where(F.col("has_count") & F.isnull("table_row_count"))
-    named = listed_tables(scans).where(F.isnotnull("table_name"))
-    affected = lookup(named, unreadable, ["scan_id", "table_name"], "semi")
-    return _broken(affected, F.lit(TABLES.name), F.lit(ROW_COUNT.name), F.lit(BAD_VALUE))
-
-
-def _broken(rows: DataFrame, target: Column, field: Column, rule: Column) -> DataFrame:
-    # A filter on the rule would be pushed below the projections and repeat the search for the
-    # cell in every branch; exploding the verdict evaluates it once.
-    verdict = F.explode(F.array(rule)).alias("rule")
-    checked = rows.select("scan_id", target.alias("target"), "ordinal", field.alias("field"), verdict)
-    return checked.where(F.isnotnull("rule"))
-
+    verdict = F.struct(rule.alias("rule"), present(F.col("table_cell.value")).alias("counted_table"))
+    # A filter on a plain column would be pushed below the projections and repeat the search for the
+    # cell in every branch. Behind a generator, the verdict is worked out once.
+    return cells.select("scan_id", "ordinal", "spec.target", "spec.field", F.inline(F.array(verdict)))
 
-def find_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per value that breaks a rule: scan_id, target, ordinal, field and rule.
 
-    Both inputs may hold repeats. They are dropped from the few violations, not from the input.
-    """
-    return union_all(
-        [
-            _record_violations(records),
-            _text_violations(listed_tables(scans), TABLES, "table_name"),
-            _text_violations(listed_settings(scans, records), METADATA, "metadata_key"),
-            _row_count_violations(scans, records),
-        ]
-    ).distinct()
+def _can_be_refused(field: Field) -> bool:
+    return field.required or field.limit is not None or field.type in ("bigint", "timestamp_ntz")

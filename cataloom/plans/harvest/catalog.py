@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cataloom.operators.children import rows_per_file, with_child_rows
 from cataloom.operators.groups import last_per_key
 from cataloom.operators.registry import compare_with_registry
-from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable, records_of
+from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable
 from cataloom.plans.harvest.run import harvest, resume
 from cataloom.session import checkpoint, new_folder
 from cataloom.sources.parquet import empty_table, has_table, literal_rows, read_inputs
@@ -90,8 +90,8 @@ def harvest_changed_files(
 ) -> DataFrame:
     """Apply each path's last scan, unless the catalog already holds a good load of the same bytes.
 
-    The records of skipped files are neither validated nor loaded. The result says for each scanned
-    path whether it was skipped, updated or inserted, and what the catalog holds for it now.
+    Nothing is loaded for a skipped file, and its registry row stays as it is. The result says for each
+    scanned path whether it was skipped, updated or inserted, and what the catalog holds for it now.
     """
     catalog = writable_catalog(spark, data_dir, catalog_dir)
     file_scans, records = read_inputs(spark, data_dir)
@@ -99,8 +99,7 @@ def harvest_changed_files(
     action = F.expr("CASE change WHEN 'unchanged' THEN 'skipped' WHEN 'new' THEN 'inserted' ELSE 'updated' END")
     compared = compare_with_registry(latest, catalog.read(FILES), "left")
     planned = checkpoint(compared.select(*latest.columns, action.alias("action")))
-    changed = planned.where("action != 'skipped'")
-    summary = harvest(catalog, changed, records_of(changed, records))
+    summary = harvest(catalog, planned.where("action != 'skipped'"), records)
     replace(summary, skipped=planned.count() - summary.total).report()
     return (
         planned.select("file_path", "action")

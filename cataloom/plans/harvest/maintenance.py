@@ -14,8 +14,8 @@ from cataloom.operators.loaders import frame_rows
 from cataloom.operators.registry import pending_entries, upsert
 from cataloom.operators.scans import describe_scans, last_scans, successful_scans
 from cataloom.plans.harvest.catalog import writable_catalog
-from cataloom.session import checkpoint
-from cataloom.sources.parquet import deliver, literal_rows, read_inputs, read_table
+from cataloom.session import checkpoint, scratch_folder
+from cataloom.sources.parquet import deliver, literal_rows, read_inputs, read_table, write_table
 from cataloom.sources.store import Change, open_catalog
 from cataloom.tables import (
     CATALOG_TABLES,
@@ -80,8 +80,9 @@ def purge_files_cascade(
     stored = {table: catalog.read(table) for table in CATALOG_TABLES}
     seen = read_table(spark, data_dir, SCANS).select("file_path").distinct()
     old = stored[FILES].where(f"scan_started_at < TIMESTAMP_NTZ '{before.isoformat()}'")
-    gone = checkpoint(old.select("file_id", "file_path").join(seen, "file_path", "anti"))
-    catalog.commit({table: Change(rows.limit(0), keys=gone) for table, rows in stored.items()})
+    with scratch_folder(spark, "purge") as folder:
+        gone = write_table(old.select("file_id", "file_path").join(seen, "file_path", "anti"), folder)
+        catalog.commit({table: Change(rows.limit(0), keys=gone) for table, rows in stored.items()})
 
     def tagged(tables: dict, when: str) -> list[DataFrame]:
         return [tables[t].selectExpr(f"'{t.name}' AS table_name", f"'{when}' AS seen") for t in EXPORTED_TABLES]

@@ -12,14 +12,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import child_rows, stamped_records, stamped_scans, with_row_ids
+from cataloom.operators.children import child_rows, plan_loads, stamped_records, stamped_scans
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.registry import final_entries, pending_entries, with_file_ids
-from cataloom.operators.scans import judge_scans, records_of
+from cataloom.operators.scans import id_span, judge_scans
 from cataloom.session import checkpoint, in_parallel, scratch_folder
 from cataloom.sources.parquet import write_table
 from cataloom.sources.store import Change, TableStore
@@ -49,6 +50,7 @@ def harvest(catalog: TableStore, scans: DataFrame, records: DataFrame) -> Summar
     """Apply stored or checkpointed scans to the catalog. Without scans nothing is written."""
     if scans.isEmpty():
         return Summary()
+    records = records.where(id_span(scans))
     _, outcomes = in_parallel(
         catalog.spark, lambda: register(catalog, scans), lambda: checkpoint(judge_scans(scans, records))
     )
@@ -69,12 +71,16 @@ def resume(catalog: TableStore, scans: DataFrame, records: DataFrame) -> Summary
         return Summary()
     waiting = catalog.read(FILES).where(F.col("status") == PENDING).select("file_path")
     scans = checkpoint(lookup(scans, waiting, ["file_path"], "semi"))
-    outcomes = checkpoint(judge_scans(scans, records_of(scans, records)))
-    return _finish(catalog, outcomes, scans, records)
+    records = records.where(id_span(scans))
+    return _finish(catalog, checkpoint(judge_scans(scans, records)), scans, records)
 
 
 def _finish(catalog: TableStore, outcomes: DataFrame, scans: DataFrame, records: DataFrame) -> Summary:
-    entries = final_entries(outcomes).withColumn("replaces_rows", F.isnotnull("loaded_scan_id"))
+    entries = (
+        final_entries(outcomes)
+        .join(catalog.read(FILES).select("file_path", "file_id"), "file_path")
+        .withColumn("replaces_rows", F.isnotnull("loaded_scan_id"))
+    )
     counts = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.count("*"))
     _, (success, total) = in_parallel(
         catalog.spark, lambda: load(catalog, entries, scans, records, run_is_open=False), counts.first
@@ -92,21 +98,22 @@ def load(
 ) -> None:
     """Commit the registry entries together with the child rows of those that say `replaces_rows`.
 
-    The records to load are staged once, in a folder per frame, so that each child table reads
-    only its own share of them.
+    The entries come with their `file_id`. The records to load are staged once, in a folder per
+    frame, so that each child table reads only its own share of them.
     """
     ids = highest_ids(catalog)
-    entries = with_file_ids(entries, catalog.read(FILES), ids["highest_file_id"])
-    entries = checkpoint(with_row_ids(entries, scans, records, ids["highest_row_id"]))
-    replaced = entries.where("replaces_rows")
-    with scratch_folder(catalog.spark, "records") as staging:
+    with scratch_folder(catalog.spark, "load") as staging:
+        # Spark knows the true size of a table, so it joins a small run without shuffling the catalog.
+        entries = write_table(plan_loads(entries, scans, records, ids["highest_row_id"]), f"{staging}/entries")
+        replaced = entries.where("replaces_rows")
         staged, ids = in_parallel(
             catalog.spark,
-            lambda: write_table(stamped_records(records, replaced), staging, "extract_name"),
-            lambda: _highest(entries.select("file_id", "last_row_id"), **ids),
+            lambda: write_table(stamped_records(records, replaced), f"{staging}/records", "extract_name"),
+            lambda: _highest(entries, **ids),
         )
         lists = stamped_scans(scans, replaced)
-        changes = {table: Change(child_rows(table, lists, staged), keys=replaced) for table in CHILD_TABLES}
+        children = in_parallel(catalog.spark, *(partial(child_rows, table, lists, staged) for table in CHILD_TABLES))
+        changes = {table: Change(rows, keys=replaced) for table, rows in zip(CHILD_TABLES, children)}
         catalog.commit({FILES: Change(entries, keys=entries), **changes, **(other_changes or {})}, **ids, **marks)
 
 

@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from cataloom.functions.cells import present
 from cataloom.functions.ordinals import distinct_ordinals, ordinal_word
 from cataloom.operators.groups import lookup
-from cataloom.operators.loaders import RECORD_KEY
+from cataloom.operators.loaders import RECORD_KEY, field_cells
 from cataloom.operators.ordering import block_of, with_position
-from cataloom.operators.validation import field_cells
 from cataloom.plans.harvest.loads import dump_raw_extracts
 from cataloom.sources.parquet import read_inputs, read_table
-from cataloom.tables import FRAME_TABLES, RECORDS, ROW_COUNT, STATISTICS
+from cataloom.tables import FEEDS, FRAME_TABLES, RECORDS, ROW_COUNT
 
 
 def _is_known() -> Column:
     """Whether the catalog has a use for `cell_name`, in any case, in the frame `extract_name`."""
     cases = []
     for table in FRAME_TABLES:
-        fields = (*table.fields, ROW_COUNT) if table is STATISTICS else table.fields
+        fields = (feed.field for feed in FEEDS if feed.frame == table.frame)
         spellings = ", ".join(f"'{name.lower()}'" for field in fields for name in field.spellings)
         cases.append(f"WHEN '{table.frame}' THEN lower(cell_name) IN ({spellings})")
     return F.expr(f"CASE extract_name {' '.join(cases)} ELSE false END")
@@ -37,17 +36,15 @@ def resolve_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     alike, so they are counted by shape first and only the shapes are searched for spellings.
     """
     scans, records = read_inputs(spark, data_dir)
-
-    def blanked(cell: Column) -> Column:
-        return F.struct(cell["name"].alias("name"), present(cell["value"]).isNull().alias("is_missing"))
-
+    gaps = F.transform("cells.value", lambda value: present(value).isNull())
     shapes = (
-        records.select("scan_id", "extract_name", "ordinal", F.transform("cells", blanked).alias("cells"))
-        .groupBy("scan_id", "extract_name", "cells", ordinal_word())
+        records.select(*RECORD_KEY, "cells.name", gaps.alias("is_missing"))
+        .groupBy("scan_id", "extract_name", "name", "is_missing", ordinal_word())
         .agg(distinct_ordinals().alias("records"))
     )
+    versioned = _with_parser_version(shapes, scans).withColumn("cells", F.arrays_zip("name", "is_missing"))
     return (
-        field_cells(_with_parser_version(shapes, scans))
+        field_cells(versioned, [feed for feed in FEEDS if feed.field is not ROW_COUNT])
         .groupBy("parser_version", "extract_name", "spec.field", F.col("cell.name").alias("cell_name"))
         .agg(
             F.sum("records").alias("records"),
@@ -101,9 +98,11 @@ def fullest_record_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the records of each frame by how few values they lack; equals keep the parser's order."""
     gaps = F.size(F.filter("cells.value", lambda value: present(value).isNull()))
     frame = ["scan_id", "extract_name"]
-    # One shuffle serves both the removal of repeats and the ranking.
+    # One shuffle serves the removal of repeats and both readers of the ranking. They share it only if
+    # they filter alike, so the checks that Spark would infer for one of them are spelled out.
     records = (
         read_table(spark, data_dir, RECORDS)
+        .where("scan_id IS NOT NULL AND extract_name IS NOT NULL")
         .select(*RECORD_KEY, gaps.alias("missing_cells"))
         .withColumn("stretch", F.struct("missing_cells", block_of("ordinal")))
         .repartition(*frame, "stretch")

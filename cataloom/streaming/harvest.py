@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cataloom.operators.children import with_child_rows
 from cataloom.operators.groups import lookup, union_all
-from cataloom.operators.registry import final_entries
-from cataloom.operators.scans import describe_scans, judge_scans
+from cataloom.operators.registry import final_entries, with_file_ids
+from cataloom.operators.scans import describe_scans, id_span, judge_scans
 from cataloom.plans.harvest.run import load
-from cataloom.session import checkpoint, new_folder
+from cataloom.session import checkpoint, new_folder, scratch_folder
+from cataloom.sources.parquet import write_table
 from cataloom.sources.store import Change, TableStore
 from cataloom.streaming.runner import CATCH_UP, Pace, keep_current, read_stream
 from cataloom.tables import CELLS_TYPE, FILES, RECORDS, REPORT_PATTERN, SCANS, Field, Table, plain_table
@@ -33,7 +34,13 @@ LANDED_SCANS = Table(
 )
 
 LANDED_RECORDS = plain_table(
-    "landed_records", "scan_id", scan_id="bigint", extract_name="string", ordinal="int", cells=CELLS_TYPE, batch="bigint"
+    "landed_records",
+    "scan_id",
+    scan_id="bigint",
+    extract_name="string",
+    ordinal="int",
+    cells=CELLS_TYPE,
+    batch="bigint",
 )
 
 OUTCOMES = plain_table(
@@ -84,15 +91,34 @@ def stream_harvest(
 
 
 def _load_batch(catalog: TableStore, number: int) -> None:
-    scans, records, earlier = (catalog.read(table) for table in (LANDED_SCANS, LANDED_RECORDS, OUTCOMES))
-    touched = union_all(rows.where(f"batch = {number}").select("scan_id") for rows in (scans, records)).distinct()
-    judged = checkpoint(judge_scans(*(lookup(rows, touched, ["scan_id"], "semi") for rows in (scans, records))))
+    scans, records = catalog.read(LANDED_SCANS), catalog.read(LANDED_RECORDS)
+    judged = _judge_touched(scans, records, number)
+    entries = checkpoint(with_file_ids(_revised_entries(catalog.read(OUTCOMES), judged), catalog.read(FILES)))
+    needed = id_span(entries.where("replaces_rows"), "loaded_scan_id")
+    outcomes = {OUTCOMES: Change(judged, keys=judged)}
+    load(catalog, entries, scans.where(needed), records.where(needed), outcomes, loaded_batch=number)
+
+
+def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> DataFrame:
+    """The outcomes of the scans to which a batch added anything, from all that has arrived for them."""
+    arrived = union_all(rows.where(f"batch = {number}").select("scan_id") for rows in (scans, records))
+    with scratch_folder(scans.sparkSession, "touched") as folder:
+        # Spark knows the true size of a table, so it joins a small batch without shuffling the history.
+        touched = write_table(arrived.distinct(), folder)
+        recent = id_span(touched)
+        scans, records = (lookup(rows.where(recent), touched, ["scan_id"], "semi") for rows in (scans, records))
+        return checkpoint(judge_scans(scans, records))
 
+
+def _revised_entries(earlier: DataFrame, judged: DataFrame) -> DataFrame:
+    """The registry entries of the paths that have a newly judged scan.
+
+    An entry `replaces_rows` if another scan is now the one to load, or if that scan has grown.
+    """
     before = lookup(earlier, judged.select("file_path").distinct(), ["file_path"], "semi")
     after = before.join(judged, "scan_id", "anti").unionByName(judged.select(*OUTCOMES.columns))
     was_loaded = final_entries(before).selectExpr("file_path", "loaded_scan_id AS was_loaded")
+    entries = final_entries(after).join(was_loaded, "file_path", "left")
     grown = judged.selectExpr("scan_id AS loaded_scan_id", "true AS has_grown")
-    entries = lookup(final_entries(after).join(was_loaded, "file_path", "left"), grown, ["loaded_scan_id"]).withColumn(
-        "replaces_rows", F.expr("has_grown IS NOT NULL OR NOT loaded_scan_id <=> was_loaded")
-    )
-    load(catalog, entries, scans, records, {OUTCOMES: Change(judged, keys=judged)}, loaded_batch=number)
+    replaces_rows = F.expr("has_grown IS NOT NULL OR NOT loaded_scan_id <=> was_loaded")
+    return lookup(entries, grown, ["loaded_scan_id"]).withColumn("replaces_rows", replaces_rows)

@@ -67,6 +67,15 @@ class Table:
         return self.fields[self.columns.index(name)]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A field of a catalog table, and the parser frame in which its cell is found."""
+
+    frame: str
+    table: Table
+    field: Field
+
+
 def plain_table(name: str, key: str, /, **types: str) -> Table:
     """A table without constraints, from its column names and types."""
     return Table(name, tuple(Field(column, kind) for column, kind in types.items()), key)
@@ -236,3 +245,8 @@ DUMPED_FRAMES = tuple(table.frame for table in FRAME_TABLES if table is not META
 
 # A table's row count has no frame of its own: it rides on the statistics of the table's columns.
 ROW_COUNT = TABLES.field("table_row_count")
+
+FEEDS = (
+    *(Feed(table.frame, table, field) for table in FRAME_TABLES for field in table.value_fields),
+    Feed(STATISTICS.frame, TABLES, ROW_COUNT),
+)
