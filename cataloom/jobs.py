@@ -10,19 +10,26 @@ from cataloom.plans.expressions.dependencies import column_impact, measure_depen
 from cataloom.plans.expressions.formulas import (
     broken_references,
     conflicting_measures,
+    duplicate_measures,
     expression_references,
     formula_function_usage,
     unused_columns,
 )
 from cataloom.plans.expressions.lineage import column_source_lineage
-from cataloom.plans.expressions.sources import data_sources, parameter_usage, query_source_lineage
+from cataloom.plans.expressions.sources import (
+    data_sources,
+    parameter_usage,
+    query_source_lineage,
+    source_impact,
+    unused_queries,
+)
 from cataloom.plans.harvest.catalog import (
     harvest_catalog,
     harvest_changed_files,
     harvest_first_load,
     resume_harvest,
 )
-from cataloom.plans.harvest.files import extract_model_packages, harvest_folder
+from cataloom.plans.harvest.files import decode_report_files, extract_model_packages, harvest_folder, harvest_reports
 from cataloom.plans.harvest.loads import (
     dump_raw_extracts,
     load_calculated_tables,
@@ -63,6 +70,7 @@ from cataloom.plans.models.relationships import (
     filter_reach,
     relationship_audit,
     relationship_islands,
+    suggest_relationships,
     table_roles,
 )
 from cataloom.plans.models.reuse import (
@@ -83,6 +91,7 @@ from cataloom.plans.monitoring.failures import (
     failure_causes,
     failure_streaks,
     live_connection_targets,
+    parser_version_health,
     stale_extracts,
 )
 from cataloom.plans.monitoring.files import duplicate_files, find_changed_files, inventory_files
@@ -106,8 +115,10 @@ __all__ = [
     "conflicting_measures",
     "data_file_storage",
     "data_sources",
+    "decode_report_files",
     "dump_raw_extracts",
     "duplicate_files",
+    "duplicate_measures",
     "export_model_documents",
     "expression_references",
     "extract_model_packages",
@@ -121,6 +132,7 @@ __all__ = [
     "harvest_changed_files",
     "harvest_first_load",
     "harvest_folder",
+    "harvest_reports",
     "identical_models",
     "inventory_files",
     "largest_columns",
@@ -142,6 +154,7 @@ __all__ = [
     "model_families",
     "model_overview",
     "parameter_usage",
+    "parser_version_health",
     "predict_column_size",
     "predict_key_columns",
     "profile_table_columns",
@@ -160,14 +173,17 @@ __all__ = [
     "schema_drift_report",
     "search_catalog",
     "similar_models",
+    "source_impact",
     "stale_extracts",
     "storage_by_folder",
     "stream_content_changes",
     "stream_harvest",
     "stream_match_records",
     "stream_status_counts",
+    "suggest_relationships",
     "table_roles",
     "unused_columns",
+    "unused_queries",
     "upsert_file_registry",
     "validate_extracts",
     "verify_declared_relationships",

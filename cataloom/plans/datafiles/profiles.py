@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
@@ -31,48 +32,11 @@ DECLARED_RELATIONSHIPS = (
 SKETCH_BITS = 16
 
 
-def _read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    names = list(dict.fromkeys(names))
-    readers = (partial(spark.read.parquet, table_path(data_dir, name)) for name in names)
-    return dict(zip(names, in_parallel(spark, *readers)))
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
-def _present(field: StructField) -> str:
-    """A column's value, with NaN as null and both zeros as one."""
-    if isinstance(field.dataType, FloatType | DoubleType):
-        return f"nanvl(double({_quoted(field.name)}), NULL) + 0d"
-    return _quoted(field.name)
-
-
-def _comparable(field: StructField) -> str:
-    """A column's value under its type's name, so that columns of many types fit one narrow union.
-
-    A long text is represented by its SHA-256, which no text short enough to stay can equal.
-    """
-    value = _present(field)
-    if isinstance(field.dataType, StringType):
-        return f"if(octet_length({value}) < 64, {value}, sha2({value}, 256)) AS string"
-    if isinstance(field.dataType, IntegralType):
-        return f"bigint({value}) AS bigint"
-    return f"{value} AS {_quoted(field.dataType.simpleString())}"
-
-
-def _numbered_columns(
-    spark: SparkSession, data_dir: str, tables: Sequence[str]
-) -> tuple[list[tuple[int, DataFrame, StructField]], DataFrame]:
-    """Every column of the tables under a `number`, and the names that the numbers stand for."""
-    found = [(name, rows, field) for name, rows in _read_tables(spark, data_dir, tables).items() for field in rows.schema]
-    names = literal_rows(
-        spark,
-        number=range(len(found)),
-        table_name=[name for name, _, _ in found],
-        column_name=[field.name for _, _, field in found],
-    )
-    return [(number, rows, field) for number, (_, rows, field) in enumerate(found)], names
+class _Link(NamedTuple):
+    from_table: str
+    from_column: str
+    to_table: str
+    to_column: str
 
 
 def profile_table_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
@@ -81,37 +45,33 @@ def profile_table_columns(spark: SparkSession, data_dir: str, tables: Sequence[s
     Each column is scanned on its own, so every byte is read once and the rows that get shuffled
     hold one value each. Values are counted map-side, which makes a dominant one harmless.
     """
-    columns, names = _numbered_columns(spark, data_dir, tables)
-    values = union_all(rows.selectExpr(f"{number} AS number", _comparable(field)) for number, rows, field in columns)
-    slots = [_quoted(name) for name in values.columns[1:]]
-    is_missing = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    rows = _read_tables(spark, data_dir, tables)
+    columns = [(table, column) for table in rows for column in rows[table].columns]
+    values = union_all(_values(rows[table], column, number) for number, (table, column) in enumerate(columns))
     counts = (
-        values.groupBy("number", *slots)
-        .count()
+        _per_value(values, F.count("*").alias("uses"))
         .groupBy("number")
         .agg(
-            F.sum("count").alias("row_count"),
-            F.expr(f"sum(count) FILTER (WHERE {is_missing}) AS null_count"),
-            F.expr(f"count_if(NOT ({is_missing})) AS cardinality"),
+            F.sum("uses").alias("row_count"),
+            F.expr("sum(uses) FILTER (WHERE is_null) AS null_count"),
+            F.expr("count_if(NOT is_null) AS cardinality"),
         )
     )
-    return names.join(counts, "number", "left").drop("number").fillna(0)
+    return _named(counts, ("table_name", "column_name"), columns)
 
 
-def approx_column_cardinality(
-    spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES
-) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """Exact counts of rows and missing values, and estimated distinct values, in one pass per table.
 
     Only fixed-size sketches leave the tasks that read the data.
     """
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        def figures(field: StructField) -> str:
-            value = _present(field)
-            sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
-            return f"struct(count({value}) AS present, hll_sketch_estimate({sketch}) AS estimate)"
+    def figures(field: StructField) -> str:
+        value = _present(field)
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        return f"struct(count({value}) AS present, hll_sketch_estimate({sketch}) AS estimate)"
 
+    def profile(name: str, rows: DataFrame) -> DataFrame:
         totals = rows.selectExpr("count(*) AS row_count", f"array({', '.join(map(figures, rows.schema))}) AS figures")
         per_column = F.explode(F.map_from_arrays(F.lit(rows.columns), "figures")).alias("column_name", "counted")
         return totals.select(F.lit(name).alias("table_name"), per_column, "row_count")
@@ -131,32 +91,66 @@ def verify_declared_relationships(
     Reports the keys that are null or lead nowhere, and whether any key really occurs twice. Both
     sides are counted per value in one aggregation; no rows are joined.
     """
-    ends = [[part for end in declared.split("=") for part in end.split(".", 1)] for declared in relationships]
-    tables = _read_tables(spark, data_dir, (table for link in ends for table in link[::2]))
-
-    def keys(number: int, table: str, column: str, is_from: bool) -> DataFrame:
-        return tables[table].selectExpr(f"{number} AS number", f"{is_from} AS is_from", _comparable(tables[table].schema[column]))
-
-    values = union_all(
-        side for number, link in enumerate(ends) for side in (keys(number, *link[:2], True), keys(number, *link[2:], False))
-    )
-    slots = [_quoted(name) for name in values.columns[2:]]
-    per_value = (
-        values.groupBy("number", *slots)
-        .agg(F.count_if("is_from").alias("uses"), F.bool_and("is_from").alias("is_unmatched"))
-        .withColumn("is_null", F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)))
-    )
-    counts = per_value.groupBy("number").agg(
-        F.sum("uses").alias("from_rows"),
-        F.expr("sum(uses) FILTER (WHERE is_null) AS null_rows"),
-        F.expr("sum(uses) FILTER (WHERE is_unmatched AND NOT is_null) AS unmatched_rows"),
-        F.expr("count_if(is_unmatched AND NOT is_null) AS unmatched_values"),
-        F.expr("count_if(uses > 1 AND NOT is_null) AS repeated_values"),
+    links = [_Link(*(part for end in text.split("=") for part in end.split(".", 1))) for text in relationships]
+    rows = _read_tables(spark, data_dir, (table for link in links for table in (link.from_table, link.to_table)))
+    sources = union_all(_values(rows[link.from_table], link.from_column, n) for n, link in enumerate(links))
+    targets = union_all(_values(rows[link.to_table], link.to_column, n) for n, link in enumerate(links))
+    values = union_all([sources.withColumn("is_use", F.lit(True)), targets.withColumn("is_use", F.lit(False))])
+    counts = (
+        _per_value(values, F.count_if("is_use").alias("uses"), F.bool_and("is_use").alias("is_unmatched"))
+        .groupBy("number")
+        .agg(
+            F.sum("uses").alias("from_rows"),
+            F.expr("sum(uses) FILTER (WHERE is_null) AS null_rows"),
+            F.expr("sum(uses) FILTER (WHERE is_unmatched AND NOT is_null) AS unmatched_rows"),
+            F.expr("count_if(is_unmatched AND NOT is_null) AS unmatched_values"),
+            F.expr("count_if(uses > 1 AND NOT is_null) AS repeated_values"),
+        )
     )
-    named = dict(zip(("from_table", "from_column", "to_table", "to_column"), zip(*ends)))
-    return (
-        literal_rows(spark, number=range(len(ends)), **named)
-        .join(counts, "number", "left")
-        .fillna(0)
-        .selectExpr("* EXCEPT (number, repeated_values)", "if(repeated_values > 0, 'M:1', '1:1') AS cardinality")
+    return _named(counts, _Link._fields, links).selectExpr(
+        "* EXCEPT (repeated_values)", "if(repeated_values > 0, 'M:1', '1:1') AS cardinality"
     )
+
+
+def _read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    names = list(dict.fromkeys(names))
+    readers = (partial(spark.read.parquet, table_path(data_dir, name)) for name in names)
+    return dict(zip(names, in_parallel(spark, *readers)))
+
+
+def _values(rows: DataFrame, column: str, number: int) -> DataFrame:
+    """A column's values under a `number`, in a slot for their type, so that many columns fit one narrow union.
+
+    A long text is represented by its SHA-256, which no text short enough to stay can equal.
+    """
+    field = rows.schema[column]
+    value, kind = _present(field), field.dataType.simpleString()
+    if isinstance(field.dataType, StringType):
+        value, kind = f"if(octet_length({value}) < 64, {value}, sha2({value}, 256))", "string"
+    elif isinstance(field.dataType, IntegralType):
+        value, kind = f"bigint({value})", "bigint"
+    return rows.selectExpr(f"{number} AS number", f"{value} AS {_quoted('slot ' + kind)}")
+
+
+def _per_value(values: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by number and value, and say which of the groups `is_null`."""
+    slots = [_quoted(name) for name in values.columns if name.startswith("slot ")]
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
+    return values.groupBy("number", *slots).agg(*aggregates).withColumn("is_null", is_null)
+
+
+def _named(counts: DataFrame, header: Sequence[str], names: Sequence[tuple]) -> DataFrame:
+    """Put the names that each `number` stands for in its place. Those without any row count zero."""
+    numbered = literal_rows(counts.sparkSession, number=range(len(names)), **dict(zip(header, zip(*names))))
+    return numbered.join(counts, "number", "left").drop("number").fillna(0)
+
+
+def _present(field: StructField) -> str:
+    """A column's value, with NaN as null and both zeros as one."""
+    if isinstance(field.dataType, FloatType | DoubleType):
+        return f"nanvl(double({_quoted(field.name)}), NULL) + 0d"
+    return _quoted(field.name)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -101,12 +101,33 @@ def conflicting_measures(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return ranked.select("name_key", "position", "definition", "first_measure_id", "files", "variants")
 
 
+def duplicate_measures(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Measures that only repeat, under another name, the formula of an earlier measure of their model.
+
+    Layout, comments and the case of names don't make a difference, and empty formulas repeat nothing.
+    """
+    formula = F.sha2(definition("expression"), 256).alias("formula")
+    hashed = open_catalog(spark, catalog_dir).read(MEASURES).select("measure_id", "file_id", "measure_name", formula)
+    measures = checkpoint(hashed).where("formula != sha2('', 256)")
+    original = F.min("measure_id").alias("original_id"), F.min_by("measure_name", "measure_id").alias("original_name")
+    return (
+        with_group_totals(measures, ["file_id", "formula"], *original)
+        .where("lower(measure_name) != lower(original_name)")
+        .drop("formula")
+    )
+
+
 def formula_function_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """How often each formula function is called, in how many formulas and in how many files."""
-    calls = all_formulas(open_catalog(spark, catalog_dir)).withColumn("called", F.explode(function_calls("expression")))
     return (
-        calls.groupBy(F.upper("called").alias("function_name"), "file_id", "kind", "object_id")
+        all_formulas(open_catalog(spark, catalog_dir))
+        .withColumn("called", F.explode(function_calls("expression")))
+        .groupBy(F.upper("called").alias("function_name"), "file_id", "kind", "object_id")
         .count()
         .groupBy("function_name")
-        .agg(F.sum("count").alias("calls"), F.count("*").alias("expressions"), F.count_distinct("file_id").alias("files"))
+        .agg(
+            F.sum("count").alias("calls"),
+            F.count("*").alias("expressions"),
+            F.count_distinct("file_id").alias("files"),
+        )
     )

@@ -15,8 +15,9 @@ from cataloom.functions.query_code import (
 )
 from cataloom.operators.groups import first_per_key, lookup
 from cataloom.operators.traversal import follow
+from cataloom.plans.models.memory import column_sizes
 from cataloom.sources.store import open_catalog
-from cataloom.tables import PARAMETERS, QUERIES
+from cataloom.tables import PARAMETERS, QUERIES, STATISTICS, TABLES
 
 _PARAMETER = ("file_id", "parameter_name")
 
@@ -78,12 +79,55 @@ def parameter_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
 
 
+def _builds_on(queries: DataFrame) -> DataFrame:
+    """Pair each query's `table_name` with every `base`, a query of its file that its code names."""
+    bases = queries.selectExpr("file_id", "table_name AS base").distinct()
+    return lookup(_names_used(queries, "base"), bases, ["file_id", "base"], "semi")
+
+
 def query_source_lineage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The outside sources behind each query, through any chain of queries that it builds on."""
     catalog = open_catalog(spark, catalog_dir)
     queries = catalog.read(QUERIES)
     readers = source_calls(queries, catalog.read(PARAMETERS)).withColumnRenamed("table_name", "node")
-    query_names = queries.selectExpr("file_id", "table_name AS node").distinct()
-    feeds = lookup(_names_used(queries, "node"), query_names, ["file_id", "node"], "semi")
-    reached = follow(readers, feeds.withColumnRenamed("table_name", "next_node"), ["connector", "target"])
+    feeds = _builds_on(queries).selectExpr("file_id", "base AS node", "table_name AS next_node")
+    reached = follow(readers, feeds, ["connector", "target"])
     return reached.selectExpr("file_id", "node AS table_name", "connector", "target", "hops")
+
+
+def source_impact(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """What would stop refreshing if an outside source moved: its files, queries and model memory.
+
+    `direct_queries` name the source themselves and would have to be edited. `affected_queries` adds
+    those that build on them, and `model_bytes` is the size of the tables that all of these load.
+    """
+    sizes = column_sizes(open_catalog(spark, catalog_dir).read(STATISTICS))
+    tables = sizes.groupBy("file_id", "table_name").agg(F.sum("size_bytes").alias("size_bytes"))
+    return (
+        lookup(query_source_lineage(spark, catalog_dir), tables, ["file_id", "table_name"])
+        .groupBy("connector", "target")
+        .agg(
+            F.count_distinct("file_id").alias("files"),
+            F.expr("count_if(hops = 0) AS direct_queries"),
+            F.count("*").alias("affected_queries"),
+            F.expr("coalesce(sum(size_bytes), 0) AS model_bytes"),
+        )
+    )
+
+
+def unused_queries(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Queries that load no table and that no loaded table builds on, however indirectly.
+
+    To stay on the safe side, a query loads a table of its name in any case, and files that list no
+    tables at all are left out.
+    """
+    catalog = open_catalog(spark, catalog_dir)
+    queries = catalog.read(QUERIES)
+    tables = catalog.read(TABLES).selectExpr("file_id", "lower(table_name) AS loads").distinct()
+    named = queries.selectExpr("query_id", "file_id", "table_name AS node", "lower(table_name) AS loads")
+    needs = _builds_on(queries).selectExpr("file_id", "table_name AS node", "base AS next_node")
+    needed = follow(lookup(named, tables, ["file_id", "loads"], "semi"), needs)
+    idle = lookup(named, needed, ["file_id", "node"], "anti")
+    return lookup(idle, tables.select("file_id").distinct(), ["file_id"], "semi").selectExpr(
+        "query_id", "file_id", "node AS table_name"
+    )

@@ -16,7 +16,8 @@ from cataloom.session import scratch_folder
 from cataloom.sources.extractors import Extractor, read_package
 from cataloom.sources.folders import absolute_path, list_files, spread_paths
 from cataloom.sources.parquet import deliver, read_table, write_table
-from cataloom.tables import COLUMNS, FILES, MEASURES, PACKAGE_PATTERN, SCANS, TABLES
+from cataloom.sources.reports import report_extractor
+from cataloom.tables import COLUMNS, FILES, MEASURES, PACKAGE_PATTERN, REPORT_PATTERN, SCANS, TABLES
 
 _COUNTED = {"table_rows": TABLES, "column_rows": COLUMNS, "measure_rows": MEASURES}
 
@@ -52,6 +53,24 @@ def harvest_folder(
     )
 
 
+def harvest_reports(
+    spark: SparkSession,
+    root: str,
+    catalog_dir: str | None = None,
+    pattern: str = REPORT_PATTERN,
+    on_disk: bool = False,
+) -> DataFrame:
+    """Harvest the real report files below `root`, as `harvest_folder` does. Needs the optional parser."""
+    return harvest_folder(spark, root, catalog_dir, pattern, report_extractor(on_disk))
+
+
+def decode_report_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, on_disk: bool = False
+) -> DataFrame:
+    """Decode the scanned bytes of real report files into records. Needs the optional parser."""
+    return extract_model_packages(spark, data_dir, output_dir, REPORT_PATTERN, report_extractor(on_disk))
+
+
 def extract_model_packages(
     spark: SparkSession,
     data_dir: str,

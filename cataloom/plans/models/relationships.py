@@ -51,7 +51,8 @@ def _listed_links(catalog: TableStore, tables: DataFrame) -> DataFrame:
     """The active links between listed tables, by the tables' ids."""
     links = _active_links(catalog)
     for side in ("from", "to"):
-        links = lookup(links, tables.toDF("file_id", f"{side}_table", f"{side}_id"), ["file_id", f"{side}_table"], "inner")
+        end = ["file_id", f"{side}_table"]
+        links = lookup(links, tables.toDF(*end, f"{side}_id"), end, "inner")
     return links.select("file_id", "from_id", "to_id")
 
 
@@ -88,6 +89,35 @@ def relationship_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return findings.where("finding IS NOT NULL")
 
 
+def suggest_relationships(spark: SparkSession, catalog_dir: str, min_files: int = 3, share: float = 0.5) -> DataFrame:
+    """Relationships that a model lacks although most models with the same two columns have them.
+
+    Each column is tried against its usual target, the one that most files link it to. The link is
+    suggested where nothing relates the two tables yet, if at least `min_files` of the files with both
+    columns have it, and at least `share` of them.
+    """
+    catalog = open_catalog(spark, catalog_dir)
+    source, target, tables = ENDS[:2], ENDS[2:], ["file_id", "from_table", "to_table"]
+    columns = catalog.read(COLUMNS).select("file_id", *lowered("table_name", "column_name")).distinct()
+    declared = catalog.read(RELATIONSHIPS).select("file_id", *lowered(*ENDS)).where("from_table != to_table")
+    links = declared.dropna().distinct()
+    counted = links.groupBy(*ENDS).agg(F.expr("-count(*) AS rarity")).where(f"-rarity >= {min_files}")
+    usual = first_per_key(counted, source, ["rarity", *target]).drop("rarity")
+
+    possible = lookup(columns.toDF("file_id", *source), usual, source, "inner")
+    possible = lookup(possible, columns.toDF("file_id", *target), ["file_id", *target], "semi")
+    marked = checkpoint(lookup(possible, links.withColumn("is_linked", F.lit(True)), ["file_id", *ENDS]))
+    support = F.count("is_linked").alias("linked_files"), F.count("*").alias("possible_files")
+    related = declared.selectExpr(
+        "file_id", "stack(2, from_table, to_table, to_table, from_table) AS (from_table, to_table)"
+    )
+    return (
+        lookup(with_group_totals(marked, source, *support), related.distinct(), tables, "anti")
+        .where(f"linked_files >= {min_files} AND linked_files >= possible_files * {share}")
+        .drop("is_linked")
+    )
+
+
 def table_roles(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Call each table a fact, lookup, intermediate or isolated table, and name its model's shape."""
     catalog = open_catalog(spark, catalog_dir)
@@ -150,20 +180,25 @@ def ambiguous_filter_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
     entry, the target has exactly as many routes as that entry has.
     """
     flows = _flows(open_catalog(spark, catalog_dir))
-    pair = ["file_id", "source_table", "target_table"]
-    doors = flows.selectExpr("file_id", "source_table AS entry", "source_table AS node", "target_table AS label")
+    source = ["file_id", "source_table"]
+
+    # Walk backwards from each neighbour of a target. The walk's label makes that target a dead end.
+    neighbours = flows.selectExpr(
+        "file_id", "target_table", "source_table AS entry", "source_table AS node", "target_table AS label"
+    )
     backward = flows.selectExpr("file_id", "target_table AS node", "source_table AS next_node")
     dead_ends = flows.selectExpr("file_id", "target_table AS node", "target_table AS label")
     reached = checkpoint(
-        follow(doors.withColumn("target_table", F.col("label")), union_all([backward, dead_ends]), ["target_table", "entry"])
+        follow(neighbours, union_all([backward, dead_ends]), ["target_table", "entry"])
         .where("node != target_table")
         .groupBy("file_id", F.col("node").alias("source_table"), "target_table")
         .agg(F.count("*").alias("entries"), F.min("entry").alias("entry"), F.expr("min(hops) + 1 AS shortest_hops"))
     )
 
-    forks = reached.where("entries > 1").selectExpr(*pair[:2], "target_table AS node", "source_table AS label")
-    sole_entries = lookup(reached.where("entries = 1"), forks.select(*pair[:2]).distinct(), pair[:2], "semi").selectExpr(
+    # Ambiguity starts where there are several entries, and passes on through sole entries.
+    forks = reached.where("entries > 1").selectExpr(*source, "target_table AS node", "source_table AS label")
+    sole_entries = lookup(reached.where("entries = 1"), forks.select(*source).distinct(), source, "semi").selectExpr(
         "file_id", "entry AS node", "source_table AS label", "target_table AS next_node"
     )
     ambiguous = follow(forks, sole_entries, ["source_table"]).withColumnRenamed("node", "target_table")
-    return reached.join(ambiguous, pair, "semi").select(*pair, "shortest_hops")
+    return reached.join(ambiguous, [*source, "target_table"], "semi").drop("entries", "entry")

@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from cataloom.operators.children import rows_per_file
 from cataloom.operators.loaders import NONE_TEXT
 from cataloom.operators.ordering import with_running_total
-from cataloom.operators.scans import SCAN_ORDER
-from cataloom.sources.parquet import read_table
+from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable, judge_scans
+from cataloom.sources.parquet import read_inputs, read_table
 from cataloom.sources.store import open_catalog
-from cataloom.tables import FILES, LIVE_CONNECTION, LIVE_CONNECTION_KIND, NO_MODEL_KIND, SCANS, SUCCESS
+from cataloom.tables import (
+    ERROR,
+    FILES,
+    LIVE_CONNECTION,
+    LIVE_CONNECTION_KIND,
+    NO_MODEL_KIND,
+    PENDING,
+    REPORT_PATTERN,
+    SCANS,
+    SUCCESS,
+)
 
 _REMOTE_MODEL = r"(?s)\Aconnection_type=(.*?), database=(.*)"
 
@@ -71,6 +81,30 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parser_version_health(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
+    """Compare parser versions by how often they fail a readable file, and by how long they take.
+
+    A scan `crashed` if the parser raised, was `refused` if the catalog can't hold what it returned,
+    and is `unfinished` if it never returned. Files without a model of their own are no failures.
+    """
+    file_scans, records = read_inputs(spark, data_dir)
+    scans = describe_scans(file_scans, pattern).where(is_registrable())
+    return (
+        judge_scans(scans, records)
+        .join(scans.select("scan_id", "parser_version").distinct(), "scan_id")
+        .withColumn("micros", F.expr("timestampdiff(MICROSECOND, started_at, finished_at)"))
+        .groupBy("parser_version")
+        .agg(
+            F.count("*").alias("scans"),
+            F.expr(f"count_if(status = '{ERROR}' AND explanation IS NULL) AS crashed"),
+            F.count("explanation").alias("refused"),
+            F.count_if(F.col("status") == PENDING).alias("unfinished"),
+            F.expr("avg(micros) FILTER (WHERE micros >= 0) / 1e6 AS mean_seconds"),
+        )
+        .withColumn("failure_share", F.expr("(crashed + refused + unfinished) / scans"))
+    )
+
+
 def live_connection_targets(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The remote models that reports without a model of their own rely on, with how many do."""
     message = F.col("error_message")

@@ -75,6 +75,23 @@ class Database(NamedTuple):
         self.execute(statement for table in missing for statement in table_ddl(table, self.dialect))
 
 
+def database_at(address: str) -> Database:
+    """The database at `sqlite:<path>`, or else the one that an ODBC connection string names."""
+    scheme, _, path = address.partition(":")
+    return sqlite_database(path) if scheme == "sqlite" else odbc_database(address)
+
+
+def odbc_database(connection_string: str, max_connections: int = 8) -> Database:
+    """A Transact-SQL server. The optional `pyodbc` package must be installed wherever tasks run."""
+
+    def connect():
+        import pyodbc
+
+        return pyodbc.connect(connection_string)
+
+    return Database(connect, TRANSACT_SQL, max_connections)
+
+
 def sqlite_database(path: str) -> Database:
     """A database in one file, which every executor must be able to open and lock."""
     return Database(partial(_connect_sqlite, path), SQLITE, max_connections=4)

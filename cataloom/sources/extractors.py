@@ -30,9 +30,11 @@ class Extract(NamedTuple):
 Extractor = Callable[[BinaryIO], Extract]
 
 
-def live_connection(connection_type: str | None, database_name: str | None) -> Extract:
+def live_connection(connection_type: object, database_name: object) -> Extract:
     """The answer for a report that relies on a remote model."""
-    return Extract(error_kind=LIVE_CONNECTION_KIND, connection_type=connection_type, database_name=database_name)
+    return Extract(
+        error_kind=LIVE_CONNECTION_KIND, connection_type=_text(connection_type), database_name=_text(database_name)
+    )
 
 
 def no_model(message: str) -> Extract:
@@ -71,7 +73,7 @@ def _read_connection(archive: zipfile.ZipFile) -> Extract:
     # The member alone makes this a live connection, even if its details can't be read.
     try:
         remote = json.loads(archive.read("Connection.json"))
-        return live_connection(_text(remote.get("connection_type")), _text(remote.get("database_name")))
+        return live_connection(remote.get("connection_type"), remote.get("database_name"))
     except Exception:
         return live_connection(None, None)
 

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with summer time shows any place where a local time is taken for an instant.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -1,10 +1,12 @@
 import hashlib
+import json
 import logging
 
 import pytest
 from pyspark.sql import functions as F
 
 from cataloom import jobs
+from cataloom.operators import children, ordering
 from cataloom.plans.harvest import run
 from cataloom.plans.harvest.catalog import catalog_contents
 from cataloom.sources.store import TableStore
@@ -149,6 +151,21 @@ def test_row_ids_follow_the_order_of_the_records(spark, tmp_path):
     assert all(0 < row.column_id <= run.highest_ids(catalog)["highest_row_id"] for row in rows)
 
 
+def test_frames_too_large_for_one_text_are_dumped_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(children, "MAX_RECORDS_DUMPED_WHOLE", 60)
+    frames = [(1, "schema", 50), (1, "statistics", 41), (2, "schema", 50)]
+    records = [record(n, frame, at, Table="T", Column=str(at)) for n, frame, size in frames for at in range(size)]
+    folder = write_tables(tmp_path, file_scans=[scan(1, "/huge.pbix"), scan(2, "/usual.pbix")], extract_records=records)
+    jobs.harvest_catalog(spark, folder, folder)
+    catalog = TableStore(spark, folder)
+    dumps = catalog.read(RAW_EXTRACTS).join(catalog.read(FILES), "file_id")
+    parts = dumps.orderBy("file_path", "extract_name", "raw_extract_id").collect()
+    assert len({part.raw_extract_id for part in parts}) == len(parts) == 3 + 3 + 1
+    dumped = [int(cells["Column"]) for part in parts for cells in json.loads(part.extract_json)]
+    assert dumped == [at for _, _, size in frames for at in range(size)]
+
+
 def test_registry_upsert(spark, data_dir):
     registry = jobs.upsert_file_registry(spark, data_dir)
     assert_matches_sql(without_new_ids(registry, data_dir).drop("file_path_hash"), "upserted_registry", data_dir)
