@@ -30,7 +30,7 @@ _BUCKET = ("slices", "member")
 
 
 def distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold the copies among sets given as rows of `set_id` and a bigint `member`.
+    """Fold the copies among sets given as rows of `set_id` and `member`.
 
     Returns each set_id with its `original`, the smallest id of an equal set, and the originals'
     members with their set's `size`.
@@ -44,7 +44,10 @@ def distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def close_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each close pair of sets `a` and `b` once, with its `shared` and `combined` number of members."""
+    """Each close pair of sets `a` and `b` once, with its `shared` and `combined` number of members.
+
+    `members` come from `distinct_sets`, and each is a bigint such as a hash.
+    """
     slices = _slices(members, threshold)
     prefixes = _prefixes(slices, threshold)
     return _verified(_candidates(prefixes, prefixes, threshold), slices, threshold)
@@ -72,13 +75,19 @@ def families(members: DataFrame, threshold: Fraction) -> DataFrame:
     quiet, crowded = marked.where("centre IS NULL"), marked.where("centre IS NOT NULL")
     spokes = crowded.selectExpr("centre.set_id AS a", "set_id AS b", "slices", "centre.size + size AS sizes")
     known = connected_components(links(_candidates(quiet, quiet, threshold).union(spokes)))
+    across = _candidates_across_families(crowded, known, threshold)
+    return connected_components(links(across).union(known).hint("rebalance"))
+
 
-    placed = lookup(crowded, known.toDF("set_id", "root"), ["set_id"]).withColumn("family", F.coalesce("root", "set_id"))
-    largest = placed.groupBy(*_BUCKET, "family").count().groupBy(*_BUCKET).agg(F.max_by("family", "count").alias("largest"))
+def _candidates_across_families(prefixes: DataFrame, roots: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of which at least one lies outside the largest known family of their crowd."""
+    placed = lookup(prefixes, roots.toDF("set_id", "root"), ["set_id"])
+    placed = placed.withColumn("family", F.coalesce("root", "set_id"))
+    sizes = placed.groupBy(*_BUCKET, "family").count()
+    largest = sizes.groupBy(*_BUCKET).agg(F.max_by("family", F.struct("count", "family")).alias("largest"))
     placed = checkpoint(lookup(placed, largest, _BUCKET))
     outsiders, insiders = placed.where("family != largest"), placed.where("family = largest")
-    across = _candidates(outsiders, placed, threshold).union(_candidates(insiders, outsiders, threshold))
-    return connected_components(links(across).union(known).hint("rebalance"))
+    return _candidates(outsiders, placed, threshold).union(_candidates(insiders, outsiders, threshold))
 
 
 def _slices(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -106,13 +115,15 @@ def _prefixes(slices: DataFrame, threshold: Fraction) -> DataFrame:
     """The members on which a slice can first meet a close one; `at` is their rank by rarity, from 0."""
     needed = f"(length * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     prefix = f"slice(common, 1, greatest(int(size(common) - {needed} + 1), 0))"
-    return slices.selectExpr("*", "length - size(common) AS own", f"posexplode({prefix}) AS (rank, entry)").selectExpr(
-        "set_id", "set_id AS family", "size", "slices", "length", "own + rank AS at", "entry.*"
-    )
+    ranked = slices.selectExpr("*", "length - size(common) AS own", f"posexplode({prefix}) AS (rank, entry)")
+    return ranked.selectExpr("set_id", "set_id AS family", "size", "slices", "length", "own + rank AS at", "entry.*")
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different families that meet on a member with enough left after it to be close."""
+    """Pairs of different families that meet on a member with enough left after it to be close.
+
+    A frequent member is salted: the longer sets are split among the salts, and the shorter ones copied.
+    """
     part, whole = threshold.numerator, threshold.denominator
     salts = f"least(ceil(frequency / {CROWD}), {MAX_SALTS})"
     x = shorter.where(f"(length - at) * {part + whole} >= length * {2 * part}").selectExpr(
@@ -134,7 +145,9 @@ def _verified(candidates: DataFrame, slices: DataFrame, threshold: Fraction) ->
     def members_of(side: str) -> DataFrame:
         return slices.selectExpr(f"set_id AS {side}", "slices", "slice", f"common.member AS of_{side}")
 
-    with_a = lookup(candidates.distinct(), members_of("a"), ["a", "slices"], "inner")
+    # Which of two sets is the shorter can differ from slice to slice.
+    pairs = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "slices", "sizes").distinct()
+    with_a = lookup(pairs, members_of("a"), ["a", "slices"], "inner")
     return (
         lookup(with_a, members_of("b"), ["b", "slices", "slice"], "inner")
         .groupBy("a", "b", "slices", "sizes")

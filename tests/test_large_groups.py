@@ -103,7 +103,11 @@ def edited_copies(tmp_path):
     models = [frozenset(chance.sample(range(60), size)) for size in (1, 4, 5, 10, 20, 40)]
     while len(models) < 200:
         models.append(chance.choice(models) ^ set(chance.sample(range(60), chance.randrange(3))) or models[0])
-    columns = [{"file_id": n, "table_name": "T", "column_name": str(c)} for n, model in enumerate(models) for c in model]
+    columns = [
+        {"file_id": file_id, "table_name": "T", "column_name": str(name)}
+        for file_id, model in enumerate(models)
+        for name in model
+    ]
     return models, write_tables(tmp_path, catalog_columns=columns)
 
 
