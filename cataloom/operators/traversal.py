@@ -25,15 +25,18 @@ MAX_SHARES = 32
 MAX_SIZE_IN_TASK = 200_000
 MAX_UNMERGED_HOPS = 16
 
-_PLACE = ("file_id", "node", "label")
+_PLACE = ("node", "label")
 _MOVE = ("next_node", "next_label")
 
 
-def follow(starts: DataFrame, edges: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
-    """Every `node` that each origin reaches within its `file_id`, with the fewest `hops`, from 0.
+def follow(
+    starts: DataFrame, edges: DataFrame, origin: Sequence[str] = (), within: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """Every `node` that each walk reaches, with the fewest `hops`, from 0.
 
-    `starts` has file_id, node and the columns named in `origin`, which tell walks apart. `edges` has
-    file_id, node and next_node. Both may hold repeats, and cycles are harmless.
+    The columns in `within` tell graphs apart, and those in `origin` the walks through one graph.
+    `starts` has both kinds and a node; `edges` has the first kind, node and next_node. Both may hold
+    repeats, and cycles are harmless.
 
     A walk may also carry a `label`, such as the name that a column has at this point. An edge with
     a `next_label` changes it. Edges with a `label` are for walks with that label only, which then
@@ -41,73 +44,78 @@ def follow(starts: DataFrame, edges: DataFrame, origin: Sequence[str] = ()) -> D
     """
     optional = starts.sparkSession.sql("SELECT string(NULL) AS label, string(NULL) AS next_label LIMIT 0")
     parts = [starts.withColumn("is_start", F.lit(True)), edges.withColumn("is_start", F.lit(False)), optional]
-    graph = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *origin))
-    sizes = graph.groupBy("file_id").agg(F.count("*").alias("size"))
+    graphs = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *within, *origin))
+    sizes = graphs.groupBy(*within).agg(F.count("*").alias("size"))
     largest = sizes.agg(F.max("size")).first()[0] or 0
 
     if largest <= SHARE_SIZE:
-        walked = _walk_in_tasks(graph.withColumn("share", F.lit(0)), origin)
+        walked = _walk_in_tasks(graphs.withColumn("share", F.lit(0)).repartition(*within), within, origin)
     else:
-        sized = lookup(graph.distinct(), sizes.where(f"size > {SHARE_SIZE}"), ["file_id"]).fillna(1, ["size"])
-        walked = _walk_in_tasks(_shared_out(sized.where(f"size <= {MAX_SIZE_IN_TASK}"), origin), origin)
+        sized = lookup(graphs.distinct(), sizes.where(f"size > {SHARE_SIZE}"), within).fillna(1, ["size"])
+        walked = _walk_in_tasks(_shared_out(sized.where(f"size <= {MAX_SIZE_IN_TASK}"), within, origin), within, origin)
         if largest > MAX_SIZE_IN_TASK:
             huge = checkpoint(sized.where(f"size > {MAX_SIZE_IN_TASK}"))
-            walked = walked.unionByName(_walk_by_joins(huge, origin))
-    return walked.select("file_id", *origin, "node", "label", "hops")
+            walked = walked.unionByName(_walk_by_joins(huge, within, origin))
+    return walked.select(*within, *origin, *_PLACE, "hops")
 
 
-def _shared_out(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
+def _shared_out(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
     """Give each `share` of a graph some of its origins and a copy of its edges."""
     shares = F.expr(f"int(least(ceil(size / {SHARE_SIZE}), {MAX_SHARES if origin else 1}))")
-    own_share = F.array(F.pmod(F.hash("file_id", *origin), shares))
+    own_share = F.array(F.pmod(F.hash(*within, *origin), shares))
     every_share = F.sequence(F.lit(0), shares - 1)
-    return graph.withColumn("share", F.explode(F.when(F.col("is_start"), own_share).otherwise(every_share)))
-
-
-def _walk_in_tasks(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
-    rows = graph.select("share", *_PLACE, *_MOVE, "is_start", *origin)
-    walked = ", ".join(f"{name} {kind}" for name, kind in graph.selectExpr(*_PLACE, "0 AS hops", *origin).dtypes)
-    return map_rows(rows.repartition("file_id", "share").sortWithinPartitions("file_id", "share"), _walk, walked)
-
-
-def _walk(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (_, file_id), graph in groupby(rows, key=itemgetter(0, 1)):
-        starts, edges = defaultdict(set), defaultdict(set)
-        for _, _, node, label, next_node, next_label, is_start, *origin in graph:
-            if is_start:
-                starts[tuple(origin)].add((node, label))
-            else:
-                edges[node, label].add((next_node, next_label))
-        for origin, frontier in starts.items():
-            seen, hops = set(), 0
-            while frontier:
-                yield from ((file_id, node, label, hops, *origin) for node, label in frontier)
-                seen |= frontier
-                frontier = {
-                    (next_node, label if next_label is None else next_label)
-                    for node, label in frontier
-                    for next_node, next_label in edges.get((node, label)) or edges.get((node, None), ())
-                    if next_node is not None
-                } - seen
-                hops += 1
-
-
-def _walk_by_joins(graph: DataFrame, origin: Sequence[str]) -> DataFrame:
-    edges = graph.where("NOT is_start").select(*_PLACE, *_MOVE)
+    shared = graphs.withColumn("share", F.explode(F.when(F.col("is_start"), own_share).otherwise(every_share)))
+    # Few rows stand for much work here, so the stated number keeps Spark from merging the partitions.
+    tasks = int(graphs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shared.repartition(tasks, *within, "share")
+
+
+def _walk_in_tasks(shares: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    """Walk the shares, each of which must lie in one partition."""
+    rows = shares.select(*_PLACE, *_MOVE, "is_start", "share", *within, *origin).sortWithinPartitions(*within, "share")
+    share_of = itemgetter(*map(rows.columns.index, ["share", *within]))
+    walked = shares.selectExpr(*_PLACE, "0 AS hops", *within, *origin).schema.simpleString()
+    return map_rows(rows, lambda part: (row for _, share in groupby(part, share_of) for row in _walk(share)), walked)
+
+
+def _walk(share: Iterator[tuple]) -> Iterator[tuple]:
+    starts, edges = defaultdict(set), defaultdict(set)
+    for node, label, next_node, next_label, is_start, _, *walk in share:
+        if is_start:
+            starts[tuple(walk)].add((node, label))
+        else:
+            edges[node, label].add((next_node, next_label))
+    for walk, frontier in starts.items():
+        seen, hops = set(), 0
+        while frontier:
+            yield from ((node, label, hops, *walk) for node, label in frontier)
+            seen |= frontier
+            frontier = {
+                (next_node, label if next_label is None else next_label)
+                for node, label in frontier
+                for next_node, next_label in edges.get((node, label)) or edges.get((node, None), ())
+                if next_node is not None
+            } - seen
+            hops += 1
+
+
+def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    place = [*within, *_PLACE]
+    edges = graphs.where("NOT is_start").select(*place, *_MOVE)
     labelled, general = edges.where("label IS NOT NULL"), edges.where("label IS NULL").drop("label")
     has_labelled = not labelled.isEmpty()
 
     def moves(frontier: DataFrame) -> DataFrame:
-        unclaimed = lookup(frontier, labelled, _PLACE, "anti") if has_labelled else frontier
-        moved = lookup(unclaimed, general, ["file_id", "node"], "inner")
-        return moved.unionByName(lookup(frontier, labelled, _PLACE, "inner")) if has_labelled else moved
+        unclaimed = lookup(frontier, labelled, place, "anti") if has_labelled else frontier
+        moved = lookup(unclaimed, general, [*within, "node"], "inner")
+        return moved.unionByName(lookup(frontier, labelled, place, "inner")) if has_labelled else moved
 
-    arrival = ["file_id", "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops", *origin]
-    frontier = graph.where("is_start").selectExpr(*_PLACE, "0 AS hops", *origin)
+    arrival = [*within, *origin, "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops"]
+    frontier = graphs.where("is_start").selectExpr(*place, *origin, "0 AS hops")
     seen = [frontier]
     while not frontier.isEmpty():
         arrivals = moves(frontier).where("next_node IS NOT NULL").selectExpr(*arrival).distinct()
-        frontier = checkpoint(lookup(arrivals, union_all(seen), [*_PLACE, *origin], "anti"))
+        frontier = checkpoint(lookup(arrivals, union_all(seen), [*place, *origin], "anti"))
         seen.append(frontier)
         if len(seen) > MAX_UNMERGED_HOPS:
             seen = [checkpoint(union_all(seen).hint("rebalance"))]

@@ -196,9 +196,8 @@ def ambiguous_filter_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
 
     # Ambiguity starts where there are several entries, and passes on through sole entries.
-    forks = reached.where("entries > 1").selectExpr(*source, "target_table AS node", "source_table AS label")
-    sole_entries = lookup(reached.where("entries = 1"), forks.select(*source).distinct(), source, "semi").selectExpr(
-        "file_id", "entry AS node", "source_table AS label", "target_table AS next_node"
-    )
-    ambiguous = follow(forks, sole_entries, ["source_table"]).withColumnRenamed("node", "target_table")
+    forks = reached.where("entries > 1").selectExpr(*source, "target_table AS node")
+    sole_entries = reached.where("entries = 1").selectExpr(*source, "entry AS node", "target_table AS next_node")
+    onward = lookup(sole_entries, forks.select(*source).distinct(), source, "semi")
+    ambiguous = follow(forks, onward, within=source).withColumnRenamed("node", "target_table")
     return reached.join(ambiguous, [*source, "target_table"], "semi").drop("entries", "entry")
