@@ -6,18 +6,16 @@ values, so each run shows how far the predictions for the `unlabelled` rows can
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, Interaction, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import lowered
-from cataloom.operators.groups import first_per_key, lookup
+from cataloom.operators.groups import first_per_key, lookup, union_all
 from cataloom.session import checkpoint
 from cataloom.sources.store import TableStore, open_catalog
 from cataloom.tables import COLUMNS, RELATIONSHIPS, STATISTICS, TABLES, Table
@@ -36,7 +34,6 @@ _KEY_CLUES = {
     "names_table": "contains(translate(column_name, ' _', ''), regexp_replace(table_name, '^dim|[ _0-9]', ''))",
     "is_hidden": "is_hidden",
 }
-_CLUE_SLOTS = 64
 
 # A column stores a few bits per row plus a dictionary entry per distinct value. The guesses assume
 # different entry widths; the regression blends them and corrects them by type and encoding.
@@ -46,100 +43,101 @@ _MAX_LOG_BYTES = 45
 
 
 def predict_key_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Score how likely each column is its table's key, from its uniqueness, name and relationships."""
-    catalog = open_catalog(spark, catalog_dir)
-    counts = first_per_key(_named(catalog, STATISTICS, "statistic_id", "cardinality"), _COLUMN, ["statistic_id"])
-    ends = (
-        catalog.read(RELATIONSHIPS)
-        .selectExpr(
-            "file_id",
-            "stack(2, from_table, from_column, false, to_table, to_column, true) AS (table_name, column_name, is_to)",
-        )
-        .groupBy("file_id", *lowered("table_name", "column_name"))
-        .agg(F.bool_or("is_to").alias("is_target"), F.expr("bool_or(NOT is_to) AS is_source"))
-    )
-    columns = _named(catalog, COLUMNS, "column_id", "data_type", "is_hidden", "is_key")
-    evidence = lookup(lookup(lookup(columns, counts, _COLUMN), ends, _COLUMN), _table_sizes(catalog), _TABLE)
-    slots = (f"{n * _CLUE_SLOTS} + pmod(hash(string({clue})), {_CLUE_SLOTS})" for n, clue in enumerate(_KEY_CLUES.values()))
-    rows = evidence.selectExpr("*", "cardinality >= most_values AS is_fullest").selectExpr(
-        "column_id", "file_id", "is_key", "double(is_key) AS label", f"array({', '.join(slots)}) AS slots"
-    )
-    learning, others = _split(checkpoint(rows))
-    return others.withColumn("score", _fit_key_score(learning)).selectExpr(
-        "column_id", "file_id", "row_set", "is_key", "score", "score >= 0.5 AS predicted_key"
-    )
-
+    """Score how likely each column is its table's key, from its uniqueness, name and relationships.
 
-def _fit_key_score(learning: DataFrame) -> Column:
-    """Fit a logistic regression on `slots` and return its score as a plain expression.
-
-    Rows with the same clues are counted first, so the iterations run over a few thousand weighted
-    cases however many columns the catalog holds.
+    Rows with the same clues are counted first, so the logistic regression iterates over a few
+    thousand weighted cases however many columns the catalog holds.
     """
-    one_hot = f"transform(sequence(0, {len(_KEY_CLUES) * _CLUE_SLOTS - 1}), n -> double(array_contains(slots, n)))"
-    cases = checkpoint(learning.groupBy("slots", "label").count().sortWithinPartitions("slots", "label"))
+    learning, others = _split(checkpoint(_key_clues(open_catalog(spark, catalog_dir))))
+    case = [*_KEY_CLUES, "label"]
+    cases = checkpoint(learning.groupBy(*case).count().sortWithinPartitions(*case))
     if cases.isEmpty():
-        return F.lit(0.0)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4, family="binomial")
-    model = regression.fit(cases.withColumn("features", array_to_vector(F.expr(one_hot))))
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
-    margin = sum((weights[F.col("slots")[n]] for n in range(len(_KEY_CLUES))), F.lit(model.intercept))
-    return F.round(1 / (1 + F.exp(-margin)), 6)
+        scored = others.withColumn("score", F.lit(0.0))
+    else:
+        hasher = FeatureHasher(inputCols=list(_KEY_CLUES), outputCol="features", numFeatures=2048)
+        regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4, family="binomial")
+        predicted = regression.fit(hasher.transform(cases)).transform(hasher.transform(others))
+        scored = predicted.withColumn("score", F.round(vector_to_array(F.col("probability"))[1], 6))
+    return scored.selectExpr("column_id", "file_id", "row_set", "is_key", "score", "score >= 0.5 AS predicted_key")
 
 
 def predict_column_size(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Estimate each column's memory from its cardinality, type and encoding and its table's rows."""
-    catalog = open_catalog(spark, catalog_dir)
+    """Estimate each column's memory from its cardinality, type and encoding and its table's rows.
+
+    The regression is on the logarithm of the size, and its normal equations take one pass over the rows.
+    """
+    numbers = [*_SIZE_GUESSES, "log_rows", "is_uncounted", "shares", "corrections"]
+    features = PipelineModel(
+        [
+            FeatureHasher(inputCols=["data_type", "encoding"], outputCol="hashed", numFeatures=128),
+            VectorAssembler(inputCols=["hashed", "is_uncounted"], outputCol="kinds"),
+            VectorAssembler(inputCols=["dictionary_share", "fixed_share"], outputCol="shares"),
+            Interaction(inputCols=["kinds", "shares"], outputCol="corrections"),
+            VectorAssembler(inputCols=numbers, outputCol="features"),
+        ]
+    )
+    learning, others = _split(features.transform(checkpoint(_size_clues(open_catalog(spark, catalog_dir)))))
+    if learning.isEmpty():
+        predicted = others.withColumn("prediction", F.col("guess_16"))
+    else:
+        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(learning).transform(others)
+    return predicted.selectExpr(
+        *("statistic_id", "file_id", "row_set", "total_size_bytes"),
+        f"exp(least(greatest(prediction, 0), {_MAX_LOG_BYTES})) AS predicted_bytes",
+    )
+
+
+def _key_clues(catalog: TableStore) -> DataFrame:
+    ends = catalog.read(RELATIONSHIPS).selectExpr(
+        "file_id",
+        "stack(2, from_table, from_column, false, to_table, to_column, true) AS (table_name, column_name, is_to)",
+    )
+    facts = (
+        union_all([catalog.read(STATISTICS), ends])
+        .groupBy("file_id", *lowered("table_name", "column_name"))
+        .agg(
+            F.min_by("cardinality", "statistic_id").alias("cardinality"),
+            F.bool_or("is_to").alias("is_target"),
+            F.expr("bool_or(NOT is_to) AS is_source"),
+        )
+    )
+    columns = _named(catalog, COLUMNS, "column_id", "data_type", "is_hidden", "is_key")
+    clues = (f"coalesce(string({clue}), '') AS {name}" for name, clue in _KEY_CLUES.items())
+    return (
+        lookup(lookup(columns, facts, _COLUMN), _table_sizes(catalog), _TABLE)
+        .selectExpr("*", "cardinality >= most_values AS is_fullest")
+        .selectExpr("column_id", "file_id", "is_key", "double(is_key) AS label", *clues)
+    )
+
+
+def _size_clues(catalog: TableStore) -> DataFrame:
     types = first_per_key(_named(catalog, COLUMNS, "column_id", "data_type"), _COLUMN, ["column_id"])
     statistics = _named(catalog, STATISTICS, "statistic_id", "cardinality", "encoding", "total_size_bytes")
-    rows = checkpoint(
+    return (
         lookup(lookup(statistics, types, _COLUMN), _table_sizes(catalog), _TABLE)
         .selectExpr("*", "double(greatest(table_row_count, most_values, cardinality, 1)) AS row_count")
         .selectExpr("*", "greatest(coalesce(cardinality, sqrt(row_count)), 1d) AS distinct_values")
         .selectExpr("*", "row_count * log2(distinct_values + 1) / 8 AS packed")
         .selectExpr(
-            *("statistic_id", "file_id", "total_size_bytes", "data_type", "encoding", *_aliased(_SIZE_GUESSES)),
+            *("statistic_id", "file_id", "total_size_bytes", "data_type", "encoding"),
+            *(f"{guess} AS {name}" for name, guess in _SIZE_GUESSES.items()),
             "ln(total_size_bytes) AS label",
             "ln(row_count) AS log_rows",
             "double(cardinality IS NULL) AS is_uncounted",
-            "16 * distinct_values / (packed + 16 * distinct_values + 256) AS dictionary_share",
-            "256 / (packed + 16 * distinct_values + 256) AS fixed_share",
+            "16 * distinct_values / exp(guess_16) AS dictionary_share",
+            "256 / exp(guess_16) AS fixed_share",
         )
     )
-    numbers = [*_SIZE_GUESSES, "log_rows", "is_uncounted", "shares", "corrections"]
-    for stage in (
-        FeatureHasher(inputCols=["data_type", "encoding"], outputCol="hashed", numFeatures=128),
-        VectorAssembler(inputCols=["hashed", "is_uncounted"], outputCol="kinds"),
-        VectorAssembler(inputCols=["dictionary_share", "fixed_share"], outputCol="shares"),
-        Interaction(inputCols=["kinds", "shares"], outputCol="corrections"),
-        VectorAssembler(inputCols=numbers, outputCol="features"),
-    ):
-        rows = stage.transform(rows)
-    learning, others = _split(rows)
-    if learning.isEmpty():
-        predicted = others.withColumn("prediction", F.col("guess_16"))
-    else:
-        # The normal equations take one pass over the rows.
-        predicted = LinearRegression(regParam=1e-3, solver="normal").fit(learning).transform(others)
-    return predicted.selectExpr(
-        *("statistic_id", "file_id", "row_set", "total_size_bytes"),
-        f"exp(least(greatest(prediction, 0), {_MAX_LOG_BYTES})) AS predicted_bytes",
-    )
 
 
 def _named(catalog: TableStore, table: Table, *values: str) -> DataFrame:
     return catalog.read(table).select("file_id", *lowered("table_name", "column_name"), *values)
 
 
-def _aliased(expressions: Mapping[str, str]) -> list[str]:
-    return [f"{expression} AS {name}" for name, expression in expressions.items()]
-
-
 def _table_sizes(catalog: TableStore) -> DataFrame:
     """Each table's stated row count and `most_values`, its highest cardinality, which is often nearer the truth."""
     return (
-        catalog.read(TABLES)
-        .unionByName(catalog.read(STATISTICS), allowMissingColumns=True)
+        union_all([catalog.read(TABLES), catalog.read(STATISTICS)])
         .where("table_name IS NOT NULL")
         .groupBy("file_id", *lowered("table_name"))
         .agg(F.max("table_row_count").alias("table_row_count"), F.max("cardinality").alias("most_values"))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.operators.groups import lookup, with_group_totals
 from cataloom.operators.similarity import distinct_sets
-from cataloom.session import checkpoint
+from cataloom.session import checkpoint, in_parallel
 from cataloom.sources.store import open_catalog
 from cataloom.tables import COLUMNS
 
 DIMENSIONS = 256
-SEED = 1
+
+# k-means can settle badly from one start, so the best of several is kept.
+SEEDS = (1, 2, 3)
 
 # A run of letters ends before a capital that follows a small letter: `UnitCost` holds two words.
 _WORD = "[A-Z]+[a-z]*|[a-z]+"
@@ -28,17 +32,13 @@ def cluster_models_by_subject(spark: SparkSession, catalog_dir: str, clusters: i
     """
     columns = open_catalog(spark, catalog_dir).read(COLUMNS)
     found = F.regexp_extract_all(F.concat_ws(" ", "table_name", "column_name"), F.lit(_WORD), 0)
-    words = (
-        columns.select("file_id", F.explode_outer(found).alias("word"))
-        .selectExpr("file_id AS set_id", "lower(word) AS member")
-    )
-    copies, members = distinct_sets(words.where("member IS NOT NULL"))
+    words = columns.select("file_id", F.explode(found).alias("word"))
+    copies, members = distinct_sets(words.selectExpr("file_id AS set_id", "lower(word) AS member"))
     vectors = checkpoint(_vectors(members))
     if vectors.isEmpty():
         assigned = vectors.withColumn("cluster", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, distanceMeasure="cosine", predictionCol="cluster", seed=SEED, maxIter=15)
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = _best_clustering(vectors, clusters).transform(vectors)
     subjects = lookup(copies, assigned.selectExpr("set_id AS original", "size", "cluster"), ["original"])
     return (
         columns.select("file_id")
@@ -48,6 +48,12 @@ def cluster_models_by_subject(spark: SparkSession, catalog_dir: str, clusters: i
     )
 
 
+def _best_clustering(vectors: DataFrame, clusters: int) -> KMeansModel:
+    k_means = partial(KMeans, k=clusters, distanceMeasure="cosine", predictionCol="cluster", maxIter=15)
+    models = in_parallel(vectors.sparkSession, *(partial(k_means(seed=seed).fit, vectors) for seed in SEEDS))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _vectors(members: DataFrame) -> DataFrame:
     """Hash each word set into `features` of fixed length, however large the vocabulary or the set.
 
@@ -56,6 +62,7 @@ def _vectors(members: DataFrame) -> DataFrame:
     """
     all_sets = members.agg(F.count_distinct("set_id")).scalar()
     share = F.col("sets") / (all_sets + 1)
+    dense = F.expr(f"transform(sequence(0, {DIMENSIONS - 1}), slot -> coalesce(weights[slot], 0d))")
     return (
         with_group_totals(members, ["member"], F.count("*").alias("sets"))
         .select("set_id", "size", F.pmod(F.hash("member"), F.lit(DIMENSIONS)).alias("slot"), share.alias("share"))
@@ -63,11 +70,5 @@ def _vectors(members: DataFrame) -> DataFrame:
         .agg(F.expr("max(sqrt(share) * -ln(share)) AS weight"))
         .groupBy("set_id", "size")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, weight))) AS weights"))
-        .select(
-            "set_id",
-            "size",
-            array_to_vector(
-                F.expr(f"transform(sequence(0, {DIMENSIONS - 1}), slot -> coalesce(weights[slot], 0d))")
-            ).alias("features"),
-        )
+        .select("set_id", "size", array_to_vector(dense).alias("features"))
     )

@@ -31,7 +31,7 @@ def identical_models(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Groups of registered files with the same columns, measures and relationships, whatever their bytes."""
     catalog = open_catalog(spark, catalog_dir)
     parts = union_all(
-        catalog.read(table).select("file_id", F.lit(table is COLUMNS).alias("is_column"), fingerprint(*names).alias("part"))
+        catalog.read(table).withColumns({"is_column": F.lit(table is COLUMNS), "part": fingerprint(*names)})
         for table, names in _STRUCTURE.items()
     )
     structures = (

@@ -94,7 +94,11 @@ def stream_status_counts(
         )
         .dropDuplicates(["scan_id"])
         .groupBy(F.struct("hour_start", "outcome").alias("slot"))
-        .agg(F.count("*").alias("scans"), F.sum("bytes").alias("content_bytes"), F.max("micros").alias("longest_micros"))
+        .agg(
+            F.count("*").alias("scans"),
+            F.sum("bytes").alias("content_bytes"),
+            F.max("micros").alias("longest_micros"),
+        )
     )
 
     def apply(batch: DataFrame, _: int) -> None:

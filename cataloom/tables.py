@@ -122,7 +122,7 @@ FILES = Table(
         Field("file_name", limit=255, required=True),
         Field("file_path", limit=1024, required=True),
         Field("file_size_bytes", "bigint"),
-        Field("file_hash", limit=64),
+        Field("file_hash"),
         Field("scan_started_at", "timestamp_ntz", required=True),
         Field("scan_finished_at", "timestamp_ntz"),
         Field("status", limit=50, required=True),

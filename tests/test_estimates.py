@@ -90,7 +90,8 @@ def test_held_out_labels_influence_no_prediction(spark, odd_dir, tmp_path, job,
 
 def test_models_in_one_cluster_share_more_words(spark, sample_dir):
     words = defaultdict(set)
-    for file_id, text in run_sql("SELECT file_id, table_name || ' ' || column_name FROM catalog_columns", sample_dir)[1]:
+    query = "SELECT file_id, table_name || ' ' || column_name FROM catalog_columns"
+    for file_id, text in run_sql(query, sample_dir)[1]:
         words[file_id] |= {word.lower() for word in re.findall("[A-Za-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", text))}
     rows = jobs.cluster_models_by_subject(spark, sample_dir).collect()
     assert {row.file_id: row.word_count for row in rows} == {file_id: len(found) for file_id, found in words.items()}

@@ -81,7 +81,7 @@ def test_folder_harvest_follows_a_folder_through_changes(spark, tmp_path):
     }
     root, catalog_dir = lay_out(tmp_path / "in", files | {"a/other.ZIP": b""}), str(tmp_path / "catalog")
     (tmp_path / "in" / "a" / "loop").symlink_to(root)
-    outcomes = [("Success", 1, 2), ("Success", 1, 2), ("LiveConnection", 0, 0), ("NoModel", 0, 0), *[("Error", 0, 0)] * 2]
+    outcomes = [*[("Success", 1, 2)] * 2, ("LiveConnection", 0, 0), ("NoModel", 0, 0), *[("Error", 0, 0)] * 2]
     assert bag(jobs.harvest_folder(spark, root, catalog_dir)) == bag(
         [
             (name.rpartition("/")[2], len(content), hashlib.sha256(content).hexdigest(), *outcome, 0)
