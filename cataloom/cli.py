@@ -34,6 +34,7 @@ _PARAMETERS = {
     "pattern": {"help": "shell pattern for the file names; case matters"},
     "extractor": {"help": "function that reads one file, as module:name", "type": pkgutil.resolve_name},
     "on_disk": {"help": "let the parser keep very large models out of memory", "action": "store_true"},
+    "skip_unchanged": {"help": "leave out files whose bytes are already loaded", "action": "store_true"},
     "database": {
         "help": "name of an environment variable that holds an ODBC connection string or sqlite:<path>",
         "type": _database_in,

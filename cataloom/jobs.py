@@ -49,7 +49,7 @@ from cataloom.plans.harvest.maintenance import (
     upsert_file_registry,
 )
 from cataloom.plans.harvest.outcomes import run_summary, scan_outcomes, validate_extracts
-from cataloom.plans.harvest.publish import publish_catalog
+from cataloom.plans.harvest.publish import publish_catalog, publish_catalog_as_file
 from cataloom.plans.learning.columns import predict_column_size, predict_key_columns
 from cataloom.plans.learning.subjects import cluster_models_by_subject
 from cataloom.plans.models.contents import (
@@ -159,6 +159,7 @@ __all__ = [
     "predict_key_columns",
     "profile_table_columns",
     "publish_catalog",
+    "publish_catalog_as_file",
     "purge_files_cascade",
     "query_source_lineage",
     "recover_unmapped_fields",

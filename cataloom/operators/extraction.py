@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cataloom.operators.tasks import row_type, to_batches, to_tuples
+from cataloom.operators.tasks import rebatched, row_type, to_batches, to_tuples
 from cataloom.sources.extractors import Extract, Extractor
 from cataloom.sources.folders import Storage
 from cataloom.tables import CELLS_TYPE
@@ -23,7 +23,7 @@ from cataloom.tables import CELLS_TYPE
 EXTRACTED = f"""
     scan_id bigint,
     scan struct<
-        file_path: string, file_size_bytes: bigint, file_hash: string,
+        file_path: string, file_size_bytes: bigint, file_hash: string, is_skipped: boolean,
         started_at: timestamp_ntz, finished_at: timestamp_ntz,
         error_kind: string, error_text: string, connection_type: string, database_name: string,
         table_names: array<string>, metadata: {CELLS_TYPE}, records: bigint
@@ -48,35 +48,39 @@ def extract_contents(contents: DataFrame, extractor: Extractor) -> DataFrame:
 def extract_files(files: DataFrame, extractor: Extractor) -> DataFrame:
     """Hash and extract files that are given by `scan_id`, `file_path` and `file_size_bytes`.
 
-    Tasks stream the files from where they lie, so their bytes never pass through Spark.
+    Tasks stream the files from where they lie, so their bytes never pass through Spark. If there
+    is a column `loaded_hash`, a file that still has that hash `is_skipped` and not extracted.
     """
     storage = Storage()
 
-    def read(scan: dict, size: int) -> Extract:
+    def read(scan: dict, size: int, loaded_hash: str | None = None) -> Extract:
         scan["file_size_bytes"] = size
         with storage.open(scan["file_path"]) as file:
             scan["file_hash"] = hashlib.file_digest(file, "sha256").hexdigest()
+            scan["is_skipped"] = scan["file_hash"] == loaded_hash
             file.seek(0)
-            return extractor(file)
+            return Extract() if scan["is_skipped"] else extractor(file)
 
-    return _extract(files.select("scan_id", "file_path", "file_size_bytes"), read)
+    optional = ["loaded_hash"] if "loaded_hash" in files.columns else []
+    return _extract(files.select("scan_id", "file_path", "file_size_bytes", *optional), read)
 
 
-def _extract(files: DataFrame, read: Callable[[dict, object], Extract]) -> DataFrame:
+def _extract(files: DataFrame, read: Callable[..., Extract]) -> DataFrame:
+    """`read` gets the facts of a scan, which it may add to, and the file's columns after id and path."""
     kind = row_type(EXTRACTED)
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for scan_id, path, source in to_tuples(batches):
-            scan = {"file_path": path, "started_at": _now()}
+    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for scan_id, path, *details in to_tuples(batches):
+            scan = {"file_path": path, "started_at": _now(), "is_skipped": False}
             try:
                 # Converted in full first: a value that is no text must fail before any record leaves.
-                result = _converted(scan_id, scan, read(scan, source), kind)
+                result = _converted(scan_id, scan, read(scan, *details), kind)
             except Exception as error:
                 message = f"{error}\n{traceback.format_exc()}".encode(errors="replace").decode()
                 result = _converted(scan_id, scan, Extract(error_kind=type(error).__name__, error_text=message), kind)
             yield from result
 
-    return files.mapInArrow(work, EXTRACTED)
+    return files.mapInArrow(lambda batches: rebatched(extracted(batches)), EXTRACTED)
 
 
 def _converted(scan_id: int, scan: dict, extract: Extract, kind: pa.StructType) -> list[pa.RecordBatch]:

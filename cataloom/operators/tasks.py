@@ -36,6 +36,19 @@ def to_batches(rows: Iterable[tuple], kind: pa.StructType) -> Iterator[pa.Record
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, kind))
 
 
+def rebatched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, since Spark pays for each one that it takes over."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through `work`, a batch at a time in both directions."""
     kind = row_type(schema)

@@ -6,8 +6,6 @@ commit yet starts from the plain catalog tables that lie there, or else from tho
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +50,7 @@ def harvest_catalog(
     """
     catalog = writable_catalog(spark, data_dir, catalog_dir)
     file_scans, records = read_inputs(spark, data_dir)
-    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records).report()
+    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records)
     return catalog_contents(catalog)
 
 
@@ -65,7 +63,7 @@ def resume_harvest(
     """
     catalog = TableStore(spark, catalog_dir)
     file_scans, records = read_inputs(spark, data_dir)
-    resume(catalog, describe_scans(file_scans, pattern), records).report()
+    resume(catalog, describe_scans(file_scans, pattern), records)
     return catalog_contents(catalog)
 
 
@@ -75,7 +73,7 @@ def harvest_first_load(
     """Set up an empty catalog, fill it from all scans, and count the rows and files per table."""
     catalog = create_catalog(spark, catalog_dir or new_folder(spark, "catalog"))
     file_scans, records = read_inputs(spark, data_dir)
-    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records).report()
+    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records)
     names = literal_rows(spark, table_name=[table.name for table in CATALOG_TABLES])
     return (
         rows_per_file(catalog.read, CATALOG_TABLES)
@@ -99,8 +97,8 @@ def harvest_changed_files(
     action = F.expr("CASE change WHEN 'unchanged' THEN 'skipped' WHEN 'new' THEN 'inserted' ELSE 'updated' END")
     compared = compare_with_registry(latest, catalog.read(FILES), "left")
     planned = checkpoint(compared.select(*latest.columns, action.alias("action")))
-    summary = harvest(catalog, planned.where("action != 'skipped'"), records)
-    replace(summary, skipped=planned.count() - summary.total).report()
+    is_skipped = F.col("action") == "skipped"
+    harvest(catalog, planned.where(~is_skipped), records, skipped=planned.where(is_skipped).count())
     return (
         planned.select("file_path", "action")
         .join(catalog_contents(catalog), "file_path")

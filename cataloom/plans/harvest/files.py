@@ -17,7 +17,8 @@ from cataloom.sources.extractors import Extractor, read_package
 from cataloom.sources.folders import absolute_path, list_files, spread_paths
 from cataloom.sources.parquet import deliver, read_table, write_table
 from cataloom.sources.reports import report_extractor
-from cataloom.tables import COLUMNS, FILES, MEASURES, PACKAGE_PATTERN, REPORT_PATTERN, SCANS, TABLES
+from cataloom.sources.store import TableStore
+from cataloom.tables import COLUMNS, FILES, MEASURES, PACKAGE_PATTERN, REPORT_PATTERN, SCANS, SUCCESS, TABLES
 
 _COUNTED = {"table_rows": TABLES, "column_rows": COLUMNS, "measure_rows": MEASURES}
 
@@ -28,26 +29,38 @@ def harvest_folder(
     catalog_dir: str | None = None,
     pattern: str = PACKAGE_PATTERN,
     extractor: Extractor = read_package,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Find the matching files at any depth below `root`, extract their models and load the catalog.
 
-    A missing folder is an error; a folder without a match changes nothing. Returns every file of
-    the catalog with its status and its numbers of tables, columns and measures.
+    A missing folder is an error; a folder without a match changes nothing. With `skip_unchanged`, a
+    file whose bytes are already loaded is only hashed. Returns every file of the catalog with its
+    status and its numbers of tables, columns and measures.
     """
     catalog = writable_catalog(spark, None, catalog_dir)
     files = list_files(spark, [absolute_path(spark, root)]).where(name_matches("file_path", pattern))
+    if skip_unchanged:
+        loaded = catalog.read(FILES).where(F.col("status") == SUCCESS)
+        files = files.join(loaded.selectExpr("file_path", "file_hash AS loaded_hash"), "file_path", "left")
     numbered = spread_paths(files.withColumn("scan_id", new_id("file_path", above=0)))
     with scratch_folder(spark, "extracts") as staging:
         # Written once, so that no file is opened again for each table that it feeds.
         extracted = write_table(extract_files(numbered, extractor), staging)
         scans = extracted.where("extract_name IS NULL").selectExpr("scan_id", "scan.*", "true AS is_readable")
-        harvest(catalog, scans, extracted.where("extract_name IS NOT NULL").drop("scan")).report()
+        records = extracted.where("extract_name IS NOT NULL").drop("scan")
+        skipped = scans.where("is_skipped").count() if skip_unchanged else 0
+        harvest(catalog, scans.where("NOT is_skipped"), records, skipped)
+    return _file_summaries(catalog)
 
-    totals = [F.expr(f"sum(row_count) FILTER (WHERE table_name = '{t.name}') AS {n}") for n, t in _COUNTED.items()]
-    counts = rows_per_file(catalog.read, _COUNTED.values()).groupBy("file_id").agg(*totals)
+
+def _file_summaries(catalog: TableStore) -> DataFrame:
+    totals = (
+        F.expr(f"sum(row_count) FILTER (WHERE table_name = '{table.name}') AS {name}")
+        for name, table in _COUNTED.items()
+    )
     return (
         catalog.read(FILES)
-        .join(counts, "file_id", "left")
+        .join(rows_per_file(catalog.read, _COUNTED.values()).groupBy("file_id").agg(*totals), "file_id", "left")
         .select("file_name", "file_size_bytes", "file_hash", "status", *_COUNTED)
         .fillna(0, list(_COUNTED))
     )
@@ -59,9 +72,10 @@ def harvest_reports(
     catalog_dir: str | None = None,
     pattern: str = REPORT_PATTERN,
     on_disk: bool = False,
+    skip_unchanged: bool = False,
 ) -> DataFrame:
     """Harvest the real report files below `root`, as `harvest_folder` does. Needs the optional parser."""
-    return harvest_folder(spark, root, catalog_dir, pattern, report_extractor(on_disk))
+    return harvest_folder(spark, root, catalog_dir, pattern, report_extractor(on_disk), skip_unchanged)
 
 
 def decode_report_files(

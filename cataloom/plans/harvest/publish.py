@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from cataloom.functions.text import exceeds, path_hash
 from cataloom.operators.groups import first_per_key, lookup, union_all
 from cataloom.operators.tasks import map_rows, to_tuples
-from cataloom.session import checkpoint
-from cataloom.sources.database import PATH_HASH, Database, Staging, move_files
-from cataloom.sources.parquet import deliver, literal_rows
+from cataloom.session import checkpoint, new_folder
+from cataloom.sources.database import PATH_HASH, Database, Staging, move_files, sqlite_database
+from cataloom.sources.filesystem import FileSystem
+from cataloom.sources.parquet import literal_rows, table_path
 from cataloom.sources.store import open_catalog
 from cataloom.tables import EXPORTED_TABLES, FILES, Table
 
@@ -27,7 +29,7 @@ def publish_catalog(
 ) -> DataFrame:
     """Upsert every file into `database` by its path and replace its child rows there.
 
-    A file arrives whole or not at all, and publishing again is safe. Files that are refused go into
+    A file arrives whole or not at all, and publishing again is safe. Files that are refused are added to
     the table `refused_files` with the reason. Returns the stored and published rows per table.
     """
     catalog = open_catalog(spark, catalog_dir)
@@ -41,7 +43,7 @@ def publish_catalog(
         _stage(lookup(_staged_rows(stored), accepted, ["file_id"], "semi").drop("file_id"), database, staging)
         refused = _move(accepted, database, staging)
         overlong = checked.where("reason IS NOT NULL").select("file_id", "reason")
-        deliver(refused.unionByName(overlong), "refused_files", output_dir)
+        _record_refusals(refused.unionByName(overlong), output_dir or new_folder(spark, "refused"))
 
     names = [table.name for table in EXPORTED_TABLES]
     counts = database.first_row("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names))
@@ -54,6 +56,19 @@ def publish_catalog(
     )
 
 
+def publish_catalog_as_file(spark: SparkSession, catalog_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the catalog to the SQLite database `catalog.db` in `output_dir`, for use without a server.
+
+    Tasks write to the file themselves, so the folder must be mounted on every executor.
+    """
+    folder = output_dir or new_folder(spark, "database")
+    scheme, _, mounted = FileSystem(spark, folder).qualified(folder).partition(":")
+    if scheme != "file":
+        raise ValueError(f"A database file needs a mounted folder, and {folder} is not one")
+    Path(mounted).mkdir(parents=True, exist_ok=True)
+    return publish_catalog(spark, catalog_dir, sqlite_database(f"{mounted}/catalog.db"), folder)
+
+
 def _overlong_files(stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The files with a text beyond its limit, found here so that the database need not find them."""
 
@@ -65,6 +80,11 @@ def _overlong_files(stored: Mapping[Table, DataFrame]) -> DataFrame:
     return reasons.where("reason IS NOT NULL").groupBy("file_id").agg(F.min("reason").alias("reason"))
 
 
+def _record_refusals(refused: DataFrame, output_dir: str) -> None:
+    """Add to the log of refused files. A run that is repeated with the same folder must not fail on it."""
+    refused.write.mode("append").parquet(table_path(output_dir, "refused_files"))
+
+
 def _staged_rows(stored: Mapping[Table, DataFrame]) -> DataFrame:
     """The rows of all tables, each packed into a column that bears its table's name."""
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,33 +27,22 @@ from cataloom.tables import CHILD_TABLES, FILES, PENDING, SUCCESS, Table
 
 log = logging.getLogger(__name__)
 
+_SUMMARY = "Harvest finished: success=%(success)d errors=%(errors)d skipped=%(skipped)d total=%(total)d"
 
-@dataclass(frozen=True)
-class Summary:
-    """How a run's scans ended. Every status but Success counts as an error."""
 
-    success: int = 0
-    errors: int = 0
-    skipped: int = 0
+def harvest(catalog: TableStore, scans: DataFrame, records: DataFrame, skipped: int = 0) -> None:
+    """Apply stored or checkpointed scans to the catalog. Without scans nothing is written.
 
-    @property
-    def total(self) -> int:
-        return self.success + self.errors + self.skipped
-
-    def report(self) -> None:
-        counts = self.success, self.errors, self.skipped, self.total
-        log.info("Harvest finished: success=%d errors=%d skipped=%d total=%d", *counts)
-
-
-def harvest(catalog: TableStore, scans: DataFrame, records: DataFrame) -> Summary:
-    """Apply stored or checkpointed scans to the catalog. Without scans nothing is written."""
+    `skipped` is the number of unchanged files that the caller left out, for the run's summary.
+    """
     if scans.isEmpty():
-        return Summary()
+        log.info(_SUMMARY, {"success": 0, "errors": 0, "skipped": skipped, "total": skipped})
+        return
     records = records.where(id_span(scans))
     _, outcomes = in_parallel(
         catalog.spark, lambda: register(catalog, scans), lambda: checkpoint(judge_scans(scans, records))
     )
-    return _finish(catalog, outcomes, scans, records)
+    _finish(catalog, outcomes, scans, records, skipped)
 
 
 def register(catalog: TableStore, scans: DataFrame) -> None:
@@ -65,27 +53,28 @@ def register(catalog: TableStore, scans: DataFrame) -> None:
     catalog.commit({FILES: Change(registered, keys=entries)}, run_is_open=True, **ids)
 
 
-def resume(catalog: TableStore, scans: DataFrame, records: DataFrame) -> Summary:
+def resume(catalog: TableStore, scans: DataFrame, records: DataFrame) -> None:
     """Finish a run that stopped: load the files that it left Pending, and no others."""
     if not catalog.mark("run_is_open"):
-        return Summary()
+        log.info("No harvest is left to finish")
+        return
     waiting = catalog.read(FILES).where(F.col("status") == PENDING).select("file_path")
     scans = checkpoint(lookup(scans, waiting, ["file_path"], "semi"))
     records = records.where(id_span(scans))
-    return _finish(catalog, checkpoint(judge_scans(scans, records)), scans, records)
+    _finish(catalog, checkpoint(judge_scans(scans, records)), scans, records, skipped=0)
 
 
-def _finish(catalog: TableStore, outcomes: DataFrame, scans: DataFrame, records: DataFrame) -> Summary:
+def _finish(catalog: TableStore, outcomes: DataFrame, scans: DataFrame, records: DataFrame, skipped: int) -> None:
+    """Close a run. Its summary counts every status but Success as an error, and is kept as `last_run`."""
+    success, judged = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.count("*")).first()
+    summary = {"success": success, "errors": judged - success, "skipped": skipped, "total": judged + skipped}
     entries = (
         final_entries(outcomes)
         .join(catalog.read(FILES).select("file_path", "file_id"), "file_path")
         .withColumn("replaces_rows", F.isnotnull("loaded_scan_id"))
     )
-    counts = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.count("*"))
-    _, (success, total) = in_parallel(
-        catalog.spark, lambda: load(catalog, entries, scans, records, run_is_open=False), counts.first
-    )
-    return Summary(success, total - success)
+    load(catalog, entries, scans, records, run_is_open=False, last_run=summary)
+    log.info(_SUMMARY, summary)
 
 
 def load(

@@ -7,7 +7,7 @@ import pytest
 from cataloom import jobs
 from cataloom.operators.extraction import extract_files
 from cataloom.sources import folders
-from cataloom.sources.extractors import from_parsed_model, read_package
+from cataloom.sources.extractors import Extract, from_parsed_model, read_package
 from cataloom.sources.store import TableStore
 from cataloom.tables import COLUMNS, FILES, METADATA, PARAMETERS, TABLES
 from tests.packages import package, unpack
@@ -98,6 +98,18 @@ def test_folder_harvest_follows_a_folder_through_changes(spark, tmp_path):
     assert {("good.zip", "Error", 2), ("empty.zip", "Success", 2)} <= set(again)
 
 
+def test_only_changed_and_failed_files_are_extracted_again(spark, tmp_path):
+    files = {"same.zip": package(Model=MODEL), "edited.zip": package(Model=MODEL), "failed.zip": b""}
+    root, catalog_dir = lay_out(tmp_path / "in", files), str(tmp_path / "catalog")
+    jobs.harvest_folder(spark, root, catalog_dir, skip_unchanged=True)
+    lay_out(tmp_path / "in", {"edited.zip": b"edited"})
+    again = jobs.harvest_folder(spark, root, catalog_dir, extractor=lambda file: Extract(), skip_unchanged=True)
+    assert bag(again.select("file_name", "status", "column_rows")) == bag(
+        [("same.zip", "Success", 2), ("edited.zip", "Success", 0), ("failed.zip", "Success", 0)]
+    )
+    assert TableStore(spark, catalog_dir).mark("last_run") == {"success": 2, "errors": 0, "skipped": 1, "total": 3}
+
+
 def test_a_missing_folder_fails_and_one_without_a_match_changes_nothing(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.harvest_folder(spark, str(tmp_path / "absent"))

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from cataloom import jobs
-from cataloom.sources.database import TRANSACT_SQL, sqlite_database, table_ddl
+from cataloom.plans.harvest import publish
+from cataloom.sources.database import TRANSACT_SQL, move_files, sqlite_database, table_ddl
 from cataloom.tables import COLUMNS, EXPORTED_TABLES, TYPED_TABLES
 from tests.support import bag, run_sql, stored_file, write_tables
 
@@ -67,6 +68,27 @@ def test_files_are_matched_by_path_and_a_refused_one_keeps_its_rows(spark, tmp_p
     assert bag(refused) == bag([(0, "not here"), (2, "catalog_columns.column_name is too long")])
 
 
+def test_a_stopped_run_leaves_whole_files_and_repeated_tasks_double_nothing(spark, tmp_path, monkeypatch):
+    folder = catalog_with(tmp_path / "catalog", {f"/{number}": ["a", "b", "b"] for number in range(20)})
+    database = sqlite_database(str(tmp_path / "catalog.db"))
+    stage = publish._stage
+
+    def stop_midway(connection, statements, file_ids):
+        yield from move_files(connection, statements, file_ids[:1])
+        yield from move_files(connection, [*statements, "SELECT ?, ? FROM lost_connection"], file_ids)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost_connection"):
+        patch.setattr(publish, "move_files", stop_midway)
+        jobs.publish_catalog_as_file(spark, folder, str(tmp_path))
+    per_file = "SELECT count(column_id) FROM catalog_files LEFT JOIN catalog_columns USING (file_id) GROUP BY file_id"
+    arrived = fetch(database, per_file)
+    assert set(arrived) == {(3,)} and len(arrived) < 20
+
+    monkeypatch.setattr(publish, "_stage", lambda *arguments: [stage(*arguments) for _ in range(2)])
+    assert ("catalog_columns", 60, 60, 0) in bag(jobs.publish_catalog_as_file(spark, folder, str(tmp_path)))
+    assert fetch(database, per_file) == [(3,)] * 20
+
+
 @pytest.mark.parametrize("values", ["2, 'T', 'c'", "1, NULL, 'c'", f"1, 'T', '{'c' * 256}'"])
 def test_the_database_enforces_the_constraints(database, values):
     database.create_tables()
