@@ -2,7 +2,9 @@
 
 Copies of a set are folded into one first. The rest are joined on their rarest members only: two
 close sets must share one of those (prefix, length and position filters of Xiao et al., "Efficient
-Similarity Joins for Near Duplicate Detection", 2008).
+Similarity Joins for Near Duplicate Detection", 2008). Each member also flips one bit of its set's
+`bitmap`. Two sets differ in at least as many members as their bitmaps do in bits, which rules out
+most false pairs right where they meet.
 
 A huge set is never held in one row. It is cut into slices by member, and slices are matched in its
 place. That loses nothing: if two sets are close, so is at least one pair of their slices.
@@ -44,7 +46,7 @@ def distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def close_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each close pair of sets `a` and `b` once, with its `shared` and `combined` number of members.
+    """Each close pair of sets `a` < `b`, with its `shared` and `combined` number of members.
 
     `members` come from `distinct_sets`, and each is a bigint such as a hash.
     """
@@ -101,6 +103,7 @@ def _slices(members: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("set_id", "size", "slices", F.expr("pmod(member, slices) AS slice"))
         .agg(
             F.count("*").alias("length"),
+            F.expr("bit_xor(shiftleft(1L, hash(member) & 63)) FILTER (WHERE frequency > 1) AS bitmap"),
             F.expr("sort_array(collect_list(struct(frequency, member)) FILTER (WHERE frequency > 1)) AS common"),
         )
     )
@@ -112,11 +115,16 @@ def _cuts(size: str) -> str:
 
 
 def _prefixes(slices: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members on which a slice can first meet a close one; `at` is their rank by rarity, from 0."""
+    """The members on which a slice can first meet a close one.
+
+    `at` is their rank by rarity, from 0, and `own` counts the members that no other set has.
+    """
     needed = f"(length * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
     prefix = f"slice(common, 1, greatest(int(size(common) - {needed} + 1), 0))"
     ranked = slices.selectExpr("*", "length - size(common) AS own", f"posexplode({prefix}) AS (rank, entry)")
-    return ranked.selectExpr("set_id", "set_id AS family", "size", "slices", "length", "own + rank AS at", "entry.*")
+    return ranked.selectExpr(
+        "set_id", "set_id AS family", "size", "slices", "length", "own", "bitmap", "own + rank AS at", "entry.*"
+    )
 
 
 def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> DataFrame:
@@ -134,6 +142,7 @@ def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> D
         (x.length < y.length OR x.length = y.length AND x.set_id < y.set_id)
         AND x.family != y.family
         AND least(x.length - x.at, y.length - y.at) * {part + whole} >= (x.length + y.length) * {part}
+        AND (x.own + y.own + bit_count(x.bitmap ^ y.bitmap)) * {part + whole} <= (x.length + y.length) * {whole - part}
         AND least(x.size, y.size) * {whole} >= greatest(x.size, y.size) * {part}
         AND slices = shiftleft(1, {_cuts("greatest(x.size, y.size)")})
     """

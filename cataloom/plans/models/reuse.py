@@ -131,8 +131,8 @@ def similar_models(spark: SparkSession, catalog_dir: str, threshold: Fraction =
     """
     _, members = distinct_sets(_column_sets(spark, catalog_dir))
     return close_pairs(members, threshold).selectExpr(
-        "least(a, b) AS file_id_a",
-        "greatest(a, b) AS file_id_b",
+        "a AS file_id_a",
+        "b AS file_id_b",
         "shared AS shared_columns",
         "combined AS all_columns",
         "shared / combined AS similarity",

@@ -79,19 +79,23 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmapped_fields(dumps: DataFrame, owner: str) -> DataFrame:
-    """The values in raw dumps whose names the catalog doesn't know, by the dumps' `owner` column."""
-    objects = F.from_json("extract_json", "array<map<string,string>>")
+def unmapped_fields(dumps: DataFrame) -> DataFrame:
+    """The values in raw dumps whose names the catalog doesn't know, in place of `extract_json`."""
+    kept = [name for name in dumps.columns if name != "extract_json"]
+    # By default a text that is very long, or not JSON, would silently give no rows.
+    strict = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+    objects = F.from_json("extract_json", "array<map<string,string>>", strict)
     return (
-        dumps.select(owner, "extract_name", F.posexplode_outer(objects).alias("position", "members"))
-        .select(owner, "extract_name", "position", F.explode("members").alias("cell_name", "value"))
+        dumps.select(*kept, F.posexplode_outer(objects).alias("position", "members"))
+        .select(*kept, "position", F.explode("members").alias("cell_name", "value"))
         .where(F.isnotnull("value") & ~_is_known())
     )
 
 
 def recover_unmapped_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the raw dumps, then read back from them the values that no typed table has a column for."""
-    return unmapped_fields(dump_raw_extracts(spark, data_dir, output_dir), "scan_id")
+    dumps = dump_raw_extracts(spark, data_dir, output_dir)
+    return unmapped_fields(dumps.select("scan_id", "extract_name", "extract_json"))
 
 
 def fullest_record_first(spark: SparkSession, data_dir: str) -> DataFrame:
