@@ -39,7 +39,7 @@ def distinct_sets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     members = checkpoint(members.distinct())
     content = set_fingerprint(fingerprint("member")).alias("content")
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), content)
+    sets = checkpoint(members.groupBy("set_id").agg(F.count("*").alias("size"), content))
     originals = sets.groupBy("size", "content").agg(F.min("set_id").alias("original"))
     copies = lookup(sets, originals, ["size", "content"]).select("set_id", "original")
     return copies, lookup(members, originals.selectExpr("original AS set_id", "size"), ["set_id"], "inner")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import exceeds, path_hash
-from cataloom.operators.groups import first_per_key, lookup, union_all
+from cataloom.operators.groups import lookup, union_all, with_group_totals
 from cataloom.operators.tasks import map_rows, to_tuples
 from cataloom.session import checkpoint, new_folder
 from cataloom.sources.database import PATH_HASH, Database, Staging, move_files, sqlite_database
@@ -34,16 +34,15 @@ def publish_catalog(
     """
     catalog = open_catalog(spark, catalog_dir)
     stored = {table: catalog.read(table) for table in EXPORTED_TABLES}
-    registry = first_per_key(stored[FILES], ["file_path"], ["file_id"])
-    checked = checkpoint(registry.join(_overlong_files(stored), "file_id", "left"))
+    checked = checkpoint(stored[FILES].select("file_id").join(_unfit_files(stored), "file_id", "left"))
     accepted = checked.where("reason IS NULL").select("file_id")
 
     database.create_tables()
     with Staging(database) as staging:
         _stage(lookup(_staged_rows(stored), accepted, ["file_id"], "semi").drop("file_id"), database, staging)
         refused = _move(accepted, database, staging)
-        overlong = checked.where("reason IS NOT NULL").select("file_id", "reason")
-        _record_refusals(refused.unionByName(overlong), output_dir or new_folder(spark, "refused"))
+        unfit = checked.where("reason IS NOT NULL")
+        _record_refusals(refused.unionByName(unfit), output_dir or new_folder(spark, "refused"))
 
     names = [table.name for table in EXPORTED_TABLES]
     counts = database.first_row("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names))
@@ -69,15 +68,19 @@ def publish_catalog_as_file(spark: SparkSession, catalog_dir: str, output_dir: s
     return publish_catalog(spark, catalog_dir, sqlite_database(f"{mounted}/catalog.db"), folder)
 
 
-def _overlong_files(stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The files with a text beyond its limit, found here so that the database need not find them."""
+def _unfit_files(stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """The files with a text beyond its limit, or with the path of another, which they would overwrite."""
 
     def reason(table: Table) -> Column:
         limited = (field for field in table.fields if field.limit)
         return F.coalesce(*(F.when(exceeds(f.name, f.limit), f"{table.name}.{f.name} is too long") for f in limited))
 
-    reasons = union_all(rows.select("file_id", reason(table).alias("reason")) for table, rows in stored.items())
-    return reasons.where("reason IS NOT NULL").groupBy("file_id").agg(F.min("reason").alias("reason"))
+    overlong = (rows.select("file_id", reason(table).alias("reason")) for table, rows in stored.items())
+    repeated = with_group_totals(stored[FILES], ["file_path"], F.min("file_id").alias("first_id")).selectExpr(
+        "file_id", "if(file_id > first_id, 'has the path of file ' || first_id, NULL) AS reason"
+    )
+    reasons = union_all([*overlong, repeated]).where("reason IS NOT NULL")
+    return reasons.groupBy("file_id").agg(F.min("reason").alias("reason"))
 
 
 def _record_refusals(refused: DataFrame, output_dir: str) -> None:

@@ -195,9 +195,10 @@ def ambiguous_filter_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
         .agg(F.count("*").alias("entries"), F.min("entry").alias("entry"), F.expr("min(hops) + 1 AS shortest_hops"))
     )
 
-    # Ambiguity starts where there are several entries, and passes on through sole entries.
-    forks = reached.where("entries > 1").selectExpr(*source, "target_table AS node")
+    # Ambiguity starts where there are several entries, and passes on through sole entries, a hop at a time.
+    forks = reached.where("entries > 1").selectExpr(*source, "target_table AS node", "shortest_hops AS fork_hops")
     sole_entries = reached.where("entries = 1").selectExpr(*source, "entry AS node", "target_table AS next_node")
     onward = lookup(sole_entries, forks.select(*source).distinct(), source, "semi")
-    ambiguous = follow(forks, onward, within=source).withColumnRenamed("node", "target_table")
-    return reached.join(ambiguous, [*source, "target_table"], "semi").drop("entries", "entry")
+    return follow(forks, onward, ["fork_hops"], within=source).selectExpr(
+        *source, "node AS target_table", "fork_hops + hops AS shortest_hops"
+    )

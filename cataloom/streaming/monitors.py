@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.ordinals import distinct_ordinals, ordinal_word
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.ordering import with_previous
-from cataloom.operators.scans import SCAN_ORDER, describe_scans, readable_scans
+from cataloom.operators.scans import SCAN_ORDER, describe_scans, id_span, last_scans, readable_scans
 from cataloom.session import checkpoint, new_folder
 from cataloom.sources.store import Change, TableStore, open_catalog
 from cataloom.streaming.runner import CATCH_UP, Pace, keep_current, read_stream
@@ -58,7 +58,7 @@ SIGHTINGS = plain_table(
 
 CONTENT_CHANGES = plain_table(
     "content_changes",
-    "file_path",
+    "scan_id",
     scan_id="bigint",
     file_path="string",
     started_at="timestamp_ntz",
@@ -133,7 +133,7 @@ def stream_match_records(
     def apply(batch: DataFrame, _: int) -> None:
         updated = checkpoint(batch)
         touched = updated.select("scan_id").distinct()
-        earlier = lookup(store.read(ARRIVALS), touched, ["scan_id"], "semi")
+        earlier = lookup(store.read(ARRIVALS).where(id_span(updated)), touched, ["scan_id"], "semi")
         current = lookup(earlier, updated, ["scan_id", "extract_name", "word"], "anti").unionByName(updated)
         store.commit({ARRIVALS: Change(current, touched), MATCHES: Change(_matches(current), touched)})
 
@@ -171,28 +171,38 @@ def stream_content_changes(
     """An event for each scan that finds a file new, or its bytes changed since the scan before.
 
     A path's first scan is compared with the registry. A late scan can change what its successor
-    means, so the events of every path that a batch touches are worked out afresh.
+    means, so each path's events are worked out afresh from its earliest scan in the batch onward.
     """
     store = TableStore(spark, state_dir or new_folder(spark, "content-changes"))
     registry = open_catalog(spark, catalog_dir or data_dir).read(FILES)
-    stored = registry.selectExpr("file_path", "file_id", "file_hash AS stored_hash")
     sightings = readable_scans(read_stream(spark, data_dir, SCANS, pace), pattern).select(*SIGHTINGS.columns)
+    order = F.struct(*SCAN_ORDER)
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(batch)
-        paths = arrived.select("file_path").distinct()
-        history = lookup(store.read(SIGHTINGS), paths, ["file_path"], "semi").unionByName(arrived).distinct()
-        ordered = with_previous(history, ["file_path"], SCAN_ORDER, "scanned_hash", "file_hash")
-        events = (
-            lookup(ordered, stored, ["file_path"])
-            .selectExpr(
-                "*",
-                "coalesce(scanned_hash, stored_hash) AS previous_hash",
-                "if(scanned_hash IS NULL AND file_id IS NULL, 'new', 'changed') AS change",
-            )
-            .where("NOT previous_hash <=> file_hash")
-        )
-        store.commit({SIGHTINGS: Change.append(arrived), CONTENT_CHANGES: Change(events, paths)})
+        touched = arrived.groupBy("file_path").agg(F.min(order).alias("since"))
+        history = lookup(store.read(SIGHTINGS), touched, ["file_path"], "inner")
+        settled = last_scans(history.where(order < F.col("since")), "file_hash")
+        revised = history.where(order >= F.col("since")).drop("since").unionByName(arrived).distinct()
+        events = _content_changes(revised, settled, registry.join(touched, "file_path", "semi"))
+        store.commit({SIGHTINGS: Change.append(arrived), CONTENT_CHANGES: Change(events, keys=revised)})
 
     keep_current(store, sightings, apply, pace)
     return store.read(CONTENT_CHANGES)
+
+
+def _content_changes(scans: DataFrame, preceding: DataFrame, registry: DataFrame) -> DataFrame:
+    """The scans that differ from their predecessor: a scan among them, the path's `preceding` one or the registry."""
+    known = preceding.selectExpr("file_path", "file_hash AS preceding_hash").join(
+        registry.selectExpr("file_path", "file_id", "file_hash AS stored_hash"), "file_path", "full"
+    )
+    ordered = with_previous(scans, ["file_path"], SCAN_ORDER, "scanned_hash", "file_hash")
+    return (
+        lookup(ordered, known, ["file_path"])
+        .selectExpr(
+            "*",
+            "coalesce(scanned_hash, preceding_hash, stored_hash) AS previous_hash",
+            "if(coalesce(scanned_hash, preceding_hash) IS NULL AND file_id IS NULL, 'new', 'changed') AS change",
+        )
+        .where("NOT previous_hash <=> file_hash")
+    )

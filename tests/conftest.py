@@ -43,3 +43,18 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change SQL settings for one test."""
+    changed = []
+
+    def apply(settings):
+        for name, value in settings.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+            changed.append(f"spark.sql.{name}")
+
+    yield apply
+    for name in changed:
+        spark.conf.unset(name)

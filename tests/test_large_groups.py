@@ -16,20 +16,6 @@ from cataloom.operators.ids import new_id
 from tests.support import assert_matches_sql, bag, write_tables
 
 
-@pytest.fixture
-def configure(spark):
-    changed = []
-
-    def apply(settings):
-        for name, value in settings.items():
-            spark.conf.set(f"spark.sql.{name}", value)
-            changed.append(f"spark.sql.{name}")
-
-    yield apply
-    for name in changed:
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def skewed(spark):
     return spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "id", "hash(id) AS x")

@@ -68,6 +68,13 @@ def test_files_are_matched_by_path_and_a_refused_one_keeps_its_rows(spark, tmp_p
     assert bag(refused) == bag([(0, "not here"), (2, "catalog_columns.column_name is too long")])
 
 
+def test_the_second_file_with_a_path_is_refused_and_reported(spark, tmp_path):
+    folder = write_tables(tmp_path, catalog_files=[stored_file(1, "/a"), stored_file(2, "/a"), stored_file(3, "/A")])
+    assert ("catalog_files", 3, 2, 1) in bag(jobs.publish_catalog_as_file(spark, folder, str(tmp_path / "out")))
+    refused = spark.read.parquet(str(tmp_path / "out" / "refused_files.parquet"))
+    assert bag(refused) == bag([(2, "has the path of file 1")])
+
+
 def test_a_stopped_run_leaves_whole_files_and_repeated_tasks_double_nothing(spark, tmp_path, monkeypatch):
     folder = catalog_with(tmp_path / "catalog", {f"/{number}": ["a", "b", "b"] for number in range(20)})
     database = sqlite_database(str(tmp_path / "catalog.db"))
