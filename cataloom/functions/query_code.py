@@ -130,7 +130,7 @@ def picked_object(code: Column | str) -> Column:
     """The table or sheet that the code picks from a source: `dbo.Orders` for `{[Schema="dbo",Item="Orders"]}`."""
 
     def given(keys: str) -> Column:
-        return token_value(F.get(captured(code, rf"(?:{keys})\s*+=\s*+({_TEXT})|{_TEXT}?|{_WORD}"), 0))
+        return unquoted(F.get(captured(code, rf"(?:{keys})\s*+=\s*+({_TEXT})|{_TEXT}?|{_WORD}"), 0), '"')
 
     qualified = F.concat(F.coalesce(F.concat(given("Schema"), F.lit(".")), F.lit("")), given("Item|Name"))
     return F.when(F.rlike(code, F.lit(r"\{\s*\[")), qualified)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.ids import new_id, nth_id
-from cataloom.operators.loaders import frame_rows, raw_dumps, setting_rows, table_rows
-from cataloom.operators.ordering import block_of
+from cataloom.operators.loaders import RECORD_KEY, frame_rows, raw_dumps, setting_rows, table_rows
+from cataloom.operators.ordering import BLOCK_ROWS, block_of
 from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS, TABLES, TYPED_TABLES, Table
 
 FILE_STAMP = ("file_id", "scan_id", "first_row_id")
@@ -19,6 +19,9 @@ FILE_STAMP = ("file_id", "scan_id", "first_row_id")
 # the whole run. They are dumped as several arrays instead, one per block of ordinals.
 MAX_RECORDS_DUMPED_WHOLE = 10_000_000
 
+# More rows than this in one block of a scan's ordinals are mostly repeats.
+MAX_ROWS_PER_BLOCK = len(FRAME_TABLES) * BLOCK_ROWS
+
 
 def plan_loads(entries: DataFrame, scans: DataFrame, records: DataFrame, above: int) -> DataFrame:
     """Measure each entry's `loaded_scan_id`, and reserve row ids greater than `above` for it.
@@ -48,8 +51,18 @@ def plan_loads(entries: DataFrame, scans: DataFrame, records: DataFrame, above:
 
 def stamped_scans(scans: DataFrame, loads: DataFrame) -> DataFrame:
     """The scans of the planned loads, each once, stamped with their file."""
-    lists = scans.select("scan_id", "table_names", "metadata")
-    return lists.join(_by_scan(loads).select(*FILE_STAMP), "scan_id").dropDuplicates(["scan_id"])
+    lists = scans.select("scan_id", "table_names", "metadata").dropDuplicates(["scan_id"])
+    return lists.join(_by_scan(loads).select(*FILE_STAMP), "scan_id")
+
+
+def without_floods(records: DataFrame) -> DataFrame:
+    """The records, made distinct right away if some were delivered so often that no salt would spread them.
+
+    The check reads no cells, and usually saves a shuffle of them all.
+    """
+    blocks = records.groupBy("scan_id", block_of("ordinal")).count()
+    is_even = blocks.where(F.col("count") > MAX_ROWS_PER_BLOCK).isEmpty()
+    return records if is_even else records.dropDuplicates(list(RECORD_KEY))
 
 
 def stamped_records(records: DataFrame, loads: DataFrame) -> DataFrame:

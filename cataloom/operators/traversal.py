@@ -45,20 +45,27 @@ def follow(
     optional = starts.sparkSession.sql("SELECT string(NULL) AS label, string(NULL) AS next_label LIMIT 0")
     parts = [starts.withColumn("is_start", F.lit(True)), edges.withColumn("is_start", F.lit(False)), optional]
     graphs = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *within, *origin))
-    sizes = graphs.groupBy(*within).agg(F.count("*").alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0] or 0
-
-    if largest <= SHARE_SIZE:
+    if _larger_than(graphs, within, SHARE_SIZE).isEmpty():
         walked = _walk_in_tasks(graphs.withColumn("share", F.lit(0)).repartition(*within), within, origin)
     else:
-        sized = lookup(graphs.distinct(), sizes.where(f"size > {SHARE_SIZE}"), within).fillna(1, ["size"])
-        walked = _walk_in_tasks(_shared_out(sized.where(f"size <= {MAX_SIZE_IN_TASK}"), within, origin), within, origin)
-        if largest > MAX_SIZE_IN_TASK:
-            huge = checkpoint(sized.where(f"size > {MAX_SIZE_IN_TASK}"))
-            walked = walked.unionByName(_walk_by_joins(huge, within, origin))
+        walked = _walk_by_size(checkpoint(graphs.distinct()), within, origin)
     return walked.select(*within, *origin, *_PLACE, "hops")
 
 
+def _larger_than(graphs: DataFrame, within: Sequence[str], size: int) -> DataFrame:
+    return graphs.groupBy(*within).agg(F.count("*").alias("size")).where(F.col("size") > size)
+
+
+def _walk_by_size(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    large = checkpoint(_larger_than(graphs, within, SHARE_SIZE))
+    sized = lookup(graphs, large, within).fillna(1, ["size"])
+    is_huge = F.col("size") > MAX_SIZE_IN_TASK
+    walked = _walk_in_tasks(_shared_out(sized.where(~is_huge), within, origin), within, origin)
+    if large.where(is_huge).isEmpty():
+        return walked
+    return walked.unionByName(_walk_by_joins(checkpoint(sized.where(is_huge)), within, origin))
+
+
 def _shared_out(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
     """Give each `share` of a graph some of its origins and a copy of its edges."""
     shares = F.expr(f"int(least(ceil(size / {SHARE_SIZE}), {MAX_SHARES if origin else 1}))")

@@ -66,7 +66,7 @@ def _record_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
     )
     listed = listed_tables(scans).where("table_name IS NOT NULL").withColumnRenamed("table_name", "counted_table")
     return (
-        lookup(findings, listed, ["scan_id", "counted_table"])
+        lookup(findings, listed.distinct(), ["scan_id", "counted_table"])
         .selectExpr("scan_id", "target", "coalesce(own_ordinal, ordinal) AS ordinal", "field", "rule")
         .where("ordinal IS NOT NULL")
     )

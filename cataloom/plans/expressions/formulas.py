@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.formulas import definition, function_calls, reference_parts, references
-from cataloom.operators.groups import first_per_key, lookup, union_all, with_group_totals
+from cataloom.operators.groups import lookup, union_all, with_group_totals
 from cataloom.operators.ordering import with_position
 from cataloom.session import checkpoint
 from cataloom.sources.store import TableStore, open_catalog
@@ -73,13 +73,20 @@ def unused_columns(spark: SparkSession, catalog_dir: str) -> DataFrame:
         "file_id", "table_name", "sort_by_column AS column_name"
     )
     structural = ends.union(sort_keys).where("table_name IS NOT NULL").selectExpr(*_AS_TARGET)
-    uses = checkpoint(mentions(all_formulas(catalog)).select(*TARGET).union(structural).distinct())
-    bare_names = uses.where("ref_table IS NULL").drop("ref_table")
-
-    unused = columns.selectExpr("column_id", "table_name", "column_name", *_AS_TARGET)
-    unused = lookup(lookup(unused, uses, TARGET, "anti"), bare_names, ["file_id", "ref_name"], "anti")
+    uses = checkpoint(mentions(all_formulas(catalog)).select(*TARGET).union(structural))
+    bare_names = uses.where("ref_table IS NULL").select("file_id", "ref_name").distinct()
     statistics = catalog.read(STATISTICS).selectExpr(*_AS_TARGET, "statistic_id", "total_size_bytes")
-    return lookup(unused, first_per_key(statistics, TARGET, ["statistic_id"]), TARGET).select(
+    facts = (
+        union_all([statistics, uses])
+        .groupBy(*TARGET)
+        .agg(
+            F.bool_or(F.isnull("statistic_id")).alias("is_used"),
+            F.min_by("total_size_bytes", "statistic_id").alias("total_size_bytes"),
+        )
+    )
+    named = columns.selectExpr("column_id", "table_name", "column_name", *_AS_TARGET)
+    unused = lookup(named, facts, TARGET).where("is_used IS NOT TRUE")
+    return lookup(unused, bare_names, ["file_id", "ref_name"], "anti").select(
         "column_id", "file_id", "table_name", "column_name", "total_size_bytes"
     )
 

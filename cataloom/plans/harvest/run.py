@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import child_rows, plan_loads, stamped_records, stamped_scans
+from cataloom.operators.children import child_rows, plan_loads, stamped_records, stamped_scans, without_floods
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.registry import final_entries, pending_entries, with_file_ids
 from cataloom.operators.scans import id_span, judge_scans
@@ -90,20 +90,24 @@ def load(
     The entries come with their `file_id`. The records to load are staged once, in a folder per
     frame, so that each child table reads only its own share of them.
     """
-    ids = highest_ids(catalog)
-    with scratch_folder(catalog.spark, "load") as staging:
+    spark, ids = catalog.spark, highest_ids(catalog)
+    with scratch_folder(spark, "load") as staging:
         # Spark knows the true size of a table, so it joins a small run without shuffling the catalog.
-        entries = write_table(plan_loads(entries, scans, records, ids["highest_row_id"]), f"{staging}/entries")
-        replaced = entries.where("replaces_rows")
-        staged, ids = in_parallel(
-            catalog.spark,
-            lambda: write_table(stamped_records(records, replaced), f"{staging}/records", "extract_name"),
-            lambda: _highest(entries, **ids),
+        planned, deliveries = in_parallel(
+            spark,
+            lambda: write_table(plan_loads(entries, scans, records, ids["highest_row_id"]), f"{staging}/entries"),
+            lambda: without_floods(records),
+        )
+        replaced = planned.where("replaces_rows")
+        staged, new_ids = in_parallel(
+            spark,
+            lambda: write_table(stamped_records(deliveries, replaced), f"{staging}/records", "extract_name"),
+            lambda: _highest(planned, **ids),
         )
         lists = stamped_scans(scans, replaced)
-        children = in_parallel(catalog.spark, *(partial(child_rows, table, lists, staged) for table in CHILD_TABLES))
+        children = in_parallel(spark, *(partial(child_rows, table, lists, staged) for table in CHILD_TABLES))
         changes = {table: Change(rows, keys=replaced) for table, rows in zip(CHILD_TABLES, children)}
-        catalog.commit({FILES: Change(entries, keys=entries), **changes, **(other_changes or {})}, **ids, **marks)
+        catalog.commit({FILES: Change(planned, keys=planned), **changes, **(other_changes or {})}, **new_ids, **marks)
 
 
 def highest_ids(catalog: TableStore) -> dict[str, int]:

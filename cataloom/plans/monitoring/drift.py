@@ -101,15 +101,13 @@ def recover_unmapped_fields(spark: SparkSession, data_dir: str, output_dir: str
 def fullest_record_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the records of each frame by how few values they lack; equals keep the parser's order."""
     gaps = F.size(F.filter("cells.value", lambda value: present(value).isNull()))
-    frame = ["scan_id", "extract_name"]
-    # One shuffle serves the removal of repeats and both readers of the ranking. They share it only if
-    # they filter alike, so the checks that Spark would infer for one of them are spelled out.
+    # The ranking reads these rows twice. Spark shares one scan between both readers only if they
+    # filter alike, so the checks that it would infer for one of them are spelled out.
     records = (
         read_table(spark, data_dir, RECORDS)
         .where("scan_id IS NOT NULL AND extract_name IS NOT NULL")
         .select(*RECORD_KEY, gaps.alias("missing_cells"))
-        .withColumn("stretch", F.struct("missing_cells", block_of("ordinal")))
-        .repartition(*frame, "stretch")
         .distinct()
     )
-    return with_position(records, frame, ["ordinal"], block=F.col("stretch")).drop("stretch")
+    block = F.struct("missing_cells", block_of("ordinal"))
+    return with_position(records, ["scan_id", "extract_name"], ["ordinal"], block=block)

@@ -7,6 +7,7 @@ and holds the whole listing in one process.
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections import deque
@@ -22,6 +23,8 @@ from cataloom.session import checkpoint
 from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import literal_rows
 
+log = logging.getLogger(__name__)
+
 # A task lists this many folders below each one that it is given, and hands back the others.
 FOLDERS_PER_VISIT = 100
 FILES_PER_TASK = 500
@@ -73,17 +76,26 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The `root`, `file_path` and `file_size_bytes` of every file at or below the absolute roots."""
+    """The `root`, `file_path` and `file_size_bytes` of every file at or below the absolute roots.
+
+    A subfolder that may not be read is reported in the log and doesn't stop the search.
+    """
     folders = literal_rows(spark, root=roots, file_path=roots)
-    schema = "root string, file_path string, file_size_bytes bigint, is_folder boolean"
+    schema = "root string, file_path string, file_size_bytes bigint, kind string"
     found = []
     while True:
         entries = checkpoint(map_rows(folders, _visit, schema))
-        found.append(entries.where("NOT is_folder").drop("is_folder"))
-        unvisited = entries.where("is_folder").select("root", "file_path")
-        if unvisited.isEmpty():
+        found.append(entries.where("kind = 'file'").drop("kind"))
+        unvisited, forbidden, example = entries.selectExpr(
+            "count_if(kind = 'folder')",
+            "count_if(kind = 'forbidden')",
+            "min(file_path) FILTER (WHERE kind = 'forbidden')",
+        ).first()
+        if forbidden:
+            log.warning("%d folder(s) may not be read, such as %s", forbidden, example)
+        if not unvisited:
             return union_all(found)
-        folders = spread_paths(unvisited)
+        folders = spread_paths(entries.where("kind = 'folder'").select("root", "file_path"))
 
 
 def spread_paths(paths: DataFrame) -> DataFrame:
@@ -99,9 +111,15 @@ def _visit(folders: Iterator[tuple]) -> Iterator[tuple]:
         for _ in range(FOLDERS_PER_VISIT):
             if not waiting:
                 break
-            for path, entry in storage.children(waiting.popleft()):
-                if entry.is_file:
-                    yield root, path, entry.size, False
-                else:
-                    waiting.append(path)
-        yield from ((root, path, None, True) for path in waiting)
+            current = waiting.popleft()
+            try:
+                for path, entry in storage.children(current):
+                    if entry.is_file:
+                        yield root, path, entry.size, "file"
+                    else:
+                        waiting.append(path)
+            except PermissionError:
+                if current == root:
+                    raise
+                yield root, current, None, "forbidden"
+        yield from ((root, path, None, "folder") for path in waiting)

@@ -156,3 +156,16 @@ def test_a_large_tree_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
     names = [f"{a}/{b}/{c}/f" for a in "abc" for b in "de" for c in "fg"]
     root = lay_out(tmp_path, dict.fromkeys(names, b"12"))
     assert bag(folders.list_files(spark, [root])) == bag([(root, f"{root}/{name}", 2) for name in names])
+
+
+def test_a_forbidden_subfolder_is_reported_and_the_rest_is_listed(spark, tmp_path, monkeypatch, caplog):
+    class GuardedStorage(folders.Storage):
+        def children(self, path):
+            if path.endswith("/locked"):
+                raise PermissionError(path)
+            return super().children(path)
+
+    monkeypatch.setattr(folders, "Storage", GuardedStorage)
+    root = lay_out(tmp_path, {"locked/a": b"", "open/b": b""})
+    assert bag(folders.list_files(spark, [root])) == bag([(root, f"{root}/open/b", 0)])
+    assert f"1 folder(s) may not be read, such as {root}/locked" in caplog.text

@@ -166,6 +166,15 @@ def test_frames_too_large_for_one_text_are_dumped_in_parts(spark, tmp_path, monk
     assert dumped == [at for _, _, size in frames for at in range(size)]
 
 
+def test_a_flood_of_repeats_loads_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(children, "MAX_ROWS_PER_BLOCK", 50)
+    records = [record(n, "schema", at, Table="T", Column=str(at)) for n in (1, 2) for at in (0, 1)]
+    scans = [scan(1, "/flooded.pbix", table_names=["T"])] * 60 + [scan(2, "/calm.pbix")]
+    folder = write_tables(tmp_path, file_scans=scans, extract_records=records + records[:1] * 60)
+    contents = jobs.harvest_catalog(spark, folder).select("file_path", "child_rows")
+    assert bag(contents) == bag([("/flooded.pbix", 3), ("/calm.pbix", 2)])
+
+
 def test_registry_upsert(spark, data_dir):
     registry = jobs.upsert_file_registry(spark, data_dir)
     assert_matches_sql(without_new_ids(registry, data_dir).drop("file_path_hash"), "upserted_registry", data_dir)
