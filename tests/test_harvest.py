@@ -182,6 +182,14 @@ def test_registry_upsert(spark, data_dir):
         assert row.file_path_hash == hashlib.sha256(row.file_path.encode("utf-16-le")).hexdigest()
 
 
+def test_upserting_again_leaves_the_registry_unchanged(spark, odd_dir, tmp_path):
+    first = jobs.upsert_file_registry(spark, odd_dir)
+    first.write.parquet(str(tmp_path / "catalog_files.parquet"))
+    second = jobs.upsert_file_registry(spark, odd_dir, catalog_dir=str(tmp_path))
+    assert second.where("action = 'inserted'").isEmpty()
+    assert bag(second.drop("action")) == bag(first.drop("action"))
+
+
 def test_inventory_is_in_path_order(spark, data_dir):
     inventory = jobs.inventory_files(spark, data_dir)
     assert_matches_sql(inventory.drop("file_path_hash"), "last_seen_files", data_dir)
