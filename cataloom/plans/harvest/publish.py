@@ -95,7 +95,7 @@ def _staged_rows(stored: Mapping[Table, DataFrame]) -> DataFrame:
         if table is FILES:
             rows = rows.withColumn(PATH_HASH.name, path_hash("file_path"))
         values = (f"string({f.name})" if f.type == "timestamp_ntz" else f.name for f in Staging.fields(table))
-        return rows.selectExpr("file_id", f"struct({', '.join(values)}) AS {table.name}")
+        return rows.selectExpr("file_id", f"{table.id_column} AS row_id", f"struct({', '.join(values)}) AS {table.name}")
 
     return union_all(packed(table, rows) for table, rows in stored.items())
 
@@ -115,7 +115,8 @@ def _stage(rows: DataFrame, database: Database, staging: Staging) -> None:
                         connection.commit()
                 yield pa.record_batch({"sent": [len(batch)]})
 
-    rows.coalesce(database.max_connections).mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()
+    # A coalesce would run every partition of the preceding join in these few tasks, and exhaust their memory.
+    rows.repartition(database.max_connections, "row_id").mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()
 
 
 def _move(files: DataFrame, database: Database, staging: Staging) -> DataFrame:

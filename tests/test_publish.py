@@ -68,6 +68,15 @@ def test_files_are_matched_by_path_and_a_refused_one_keeps_its_rows(spark, tmp_p
     assert bag(refused) == bag([(0, "not here"), (2, "catalog_columns.column_name is too long")])
 
 
+def test_many_shuffle_partitions_reach_the_database_through_few_connections(spark, sample_dir, database, configure):
+    configure(
+        {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "24"}
+    )
+    jobs.publish_catalog(spark, sample_dir, database)
+    query = "SELECT count(*) FROM catalog_columns JOIN catalog_files USING (file_id)"
+    assert fetch(database, query) == run_sql(query, sample_dir)[1]
+
+
 def test_the_second_file_with_a_path_is_refused_and_reported(spark, tmp_path):
     folder = write_tables(tmp_path, catalog_files=[stored_file(1, "/a"), stored_file(2, "/a"), stored_file(3, "/A")])
     assert ("catalog_files", 3, 2, 1) in bag(jobs.publish_catalog_as_file(spark, folder, str(tmp_path / "out")))
