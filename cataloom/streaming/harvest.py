@@ -92,7 +92,8 @@ def stream_harvest(
 
 def _load_batch(catalog: TableStore, number: int) -> None:
     scans, records = catalog.read(LANDED_SCANS), catalog.read(LANDED_RECORDS)
-    judged = _judge_touched(scans, records, number)
+    is_first = number == 0
+    judged = checkpoint(judge_scans(scans, records)) if is_first else _judge_touched(scans, records, number)
     entries = checkpoint(with_file_ids(_revised_entries(catalog.read(OUTCOMES), judged), catalog.read(FILES)))
     needed = id_span(entries.where("replaces_rows"), "loaded_scan_id")
     outcomes = {OUTCOMES: Change(judged, keys=judged)}
@@ -101,13 +102,17 @@ def _load_batch(catalog: TableStore, number: int) -> None:
 
 def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> DataFrame:
     """The outcomes of the scans to which a batch added anything, from all that has arrived for them."""
-    arrived = union_all(rows.where(f"batch = {number}").select("scan_id") for rows in (scans, records))
+    is_new = F.col("batch") == number
+    arrived = union_all(rows.where(is_new).select("scan_id") for rows in (scans, records))
     with scratch_folder(scans.sparkSession, "touched") as folder:
         # Spark knows the true size of a table, so it joins a small batch without shuffling the history.
         touched = write_table(arrived.distinct(), folder)
-        recent = id_span(touched)
-        scans, records = (lookup(rows.where(recent), touched, ["scan_id"], "semi") for rows in (scans, records))
-        return checkpoint(judge_scans(scans, records))
+        may_belong = (F.col("batch") < number) & id_span(touched)
+
+        def completed(rows: DataFrame) -> DataFrame:
+            return rows.where(is_new).unionByName(lookup(rows.where(may_belong), touched, ["scan_id"], "semi"))
+
+        return checkpoint(judge_scans(completed(scans), completed(records)))
 
 
 def _revised_entries(earlier: DataFrame, judged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from cataloom.operators.ordering import with_previous
 from cataloom.operators.scans import SCAN_ORDER, describe_scans, id_span, last_scans, readable_scans
 from cataloom.session import checkpoint, new_folder
 from cataloom.sources.store import Change, TableStore, open_catalog
-from cataloom.streaming.runner import CATCH_UP, Pace, keep_current, read_stream
+from cataloom.streaming.runner import CATCH_UP, Pace, gathered, keep_current, read_stream
 from cataloom.tables import FILES, LIVE_CONNECTION_KIND, NO_MODEL_KIND, RECORDS, REPORT_PATTERN, SCANS, plain_table
 
 STATUS_COUNTS = plain_table(
@@ -102,7 +102,7 @@ def stream_status_counts(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        updated = checkpoint(batch)
+        updated = gathered(batch)
         store.commit({STATUS_COUNTS: Change(updated, keys=updated)})
 
     keep_current(store, counts, apply, pace)
@@ -131,7 +131,7 @@ def stream_match_records(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        updated = checkpoint(batch)
+        updated = gathered(batch)
         touched = updated.select("scan_id").distinct()
         earlier = lookup(store.read(ARRIVALS).where(id_span(updated)), touched, ["scan_id"], "semi")
         current = lookup(earlier, updated, ["scan_id", "extract_name", "word"], "anti").unionByName(updated)

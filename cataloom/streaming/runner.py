@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cataloom.session import checkpoint
 from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import table_path
 from cataloom.sources.store import TableStore
@@ -36,9 +37,12 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) ->
     return reader.parquet(path)
 
 
-def keep_current(
-    store: TableStore, updates: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace
-) -> None:
+def gathered(batch: DataFrame) -> DataFrame:
+    """A stateful stream's batch, computed once, and not left to write a tiny file per partition of the state."""
+    return checkpoint(batch).coalesce(batch.sparkSession.sparkContext.defaultParallelism)
+
+
+def keep_current(store: TableStore, updates: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace) -> None:
     """Hand each batch of `updates` to `apply`, going on from where the last run on `store` stopped.
 
     After a stop Spark delivers the last batch again, so `apply` must be safe to repeat.
