@@ -44,6 +44,7 @@ from cataloom.plans.harvest.loads import (
 )
 from cataloom.plans.harvest.maintenance import (
     check_catalog_integrity,
+    compact_catalog,
     purge_files_cascade,
     replace_file_columns,
     upsert_file_registry,
@@ -112,6 +113,7 @@ __all__ = [
     "column_impact",
     "column_source_lineage",
     "column_type_conflicts",
+    "compact_catalog",
     "conflicting_measures",
     "data_file_storage",
     "data_sources",

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.groups import lookup, union_all
+from cataloom.operators.groups import lookup
 from cataloom.operators.ids import new_id, nth_id
 from cataloom.operators.loaders import RECORD_KEY, frame_rows, raw_dumps, setting_rows, table_rows
 from cataloom.operators.ordering import BLOCK_ROWS, block_of
-from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS, TABLES, TYPED_TABLES, Table
+from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS, TABLES, Table
 
 FILE_STAMP = ("file_id", "scan_id", "first_row_id")
 
@@ -105,15 +103,3 @@ def _dump_rows(records: DataFrame) -> DataFrame:
     dumps = raw_dumps(records.selectExpr("*", "if(is_oversized, block, 0) AS part"), (*FILE_STAMP, "part"))
     frame = F.array_position(F.lit(list(DUMPED_FRAMES)), F.col("extract_name"))
     return dumps.withColumn("ordinal", F.col("part") * len(DUMPED_FRAMES) + frame)
-
-
-def rows_per_file(read: Callable[[Table], DataFrame], tables: Iterable[Table] = TYPED_TABLES) -> DataFrame:
-    """The `row_count` per `table_name` and `file_id`; only the file ids are read."""
-    ids = union_all(read(table).selectExpr(f"'{table.name}' AS table_name", "file_id") for table in tables)
-    return ids.groupBy("table_name", "file_id").agg(F.count("*").alias("row_count"))
-
-
-def with_child_rows(files: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Add `child_rows`, each file's number of rows in the typed child tables."""
-    totals = rows_per_file(read).groupBy("file_id").agg(F.sum("row_count").alias("child_rows"))
-    return files.join(totals, "file_id", "left").fillna(0, ["child_rows"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import rows_per_file, with_child_rows
+from cataloom.operators.counts import rows_per_file, with_child_rows
 from cataloom.operators.groups import last_per_key
 from cataloom.operators.registry import compare_with_registry
 from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable
@@ -40,6 +40,17 @@ def catalog_contents(catalog: TableStore) -> DataFrame:
     return with_child_rows(catalog.read(FILES), catalog.read).select("file_path", *others, "child_rows")
 
 
+def table_counts(catalog: TableStore) -> DataFrame:
+    """The number of rows and of files in each of the eleven tables."""
+    names = literal_rows(catalog.spark, table_name=[table.name for table in CATALOG_TABLES])
+    return (
+        rows_per_file(catalog.read, CATALOG_TABLES)
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(F.expr("coalesce(sum(row_count), 0) AS row_count"), F.count("file_id").alias("file_count"))
+    )
+
+
 def harvest_catalog(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, pattern: str = REPORT_PATTERN
 ) -> DataFrame:
@@ -74,13 +85,7 @@ def harvest_first_load(
     catalog = create_catalog(spark, catalog_dir or new_folder(spark, "catalog"))
     file_scans, records = read_inputs(spark, data_dir)
     harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records)
-    names = literal_rows(spark, table_name=[table.name for table in CATALOG_TABLES])
-    return (
-        rows_per_file(catalog.read, CATALOG_TABLES)
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(F.expr("coalesce(sum(row_count), 0) AS row_count"), F.count("file_id").alias("file_count"))
-    )
+    return table_counts(catalog)
 
 
 def harvest_changed_files(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import name_matches
-from cataloom.operators.children import rows_per_file
+from cataloom.operators.counts import rows_per_file
 from cataloom.operators.extraction import extract_contents, extract_files
 from cataloom.operators.ids import new_id
 from cataloom.operators.scans import parser_status

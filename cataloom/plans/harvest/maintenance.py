@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.fingerprints import fingerprint
 from cataloom.functions.text import path_hash
+from cataloom.operators.counts import row_counts
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.loaders import frame_rows
 from cataloom.operators.registry import pending_entries, upsert
 from cataloom.operators.scans import describe_scans, last_scans, successful_scans
-from cataloom.plans.harvest.catalog import writable_catalog
+from cataloom.plans.harvest.catalog import table_counts, writable_catalog
 from cataloom.session import checkpoint, scratch_folder
-from cataloom.sources.parquet import deliver, literal_rows, read_inputs, read_table, write_table
+from cataloom.sources.parquet import deliver, read_inputs, read_table, write_table
 from cataloom.sources.store import Change, open_catalog
 from cataloom.tables import (
     CATALOG_TABLES,
@@ -83,20 +84,24 @@ def purge_files_cascade(
     with scratch_folder(spark, "purge") as folder:
         gone = write_table(old.select("file_id", "file_path").join(seen, "file_path", "anti"), folder)
         catalog.commit({table: Change(rows.limit(0), keys=gone) for table, rows in stored.items()})
-
-    def tagged(tables: dict, when: str) -> list[DataFrame]:
-        return [tables[t].selectExpr(f"'{t.name}' AS table_name", f"'{when}' AS seen") for t in EXPORTED_TABLES]
-
-    purged = {table: catalog.read(table) for table in EXPORTED_TABLES}
-    names = literal_rows(spark, table_name=[table.name for table in EXPORTED_TABLES])
     return (
-        union_all([*tagged(stored, "before"), *tagged(purged, "after"), names])
-        .groupBy("table_name")
-        .agg(F.expr("count_if(seen = 'before') AS rows_before"), F.expr("count_if(seen = 'after') AS rows_after"))
+        row_counts(stored.get, EXPORTED_TABLES, "rows_before")
+        .join(row_counts(catalog.read, EXPORTED_TABLES, "rows_after"), "table_name")
         .selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
     )
 
 
+def compact_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Rewrite each table that has increments as one plain Parquet folder, and count the rows per table.
+
+    Readers merge increments with a join, so this pays off between a large harvest and many reports.
+    """
+    catalog = open_catalog(spark, catalog_dir)
+    if layered := [table for table in CATALOG_TABLES if len(catalog.folders(table)) > 1]:
+        catalog.commit({table: Change(catalog.read(table)) for table in layered})
+    return table_counts(catalog)
+
+
 def check_catalog_integrity(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per child table, the files that the registry lacks or that hold a row more than once.
 

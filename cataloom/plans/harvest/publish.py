@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import exceeds, path_hash
+from cataloom.operators.counts import row_counts
 from cataloom.operators.groups import lookup, union_all, with_group_totals
 from cataloom.operators.tasks import map_rows, to_tuples
 from cataloom.session import checkpoint, new_folder
@@ -46,11 +47,9 @@ def publish_catalog(
 
     names = [table.name for table in EXPORTED_TABLES]
     counts = database.first_row("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names))
-    sources = [rows.selectExpr(f"'{table.name}' AS table_name", "1 AS source") for table, rows in stored.items()]
     return (
-        union_all([*sources, literal_rows(spark, table_name=names, published=counts)])
-        .groupBy("table_name")
-        .agg(F.count("source").alias("source_rows"), F.sum("published").alias("published_rows"))
+        row_counts(stored.get, EXPORTED_TABLES, "source_rows")
+        .join(literal_rows(spark, table_name=names, published_rows=counts), "table_name")
         .withColumn("refused_rows", F.expr("source_rows - published_rows"))
     )
 
@@ -94,8 +93,8 @@ def _staged_rows(stored: Mapping[Table, DataFrame]) -> DataFrame:
     def packed(table: Table, rows: DataFrame) -> DataFrame:
         if table is FILES:
             rows = rows.withColumn(PATH_HASH.name, path_hash("file_path"))
-        values = (f"string({f.name})" if f.type == "timestamp_ntz" else f.name for f in Staging.fields(table))
-        return rows.selectExpr("file_id", f"{table.id_column} AS row_id", f"struct({', '.join(values)}) AS {table.name}")
+        values = ", ".join(f"string({f.name})" if f.type == "timestamp_ntz" else f.name for f in Staging.fields(table))
+        return rows.selectExpr("file_id", f"{table.id_column} AS row_id", f"struct({values}) AS {table.name}")
 
     return union_all(packed(table, rows) for table, rows in stored.items())
 

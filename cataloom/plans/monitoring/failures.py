@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import rows_per_file
+from cataloom.operators.counts import rows_per_file
 from cataloom.operators.loaders import NONE_TEXT
 from cataloom.operators.ordering import with_running_total
 from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable, judge_scans

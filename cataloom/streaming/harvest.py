@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import with_child_rows
+from cataloom.operators.counts import with_child_rows
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.registry import final_entries, with_file_ids
 from cataloom.operators.scans import describe_scans, id_span, judge_scans

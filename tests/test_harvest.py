@@ -1,6 +1,7 @@
 import hashlib
 import json
 import logging
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cataloom import jobs
 from cataloom.operators import children, ordering
 from cataloom.plans.harvest import run
 from cataloom.plans.harvest.catalog import catalog_contents
+from cataloom.sources import store
 from cataloom.sources.store import TableStore
 from cataloom.tables import CATALOG_TABLES, COLUMNS, FILES, MEASURES, RAW_EXTRACTS, TYPED_TABLES
 from tests.support import assert_matches_sql, bag, record, run_sql, scan, stored_file, write_tables
@@ -92,6 +94,30 @@ def test_a_failed_file_keeps_its_rows_and_a_second_run_changes_nothing(spark, sm
     assert jobs.model_overview(spark, catalog_dir).count() == 4
 
 
+def test_increments_and_their_compaction_hold_what_rewritten_tables_do(spark, small_dir, tmp_path, monkeypatch):
+    rewritten, layered = str(tmp_path / "rewritten"), str(tmp_path / "layered")
+    later = write_tables(
+        tmp_path / "later",
+        file_scans=[scan(5, "/good.pbix"), scan(6, "/bad.pbix"), scan(7, "/newer.pbix")],
+        extract_records=[record(scan_id, "schema", 0, Table="T", Column="newer") for scan_id in (6, 7)],
+    )
+
+    def rows(folder):
+        return [bag(TableStore(spark, folder).read(table)) for table in (FILES, COLUMNS, RAW_EXTRACTS)]
+
+    jobs.harvest_catalog(spark, small_dir, rewritten)
+    shutil.copytree(rewritten, layered)
+    jobs.harvest_catalog(spark, later, rewritten)
+    monkeypatch.setattr(store, "REWRITE_BELOW_BYTES", 0)
+    jobs.harvest_catalog(spark, later, layered)
+    assert len(TableStore(spark, layered).folders(COLUMNS)) == 2
+    assert rows(layered) == rows(rewritten)
+
+    assert ("catalog_files", 5, 5) in bag(jobs.compact_catalog(spark, layered))
+    assert all(len(TableStore(spark, layered).folders(table)) == 1 for table in CATALOG_TABLES)
+    assert rows(layered) == rows(rewritten)
+
+
 def test_nothing_is_written_when_no_file_matches(spark, small_dir, tmp_path):
     contents = jobs.harvest_catalog(spark, small_dir, str(tmp_path / "catalog"), pattern="report-?.[xy]")
     assert contents.count() == 3
