@@ -53,6 +53,7 @@ from cataloom.plans.harvest.outcomes import run_summary, scan_outcomes, validate
 from cataloom.plans.harvest.publish import publish_catalog, publish_catalog_as_file
 from cataloom.plans.learning.columns import predict_column_size, predict_key_columns
 from cataloom.plans.learning.subjects import cluster_models_by_subject
+from cataloom.plans.models.consistency import model_consistency
 from cataloom.plans.models.contents import (
     export_model_documents,
     measure_documentation,
@@ -95,8 +96,8 @@ from cataloom.plans.monitoring.failures import (
     parser_version_health,
     stale_extracts,
 )
-from cataloom.plans.monitoring.files import duplicate_files, find_changed_files, inventory_files
-from cataloom.plans.monitoring.history import measure_history, model_changes
+from cataloom.plans.monitoring.files import duplicate_files, find_changed_files, inventory_files, redundant_scans
+from cataloom.plans.monitoring.history import measure_history, model_changes, model_growth
 from cataloom.streaming.harvest import stream_harvest
 from cataloom.streaming.monitors import stream_content_changes, stream_match_records, stream_status_counts
 
@@ -153,7 +154,9 @@ __all__ = [
     "measure_history",
     "metadata_adoption",
     "model_changes",
+    "model_consistency",
     "model_families",
+    "model_growth",
     "model_overview",
     "parameter_usage",
     "parser_version_health",
@@ -165,6 +168,7 @@ __all__ = [
     "purge_files_cascade",
     "query_source_lineage",
     "recover_unmapped_fields",
+    "redundant_scans",
     "relationship_audit",
     "relationship_islands",
     "repeated_tables",

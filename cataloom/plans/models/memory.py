@@ -11,6 +11,9 @@ from cataloom.tables import COLUMNS, FILES, STATISTICS, SUCCESS, TABLES
 
 COLUMN_KEY = ("file_id", "table_name", "column_name")
 
+# A column's memory is its stated total, or else the sum of its parts.
+COLUMN_SIZE = "coalesce(total_size_bytes, coalesce(data_size_bytes, 0) + coalesce(dictionary_size_bytes, 0))"
+
 # How the authoring tool names the date tables that it makes on its own.
 IS_AUTO_DATE = "startswith(table_name, 'LocalDateTable_') OR startswith(table_name, 'DateTableTemplate_')"
 
@@ -18,9 +21,8 @@ QUANTILE_ACCURACY = 2_000
 
 
 def column_sizes(statistics: DataFrame) -> DataFrame:
-    """Each column's first statistics row, with `size_bytes`: its total, or else the sum of its parts."""
-    size = "coalesce(total_size_bytes, coalesce(data_size_bytes, 0) + coalesce(dictionary_size_bytes, 0))"
-    return first_per_key(statistics.withColumn("size_bytes", F.expr(size)), COLUMN_KEY, ["statistic_id"])
+    """Each column's first statistics row, with its `size_bytes`."""
+    return first_per_key(statistics.withColumn("size_bytes", F.expr(COLUMN_SIZE)), COLUMN_KEY, ["statistic_id"])
 
 
 def model_sizes(statistics: DataFrame) -> DataFrame:

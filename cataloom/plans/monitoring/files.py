@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.text import file_name, path_hash
 from cataloom.operators.groups import with_group_totals
+from cataloom.operators.ordering import with_previous
 from cataloom.operators.registry import compare_with_registry
-from cataloom.operators.scans import last_scans, readable_scans
+from cataloom.operators.scans import SCAN_ORDER, last_scans, readable_scans
 from cataloom.session import checkpoint
 from cataloom.sources.parquet import read_table
 from cataloom.sources.store import open_catalog
@@ -62,3 +63,27 @@ def duplicate_files(
     )
     copies, first_path = F.count("*").alias("copies"), F.min("file_path").alias("first_path")
     return with_group_totals(current, ["file_hash"], copies, first_path).where("copies > 1")
+
+
+def redundant_scans(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
+    """The files that were parsed again with unchanged bytes, and the parser time that skipping them would save.
+
+    Only scans on which the parser gave a model count: trying again after a failure is no waste.
+    """
+    parsed = (
+        readable_scans(read_table(spark, data_dir, SCANS), pattern)
+        .where("finished_at IS NOT NULL AND error_kind IS NULL")
+        .withColumn("micros", F.expr("greatest(timestampdiff(MICROSECOND, started_at, finished_at), 0)"))
+        .select("file_path", *SCAN_ORDER, "file_hash", "micros")
+        .distinct()
+    )
+    return (
+        with_previous(parsed, ["file_path"], SCAN_ORDER, "previous_hash", "file_hash")
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("parsed_scans"),
+            F.expr("count_if(file_hash = previous_hash) AS redundant_scans"),
+            F.expr("sum(micros) FILTER (WHERE file_hash = previous_hash) / 1e6 AS wasted_seconds"),
+        )
+        .where("redundant_scans > 0")
+    )

@@ -9,10 +9,11 @@ from cataloom.operators.groups import first_per_key, lookup, union_all
 from cataloom.operators.loaders import frame_rows
 from cataloom.operators.ordering import block_of, with_position
 from cataloom.operators.scans import SCAN_ORDER, last_scans, successful_scans
+from cataloom.plans.models.memory import COLUMN_SIZE
 from cataloom.session import checkpoint
 from cataloom.sources.parquet import read_inputs
 from cataloom.sources.store import open_catalog
-from cataloom.tables import COLUMNS, FILES, MEASURES, REPORT_PATTERN
+from cataloom.tables import COLUMNS, FILES, MEASURES, REPORT_PATTERN, STATISTICS
 
 
 def model_changes(
@@ -49,6 +50,35 @@ def model_changes(
     )
 
 
+def model_growth(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
+    """How the memory of each model has changed, for files with several successful scans that report sizes.
+
+    `growth` is the change from the first of these scans to the last, as a share of the first size.
+    Sizes that add up to more than 64 bits are nonsense and give null, instead of failing the job.
+    """
+    file_scans, records = read_inputs(spark, data_dir)
+    statistics = frame_rows(records, STATISTICS)
+    widened = statistics.withColumn("data_size_bytes", F.col("data_size_bytes").cast("decimal(20, 0)"))
+    sized = widened.withColumn("size_bytes", F.expr(COLUMN_SIZE))
+    columns = first_per_key(sized, ["scan_id", "table_name", "column_name"], ["ordinal"])
+    order = F.struct(*SCAN_ORDER)
+    return (
+        successful_scans(file_scans, records, pattern)
+        .join(columns.groupBy("scan_id").agg(F.sum("size_bytes").try_cast("bigint").alias("model_bytes")), "scan_id")
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("scans"),
+            F.min("started_at").alias("first_at"),
+            F.max("started_at").alias("last_at"),
+            F.min_by("model_bytes", order).alias("first_bytes"),
+            F.max_by("model_bytes", order).alias("last_bytes"),
+            F.max("model_bytes").alias("peak_bytes"),
+        )
+        .where("scans > 1")
+        .withColumn("growth", F.try_divide("last_bytes", "first_bytes") - 1)
+    )
+
+
 def measure_history(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
     """The versions of each measure's formula, with the period in which each one held.
 
