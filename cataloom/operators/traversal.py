@@ -2,7 +2,8 @@
 
 A catalog holds very many graphs, one per file, and nearly all are tiny. Those are walked inside
 tasks, in one pass whatever their depth. The walks through a large graph are shared out among
-tasks. A graph that is too large to hand to a task is walked by joins, one per hop.
+tasks. A graph that is too large to hand to a task is split into its connected components, and
+those that are still too large are walked by joins, one per hop.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cataloom.operators.components import connected_components
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.tasks import map_rows
 from cataloom.session import checkpoint
@@ -23,7 +25,7 @@ from cataloom.session import checkpoint
 SHARE_SIZE = 2_000
 MAX_SHARES = 32
 MAX_SIZE_IN_TASK = 200_000
-MAX_UNMERGED_HOPS = 16
+MAX_UNMERGED_HOPS = 8
 
 _PLACE = ("node", "label")
 _MOVE = ("next_node", "next_label")
@@ -63,7 +65,19 @@ def _walk_by_size(graphs: DataFrame, within: Sequence[str], origin: Sequence[str
     walked = _walk_in_tasks(_shared_out(sized.where(~is_huge), within, origin), within, origin)
     if large.where(is_huge).isEmpty():
         return walked
-    return walked.unionByName(_walk_by_joins(checkpoint(sized.where(is_huge)), within, origin))
+    huge = checkpoint(sized.where(is_huge).drop("size"))
+    if "component" in within:
+        return walked.unionByName(_walk_by_joins(huge, within, origin))
+    by_component = _walk_by_size(_with_component(huge, within), [*within, "component"], origin)
+    return walked.unionByName(by_component.drop("component"))
+
+
+def _with_component(graphs: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add the `component` that no walk from the row's node leaves. A clash of hashes only merges two."""
+    numbered = graphs.withColumn("number", F.xxhash64(*within, "node"))
+    links = numbered.where("next_node IS NOT NULL").select("number", F.xxhash64(*within, "next_node").alias("next"))
+    rooted = lookup(numbered, connected_components(links).toDF("number", "root"), ["number"])
+    return checkpoint(rooted.select(*graphs.columns, F.coalesce("root", "number").alias("component")))
 
 
 def _shared_out(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
@@ -107,7 +121,7 @@ def _walk(share: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
-    place = [*within, *_PLACE]
+    place, walk = [*within, *_PLACE], [*within, *origin]
     edges = graphs.where("NOT is_start").select(*place, *_MOVE)
     labelled, general = edges.where("label IS NOT NULL"), edges.where("label IS NULL").drop("label")
     has_labelled = not labelled.isEmpty()
@@ -117,13 +131,17 @@ def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[st
         moved = lookup(unclaimed, general, [*within, "node"], "inner")
         return moved.unionByName(lookup(frontier, labelled, place, "inner")) if has_labelled else moved
 
-    arrival = [*within, *origin, "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops"]
+    arrival = [*walk, "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops"]
     frontier = graphs.where("is_start").selectExpr(*place, *origin, "0 AS hops")
-    seen = [frontier]
+    seen, finished = [frontier], []
     while not frontier.isEmpty():
         arrivals = moves(frontier).where("next_node IS NOT NULL").selectExpr(*arrival).distinct()
-        frontier = checkpoint(lookup(arrivals, union_all(seen), [*place, *origin], "anti"))
+        frontier = checkpoint(lookup(arrivals, union_all(seen), [*walk, *_PLACE], "anti"))
         seen.append(frontier)
         if len(seen) > MAX_UNMERGED_HOPS:
-            seen = [checkpoint(union_all(seen).hint("rebalance"))]
-    return union_all(seen)
+            # The walks that have ended are set aside, so that a few long ones don't drag them through every hop.
+            going_on = frontier.selectExpr(*walk, "true AS goes_on").distinct()
+            merged = checkpoint(lookup(union_all(seen), going_on, walk).hint("rebalance"))
+            finished.append(merged.where("goes_on IS NULL").drop("goes_on"))
+            seen = [merged.where("goes_on").drop("goes_on")]
+    return union_all([*finished, *seen])

@@ -48,13 +48,12 @@ def data_dir(request) -> str:
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""
-    changed = []
+    earlier = {}
 
     def apply(settings):
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(f"spark.sql.{name}"))
             spark.conf.set(f"spark.sql.{name}", value)
-            changed.append(f"spark.sql.{name}")
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    apply(dict(earlier))

@@ -74,6 +74,16 @@ def test_large_graphs_are_shared_out_or_walked_by_joins(spark, odd_dir, monkeypa
     assert_matches_sql(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
 
 
+def test_long_walks_by_joins_go_on_after_short_ones_have_ended(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(traversal, "SHARE_SIZE", 3)
+    monkeypatch.setattr(traversal, "MAX_SIZE_IN_TASK", 4)
+    monkeypatch.setattr(traversal, "MAX_UNMERGED_HOPS", 2)
+    uses = {f"m{number}": f"[m{number + 1}]" for number in range(9)} | {"m9": "[m7]", "apart": "[alone]", "alone": "1"}
+    measures = [{"file_id": 1, "measure_name": name, "expression": formula} for name, formula in uses.items()]
+    folder = write_tables(tmp_path, catalog_measures=measures)
+    assert_matches_sql(jobs.measure_dependencies(spark, folder), "measure_dependencies", folder)
+
+
 def test_components_that_span_many_tasks(spark):
     nodes = random.Random(3).sample(range(-500, 500), 600)
     chain, star, pair = nodes[:400], nodes[400:598], nodes[598:]
