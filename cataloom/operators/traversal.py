@@ -95,8 +95,13 @@ def _walk_in_tasks(shares: DataFrame, within: Sequence[str], origin: Sequence[st
     """Walk the shares, each of which must lie in one partition."""
     rows = shares.select(*_PLACE, *_MOVE, "is_start", "share", *within, *origin).sortWithinPartitions(*within, "share")
     share_of = itemgetter(*map(rows.columns.index, ["share", *within]))
-    walked = shares.selectExpr(*_PLACE, "0 AS hops", *within, *origin).schema.simpleString()
-    return map_rows(rows, lambda part: (row for _, share in groupby(part, share_of) for row in _walk(share)), walked)
+
+    def walk_shares(partition: Iterator[tuple]) -> Iterator[tuple]:
+        for _, share in groupby(partition, share_of):
+            yield from _walk(share)
+
+    reached = shares.selectExpr(*_PLACE, "0 AS hops", *within, *origin).schema
+    return map_rows(rows, walk_shares, reached.simpleString())
 
 
 def _walk(share: Iterator[tuple]) -> Iterator[tuple]:

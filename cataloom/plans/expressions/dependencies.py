@@ -24,7 +24,10 @@ def measure_uses(catalog: TableStore) -> DataFrame:
 
 
 def measure_dependencies(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Every measure that each measure depends on, at any depth, and which dependencies are circular."""
+    """Every measure that each measure depends on, at any depth, and which dependencies are circular.
+
+    `hops` counts the uses on the shortest chain. A measure on a cycle also depends on itself.
+    """
     uses = measure_uses(open_catalog(spark, catalog_dir)).where("is_measure")
     direct = checkpoint(uses.select("file_id", "measure_name", "ref_name").distinct())
     starts, edges = direct.toDF("file_id", "measure_name", "node"), direct.toDF("file_id", "node", "next_node")

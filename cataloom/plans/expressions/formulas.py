@@ -41,7 +41,11 @@ def expression_references(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def broken_references(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Mentions in measures of a name, table or column that the model doesn't have."""
+    """Mentions in measures of a name, table or column that the model doesn't have.
+
+    The `problem` is unknown_name for a mention without a table, and otherwise unknown_table or
+    unknown_column. The name of a measure is sound with any table in front of it.
+    """
     catalog = open_catalog(spark, catalog_dir)
     measures = catalog.read(MEASURES)
     measure_names = measures.selectExpr("file_id", "lower(measure_name) AS ref_name").distinct()

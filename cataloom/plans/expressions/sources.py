@@ -51,7 +51,11 @@ def _names_used(queries: DataFrame, name: str) -> DataFrame:
 
 
 def data_sources(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The servers, feeds and files that each query reads itself, with parameters filled in."""
+    """The servers, feeds and files that each query reads itself, with parameters filled in.
+
+    `connector` is the function that is called, and `target` its first argument, or null if that is
+    computed.
+    """
     catalog = open_catalog(spark, catalog_dir)
     return (
         source_calls(catalog.read(QUERIES), catalog.read(PARAMETERS))
@@ -86,7 +90,10 @@ def _builds_on(queries: DataFrame) -> DataFrame:
 
 
 def query_source_lineage(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """The outside sources behind each query, through any chain of queries that it builds on."""
+    """The outside sources behind each query, through any chain of queries that it builds on.
+
+    `hops` counts the queries on the shortest chain, and is 0 for a source that the query reads itself.
+    """
     catalog = open_catalog(spark, catalog_dir)
     queries = catalog.read(QUERIES)
     readers = source_calls(queries, catalog.read(PARAMETERS)).withColumnRenamed("table_name", "node")

@@ -28,17 +28,28 @@ def _judged(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
 
 
 def validate_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the quarantine table: each value that is missing, too long or not of its column's type."""
+    """Write the quarantine table: each value that is missing, too long or not of its column's type.
+
+    A row names the catalog table as `target`, the record's `ordinal`, the `field`, and the `rule`:
+    missing, too_long or bad_value. One such row is enough to fail its scan.
+    """
     return deliver(find_violations(*read_inputs(spark, data_dir)), "quarantine", output_dir)
 
 
 def scan_outcomes(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
-    """The status and message that each scan ends with, and how many of its values were refused."""
+    """The status and message that each scan ends with, and how many of its values were refused.
+
+    The first that applies counts: Unregistered if the file was unreadable or its path doesn't fit the
+    registry, Pending if the parser never returned, then LiveConnection, NoModel, Error and Success.
+    """
     return _judged(spark, data_dir, pattern).select("scan_id", "file_path", "status", "message", "violations")
 
 
 def run_summary(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
-    """Count scans by status for each day, and for all days together in the row without a date."""
+    """Count scans by status for each day, and for all days together in the row without a date.
+
+    `errors` covers every status but Success, and the columns after it break that number down.
+    """
     dated = _judged(spark, data_dir, pattern).selectExpr(
         "explode(array(date(started_at), NULL)) AS run_date", "file_path", "status"
     )

@@ -71,7 +71,11 @@ def _flows(catalog: TableStore) -> DataFrame:
 
 
 def relationship_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """One row per relationship and finding: what is broken, repeated or known to cause trouble."""
+    """One row per relationship and finding: what is broken, repeated or known to cause trouble.
+
+    Broken ones are incomplete, end in an unknown_column or have a type_mismatch. The others are
+    repeated, a self_link, both_ways, many_to_many or inactive.
+    """
     catalog = open_catalog(spark, catalog_dir)
     named = catalog.read(COLUMNS).select("file_id", *lowered("table_name", "column_name"), "column_id", "data_type")
     columns = first_per_key(named, ["file_id", "table_name", "column_name"], ["column_id"])
@@ -119,7 +123,12 @@ def suggest_relationships(spark: SparkSession, catalog_dir: str, min_files: int
 
 
 def table_roles(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Call each table a fact, lookup, intermediate or isolated table, and name its model's shape."""
+    """Call each table a fact, lookup, intermediate or isolated table, and name its model's shape.
+
+    Along active relationships, a fact only points to other tables, a lookup is only pointed at, and an
+    intermediate table is both. A model is a snowflake if it has an intermediate table, and otherwise a
+    constellation, a star or flat, for several facts, one or none.
+    """
     catalog = open_catalog(spark, catalog_dir)
     tables = _listed_tables(catalog)
     degrees = (
@@ -157,7 +166,11 @@ def relationship_islands(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def filter_reach(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Every table that a filter on each table reaches, and whether only a two-way relationship gets it there."""
+    """Every table that a filter on each table reaches, and whether only a two-way relationship gets it there.
+
+    A filter flows along active relationships from the one side to the many side, and also back where a
+    relationship filters both ways. `hops` counts the steps of the shortest route.
+    """
     flows = _flows(open_catalog(spark, catalog_dir))
     starts = flows.selectExpr("file_id", "source_table", "source_table AS node")
     # A walk takes on a label with its first step against a relationship, and keeps it from then on.

@@ -28,7 +28,11 @@ _STRUCTURE = {
 
 
 def identical_models(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Groups of registered files with the same columns, measures and relationships, whatever their bytes."""
+    """Groups of registered files with the same columns, measures and relationships, whatever their bytes.
+
+    A group goes by its smallest file id. Each model is reduced to one fingerprint, so models are never
+    compared in pairs.
+    """
     catalog = open_catalog(spark, catalog_dir)
     parts = union_all(
         catalog.read(table).withColumns({"is_column": F.lit(table is COLUMNS), "part": fingerprint(*names)})
@@ -83,7 +87,11 @@ def repeated_tables(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def column_type_conflicts(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Column names that have more than one data type across the catalog, and which type is the usual one."""
+    """Column names that have more than one data type across the catalog, and which type is the usual one.
+
+    Names agree regardless of case, spaces and underscores. `share` is the type's part of the name's
+    columns.
+    """
     typed = checkpoint(
         open_catalog(spark, catalog_dir)
         .read(COLUMNS)

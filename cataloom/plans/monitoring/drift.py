@@ -55,7 +55,10 @@ def resolve_field_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame and cell name ever produced: when, by which parser versions, and whether it is known."""
+    """Every frame and cell name ever produced: when, by which parser versions, and whether it is known.
+
+    A name that is not known reaches only the raw dumps. Declaring it as a spelling gets it loaded.
+    """
     scans, records = read_inputs(spark, data_dir)
     span = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     headers = (

@@ -40,7 +40,11 @@ def inventory_files(spark: SparkSession, data_dir: str, pattern: str = REPORT_PA
 def find_changed_files(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, pattern: str = REPORT_PATTERN
 ) -> DataFrame:
-    """Plan a harvest: for each scanned or stored path, what changed and whether to extract it again."""
+    """Plan a harvest: for each scanned or stored path, what changed and whether to extract it again.
+
+    `change` is new, changed, retry (same bytes, but the last scan didn't succeed), unchanged, or unseen
+    for a stored file that no scan has read.
+    """
     registry = open_catalog(spark, catalog_dir or data_dir).read(FILES)
     return compare_with_registry(_last_seen(spark, data_dir, pattern), registry, "full").selectExpr(
         "file_path",
@@ -55,7 +59,10 @@ def find_changed_files(
 def duplicate_files(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, pattern: str = REPORT_PATTERN
 ) -> DataFrame:
-    """The paths whose bytes, as last scanned or else as stored, also lie under another path."""
+    """The paths whose bytes, as last scanned or else as stored, also lie under another path.
+
+    `copies` counts the paths with those bytes, and `first_path` is the one that sorts first.
+    """
     current = checkpoint(
         find_changed_files(spark, data_dir, catalog_dir, pattern)
         .selectExpr("file_path", "coalesce(current_hash, stored_hash) AS file_hash")

@@ -75,7 +75,11 @@ def stream_status_counts(
     pattern: str = REPORT_PATTERN,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Scans, bytes and the longest parse time per hour and parser outcome."""
+    """Scans, bytes and the longest parse time per hour and parser outcome.
+
+    The outcome is unreadable, unfinished, parsed, live_connection, no_model or failed. Records are not
+    validated here, so a parsed scan may still fail to load.
+    """
     store = TableStore(spark, state_dir or new_folder(spark, "status-counts"))
     outcome = f"""
         CASE WHEN NOT is_readable THEN 'unreadable' WHEN finished_at IS NULL THEN 'unfinished'
@@ -114,7 +118,8 @@ def stream_match_records(
 ) -> DataFrame:
     """For each scan in either stream: has its other half arrived, and do its frames have gaps?
 
-    The stream's state is one bit per record, which is all it takes to count repeats once.
+    `state` is matched, no_records or no_scan. A frame has gaps unless its ordinals run from 0 without
+    a break. The stream keeps one bit per record, which is all it takes to count repeats once.
     """
     store = TableStore(spark, state_dir or new_folder(spark, "record-matches"))
     scans = read_stream(spark, data_dir, SCANS, pace).select("scan_id", "file_path")

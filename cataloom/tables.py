@@ -86,6 +86,8 @@ def _child(name: str, id_column: str, frame: str | None, *fields: Field) -> Tabl
     return Table(name, ids + fields, frame=frame)
 
 
+# One visit of one file. `content` is null if it was unreadable, `finished_at` if the parser never
+# returned, and `error_kind` if parsing worked. Rows with the same id are copies.
 SCANS = plain_table(
     "file_scans",
     "scan_id",
@@ -103,6 +105,8 @@ SCANS = plain_table(
     metadata=CELLS_TYPE,
 )
 
+# One record of the frame `extract_name`, at place `ordinal`, with its values printed as text. Rows
+# that agree in scan, frame and ordinal are copies.
 RECORDS = plain_table(
     "extract_records",
     "scan_id",
