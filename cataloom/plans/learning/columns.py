@@ -83,7 +83,7 @@ def predict_column_size(spark: SparkSession, catalog_dir: str) -> DataFrame:
         predicted = LinearRegression(regParam=1e-3, solver="normal").fit(learning).transform(others)
     return predicted.selectExpr(
         *("statistic_id", "file_id", "row_set", "total_size_bytes"),
-        f"exp(least(greatest(prediction, 0), {_MAX_LOG_BYTES})) AS predicted_bytes",
+        f"round(exp(least(greatest(prediction, 0), {_MAX_LOG_BYTES}))) AS predicted_bytes",
     )
 
 
