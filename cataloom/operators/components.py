@@ -40,18 +40,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 return checkpoint(links)
 
 
+def roots_in_task(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges that one task holds, in order, and the smallest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batched(batches, BATCHES_AT_ONCE):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        linked = nodes[root] != nodes
-        yield pa.record_batch({"node": nodes[linked], "root": nodes[root][linked]})
+        nodes, roots = roots_in_task(*(column.to_numpy() for column in pa.Table.from_batches(chunk).columns))
+        linked = roots != nodes
+        yield pa.record_batch({"node": nodes[linked], "root": roots[linked]})
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -10,8 +10,10 @@ from __future__ import annotations
 import logging
 import os
 import re
+import uuid
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,6 +46,17 @@ class Storage:
         files, location = self._locate(path)
         return files.open_input_file(location)
 
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """A stream to a hidden draft that becomes `path` once it is whole, so a task may die or run twice."""
+        files, location = self._locate(path)
+        folder = location.rpartition("/")[0]
+        files.create_dir(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        files.move(draft, location)
+
     def children(self, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """The files and folders directly in a folder, or the file itself. Links to folders are left out."""
         files, location = self._locate(path)
