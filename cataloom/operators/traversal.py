@@ -8,17 +8,15 @@ those that are still too large are walked by joins, one per hop.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.operators.components import connected_components
+from cataloom.operators.frontiers import walk_shares
 from cataloom.operators.groups import lookup, union_all
-from cataloom.operators.tasks import map_rows
 from cataloom.session import checkpoint
 
 # A graph's size is its number of starts and edges.
@@ -32,7 +30,11 @@ _MOVE = ("next_node", "next_label")
 
 
 def follow(
-    starts: DataFrame, edges: DataFrame, origin: Sequence[str] = (), within: Sequence[str] = ("file_id",)
+    starts: DataFrame,
+    edges: DataFrame,
+    origin: Sequence[str] = (),
+    within: Sequence[str] = ("file_id",),
+    marks: Sequence[str] = (),
 ) -> DataFrame:
     """Every `node` that each walk reaches, with the fewest `hops`, from 0.
 
@@ -43,32 +45,35 @@ def follow(
     A walk may also carry a `label`, such as the name that a column has at this point. An edge with
     a `next_label` changes it. Edges with a `label` are for walks with that label only, which then
     take no other edge from that node; one without a next_node is a dead end.
+
+    `marks` are further columns of the edges. A walk keeps the first value of each that it passes, and
+    reaches a node once for each set of values with which it can get there.
     """
     optional = starts.sparkSession.sql("SELECT string(NULL) AS label, string(NULL) AS next_label LIMIT 0")
     parts = [starts.withColumn("is_start", F.lit(True)), edges.withColumn("is_start", F.lit(False)), optional]
-    graphs = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *within, *origin))
+    graphs = checkpoint(union_all(parts).select(*_PLACE, *_MOVE, "is_start", *within, *origin, *marks))
     if _larger_than(graphs, within, SHARE_SIZE).isEmpty():
-        walked = _walk_in_tasks(graphs.withColumn("share", F.lit(0)).repartition(*within), within, origin)
+        walked = _walk_in_tasks(graphs.withColumn("share", F.lit(0)).repartition(*within), within, origin, marks)
     else:
-        walked = _walk_by_size(checkpoint(graphs.distinct()), within, origin)
-    return walked.select(*within, *origin, *_PLACE, "hops")
+        walked = _walk_by_size(checkpoint(graphs.distinct()), within, origin, marks)
+    return walked.select(*within, *origin, *_PLACE, *marks, "hops")
 
 
 def _larger_than(graphs: DataFrame, within: Sequence[str], size: int) -> DataFrame:
     return graphs.groupBy(*within).agg(F.count("*").alias("size")).where(F.col("size") > size)
 
 
-def _walk_by_size(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+def _walk_by_size(graphs: DataFrame, within: Sequence[str], origin: Sequence[str], marks: Sequence[str]) -> DataFrame:
     large = checkpoint(_larger_than(graphs, within, SHARE_SIZE))
     sized = lookup(graphs, large, within).fillna(1, ["size"])
     is_huge = F.col("size") > MAX_SIZE_IN_TASK
-    walked = _walk_in_tasks(_shared_out(sized.where(~is_huge), within, origin), within, origin)
+    walked = _walk_in_tasks(_shared_out(sized.where(~is_huge), within, origin), within, origin, marks)
     if large.where(is_huge).isEmpty():
         return walked
     huge = checkpoint(sized.where(is_huge).drop("size"))
     if "component" in within:
-        return walked.unionByName(_walk_by_joins(huge, within, origin))
-    by_component = _walk_by_size(_with_component(huge, within), [*within, "component"], origin)
+        return walked.unionByName(_walk_by_joins(huge, within, origin, marks))
+    by_component = _walk_by_size(_with_component(huge, within), [*within, "component"], origin, marks)
     return walked.unionByName(by_component.drop("component"))
 
 
@@ -91,43 +96,17 @@ def _shared_out(graphs: DataFrame, within: Sequence[str], origin: Sequence[str])
     return shared.repartition(tasks, *within, "share")
 
 
-def _walk_in_tasks(shares: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+def _walk_in_tasks(shares: DataFrame, within: Sequence[str], origin: Sequence[str], marks: Sequence[str]) -> DataFrame:
     """Walk the shares, each of which must lie in one partition."""
-    rows = shares.select(*_PLACE, *_MOVE, "is_start", "share", *within, *origin).sortWithinPartitions(*within, "share")
-    share_of = itemgetter(*map(rows.columns.index, ["share", *within]))
-
-    def walk_shares(partition: Iterator[tuple]) -> Iterator[tuple]:
-        for _, share in groupby(partition, share_of):
-            yield from _walk(share)
-
-    reached = shares.selectExpr(*_PLACE, "0 AS hops", *within, *origin).schema
-    return map_rows(rows, walk_shares, reached.simpleString())
-
-
-def _walk(share: Iterator[tuple]) -> Iterator[tuple]:
-    starts, edges = defaultdict(set), defaultdict(set)
-    for node, label, next_node, next_label, is_start, _, *walk in share:
-        if is_start:
-            starts[tuple(walk)].add((node, label))
-        else:
-            edges[node, label].add((next_node, next_label))
-    for walk, frontier in starts.items():
-        seen, hops = set(), 0
-        while frontier:
-            yield from ((node, label, hops, *walk) for node, label in frontier)
-            seen |= frontier
-            frontier = {
-                (next_node, label if next_label is None else next_label)
-                for node, label in frontier
-                for next_node, next_label in edges.get((node, label)) or edges.get((node, None), ())
-                if next_node is not None
-            } - seen
-            hops += 1
-
-
-def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    rows = shares.select(*_PLACE, *_MOVE, "is_start", "share", *within, *origin, *marks)
+    reached = shares.selectExpr(*within, *origin, *_PLACE, *marks, "0 AS hops").schema
+    walk = partial(walk_shares, within=within, origin=origin, marks=marks)
+    return rows.sortWithinPartitions(*within, "share").mapInArrow(walk, reached.simpleString())
+
+
+def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[str], marks: Sequence[str]) -> DataFrame:
     place, walk = [*within, *_PLACE], [*within, *origin]
-    edges = graphs.where("NOT is_start").select(*place, *_MOVE)
+    edges = graphs.where("NOT is_start").selectExpr(*place, *_MOVE, *(f"{mark} AS next_{mark}" for mark in marks))
     labelled, general = edges.where("label IS NOT NULL"), edges.where("label IS NULL").drop("label")
     has_labelled = not labelled.isEmpty()
 
@@ -137,11 +116,12 @@ def _walk_by_joins(graphs: DataFrame, within: Sequence[str], origin: Sequence[st
         return moved.unionByName(lookup(frontier, labelled, place, "inner")) if has_labelled else moved
 
     arrival = [*walk, "next_node AS node", "coalesce(next_label, label) AS label", "hops + 1 AS hops"]
-    frontier = graphs.where("is_start").selectExpr(*place, *origin, "0 AS hops")
+    arrival += [f"coalesce({mark}, next_{mark}) AS {mark}" for mark in marks]
+    frontier = graphs.where("is_start").selectExpr(*place, *origin, *marks, "0 AS hops")
     seen, finished = [frontier], []
     while not frontier.isEmpty():
         arrivals = moves(frontier).where("next_node IS NOT NULL").selectExpr(*arrival).distinct()
-        frontier = checkpoint(lookup(arrivals, union_all(seen), [*walk, *_PLACE], "anti"))
+        frontier = checkpoint(lookup(arrivals, union_all(seen), [*walk, *_PLACE, *marks], "anti"))
         seen.append(frontier)
         if len(seen) > MAX_UNMERGED_HOPS:
             # The walks that have ended are set aside, so that a few long ones don't drag them through every hop.

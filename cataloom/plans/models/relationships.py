@@ -185,6 +185,18 @@ def filter_reach(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
 
 
+def _around_cycles(flows: DataFrame) -> DataFrame:
+    """The flows of the islands that aren't trees. In a tree, no two tables have a second route between them."""
+    ends = "xxhash64(file_id, source_table), xxhash64(file_id, target_table)"
+    numbered = flows.selectExpr("*", f"least({ends}) AS node", f"greatest({ends}) AS other")
+    roots = connected_components(numbered.hint("rebalance", "file_id").select("node", "other"))
+    placed = checkpoint(lookup(numbered, roots, ["node"]).withColumn("root", F.coalesce("root", "node")))
+    # A tree has exactly one link for each table but its root.
+    links = placed.select("root", "node", "other").distinct().selectExpr("root", "1 AS surplus")
+    islands = links.union(roots.selectExpr("root", "-1")).groupBy("root").agg(F.sum("surplus").alias("surplus"))
+    return checkpoint(lookup(placed, islands.where("surplus > 0"), ["root"], "semi").select(*flows.columns))
+
+
 def ambiguous_filter_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Pairs of tables between which a filter has more than one route that visits no table twice.
 
@@ -192,7 +204,7 @@ def ambiguous_filter_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
     the source reaches it without passing the target. Two entries make two routes. With a single
     entry, the target has exactly as many routes as that entry has.
     """
-    flows = _flows(open_catalog(spark, catalog_dir))
+    flows = _around_cycles(_flows(open_catalog(spark, catalog_dir)))
     source = ["file_id", "source_table"]
 
     # Walk backwards from each neighbour of a target. The walk's label makes that target a dead end.

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cataloom import jobs
-from cataloom.operators import ordering, similarity, traversal
+from cataloom.operators import frontiers, ordering, similarity, traversal
 from cataloom.operators.components import connected_components
 from cataloom.operators.groups import with_group_totals
 from cataloom.operators.ids import new_id
@@ -74,6 +74,14 @@ def test_large_graphs_are_shared_out_or_walked_by_joins(spark, odd_dir, monkeypa
     assert_matches_sql(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
 
 
+def test_graphs_that_span_batches_and_walks_that_take_turns(spark, odd_dir, configure, monkeypatch):
+    configure({"execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(frontiers, "ROWS_AT_ONCE", 5)
+    monkeypatch.setattr(frontiers, "STEPS_AT_ONCE", 30)
+    for name in ("measure_dependencies", "filter_reach"):
+        assert_matches_sql(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
+
+
 def test_long_walks_by_joins_go_on_after_short_ones_have_ended(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(traversal, "SHARE_SIZE", 3)
     monkeypatch.setattr(traversal, "MAX_SIZE_IN_TASK", 4)
