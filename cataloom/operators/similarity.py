@@ -26,7 +26,6 @@ SLICE_MEMBERS = 10_000
 
 # Sets that meet on the same rare member are a crowd once there are more of them than this.
 CROWD = 500
-MAX_SALTS = 64
 
 _BUCKET = ("slices", "member")
 
@@ -130,14 +129,16 @@ def _prefixes(slices: DataFrame, threshold: Fraction) -> DataFrame:
 def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different families that meet on a member with enough left after it to be close.
 
-    A frequent member is salted: the longer sets are split among the salts, and the shorter ones copied.
+    Both sides of a crowd are cut into blocks, and each pair of blocks meets under a key of its own. The
+    number of keys thus grows with the crowd, and the work under one key doesn't.
     """
     part, whole = threshold.numerator, threshold.denominator
-    salts = f"least(ceil(frequency / {CROWD}), {MAX_SALTS})"
+    blocks = f"ceil(frequency / {4 * CROWD})"
+    own_block, every_block = f"pmod(xxhash64(set_id), {blocks})", f"explode(sequence(0, {blocks} - 1))"
     x = shorter.where(f"(length - at) * {part + whole} >= length * {2 * part}").selectExpr(
-        "*", f"explode(sequence(0, {salts} - 1)) AS salt"
+        "*", f"{own_block} AS x_block", f"{every_block} AS y_block"
     )
-    y = longer.selectExpr("*", f"pmod(xxhash64(set_id), {salts}) AS salt")
+    y = longer.selectExpr("*", f"{every_block} AS x_block", f"{own_block} AS y_block")
     promising = f"""
         (x.length < y.length OR x.length = y.length AND x.set_id < y.set_id)
         AND x.family != y.family
@@ -146,7 +147,7 @@ def _candidates(shorter: DataFrame, longer: DataFrame, threshold: Fraction) -> D
         AND least(x.size, y.size) * {whole} >= greatest(x.size, y.size) * {part}
         AND slices = shiftleft(1, {_cuts("greatest(x.size, y.size)")})
     """
-    met = x.alias("x").join(y.alias("y"), [*_BUCKET, "salt"]).where(promising)
+    met = x.alias("x").join(y.alias("y"), [*_BUCKET, "x_block", "y_block"]).where(promising)
     return met.selectExpr("x.set_id AS a", "y.set_id AS b", "slices", "x.size + y.size AS sizes")
 
 
