@@ -1,8 +1,11 @@
-"""Where the memory of the cataloged models goes."""
+"""Where the memory of the cataloged models goes.
+
+Sizes that add up to more than 64 bits are nonsense. Such a total is null, and fails no other file's row.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cataloom.operators.groups import first_per_key, lookup
@@ -12,7 +15,9 @@ from cataloom.tables import COLUMNS, FILES, STATISTICS, SUCCESS, TABLES
 COLUMN_KEY = ("file_id", "table_name", "column_name")
 
 # A column's memory is its stated total, or else the sum of its parts.
-COLUMN_SIZE = "coalesce(total_size_bytes, coalesce(data_size_bytes, 0) + coalesce(dictionary_size_bytes, 0))"
+COLUMN_SIZE = """
+    coalesce(total_size_bytes, coalesce(data_size_bytes, 0)::decimal(20) + coalesce(dictionary_size_bytes, 0))
+"""
 
 # How the authoring tool names the date tables that it makes on its own.
 IS_AUTO_DATE = "startswith(table_name, 'LocalDateTable_') OR startswith(table_name, 'DateTableTemplate_')"
@@ -20,21 +25,27 @@ IS_AUTO_DATE = "startswith(table_name, 'LocalDateTable_') OR startswith(table_na
 QUANTILE_ACCURACY = 2_000
 
 
+def total_bytes(size: str) -> Column:
+    """The sum of an SQL expression: 0 without any value, and null if it doesn't fit 64 bits."""
+    return F.expr(f"try_cast(coalesce(sum(CAST({size} AS decimal(21))), 0) AS bigint)")
+
+
 def column_sizes(statistics: DataFrame) -> DataFrame:
-    """Each column's first statistics row, with its `size_bytes`."""
+    """Each column's first statistics row, with its `size_bytes` as a decimal."""
     return first_per_key(statistics.withColumn("size_bytes", F.expr(COLUMN_SIZE)), COLUMN_KEY, ["statistic_id"])
 
 
 def model_sizes(statistics: DataFrame) -> DataFrame:
     """The `model_bytes` of each file that has statistics."""
-    return column_sizes(statistics).groupBy("file_id").agg(F.sum("size_bytes").alias("model_bytes"))
+    return column_sizes(statistics).groupBy("file_id").agg(total_bytes("size_bytes").alias("model_bytes"))
 
 
 def storage_by_folder(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Files, failures, bytes on disk and model memory below each folder, at every level of the tree."""
     catalog = open_catalog(spark, catalog_dir)
     files = catalog.read(FILES).join(model_sizes(catalog.read(STATISTICS)), "file_id", "left")
-    totals = [F.sum(name).alias(name) for name in ("files", "unsuccessful", "file_bytes", "model_bytes")]
+    totals = [F.sum(name).alias(name) for name in ("files", "unsuccessful")]
+    totals += [total_bytes(name).alias(name) for name in ("file_bytes", "model_bytes")]
     return (
         files.where("contains(file_path, '/')")
         .withColumn("depth", F.expr("explode(sequence(1, regexp_count(file_path, '/')))"))
@@ -43,8 +54,8 @@ def storage_by_folder(spark: SparkSession, catalog_dir: str) -> DataFrame:
             "depth",
             "1 AS files",
             f"int(status != '{SUCCESS}') AS unsuccessful",
-            "coalesce(file_size_bytes, 0) AS file_bytes",
-            "coalesce(model_bytes, 0) AS model_bytes",
+            "file_size_bytes AS file_bytes",
+            "model_bytes",
         )
         .groupBy("folder", "depth")
         .agg(*totals)
@@ -54,7 +65,7 @@ def storage_by_folder(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def largest_columns(spark: SparkSession, catalog_dir: str, top: int = 5) -> DataFrame:
     """The `top` columns that take the most memory in each model, with their share of it."""
     sizes = column_sizes(open_catalog(spark, catalog_dir).read(STATISTICS))
-    totals = sizes.groupBy("file_id").agg(F.sum("size_bytes").alias("model_bytes"))
+    totals = sizes.groupBy("file_id").agg(total_bytes("size_bytes").alias("model_bytes"))
     # Spark applies the limit before the shuffle, so a task sends on at most `top` rows per file.
     by_size = Window.partitionBy("file_id").orderBy(F.desc("size_bytes"), "statistic_id")
     return (
@@ -63,9 +74,10 @@ def largest_columns(spark: SparkSession, catalog_dir: str, top: int = 5) -> Data
         .withColumn("running_bytes", F.sum("size_bytes").over(by_size))
         .join(totals, "file_id")
         .selectExpr(
-            *("file_id", "position", "table_name", "column_name", "cardinality", "size_bytes"),
-            "try_divide(size_bytes, model_bytes) AS share",
-            "try_divide(running_bytes, model_bytes) AS running_share",
+            *("file_id", "position", "table_name", "column_name", "cardinality"),
+            "try_cast(size_bytes AS bigint) AS size_bytes",
+            "try_divide(double(size_bytes), model_bytes) AS share",
+            "try_divide(double(running_bytes), model_bytes) AS running_share",
         )
     )
 
@@ -89,6 +101,7 @@ def auto_date_overhead(spark: SparkSession, catalog_dir: str) -> DataFrame:
         .agg(auto_tables)
         .join(sizes, "file_id", "left")
         .fillna(0)
+        .withColumns({name: F.col(name).try_cast("bigint") for name in ("auto_bytes", "model_bytes")})
         .withColumn("share", F.try_divide("auto_bytes", "model_bytes"))
     )
 

@@ -9,7 +9,7 @@ from cataloom.operators.groups import first_per_key, lookup, union_all
 from cataloom.operators.loaders import frame_rows
 from cataloom.operators.ordering import block_of, with_position
 from cataloom.operators.scans import SCAN_ORDER, last_scans, successful_scans
-from cataloom.plans.models.memory import COLUMN_SIZE
+from cataloom.plans.models.memory import COLUMN_SIZE, total_bytes
 from cataloom.session import checkpoint
 from cataloom.sources.parquet import read_inputs
 from cataloom.sources.store import open_catalog
@@ -57,14 +57,12 @@ def model_growth(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTE
     Sizes that add up to more than 64 bits are nonsense and give null, instead of failing the job.
     """
     file_scans, records = read_inputs(spark, data_dir)
-    statistics = frame_rows(records, STATISTICS)
-    widened = statistics.withColumn("data_size_bytes", F.col("data_size_bytes").cast("decimal(20, 0)"))
-    sized = widened.withColumn("size_bytes", F.expr(COLUMN_SIZE))
+    sized = frame_rows(records, STATISTICS).withColumn("size_bytes", F.expr(COLUMN_SIZE))
     columns = first_per_key(sized, ["scan_id", "table_name", "column_name"], ["ordinal"])
     order = F.struct(*SCAN_ORDER)
     return (
         successful_scans(file_scans, records, pattern)
-        .join(columns.groupBy("scan_id").agg(F.sum("size_bytes").try_cast("bigint").alias("model_bytes")), "scan_id")
+        .join(columns.groupBy("scan_id").agg(total_bytes("size_bytes").alias("model_bytes")), "scan_id")
         .groupBy("file_path")
         .agg(
             F.count("*").alias("scans"),
@@ -83,31 +81,32 @@ def measure_history(spark: SparkSession, data_dir: str, pattern: str = REPORT_PA
     """The versions of each measure's formula, with the period in which each one held.
 
     A version lasts for as long as successive successful scans of the file show the same formula.
-    A measure that vanishes and comes back starts a new one.
+    A measure that vanishes and comes back starts a new one. Formulas are compared by their hash, and
+    their text is fetched once per version, from the record that first showed it.
     """
     file_scans, records = read_inputs(spark, data_dir)
     successes = successful_scans(file_scans, records, pattern)
     timeline = checkpoint(with_position(successes, ["file_path"], SCAN_ORDER))
-    rows = frame_rows(records, MEASURES).select("scan_id", "measure_name", "ordinal", "expression")
-    measures = first_per_key(rows, ["scan_id", "measure_name"], ["ordinal"])
-    formula = ["file_path", "measure_name", "formula"]
-    sightings = checkpoint(
-        lookup(measures, timeline, ["scan_id"], "inner")
-        .withColumn("formula", F.struct("expression"))
-        .select(*formula, "position", "started_at")
-    )
+    rows, record = frame_rows(records, MEASURES), ["scan_id", "ordinal"]
+    hashed = rows.selectExpr(*record, "measure_name", "coalesce(sha2(expression, 256), '') AS formula")
+    measures = first_per_key(hashed, ["scan_id", "measure_name"], ["ordinal"])
+    sightings = checkpoint(lookup(measures, timeline, ["scan_id"], "inner"))
 
     # Along an unbroken run, a scan's position and the formula's count of sightings rise in step.
+    formula = ["file_path", "measure_name", "formula"]
     counted = with_position(sightings, formula, ["position"], "sighting", block_of("position"))
     runs = checkpoint(
         counted.groupBy(*formula, F.expr("position - sighting AS run")).agg(
             F.count("*").alias("scans"),
             F.min("started_at").alias("valid_from"),
+            *(F.min_by(name, "position").alias(name) for name in record),
             F.expr("max(position) + 1 AS position"),
         )
     )
     following = timeline.selectExpr("file_path", "position", "started_at AS valid_to")
     numbered = with_position(runs, ["file_path", "measure_name"], ["position"], "version", block_of("position"))
-    return lookup(numbered, following, ["file_path", "position"]).selectExpr(
-        "file_path", "measure_name", "int(version) AS version", "formula.expression", "scans", "valid_from", "valid_to"
+    texts = lookup(rows.select(*record, "expression"), runs, record, "semi").dropDuplicates(record)
+    versions = lookup(numbered, following, ["file_path", "position"]).join(texts, record)
+    return versions.selectExpr(
+        "file_path", "measure_name", "int(version) AS version", "expression", "scans", "valid_from", "valid_to"
     )
