@@ -18,15 +18,12 @@ from cataloom.functions.text import captured, unquoted
 CONNECTORS = ("Sql.Database", "Odbc.DataSource", "OData.Feed", "Web.Contents", "File.Contents", "Folder.Files")
 CASELESS_CONNECTOR = "Sql.Database"
 
-# Steps are told apart down to this depth of brackets, several times what query editors write.
-MAX_NESTING = 24
-
 _COMMENT = r"//[^\n]*+|/\*(?s:.*?)(?:\*/|\z)"
 _GAP = rf"(?:[ \t\r\n]++|{_COMMENT})*+"
 _TEXT = r'"[^"]*+(?:""[^"]*+)*+"'
 _WORD = r"[\w.]++"
 _NAME = f"#{_TEXT}|{_WORD}"
-_FIELD = rf'\[(?:#{_TEXT}|[^\[\]"=,]++)\]'
+_FIELD = rf'\[[ \t\r\n]*+(?:#{_TEXT}[ \t\r\n]*+|[^"()\[\]{{}},=]++)\]'
 _CONNECTOR = f"(?:{'|'.join(map(re.escape, CONNECTORS))})"
 
 
@@ -39,11 +36,6 @@ def token_value(token: Column) -> Column:
     )
 
 
-def quoted_name(name: Column) -> Column:
-    """The #"name" token that stands for a name."""
-    return F.concat(F.lit('#"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
-
-
 def names(code: Column | str) -> Column:
     """The distinct plain and quoted names in the code, as written."""
     return F.array_distinct(captured(code, f"{_COMMENT}|({_NAME})|{_TEXT}?"))
@@ -66,71 +58,11 @@ def call_parts(call: str) -> list[Column]:
     return [F.regexp_extract(call, _WORD, 0).alias("connector"), F.nullif(argument, F.lit("")).alias("argument")]
 
 
-def without_comments(code: Column | str) -> Column:
-    return F.regexp_replace(code, f"({_TEXT}?)|{_COMMENT}", "$1")
-
-
-# The functions below take code without comments. They see its structure only as far as it takes
-# to tell steps and arguments apart: brackets nest, and so does `let ... in`.
-_CALL_START = rf"\A\s*+({_WORD})\s*+\("
-_LET, _IN = r"let(?![\w.])", r"in(?![\w.])"
-_FLAT = rf'{_TEXT}?|{_FIELD}|(?!{_LET}|{_IN}){_WORD}|[^"()\[\]{{}},\w.]++'
-
-
-def _bracketed(depth: int) -> str:
-    """A pattern for brackets, or a `let ... in`, with all that they hold. Regular expressions can't recurse."""
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf"(?:[(\[{{]|{_LET})(?:{_FLAT}|,{inner})*+(?:[)\]}}]|{_IN})?"
-
-
-def pieces(code: Column | str) -> Column:
-    """Split at the outermost commas: a query into its steps and its result, or a list of arguments."""
-    return captured(code, rf"\A\s*+{_LET}|((?:{_FLAT}|{_bracketed(MAX_NESTING)})++)|{_IN}")
-
-
-def step_parts(piece: str) -> list[Column]:
-    """A piece's `step` name and its `body`. The result after `in` is the step with the empty name."""
-    assignment = rf"(?s)\A\s*+(?:({_NAME})\s*+=(?!>))?\s*+(.*)"
-    return [
-        token_value(F.regexp_extract(piece, assignment, 1)).alias("step"),
-        F.regexp_extract(piece, assignment, 2).alias("body"),
-    ]
-
-
-def starts_with_call(code: Column) -> Column:
-    return code.rlike(_CALL_START)
-
-
-def outer_call(body: str) -> list[Column]:
-    """The `function` that a body starts with, or the empty text, and the `arguments` that it gets."""
-    call = rf"(?s){_CALL_START}(.*)\)"
-    return [
-        F.regexp_extract(body, call, 1).alias("function"),
-        pieces(F.regexp_extract(body, call, 2)).alias("arguments"),
-    ]
-
-
-def operands(code: Column) -> Column:
-    """The names that stand for a value, as written; fields, record keys and called names don't."""
-    return F.array_distinct(captured(code, rf"{_FIELD}|({_NAME})(?!\s*+[=(])|{_NAME}|{_TEXT}?"))
-
-
-def texts(code: Column) -> Column:
-    """The values of the texts in the code, in order."""
-    return F.transform(captured(code, f"#{_TEXT}|({_TEXT})"), token_value)
-
-
-def fields(code: Column) -> Column:
-    """The fields of the current row that the code reads, as in `each [Price] * [#"Net Units"]`."""
-    found = captured(code, f"{_TEXT}?|({_FIELD})")
-    return F.transform(found, lambda field: token_value(F.trim(unquoted(field, "]"))))
-
-
-def picked_object(code: Column | str) -> Column:
-    """The table or sheet that the code picks from a source: `dbo.Orders` for `{[Schema="dbo",Item="Orders"]}`."""
-
-    def given(keys: str) -> Column:
-        return unquoted(F.get(captured(code, rf"(?:{keys})\s*+=\s*+({_TEXT})|{_TEXT}?|{_WORD}"), 0), '"')
+def tokens(code: Column | str) -> Column:
+    """The code cut into texts, names, `[fields]`, runs of white space and single characters.
 
-    qualified = F.concat(F.coalesce(F.concat(given("Schema"), F.lit(".")), F.lit("")), given("Item|Name"))
-    return F.when(F.rlike(code, F.lit(r"\{\s*\[")), qualified)
+    A comment counts as one space, and a text that is left open begins with a lone quote.
+    """
+    runs = F.regexp_extract_all(code, F.lit(f'{_TEXT}?|{_COMMENT}|[^"/]++|/'), 0)
+    plain = F.array_join(F.transform(runs, lambda run: F.when(run.rlike(r"\A/[/*]"), " ").otherwise(run)), "")
+    return F.regexp_extract_all(plain, F.lit(rf"{_TEXT}|{_NAME}|{_FIELD}|[ \t\r\n]++|(?s:.)"), 0)

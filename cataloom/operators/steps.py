@@ -1,121 +1,173 @@
-"""The steps of queries as rows: what each one calls, what it reads from, and what it does to columns.
+"""The table-valued codes of queries as rows, however deeply their brackets nest.
 
-A step is known by its `node`, which is unique in the catalog. The part of a query after `in` is
-the step with the empty name.
+Each expression is cut into tokens once, and a running count gives every bracket and comma its depth. The
+tokens are then written out again in a form that simple patterns can take apart, each followed by a space:
+
+    Nname@place    a name          Ttext    a text          Ffield    a [field]; G if it is another value's
+    (2 ,2 )2       brackets and commas at depth 2           LET IN =  themselves; ? is anything else
+
+Values are URL-encoded, so none holds a space or a bracket. `f(x, {"a b"})` becomes
+`Nf@0 (1 Nx@2 ,1 {2 Ta+b }2 )1 `, and its arguments lie between the separators of depth 1.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions import query_code as code
-from cataloom.operators.groups import lookup, union_all
+from cataloom.functions.query_code import CONNECTORS, token_value, tokens
+from cataloom.functions.sql import let
 from cataloom.session import checkpoint
 
-# The functions that make a table from values and not from another table, and those that take a second table.
-TABLE_MAKERS = ("Table.FromRows", "Table.FromRecords", "Table.FromColumns", "Table.FromList")
-JOINS = ("Table.Join", "Table.NestedJoin")
-
-_QUERY = ("file_id", "query_id", "table_name")
-
-# What a step does to single columns, as (name after the step, name before it or null if it had none).
-# `texts_n` are the quoted texts in argument n of the call; argument 0 is the table.
-_RENAMES = """
-    CASE function
-        WHEN 'Table.RenameColumns' THEN
-            transform(texts_1, (name, at) -> array(name, if(at % 2 = 1, texts_1[at - 1], NULL)))
-        WHEN 'Table.SelectColumns' THEN transform(texts_1, name -> array(name, name))
-        WHEN 'Table.RemoveColumns' THEN transform(texts_1, name -> array(name, NULL))
-        WHEN 'Table.DuplicateColumn' THEN array(array(get(texts_2, 0), get(texts_1, 0)))
-        WHEN 'Table.AddColumn' THEN
-            transform(array_append(read_fields, NULL), field -> array(get(texts_1, 0), field))
-        WHEN 'Table.ExpandTableColumn' THEN
-            transform(texts_2, (name, at) -> array(coalesce(get(texts_3, at), name), name))
-    END
-"""
+# Besides the connectors, these make a table from something that isn't one.
+TABLE_MAKERS = ("Excel.Workbook", "Csv.Document", "Json.Document", "Table.FromRows")
+
+# The node of any code that isn't understood.
+UNKNOWN = "?"
+
+_SOURCES = "|".join(map(re.escape, CONNECTORS + TABLE_MAKERS))
+_CONNECTOR_CALL = rf"(?<!\S)N({'|'.join(map(re.escape, CONNECTORS))})@\d+ \(\d+ (?:([TN])([^ @]*)\S* [,)])?"
+
+
+def node_of(code: str) -> str:
+    """SQL for the node of a code in the row's query. Only a name, alone or before a bracket, can be a table."""
+    place = rf"regexp_extract({code}, r'\AN[^@]*@(\d+) (?:[({{]|\z)')"
+    return f"coalesce(query_id || ':' || nullif({place}, ''), '{UNKNOWN}')"
+
+
+def text_of(code: str) -> str:
+    """SQL for the value of a code that is one text, or else null."""
+    return rf"if({code} RLIKE r'\AT\S* \z', url_decode(rtrim(substr({code}, 2))), NULL)"
 
 
-def step_node(step: Column | str) -> Column:
-    """The node of a step of the row's query."""
-    return F.concat(F.col("query_id").cast("string"), F.lit(":"), F.lit(step))
+def items_of(code: str) -> str:
+    """SQL for the items of a code that is one list, or else null."""
+    return f"if({_shape(code)} = '{{ ', {_parts(code)}, NULL)"
 
 
-def query_steps(queries: DataFrame) -> DataFrame:
-    """One row per step of each query.
+def names_of(code: str) -> str:
+    """SQL for the values of a list of texts or of one text, or else null."""
+    listed = f"coalesce(transform({items_of(code)}, item -> {text_of('item')}), array({text_of(code)}))"
+    return let("listed", listed, "if(size(array_compact(listed)) = size(listed), listed, NULL)")
 
-    `main` and `joined` are the names that it takes tables from, and `table_code` the code that
-    yields its main table. A merge keeps the joined table in the column `nested_as` until a step
-    `expands` that column. A step that `computes` a column names it there.
+
+def fields_of(code: str) -> str:
+    """SQL for the fields that a code reads at any depth; null stands for one that is another value's."""
+    found = rf"regexp_extract_all({code}, r'(?<!\S)([FG]\S+)')"
+    return f"transform({found}, field -> if(startswith(field, 'F'), url_decode(substr(field, 2)), NULL))"
+
+
+def query_codes(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each query row with the `node` of its result, and one row per code that may yield a table.
+
+    A code's `form` is name, source or call, or null. A name has the `step` that it means, if its query has
+    one. A source has the `connector` of its first call and what that is `given`, and both may pick an `item`.
+    A call has its function's `name` and its `arguments`.
     """
-    function = F.col("function")
-    arguments = [F.get("arguments", at) for at in range(5)]
-    described = _calls(queries).withColumns(
-        {
-            "node": step_node(F.col("step")),
-            "table_code": F.when(_reshapes_table(), arguments[0]).otherwise(F.col("body")),
-            "main": code.operands(F.coalesce(arguments[0], "body")),
-            "joined": code.operands(F.when(function.isin(*JOINS), arguments[2])),
-            "read_fields": code.fields(arguments[2]),
-            **{f"texts_{at}": code.texts(arguments[at]) for at in range(1, 5)},
-        }
+    parts = r"regexp_extract(code, r'\ALET (.*? )IN (.+)', %d)"
+    divided = _with_depths(queries).selectExpr(
+        "file_id",
+        "query_id",
+        "table_name",
+        f"if(startswith(code, 'LET '), split({parts % 1}, ',0 '), array()) AS steps",
+        f"if(startswith(code, 'LET '), {parts % 2}, code) AS result",
     )
-    return checkpoint(
-        described.selectExpr(
-            *(*_QUERY, "step", "node", "function", "table_code", "main", "joined"),
-            "if(function = 'Table.NestedJoin', get(texts_4, 0), NULL) AS nested_as",
-            "if(function = 'Table.ExpandTableColumn', get(texts_1, 0), NULL) AS expands",
-            "if(function = 'Table.AddColumn', get(texts_1, 0), NULL) AS computes",
-            f"{_RENAMES} AS renames",
+    stray = r"r'(?<!\S)(?:LET|IN|,0) '"
+    is_step = rf"step RLIKE r'\AN\S+ = .' AND NOT step RLIKE {stray}"
+    is_sound = f"NOT result RLIKE {stray} AND forall(steps, step -> {is_step})"
+    divided = checkpoint(divided.withColumn("result", F.expr(f"if({is_sound}, result, NULL)")))
+
+    bodies = r"transform(steps, step -> substr(step, instr(step, ' = ') + 3))"
+    inner_codes = r"regexp_extract_all(',0 ' || body || ',0 ', r'[({,](\d+) (?=(N\S+ (?:[({].*?)??)[,)}\]]\1 )', 2)"
+    codes = (
+        divided.where("result IS NOT NULL")
+        .selectExpr(
+            "*",
+            "transform(steps, step -> substring_index(step, '@', 1)) AS step_names",
+            f"transform({bodies}, body -> {node_of('body')}) AS step_nodes",
         )
+        .selectExpr("*", f"posexplode(array_append({bodies}, result)) AS (earlier, body)")
+        .selectExpr("*", f"explode({inner_codes}) AS code")
+        .selectExpr("*", f"explode(array({_form('code')})) AS form")
+    )
+    latest = "array_position(reverse(slice(step_names, 1, earlier)), substring_index(code, '@', 1))"
+    call = f"regexp_extract(if(form = 'source', code, NULL), r'{_CONNECTOR_CALL}', %d)"
+    described = codes.selectExpr(
+        *("file_id", "query_id", "table_name", "form"),
+        f"{node_of('code')} AS node",
+        "url_decode(substr(substring_index(code, '@', 1), 2)) AS name",
+        f"if(form = 'name', step_nodes[earlier - int(nullif({latest}, 0))], NULL) AS step",
+        f"if(form = 'call', {_parts('code')}, NULL) AS arguments",
+        r"url_decode(get(regexp_extract_all(if(form = 'call', NULL, code), r' NItem@\d+ = T(\S*) [,\]]'), 0)) AS item",
+        f"nullif({call % 1}, '') AS connector",
+        f"{call % 2} = 'T' AS is_text",
+        f"if({call % 2} = '', NULL, url_decode({call % 3})) AS given",
     )
+    return divided.selectExpr("file_id", "table_name", f"{node_of('result')} AS node"), checkpoint(described)
 
 
-def step_inputs(steps: DataFrame) -> DataFrame:
-    """The `input` nodes of each step: another step of its query by that name, or else another query."""
-    reader = ["file_id", "query_id", "node"]
-    named = (
-        steps.selectExpr(*reader, "stack(2, NULL, main, nested_as, joined) AS (nested_as, tokens)")
-        .select(*reader, "nested_as", F.explode("tokens").alias("token"))
-        .withColumn("name", code.token_value(F.col("token")))
+def _with_depths(queries: DataFrame) -> DataFrame:
+    """Each query's `code` in the form described above; null if it has an open text or unmatched brackets."""
+    query = ["file_id", "query_id", "table_name"]
+    along = "OVER (PARTITION BY query_id ORDER BY place)"
+    cut = queries.repartition(_tasks(queries), "query_id").select(
+        *query, F.posexplode_outer(tokens("expression")).alias("place", "token")
     )
-    own = steps.selectExpr("query_id", "step AS name", "node AS own_step")
-    others = steps.where("step = ''").selectExpr("file_id", "table_name AS name", "node AS other_query")
-    return checkpoint(
-        lookup(lookup(named, own, ["query_id", "name"]), others, ["file_id", "name"])
-        .selectExpr(*reader, "nested_as", "coalesce(nullif(own_step, node), other_query) AS input")
-        .where("input IS NOT NULL")
+    counted = cut.selectExpr(
+        "*",
+        f"""sum(int(token IN ('(', '[', '{{')) - int(token IN (')', ']', '}}'))) {along}
+            + int(token IN (')', ']', '}}')) AS depth""",
+        f"lag(token) {along} AS before",
     )
+    # The commas of a `let` within an argument don't end that argument.
+    open_lets = "sum(int(token = 'let') - int(token = 'in')) OVER (PARTITION BY query_id, depth ORDER BY place)"
+    counted = counted.withColumn("in_let", F.expr(f"depth > 0 AND {open_lets} > 0"))
+    token = F.col("token")
+    is_field = token.startswith("[") & (token != "[")
+    value = token_value(F.when(is_field, F.btrim(token, F.lit("[] \t\r\n"))).otherwise(token))
+    spelled = r"""CASE
+        WHEN token = ',' AND in_let THEN '?'
+        WHEN token IN ('(', ')', '[', ']', '{', '}', ',') THEN token || depth
+        WHEN left(token, 1) IN (' ', '\t', '\r', '\n') THEN NULL
+        WHEN token = '=' OR token IN ('let', 'in') AND depth = 0 THEN upper(token)
+        WHEN token = '"' THEN token
+        WHEN startswith(token, '"') THEN 'T' || url_encode(value)
+        WHEN startswith(token, '[') THEN if(before RLIKE r'\A(?:#"|[\w.)\]}]|\[[^\]])', 'G', 'F') || url_encode(value)
+        WHEN token RLIKE r'\A(?:#"|[\w.])' THEN 'N' || url_encode(value) || '@' || place
+        ELSE '?' END AS spelled"""
+    written = counted.withColumn("value", value).selectExpr(*query, "place", spelled)
+    joined = written.groupBy(*query).agg(
+        F.expr("array_join(sort_array(collect_list(struct(place, spelled))).spelled, ' ') || ' ' AS code")
+    )
+    # An open text, a closing bracket too many, or a bracket whose partner is missing or of another kind.
+    unmatched = (
+        rf"\{opening}(\d+) (?!(?>.*?(?=[)\]}}]\{group} ))\{closing})"
+        for group, (opening, closing) in enumerate(("()", "[]", "{}"), 1)
+    )
+    broken = "|".join([r'"|[)\]}]0 ', *unmatched])
+    return joined.select(*query, F.explode(F.array(F.when(~F.col("code").rlike(broken), F.col("code")))).alias("code"))
 
 
-def _calls(queries: DataFrame) -> DataFrame:
-    """Each step's `function` and `arguments`. A table that is made inside a call becomes a step of its own."""
-
-    def inner_step(at: Column) -> Column:
-        return F.format_string("%s (argument %d)", "step", at)
+def _tasks(rows: DataFrame) -> int:
+    """Few rows stand for much work here, so a stated number keeps Spark from merging the partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def by_name(argument: Column, at: Column) -> Column:
-        return F.when(_is_inline_table(argument, at), code.quoted_name(inner_step(at))).otherwise(argument)
 
-    pieces = F.explode(code.pieces(code.without_comments("expression"))).alias("piece")
-    bodies = queries.select(*_QUERY, pieces).select(*_QUERY, *code.step_parts("piece"))
-    levels = []
-    while True:
-        calls = checkpoint(bodies.select("*", *code.outer_call("body")))
-        levels.append(calls.withColumn("arguments", F.transform("arguments", by_name)))
-        bodies = (
-            calls.select(*_QUERY, "step", "function", F.posexplode("arguments").alias("at", "body"))
-            .where(_is_inline_table(F.col("body"), F.col("at")))
-            .select(*_QUERY, inner_step(F.col("at")).alias("step"), "body")
-        )
-        if bodies.isEmpty():
-            return union_all(levels)
+def _shape(code: str) -> str:
+    """SQL for a code with each outermost pair of brackets, and all that it holds, reduced to the opening one."""
+    return rf"regexp_replace({code}, r'([(\[{{])(\d+) .*?[)\]}}]\2 ', '$1 ')"
 
 
-def _reshapes_table() -> Column:
-    return F.col("function").startswith("Table.") & ~F.col("function").isin(*TABLE_MAKERS)
+def _parts(code: str) -> str:
+    """SQL for what lies between the commas of a code's only outermost pair of brackets."""
+    depth, inner = (rf"regexp_extract({code}, r'[({{](\d+) (.*)[)}}]\1 \z', {group})" for group in (1, 2))
+    return let("held", inner, f"if(held = '', array(), split(held, ',' || {depth} || ' '))")
 
 
-def _is_inline_table(argument: Column, at: Column) -> Column:
-    is_table = (at == 0) | ((at == 2) & F.col("function").isin(*JOINS))
-    return _reshapes_table() & is_table & code.starts_with_call(argument)
+def _form(code: str) -> str:
+    forms = rf"""CASE WHEN shape RLIKE r'\AN\S+ (?:\{{ [FG]Data )?\z' THEN 'name'
+        WHEN shape RLIKE r'\AN(?:{_SOURCES})@\d+ \( (?:[{{\[] |[FG]\S+ )*+\z' THEN 'source'
+        WHEN shape RLIKE r'\AN\S+ \( \z' THEN 'call' END"""
+    return let("shape", _shape(code), forms)

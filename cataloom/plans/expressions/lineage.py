@@ -1,35 +1,37 @@
 """Trace model columns back through the steps of their queries to the columns of outside sources.
 
-A column walks from its query's result towards the sources, carrying its name as a label. The steps
-that rename, compute, merge or drop columns say what it is called on their other side. Any other
-step passes columns through from the table that it is given.
+A column walks from its query's result towards the sources, carrying its name as a label. Each step says
+what the column is called on its other side (see `operators.column_moves`). A walk that meets code which
+isn't understood ends there as unknown, so no source column is ever invented.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.functions import query_code as code
-from cataloom.operators.groups import first_per_key, lookup, union_all
-from cataloom.operators.steps import TABLE_MAKERS, query_steps, step_inputs, step_node
+from cataloom.operators.column_moves import call_moves
+from cataloom.operators.groups import lookup, union_all
+from cataloom.operators.steps import UNKNOWN, query_codes
 from cataloom.operators.traversal import follow
-from cataloom.plans.expressions.sources import source_calls
+from cataloom.plans.expressions.sources import with_targets
 from cataloom.session import checkpoint
+from cataloom.sources.parquet import read_table
 from cataloom.sources.store import open_catalog
 from cataloom.tables import COLUMNS, PARAMETERS, QUERIES
 
-# A walk that crosses a computed column also visits this node, which no step's node can collide with.
-_COMPUTED = "computed"
-
-_SOURCE = ("source_query", "connector", "target", "source_object", "source_column")
+# Besides the nodes of codes, which start with a query's id, there are these, marked by their first character:
+# ~ a model's table by lower-case name, = the queries of a name, $ a source that is reached, # no column.
+_END = f"""CASE kind WHEN 'drop' THEN NULL WHEN 'constant' THEN '#' WHEN 'source' THEN '$' || node
+                     WHEN 'unknown' THEN '{UNKNOWN}' WHEN 'join' THEN '{UNKNOWN}' ELSE next_node END"""
 
-_DERIVATION = """
-    CASE WHEN query_id IS NULL THEN 'no_query'
-         WHEN is_computed THEN 'computed'
-         WHEN source_query IS NULL THEN 'untraced'
+_DERIVATION = f"""
+    CASE WHEN node = '{UNKNOWN}' THEN 'unknown'
+         WHEN node = '#' OR is_computed THEN 'computed'
          WHEN connector IS NULL THEN 'entered'
-         WHEN source_column = column_name THEN 'copied'
+         WHEN label = column_name THEN 'copied'
          ELSE 'renamed' END AS derivation
 """
 
@@ -37,73 +39,102 @@ _DERIVATION = """
 def column_source_lineage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Trace each model column to the source columns that can feed it, or say why there is none.
 
-    `derivation` is copied, renamed or computed for a column with a source. Without one it is
-    entered (typed into the query), computed, no_query (as in a calculated table) or untraced.
+    There is a row for each end that a column's traces come to. At a source, `derivation` is copied, renamed,
+    computed, or entered if the source reads no connector. Elsewhere it is computed (from no column) or unknown
+    (the trace met code that isn't understood). A column without any end is untraced, because a step drops it
+    or the queries are circular, or has no_query, as in a calculated table.
     """
     catalog = open_catalog(spark, catalog_dir)
-    queries = catalog.read(QUERIES)
-    steps = query_steps(first_per_key(queries, ["file_id", "table_name"], ["query_id"]))
-    inputs = step_inputs(steps)
-
-    loaders = queries.groupBy("file_id", F.lower("table_name").alias("loads")).agg(F.min("query_id").alias("query_id"))
-    columns = lookup(catalog.read(COLUMNS).withColumn("loads", F.lower("table_name")), loaders, ["file_id", "loads"])
-    starts = columns.where("query_id IS NOT NULL").select(
-        "file_id", "column_id", step_node("").alias("node"), F.col("column_name").alias("label")
+    return trace_columns(*map(catalog.read, (COLUMNS, QUERIES, PARAMETERS)))
+
+
+def shaped_column_lineage(spark: SparkSession, data_dir: str, prefix: str = "shaped_") -> DataFrame:
+    """Trace the columns of models outside the catalog, given as plain tables of columns, queries and parameters."""
+    tables = (replace(table, name=table.name.replace("catalog_", prefix)) for table in (COLUMNS, QUERIES, PARAMETERS))
+    return trace_columns(*(read_table(spark, data_dir, table) for table in tables))
+
+
+def trace_columns(columns: DataFrame, queries: DataFrame, parameters: DataFrame) -> DataFrame:
+    """`column_source_lineage` for any rows. All queries of a table's name, in any case, load that table."""
+    results, codes = query_codes(queries)
+    entrances = results.selectExpr(
+        "file_id", "explode(array('=' || table_name, '~' || lower(table_name))) AS node", "node AS next_node"
+    )
+    doors = entrances.selectExpr("file_id", "node", "true AS has_query").distinct()
+    moves = _with_merges_expanded(checkpoint(_moves(codes, doors)))
+    edges = moves.withColumns({"next_node": F.expr(_END), "is_computed": F.when(F.col("kind") == "computed", True)})
+
+    column = ["column_id", "file_id", "table_name", "column_name"]
+    starts = columns.selectExpr(*column, "'~' || lower(table_name) AS node", "column_name AS label")
+    walked = follow(starts, union_all([edges, entrances]), ["column_id", "column_name"], marks=["is_computed", "item"])
+    sources = codes.where("form = 'source'").selectExpr(
+        "file_id", "'$' || node AS node", "table_name AS source_query", "connector", "given", "is_text"
     )
-    walked = follow(starts, _edges(steps, inputs), ["column_id"]).withColumnRenamed("label", "source_column")
-    arrived = checkpoint(
-        lookup(walked, _ends(steps, inputs, catalog.read(PARAMETERS)), ["file_id", "node"])
-        .where(f"source_query IS NOT NULL OR node = '{_COMPUTED}'")
-        .select("column_id", *_SOURCE)
-        .distinct()
+    ends = lookup(
+        walked.where(f"left(node, 1) IN ('$', '#', '{UNKNOWN}')"),
+        with_targets(sources, parameters),
+        ["file_id", "node"],
+    )
+    found = ends.selectExpr(
+        *("column_id", _DERIVATION, "source_query", "connector", "target"),
+        "if(source_query IS NULL, NULL, item) AS source_item",
+        "if(source_query IS NULL, NULL, label) AS source_column",
     )
-    computed = arrived.where("source_query IS NULL").selectExpr("column_id", "true AS is_computed")
     return (
-        columns.join(arrived.where("source_query IS NOT NULL"), "column_id", "left")
-        .join(computed, "column_id", "left")
-        .selectExpr("column_id", "file_id", "table_name", "column_name", _DERIVATION, *_SOURCE)
+        lookup(starts, doors, ["file_id", "node"])
+        .join(found.distinct(), "column_id", "left")
+        .withColumn("derivation", F.expr("coalesce(derivation, if(has_query, 'untraced', 'no_query'))"))
+        .select(*column, *found.columns[1:])
     )
 
 
-def _edges(steps: DataFrame, inputs: DataFrame) -> DataFrame:
-    """The moves from a step towards its inputs. A merged table waits in a node of its own until expanded."""
-    fed = steps.join(inputs.where("nested_as IS NULL").select("node", "input"), "node", "left")
-    keeps_listed_only = "function = 'Table.SelectColumns' AND size(renames) > 0"
-    passed = fed.where(f"({keeps_listed_only}) IS NOT TRUE").selectExpr("file_id", "node", "input AS next_node")
-    renamed = fed.withColumn("names", F.explode("renames")).selectExpr(
-        "file_id",
-        "node",
-        "names[0] AS label",
-        "if(names[1] IS NULL, NULL, coalesce(query_id || '/' || expands, input)) AS next_node",
-        "names[1] AS next_label",
-    )
-    computed = steps.selectExpr(
-        "file_id", "node", "computes AS label", f"'{_COMPUTED}' AS next_node", "'' AS next_label"
+def _moves(codes: DataFrame, doors: DataFrame) -> DataFrame:
+    """The moves of all codes. A name leads to an earlier step, or else leaves for another `query`."""
+    others = codes.where("NOT form <=> 'call'").withColumn("next_node", F.expr("coalesce(step, '=' || name)"))
+    kind = """CASE WHEN form = 'source' THEN form WHEN step IS NOT NULL THEN 'copy'
+                   WHEN form = 'name' AND has_query THEN 'query' ELSE 'unknown' END AS kind"""
+    plain = lookup(others, doors.withColumnRenamed("node", "next_node"), ["file_id", "next_node"])
+    return union_all(
+        [
+            call_moves(codes.where("form = 'call'")),
+            plain.selectExpr("file_id", "query_id", "node", "next_node", "item", kind),
+        ]
     )
-    merged = inputs.where("nested_as IS NOT NULL").selectExpr(
-        "file_id", "query_id || '/' || nested_as AS node", "input AS next_node"
-    )
-    return union_all([passed, merged, renamed.unionByName(computed).where("label IS NOT NULL")])
 
 
-def _ends(steps: DataFrame, inputs: DataFrame, parameters: DataFrame) -> DataFrame:
-    """The steps at which a walk has found a source: a connector, the pick of a table from one, or typed values."""
-    described = steps.select(
-        *("file_id", "node", "function"),
-        F.col("table_name").alias("source_query"),
-        code.picked_object("table_code").alias("source_object"),
-        F.col("table_code").alias("expression"),
-    )
-    picks = (
-        described.where("function = '' AND source_object IS NOT NULL")
-        .join(inputs.select("node", "input"), "node")
-        .selectExpr("input AS node", "node AS pick", "source_object AS picked")
-    )
-    outside = lookup(source_calls(described, parameters), picks, ["node"]).selectExpr(
-        *("file_id", "source_query", "connector", "target"),
-        "coalesce(pick, node) AS node",
-        "coalesce(picked, source_object) AS source_object",
-    )
-    is_typed_in = F.col("function").isin(*TABLE_MAKERS) & (F.size(code.connector_calls("expression")) == 0)
-    entered = described.where(is_typed_in).select("file_id", "node", "source_query").join(inputs, "node", "anti")
-    return union_all([outside, entered])
+def _with_merges_expanded(moves: DataFrame) -> DataFrame:
+    """Replace each move that expands a column by where it really leads.
+
+    The expanded column is traced by copies alone, within its query. Where that reaches a merge, the new
+    column is a copy from the merged table; wherever else it ends, the new column is computed from that end.
+    A trace that ends at another expanded column waits a round for that one.
+    """
+    # Here < marks the end of the copies, > a merged table, and * an expansion that is still open.
+    onward = """CASE WHEN kind = 'drop' THEN NULL WHEN kind = 'join' THEN '>' || next_node WHEN kind = 'expand' THEN '*'
+                     WHEN kind != 'copy' THEN '<' || node WHEN next_node = '?' THEN '<?' ELSE next_node END"""
+    opening = ["file_id", "query_id", "opened_at", "opened_as"]
+    while not (pending := moves.where("kind = 'expand'")).isEmpty():
+        starts = pending.selectExpr(
+            *("file_id", "query_id", "wanted", "node AS opened_at", "label AS opened_as"),
+            "next_node AS node",
+            "next_label AS label",
+        )
+        edges = lookup(moves, pending.select("query_id").distinct(), ["query_id"], "semi").selectExpr(
+            *("query_id", "node", "label", "item"),
+            f"{onward} AS next_node",
+            "if(kind = 'copy', next_label, NULL) AS next_label",
+        )
+        walked = follow(starts, edges, ["file_id", "opened_at", "opened_as", "wanted"], ["query_id"], ["item"])
+        ends = checkpoint(walked.where(f"left(node, 1) IN ('<', '>', '*', '{UNKNOWN}')"))
+        waiting = ends.where("node = '*'").select(*opening)
+        settled = ends.join(waiting, opening, "anti").selectExpr(
+            *("file_id", "query_id", "item", "opened_at AS node", "opened_as AS label"),
+            "if(startswith(node, '>'), 'copy', 'computed') AS kind",
+            "ltrim('<>', node) AS next_node",
+            "if(startswith(node, '>'), wanted, label) AS next_label",
+        )
+        place = ["file_id", "query_id", "node", "label"]
+        moves = checkpoint(
+            union_all([moves.where("kind != 'expand'"), settled, pending.join(waiting.toDF(*place), place, "semi")])
+        )
+    return moves

@@ -15,7 +15,7 @@ from cataloom.functions.query_code import (
 )
 from cataloom.operators.groups import first_per_key, lookup
 from cataloom.operators.traversal import follow
-from cataloom.plans.models.memory import column_sizes
+from cataloom.plans.models.memory import column_sizes, total_bytes
 from cataloom.sources.store import open_catalog
 from cataloom.tables import PARAMETERS, QUERIES, STATISTICS, TABLES
 
@@ -29,19 +29,22 @@ def source_calls(code: DataFrame, parameters: DataFrame) -> DataFrame:
     """
     kept = [name for name in code.columns if name != "expression"]
     argument = F.col("argument")
-    is_text = argument.startswith('"')
     calls = (
         code.select(*kept, F.explode(connector_calls("expression")).alias("call"))
         .select(*kept, *call_parts("call"))
-        .withColumn("given", token_value(argument))
-        .withColumn("parameter_name", F.when(~is_text, F.col("given")))
+        .select(*kept, "connector", token_value(argument).alias("given"), argument.startswith('"').alias("is_text"))
     )
+    return with_targets(calls, parameters)
+
+
+def with_targets(calls: DataFrame, parameters: DataFrame) -> DataFrame:
+    """Turn the argument `given` to each `connector` into its `target`. Unless it `is_text`, it names a parameter."""
+    kept = [name for name in calls.columns if name not in ("given", "is_text")]
+    named = calls.withColumn("parameter_name", F.expr("if(is_text, NULL, given)"))
     settings = parameters.select(*_PARAMETER, "parameter_id", leading_text("expression").alias("setting"))
-    target = F.when(is_text, F.col("given")).otherwise(F.col("setting"))
-    return lookup(calls, first_per_key(settings, _PARAMETER, ["parameter_id"]), _PARAMETER).select(
-        *kept,
-        "connector",
-        F.when(F.col("connector") == CASELESS_CONNECTOR, F.lower(target)).otherwise(target).alias("target"),
+    target = F.expr("if(is_text, given, setting)")
+    return lookup(named, first_per_key(settings, _PARAMETER, ["parameter_id"]), _PARAMETER).select(
+        *kept, F.when(F.col("connector") == CASELESS_CONNECTOR, F.lower(target)).otherwise(target).alias("target")
     )
 
 
@@ -106,18 +109,25 @@ def source_impact(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """What would stop refreshing if an outside source moved: its files, queries and model memory.
 
     `direct_queries` name the source themselves and would have to be edited. `affected_queries` adds
-    those that build on them, and `model_bytes` is the size of the tables that all of these load.
+    those that build on them, and `model_bytes` is the size of the tables that all of these load. A query
+    loads the table of its name in any case, and a table counts once however many queries do.
     """
+    table = ["file_id", F.lower("table_name").alias("loads")]
     sizes = column_sizes(open_catalog(spark, catalog_dir).read(STATISTICS))
-    tables = sizes.groupBy("file_id", "table_name").agg(F.sum("size_bytes").alias("size_bytes"))
+    tables = sizes.groupBy(*table).agg(total_bytes("size_bytes").alias("size_bytes"))
+    loaders = (
+        query_source_lineage(spark, catalog_dir)
+        .groupBy("connector", "target", *table)
+        .agg(F.expr("count_if(hops = 0) AS direct"), F.count("*").alias("affected"))
+    )
     return (
-        lookup(query_source_lineage(spark, catalog_dir), tables, ["file_id", "table_name"])
+        lookup(loaders, tables, ["file_id", "loads"])
         .groupBy("connector", "target")
         .agg(
             F.count_distinct("file_id").alias("files"),
-            F.expr("count_if(hops = 0) AS direct_queries"),
-            F.count("*").alias("affected_queries"),
-            F.expr("coalesce(sum(size_bytes), 0) AS model_bytes"),
+            F.sum("direct").alias("direct_queries"),
+            F.sum("affected").alias("affected_queries"),
+            total_bytes("size_bytes").alias("model_bytes"),
         )
     )
 

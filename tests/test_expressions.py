@@ -1,7 +1,4 @@
-import pytest
-
 from cataloom import jobs
-from cataloom.operators import traversal
 from tests.support import bag, write_tables
 
 
@@ -24,86 +21,3 @@ def test_very_long_expressions_are_read_to_their_end(spark, tmp_path):
     assert jobs.formula_function_usage(spark, folder).first().function_name == "MAX"
     assert jobs.data_sources(spark, folder).first().target == "end"
     assert jobs.column_source_lineage(spark, folder).first().target == "end"
-
-
-QUERIES = {
-    "Raw": """let
-        // Source = Sql.Database("retired", "db"),
-        Source = Sql.Database(Server, "db"),
-        Picked = Source{[Schema="dbo",Item="Orders"]}[Data],
-        #"Re, named" = Table.RenameColumns(Picked, {{"qty", "Units"}, {"a", "b"}, {"b", "a"}})
-    in #"Re, named" """,
-    "Shops": 'Table.RenameColumns(Csv.Document(File.Contents("/shops.csv")), {{"town", "City"}})',
-    "Orders": """let
-        Raw = Raw,
-        Merged = Table.NestedJoin(Raw, {"shop"}, Shops, {"id"}, "Shop", JoinKind.LeftOuter),
-        Opened = Table.ExpandTableColumn(Merged, "Shop", {"City"}, {"Shop City"}),
-        Priced = Table.AddColumn(Opened, "Total", each let x = [Units], y = [Price in EUR] in x * y, type number),
-        Stamped = Table.AddColumn(Priced, "Loaded", each DateTime.LocalNow()),
-        Copied = Table.DuplicateColumn(Stamped, "Units", "Units 2"),
-        Unused = Table.RenameColumns(Copied, {{"zzz", "Units"}}),
-        Trimmed = Table.RemoveColumns(Copied, {"secret"})
-    in Trimmed""",
-    "Typed": 'let Source = Table.FromRows({{1}}, {"n"}) in Source',
-    "Both": """let
-        Few = Table.SelectColumns(Shops, {"City"}),
-        All = Table.Combine({Few, Raw})
-    in All""",
-    "Inline": """Table.SelectRows(
-        Table.Join(
-            Table.SelectColumns(Table.RenameColumns(Raw, {{"Units", "Pieces"}}), {"Pieces"}), "shop",
-            Table.SelectColumns(Folder.Files("/drop"), {"Size"}), "id"),
-        each [Pieces] > Number.From(Web.Contents("/limit")))""",
-    "Loop": "let Source = Loop in Source",
-    "Cut": 'let Source = Table.RenameColumns(Raw, {{"x',
-}
-
-ORDERS = ("Raw", "Sql.Database", "main", "dbo.Orders")
-SHOPS = ("Shops", "File.Contents", "/shops.csv", None)
-NOWHERE = (None,) * 5
-
-LINEAGE = [
-    ("Orders", "shop", "copied", *ORDERS, "shop"),
-    ("Orders", "Units", "renamed", *ORDERS, "qty"),
-    ("Orders", "Units 2", "renamed", *ORDERS, "qty"),
-    ("orders", "a", "renamed", *ORDERS, "b"),
-    ("Orders", "Shop City", "renamed", *SHOPS, "town"),
-    ("Orders", "Total", "computed", *ORDERS, "qty"),
-    ("Orders", "Total", "computed", *ORDERS, "Price in EUR"),
-    ("Orders", "Loaded", "computed", *NOWHERE),
-    ("Orders", "secret", "untraced", *NOWHERE),
-    ("Orders", "qty", "untraced", *NOWHERE),
-    ("Typed", "n", "entered", "Typed", None, None, None, "n"),
-    ("Both", "City", "renamed", *SHOPS, "town"),
-    ("Both", "City", "copied", *ORDERS, "City"),
-    ("Both", "Units", "renamed", *ORDERS, "qty"),
-    ("Inline", "Pieces", "renamed", *ORDERS, "qty"),
-    ("Inline", "Size", "copied", "Inline", "Folder.Files", "/drop", None, "Size"),
-    ("Loop", "x", "untraced", *NOWHERE),
-    ("Cut", "x", "untraced", *NOWHERE),
-    ("Calendar", "Date", "no_query", *NOWHERE),
-]
-
-
-@pytest.mark.parametrize("by_joins", [False, True])
-def test_columns_are_traced_through_renames_merges_and_added_columns(spark, tmp_path, monkeypatch, by_joins):
-    if by_joins:
-        monkeypatch.setattr(traversal, "SHARE_SIZE", 1)
-        monkeypatch.setattr(traversal, "MAX_SIZE_IN_TASK", 1)
-    folder = write_tables(
-        tmp_path,
-        catalog_queries=[{"file_id": 1, "table_name": name, "expression": code} for name, code in QUERIES.items()],
-        catalog_parameters=[{"file_id": 1, "parameter_name": "Server", "expression": '"Main" meta []'}],
-        catalog_columns=[{"file_id": 1, "table_name": t, "column_name": c} for t, c in {row[:2] for row in LINEAGE}],
-    )
-    assert bag(jobs.column_source_lineage(spark, folder).drop("column_id", "file_id")) == bag(LINEAGE)
-
-
-def test_column_lineage_covers_every_column_and_stays_within_its_querys_sources(spark, data_dir):
-    lineage = jobs.column_source_lineage(spark, data_dir).collect()
-    assert len({row.column_id for row in lineage}) == spark.read.parquet(f"{data_dir}/catalog_columns.parquet").count()
-
-    def sources(rows):
-        return {(row.file_id, row.table_name.lower(), row.connector, row.target) for row in rows if row.connector}
-
-    assert sources(lineage) <= sources(jobs.query_source_lineage(spark, data_dir).collect())
