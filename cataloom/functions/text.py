@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import fnmatch
 import re
 
 from pyspark.sql import Column
@@ -14,13 +13,33 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def name_matches(path: Column | str, pattern: str) -> Column:
-    """Whether the file's name matches a shell pattern such as `*.pbix`; case matters."""
-    if re.fullmatch(r"\*[^*?\[/]*", pattern):
+def path_matches(path: Column | str, pattern: str) -> Column:
+    """Whether a shell pattern such as `*.pbix` or `finance/**/*.pbix` matches the last parts of a path.
+
+    The part `**` stands for any number of folders. Within another part, `*` is any text, `?` one
+    character, and `[a-c]` or `[!a-c]` one among or outside those listed. Case matters.
+    """
+    if re.fullmatch(r"\*[^*?\[/]+", pattern):
         # Unlike a regular expression, a plain ending is pushed down into the Parquet scan.
         return F.endswith(path, F.lit(pattern[1:]))
-    # The last two characters are Python's end-of-text anchor, which Java spells differently.
-    return file_name(path).rlike(rf"\A{fnmatch.translate(pattern)[:-2]}\z")
+    *folders, name = pattern.split("/")
+    above = "".join("(?:.*/)?" if folder == "**" else f"{_part_regex(folder)}/" for folder in folders)
+    return F.rlike(path, F.lit(rf"(?s)(?:\A|/){above}{_part_regex(name)}\z"))
+
+
+def _part_regex(part: str) -> str:
+    def literal(character: str) -> str:
+        return rf"\x{{{ord(character):x}}}"
+
+    def translated(match: re.Match) -> str:
+        negated, listed = match.groups()
+        if listed is None:
+            return {"*": "[^/]*", "?": "[^/]"}.get(match[0][0]) or literal(match[0])
+        ranges = [(first, last or first) for first, last in re.findall("(.)(?:-(.))?", listed, re.DOTALL)]
+        members = "".join(f"{literal(first)}-{literal(last)}" for first, last in ranges if first <= last)
+        return f"(?{'!' if negated else '='}[/{members}])[^/]"
+
+    return re.sub(r"\*+|\[(!?+)(.[^\]]*)\]|.", translated, part, flags=re.DOTALL)
 
 
 def path_hash(path: Column | str) -> Column:

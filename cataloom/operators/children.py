@@ -7,35 +7,79 @@ from pyspark.sql import functions as F
 
 from cataloom.operators.groups import lookup
 from cataloom.operators.ids import new_id, nth_id
-from cataloom.operators.loaders import RECORD_KEY, frame_rows, raw_dumps, setting_rows, table_rows
+from cataloom.operators.loaders import RECORD_KEY, dump_objects, frame_rows, raw_dumps, setting_rows, table_rows
 from cataloom.operators.ordering import BLOCK_ROWS, block_of
+from cataloom.operators.validation import TOO_LONG
+from cataloom.session import checkpoint
 from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS, TABLES, Table
 
 FILE_STAMP = ("file_id", "scan_id", "first_row_id")
 
-# The frames of a scan with more records than this may not fit in one text each, which would fail
-# the whole run. They are dumped as several arrays instead, one per block of ordinals.
-MAX_RECORDS_DUMPED_WHOLE = 10_000_000
+# No Spark row can exceed 2 GB, and a dump is gathered with this many further bytes for each record.
+MAX_DUMP_BYTES = 2_000_000_000
+BYTES_PER_OBJECT = 56
 
-# More rows than this in one block of a scan's ordinals are mostly repeats.
-MAX_ROWS_PER_BLOCK = len(FRAME_TABLES) * BLOCK_ROWS
+# More rows than this in one block of a frame's ordinals are mostly repeats.
+MAX_ROWS_PER_BLOCK = 4 * BLOCK_ROWS
 
 
-def plan_loads(entries: DataFrame, scans: DataFrame, records: DataFrame, above: int) -> DataFrame:
-    """Measure each entry's `loaded_scan_id`, and reserve row ids greater than `above` for it.
+def measure_blocks(records: DataFrame) -> DataFrame:
+    """All that a load must know beforehand, from one pass over the records and by block of each frame's ordinals.
+
+    `most_bytes` is what the block's dump would take if no record were a repeat and every byte had to be escaped.
+    """
+    most_bytes = f"6L * octet_length(concat_ws('', cells.name, cells.value)) + 8 * size(cells) + {2 * BYTES_PER_OBJECT}"
+    return checkpoint(
+        records.groupBy("scan_id", "extract_name", block_of("ordinal").alias("block")).agg(
+            F.count("*").alias("deliveries"),
+            F.min("ordinal").alias("lowest"),
+            F.max("ordinal").alias("highest"),
+            F.expr(f"sum({most_bytes}) AS most_bytes"),
+        )
+    )
+
+
+def oversized_dumps(records: DataFrame, blocks: DataFrame) -> list[DataFrame]:
+    """A violation for each frame whose dump no row can hold, so that its file fails and not the run.
+
+    Only the frames that the measured `blocks` leave in doubt are rendered. Without any, the list is empty.
+    """
+    frame = ["scan_id", "extract_name"]
+    bounds = blocks.groupBy(*frame).agg(F.sum("most_bytes").alias("bytes"))
+    doubtful = bounds.where(F.col("bytes") > MAX_DUMP_BYTES)
+    if doubtful.isEmpty():
+        return []
+    size = f"octet_length(object.json) + {BYTES_PER_OBJECT} AS size"
+    sizes = lookup(dump_objects(records).selectExpr(*frame, "object.ordinal", size), doubtful, frame, "semi")
+    exact = sizes.distinct().groupBy(*frame).agg(F.sum("size").alias("bytes"))
+    violations = exact.where(F.col("bytes") > MAX_DUMP_BYTES).withColumn("ordinal", dump_ordinal())
+    return [
+        violations.selectExpr(
+            "scan_id", f"'{RAW_EXTRACTS.name}' AS target", "ordinal", "'extract_json' AS field", f"'{TOO_LONG}' AS rule"
+        )
+    ]
+
+
+def dump_ordinal() -> Column:
+    """The place of a frame's dump among those of its file."""
+    return F.array_position(F.lit(list(DUMPED_FRAMES)), F.col("extract_name"))
+
+
+def plan_loads(entries: DataFrame, scans: DataFrame, blocks: DataFrame, above: int) -> DataFrame:
+    """Reserve row ids greater than `above` for each entry's `loaded_scan_id`, by its measured `blocks`.
 
     A row's id follows from its ordinal and `first_row_id`, so ids keep the parser's order within a
-    file and the rows themselves are never shuffled or counted to get them.
+    file and the rows themselves are never shuffled or counted to get them. There are also enough ids to
+    number each frame from 0, as a backfill does.
     """
-    listed = "greatest(array_size(table_names), array_size(metadata)) AS ordinal"
+    listed = "greatest(array_size(table_names), array_size(metadata)) AS highest"
     extents = (
-        records.select("scan_id", "ordinal")
-        .unionByName(scans.selectExpr("scan_id", listed))
+        blocks.select("scan_id", "lowest", "highest")
+        .unionByName(scans.selectExpr("scan_id", "0 AS lowest", listed))
         .groupBy(F.col("scan_id").alias("loaded_scan_id"))
         .agg(
-            F.expr("least(min(ordinal), 0L) AS lowest"),
-            F.expr(f"greatest(max(ordinal), {len(DUMPED_FRAMES)}L) AS highest"),
-            F.expr(f"count(*) > {MAX_RECORDS_DUMPED_WHOLE} AS is_oversized"),
+            F.expr("least(min(lowest), 0L) AS lowest"),
+            F.expr(f"greatest(max(highest) - least(min(lowest), 0L), {len(DUMPED_FRAMES)}L) AS highest"),
         )
     )
     return (
@@ -53,13 +97,9 @@ def stamped_scans(scans: DataFrame, loads: DataFrame) -> DataFrame:
     return lists.join(_by_scan(loads).select(*FILE_STAMP), "scan_id")
 
 
-def without_floods(records: DataFrame) -> DataFrame:
-    """The records, made distinct right away if some were delivered so often that no salt would spread them.
-
-    The check reads no cells, and usually saves a shuffle of them all.
-    """
-    blocks = records.groupBy("scan_id", block_of("ordinal")).count()
-    is_even = blocks.where(F.col("count") > MAX_ROWS_PER_BLOCK).isEmpty()
+def without_floods(records: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records, made distinct right away if some were delivered so often that no salt would spread them."""
+    is_even = blocks.where(F.col("deliveries") > MAX_ROWS_PER_BLOCK).isEmpty()
     return records if is_even else records.dropDuplicates(list(RECORD_KEY))
 
 
@@ -70,11 +110,11 @@ def stamped_records(records: DataFrame, loads: DataFrame) -> DataFrame:
     the block of the ordinal, so a huge scan spreads over many tasks.
     """
     blocks = F.explode(F.sequence(block_of("lowest"), block_of("highest"))).alias("block")
-    place = ["extract_name", *FILE_STAMP, "is_oversized", "block", "ordinal"]
+    place = ["extract_name", *FILE_STAMP, "block", "ordinal"]
     return (
         records.where(F.col("extract_name").isin(*(table.frame for table in FRAME_TABLES)))
         .withColumn("block", block_of("ordinal"))
-        .join(_by_scan(loads).select(*FILE_STAMP, "is_oversized", blocks), ["scan_id", "block"])
+        .join(_by_scan(loads).select(*FILE_STAMP, blocks), ["scan_id", "block"])
         .repartition("scan_id", "block")
         .dropDuplicates(place)
         .sortWithinPartitions(*place)
@@ -93,13 +133,7 @@ def child_rows(table: Table, scans: DataFrame, records: DataFrame) -> DataFrame:
     elif table is METADATA:
         rows = setting_rows(scans, records, FILE_STAMP)
     elif table is RAW_EXTRACTS:
-        rows = _dump_rows(records)
+        rows = raw_dumps(records, FILE_STAMP).withColumn("ordinal", dump_ordinal())
     else:
         rows = frame_rows(records, table, FILE_STAMP)
     return rows.withColumn(table.id_column, nth_id("first_row_id", F.col("ordinal")))
-
-
-def _dump_rows(records: DataFrame) -> DataFrame:
-    dumps = raw_dumps(records.selectExpr("*", "if(is_oversized, block, 0) AS part"), (*FILE_STAMP, "part"))
-    frame = F.array_position(F.lit(list(DUMPED_FRAMES)), F.col("extract_name"))
-    return dumps.withColumn("ordinal", F.col("part") * len(DUMPED_FRAMES) + frame)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 2_000_000
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
@@ -29,6 +31,11 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return joined if how in ("semi", "anti") else joined.drop(*sought.values())
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Spare a bulky side its shuffle when the rows to join, of a few numbers each, are counted to be few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates over each row's group. Unlike a window, this never gathers a group in one task."""
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)

@@ -21,6 +21,7 @@ from cataloom.functions.cells import (
     to_integer,
     uniquely_named,
 )
+from cataloom.functions.sql import sql_text
 from cataloom.operators.groups import lookup
 from cataloom.tables import CALC_TABLES, DUMPED_FRAMES, METADATA, ROW_COUNT, STATISTICS, Feed, Field, Table
 
@@ -44,7 +45,7 @@ def indexed(records: DataFrame) -> DataFrame:
 
 def cell_for(field: Field) -> Column:
     """The cell of an indexed record that feeds `field`, or null."""
-    return pick_cell(f"'{name}'" for name in field.spellings)
+    return pick_cell(map(sql_text, field.spellings))
 
 
 def field_cells(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -67,7 +68,7 @@ def field_cells(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def _spec(feed: Feed) -> str:
     field = feed.field
-    spellings = ", ".join(f"'{name}'" for name in field.spellings)
+    spellings = ", ".join(map(sql_text, field.spellings))
     return f"""struct(
         '{feed.table.name}' AS target, '{field.name}' AS field, '{field.type}' AS type,
         int({field.limit or "NULL"}) AS max_units, {field.required} AS required,
@@ -148,13 +149,9 @@ def setting_rows(scans: DataFrame, records: DataFrame, stamp: Sequence[str] = SC
     return frame_rows(records, METADATA, stamp).unionByName(listed_settings(scans, records, stamp))
 
 
-def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
-    """Each dumped frame of each scan as one JSON array, with counts of what the array holds.
-
-    Records are rendered where they are read, so only finished text is shuffled. A dump is one
-    value, which makes one frame of one file the largest thing that a task has to hold.
-    """
-    rendered = (
+def dump_objects(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
+    """Each record of a dumped frame as an `object`: its ordinal, its `json` and its numbers of members and nulls."""
+    return (
         records.where(F.col("extract_name").isin(*DUMPED_FRAMES))
         .withColumn("cells", uniquely_named(F.col("cells")))
         .withColumn("texts", F.transform("cells.value", present))
@@ -169,8 +166,17 @@ def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFram
             ) AS object""",
         )
     )
+
+
+def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFrame:
+    """Each dumped frame of each scan as one JSON array, with counts of what the array holds.
+
+    Records are rendered where they are read, so only finished text is shuffled. A dump is one
+    value, which makes one frame of one file the largest thing that a task has to hold.
+    """
     return (
-        rendered.groupBy(*stamp, "extract_name")
+        dump_objects(records, stamp)
+        .groupBy(*stamp, "extract_name")
         .agg(F.sort_array(F.collect_set("object")).alias("objects"))
         .selectExpr(
             *stamp,
@@ -181,3 +187,12 @@ def raw_dumps(records: DataFrame, stamp: Sequence[str] = SCAN_STAMP) -> DataFram
             "aggregate(objects.nulls, 0L, (total, count) -> total + count) AS null_members",
         )
     )
+
+
+def read_dumps(dumps: DataFrame) -> DataFrame:
+    """Each object of each dump in place of `extract_json`: its `position` from 0, and its `members` as a map."""
+    kept = [name for name in dumps.columns if name != "extract_json"]
+    # By default a text that is very long, or not JSON, would silently give no rows.
+    strict = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+    objects = F.from_json("extract_json", "array<map<string,string>>", strict)
+    return dumps.select(*kept, F.posexplode_outer(objects).alias("position", "members"))

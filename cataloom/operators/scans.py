@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.text import exceeds, file_name, name_matches
-from cataloom.operators.groups import last_per_key
+from cataloom.functions.text import exceeds, file_name, path_matches
+from cataloom.operators.groups import last_per_key, union_all
 from cataloom.operators.loaders import NONE_TEXT
 from cataloom.operators.validation import find_violations
 from cataloom.tables import (
@@ -25,12 +28,12 @@ SCAN_ORDER = ("started_at", "scan_id")
 
 
 def describe_scans(file_scans: DataFrame, pattern: str) -> DataFrame:
-    """The scans of files whose name matches, with size and hash in place of the file's bytes.
+    """The scans of files whose path matches, with size and hash in place of the file's bytes.
 
     The bytes are dropped where they are read and never reach a shuffle. Repeats stay.
     """
     return (
-        file_scans.where(name_matches("file_path", pattern))
+        file_scans.where(path_matches("file_path", pattern))
         .withColumns(
             {
                 "file_size_bytes": F.octet_length("content").cast("bigint"),
@@ -47,13 +50,24 @@ def readable_scans(file_scans: DataFrame, pattern: str) -> DataFrame:
     return describe_scans(file_scans, pattern).where("is_readable")
 
 
+def obstacles() -> dict[str, Column]:
+    """The reasons for which the registry can't hold a scan's file, each with whether it applies."""
+    return {
+        "unreadable": ~F.col("is_readable"),
+        "path_too_long": exceeds("file_path", FILES.field("file_path").limit),
+        "name_too_long": exceeds(file_name("file_path"), FILES.field("file_name").limit),
+    }
+
+
 def is_registrable() -> Column:
     """Whether the file could be read and its path and name fit the registry."""
-    return (
-        F.col("is_readable")
-        & ~exceeds("file_path", FILES.field("file_path").limit)
-        & ~exceeds(file_name("file_path"), FILES.field("file_name").limit)
-    )
+    return ~reduce(or_, obstacles().values())
+
+
+def each_obstacle() -> Column:
+    """A row for each `reason` that keeps a scan out of the registry."""
+    reasons = (F.when(applies, reason) for reason, applies in obstacles().items())
+    return F.explode(F.array_compact(F.array(*reasons))).alias("reason")
 
 
 def last_scans(scans: DataFrame, *columns: str) -> DataFrame:
@@ -72,13 +86,14 @@ def parser_status() -> Column:
     )
 
 
-def judge_scans(scans: DataFrame, records: DataFrame) -> DataFrame:
+def judge_scans(scans: DataFrame, records: DataFrame, *other_violations: DataFrame) -> DataFrame:
     """One row per described scan with its final status, message and count of violations.
 
     `explanation` names the first violation of a scan that failed on validation alone.
     """
     first = F.min(F.struct("target", "ordinal", "field", "rule"))
-    refusals = find_violations(scans, records).groupBy("scan_id").agg(
+    violations = union_all([find_violations(scans, records), *other_violations])
+    refusals = violations.groupBy("scan_id").agg(
         F.count("*").alias("violations"),
         F.format_string(
             "%s.%s of row %d: %s", first["target"], first["field"], first["ordinal"], first["rule"]

@@ -6,6 +6,8 @@ checked as data. A violation then fails its own scan and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cataloom.functions.cells import present, to_integer, to_timestamp
 from cataloom.functions.text import exceeds
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.loaders import RECORD_KEY, cell_for, field_cells, listed_settings, listed_tables
-from cataloom.tables import FEEDS, METADATA, ROW_COUNT, STATISTICS, TABLES, Field, Table
+from cataloom.tables import FEEDS, METADATA, ROW_COUNT, STATISTICS, TABLES, Feed, Field, Table
 
 MISSING = "missing"
 TOO_LONG = "too_long"
@@ -53,7 +55,7 @@ def _record_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
     """
     is_count = f"field = '{ROW_COUNT.name}'"
     findings = (
-        _verdicts(records)
+        verdicts(records, FEEDS)
         .where(f"if({is_count}, counted_table, rule) IS NOT NULL")
         .withColumn("is_bad", F.isnotnull("rule"))
         .groupBy(
@@ -72,9 +74,9 @@ def _record_violations(scans: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(records: DataFrame) -> DataFrame:
+def verdicts(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per record and field that can be refused, with the `rule` that it breaks or null."""
-    feeds = [feed for feed in FEEDS if _can_be_refused(feed.field)]
+    feeds = [feed for feed in feeds if _can_be_refused(feed.field)]
     table_cell = F.when(F.col("spec.field") == ROW_COUNT.name, cell_for(STATISTICS.field("table_name")))
     cells = field_cells(records.select(*RECORD_KEY, "cells"), feeds).withColumn("table_cell", table_cell)
     text, kind = F.col("cell.value"), F.col("spec.type")

@@ -13,7 +13,7 @@ from cataloom.operators.counts import rows_per_file, with_child_rows
 from cataloom.operators.groups import last_per_key
 from cataloom.operators.registry import compare_with_registry
 from cataloom.operators.scans import SCAN_ORDER, describe_scans, is_registrable
-from cataloom.plans.harvest.run import harvest, resume
+from cataloom.plans.harvest.run import Run, harvest, open_run, resume
 from cataloom.session import checkpoint, new_folder
 from cataloom.sources.parquet import empty_table, has_table, literal_rows, read_inputs
 from cataloom.sources.store import Change, TableStore
@@ -30,7 +30,7 @@ def create_catalog(spark: SparkSession, catalog_dir: str) -> TableStore:
     """Commit the eleven tables without rows, whatever the catalog held before."""
     catalog = TableStore(spark, catalog_dir)
     empty = {table: Change(empty_table(spark, table)) for table in CATALOG_TABLES}
-    catalog.commit(empty, highest_file_id=0, highest_row_id=0, run_is_open=False)
+    catalog.commit(empty, highest_file_id=0, highest_row_id=0, open_run=None)
     return catalog
 
 
@@ -61,30 +61,37 @@ def harvest_catalog(
     """
     catalog = writable_catalog(spark, data_dir, catalog_dir)
     file_scans, records = read_inputs(spark, data_dir)
-    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records)
+    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records, Run(pattern))
     return catalog_contents(catalog)
 
 
-def resume_harvest(
-    spark: SparkSession, data_dir: str, catalog_dir: str, pattern: str = REPORT_PATTERN
-) -> DataFrame:
+def resume_harvest(spark: SparkSession, data_dir: str, catalog_dir: str) -> DataFrame:
     """Finish a harvest that stopped midway, and list the catalog's contents.
 
-    The catalog itself says which files are left. If no run is open, nothing changes.
+    The catalog itself says which files are left, and the pattern and kind of the harvest. If no run is
+    open, nothing changes. A folder harvest has no stored scans, and is finished by running it again.
     """
     catalog = TableStore(spark, catalog_dir)
-    file_scans, records = read_inputs(spark, data_dir)
-    resume(catalog, describe_scans(file_scans, pattern), records)
+    if run := open_run(catalog):
+        if run.kind == "folder":
+            raise ValueError("The stopped harvest read a folder; run it again to finish it")
+        file_scans, records = read_inputs(spark, data_dir)
+        resume(catalog, _scans_of(run, file_scans), records)
     return catalog_contents(catalog)
 
 
+def _scans_of(run: Run, file_scans: DataFrame) -> DataFrame:
+    scans = describe_scans(file_scans, run.pattern)
+    return last_per_key(scans.where(is_registrable()), ["file_path"], SCAN_ORDER) if run.kind == "last" else scans
+
+
 def harvest_first_load(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, pattern: str = REPORT_PATTERN
 ) -> DataFrame:
     """Set up an empty catalog, fill it from all scans, and count the rows and files per table."""
     catalog = create_catalog(spark, catalog_dir or new_folder(spark, "catalog"))
     file_scans, records = read_inputs(spark, data_dir)
-    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records)
+    harvest(catalog, checkpoint(describe_scans(file_scans, pattern)), records, Run(pattern))
     return table_counts(catalog)
 
 
@@ -98,12 +105,13 @@ def harvest_changed_files(
     """
     catalog = writable_catalog(spark, data_dir, catalog_dir)
     file_scans, records = read_inputs(spark, data_dir)
-    latest = last_per_key(describe_scans(file_scans, pattern).where(is_registrable()), ["file_path"], SCAN_ORDER)
+    run = Run(pattern, kind="last")
+    latest = _scans_of(run, file_scans)
     action = F.expr("CASE change WHEN 'unchanged' THEN 'skipped' WHEN 'new' THEN 'inserted' ELSE 'updated' END")
     compared = compare_with_registry(latest, catalog.read(FILES), "left")
     planned = checkpoint(compared.select(*latest.columns, action.alias("action")))
     is_skipped = F.col("action") == "skipped"
-    harvest(catalog, planned.where(~is_skipped), records, skipped=planned.where(is_skipped).count())
+    harvest(catalog, planned.where(~is_skipped), records, run._replace(skipped=planned.where(is_skipped).count()))
     return (
         planned.select("file_path", "action")
         .join(catalog_contents(catalog), "file_path")

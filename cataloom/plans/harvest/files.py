@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.functions.text import name_matches
+from cataloom.functions.text import path_matches
 from cataloom.operators.counts import rows_per_file
 from cataloom.operators.extraction import extract_contents, extract_files
+from cataloom.operators.groups import broadcast_if_few, lookup
 from cataloom.operators.ids import new_id
-from cataloom.operators.scans import parser_status
+from cataloom.operators.scans import each_obstacle, parser_status
 from cataloom.plans.harvest.catalog import writable_catalog
-from cataloom.plans.harvest.run import harvest
-from cataloom.session import scratch_folder
+from cataloom.plans.harvest.run import Run, harvest
+from cataloom.session import checkpoint, scratch_folder
 from cataloom.sources.extractors import Extractor, read_package
-from cataloom.sources.folders import absolute_path, list_files, spread_paths
-from cataloom.sources.parquet import deliver, read_table, write_table
+from cataloom.sources.folders import absolute_path, search_folders, spread_paths
+from cataloom.sources.parquet import deliver, literal_rows, read_table, write_table
 from cataloom.sources.reports import report_extractor
-from cataloom.sources.store import TableStore
-from cataloom.tables import COLUMNS, FILES, MEASURES, PACKAGE_PATTERN, REPORT_PATTERN, SCANS, SUCCESS, TABLES
+from cataloom.sources.store import Change, TableStore
+from cataloom.tables import COLUMNS, FILES, LEFT_OUT, MEASURES, PACKAGE_PATTERN, REPORT_PATTERN, SCANS, SUCCESS, TABLES
 
 _COUNTED = {"table_rows": TABLES, "column_rows": COLUMNS, "measure_rows": MEASURES}
 
@@ -36,9 +37,18 @@ def harvest_folder(
     A missing folder is an error; a folder without a match changes nothing. With `skip_unchanged`, a
     file whose bytes are already loaded is only hashed. Returns every file of the catalog with its
     status and its numbers of tables, columns and measures.
+
+    The pattern is matched to the path below the root. The catalog's table `left_out` names the files that
+    the registry can't hold and the folders that couldn't be listed, as of each root's last harvest.
     """
-    catalog = writable_catalog(spark, None, catalog_dir)
-    files = list_files(spark, [absolute_path(spark, root)]).where(name_matches("file_path", pattern))
+    catalog, root = writable_catalog(spark, None, catalog_dir), absolute_path(spark, root)
+    files, forbidden = search_folders(spark, [root])
+    below_root = F.nullif(F.substr("file_path", F.lit(len(root) + 2)), F.lit(""))
+    files = files.where(path_matches(F.coalesce(below_root, "file_path"), pattern))
+    if not files.union(forbidden).isEmpty():
+        unfit = files.withColumn("is_readable", F.lit(True)).select("root", "file_path", each_obstacle())
+        left_out = unfit.union(forbidden.selectExpr("root", "file_path", "'folder_not_listed'"))
+        catalog.commit({LEFT_OUT: Change(left_out, keys=literal_rows(spark, root=[root]))})
     if skip_unchanged:
         loaded = catalog.read(FILES).where(F.col("status") == SUCCESS)
         files = files.join(loaded.selectExpr("file_path", "file_hash AS loaded_hash"), "file_path", "left")
@@ -49,7 +59,7 @@ def harvest_folder(
         scans = extracted.where("extract_name IS NULL").selectExpr("scan_id", "scan.*", "true AS is_readable")
         records = extracted.where("extract_name IS NOT NULL").drop("scan")
         skipped = scans.where("is_skipped").count() if skip_unchanged else 0
-        harvest(catalog, scans.where("NOT is_skipped"), records, skipped)
+        harvest(catalog, scans.where("NOT is_skipped"), records, Run(pattern, "folder", skipped))
     return _file_summaries(catalog)
 
 
@@ -97,11 +107,19 @@ def extract_model_packages(
     A scan without records gives one row with its status. The table that is written also keeps the
     `error_text` of each scan that failed.
     """
-    packages = read_table(spark, data_dir, SCANS).where(name_matches("file_path", pattern))
-    extracted = extract_contents(packages.dropDuplicates(["scan_id"]), extractor)
+    packages = read_table(spark, data_dir, SCANS).where(path_matches("file_path", pattern))
+    extracted = extract_contents(_first_deliveries(packages), extractor)
     rows = (
         extracted.where("scan IS NULL OR scan.records = 0")
         .select("scan_id", "extract_name", "ordinal", "scan.error_kind", "cells", "scan.error_text")
         .select("scan_id", "extract_name", "ordinal", parser_status().alias("status"), "cells", "error_text")
     )
     return deliver(rows, "package_records", output_dir).drop("error_text")
+
+
+def _first_deliveries(scans: DataFrame) -> DataFrame:
+    """Each scan once. Repeats are told apart by where they lie in the table, so that no file's bytes are shuffled."""
+    placed = scans.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    deliveries = placed.groupBy("scan_id").agg(F.min("place").alias("chosen"), F.count("*").alias("deliveries"))
+    repeated = broadcast_if_few(checkpoint(deliveries.where("deliveries > 1").drop("deliveries")))
+    return lookup(placed, repeated, ["scan_id"]).where("chosen IS NULL OR place = chosen")

@@ -18,6 +18,7 @@ from cataloom.plans.harvest.catalog import table_counts, writable_catalog
 from cataloom.session import checkpoint, scratch_folder
 from cataloom.sources.parquet import deliver, read_inputs, read_table, write_table
 from cataloom.sources.store import Change, open_catalog
+from cataloom.streaming.harvest import STREAM_TABLES
 from cataloom.tables import (
     CATALOG_TABLES,
     COLUMNS,
@@ -94,14 +95,25 @@ def purge_files_cascade(
 def compact_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Rewrite each table that has increments as one plain Parquet folder, and count the rows per table.
 
-    Readers merge increments with a join, so this pays off between a large harvest and many reports.
+    Readers merge increments with a join, so this pays off between a large harvest and many reports. It also
+    folds the batches that a streaming harvest has landed; stop the stream for that.
     """
     catalog = open_catalog(spark, catalog_dir)
-    if layered := [table for table in CATALOG_TABLES if len(catalog.folders(table)) > 1]:
+    if layered := [table for table in (*CATALOG_TABLES, *STREAM_TABLES) if len(catalog.folders(table)) > 1]:
         catalog.commit({table: Change(catalog.read(table)) for table in layered})
     return table_counts(catalog)
 
 
+def catalog_storage(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every folder that the commits to a catalog or a stream's state have left, with its table and its bytes.
+
+    One that `is_superseded` is needed neither by the current tables nor to resume a stopped run, and may
+    be removed once no job reads an older version. This job only lists them: no job removes what another wrote.
+    """
+    folders = [(*folder, not is_current) for *folder, is_current in open_catalog(spark, catalog_dir).stored_folders()]
+    return spark.createDataFrame(folders, "table_name string, path string, bytes bigint, is_superseded boolean")
+
+
 def check_catalog_integrity(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per child table, the files that the registry lacks or that hold a row more than once.
 

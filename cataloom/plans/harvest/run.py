@@ -12,14 +12,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.operators.children import child_rows, plan_loads, stamped_records, stamped_scans, without_floods
+from cataloom.operators.children import (
+    child_rows,
+    measure_blocks,
+    oversized_dumps,
+    plan_loads,
+    stamped_records,
+    stamped_scans,
+    without_floods,
+)
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.registry import final_entries, pending_entries, with_file_ids
-from cataloom.operators.scans import id_span, judge_scans
+from cataloom.operators.scans import id_span, is_registrable, judge_scans
 from cataloom.session import checkpoint, in_parallel, scratch_folder
 from cataloom.sources.parquet import write_table
 from cataloom.sources.store import Change, TableStore
@@ -30,50 +39,75 @@ log = logging.getLogger(__name__)
 _SUMMARY = "Harvest finished: success=%(success)d errors=%(errors)d skipped=%(skipped)d total=%(total)d"
 
 
-def harvest(catalog: TableStore, scans: DataFrame, records: DataFrame, skipped: int = 0) -> None:
-    """Apply stored or checkpointed scans to the catalog. Without scans nothing is written.
+class Run(NamedTuple):
+    """What a harvest set out to do. It is committed with the Pending marks, so that a restart can do the same.
 
-    `skipped` is the number of unchanged files that the caller left out, for the run's summary.
+    `kind` says which scans count: all of a path, only its last, or those made by opening a folder's files.
+    `skipped` is the number of unchanged files that were left out, for the run's summary.
     """
+
+    pattern: str
+    kind: Literal["all", "last", "folder"] = "all"
+    skipped: int = 0
+
+
+def harvest(catalog: TableStore, scans: DataFrame, records: DataFrame, run: Run) -> None:
+    """Apply stored or checkpointed scans to the catalog. Without scans nothing is written."""
     if scans.isEmpty():
-        log.info(_SUMMARY, {"success": 0, "errors": 0, "skipped": skipped, "total": skipped})
+        log.info(_SUMMARY, {"success": 0, "errors": 0, "skipped": run.skipped, "total": run.skipped})
         return
     records = records.where(id_span(scans))
-    _, outcomes = in_parallel(
-        catalog.spark, lambda: register(catalog, scans), lambda: checkpoint(judge_scans(scans, records))
-    )
-    _finish(catalog, outcomes, scans, records, skipped)
+    _, judged = in_parallel(catalog.spark, lambda: register(catalog, scans, run), lambda: judge(scans, records))
+    _finish(catalog, scans, records, *judged)
 
 
-def register(catalog: TableStore, scans: DataFrame) -> None:
+def register(catalog: TableStore, scans: DataFrame, run: Run) -> None:
     """Open a run: mark every scanned file as Pending. No child row changes."""
     ids = highest_ids(catalog)
     entries = pending_entries(scans)
     registered = with_file_ids(entries, catalog.read(FILES), ids["highest_file_id"])
-    catalog.commit({FILES: Change(registered, keys=entries)}, run_is_open=True, **ids)
+    catalog.commit({FILES: Change(registered, keys=entries)}, open_run=run._asdict(), **ids)
+
+
+def open_run(catalog: TableStore) -> Run | None:
+    """The run that has marked its files as Pending and not yet loaded them."""
+    stored = catalog.mark("open_run")
+    return stored and Run(**stored)
 
 
 def resume(catalog: TableStore, scans: DataFrame, records: DataFrame) -> None:
-    """Finish a run that stopped: load the files that it left Pending, and no others."""
-    if not catalog.mark("run_is_open"):
-        log.info("No harvest is left to finish")
-        return
-    waiting = catalog.read(FILES).where(F.col("status") == PENDING).select("file_path")
-    scans = checkpoint(lookup(scans, waiting, ["file_path"], "semi"))
+    """Finish the open run, given its scans: load the files that it left Pending, and no others."""
+    waiting = catalog.read(FILES).where(F.col("status") == PENDING).selectExpr("file_path", "true AS waits")
+    scans = checkpoint(lookup(scans, waiting, ["file_path"]).where(F.col("waits") | ~is_registrable()))
     records = records.where(id_span(scans))
-    _finish(catalog, checkpoint(judge_scans(scans, records)), scans, records, skipped=0)
+    _finish(catalog, scans, records, *judge(scans, records))
+
+
+def judge(scans: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scans' outcomes and the records' measured blocks, both stored."""
+
+    def measured() -> tuple[DataFrame, list[DataFrame]]:
+        blocks = measure_blocks(records)
+        return blocks, oversized_dumps(records, blocks)
+
+    outcomes, (blocks, oversized) = in_parallel(
+        scans.sparkSession, lambda: checkpoint(judge_scans(scans, records)), measured
+    )
+    # A frame of that size is so rare that judging twice then is cheaper than always waiting for the sizes.
+    return checkpoint(judge_scans(scans, records, *oversized)) if oversized else outcomes, blocks
 
 
-def _finish(catalog: TableStore, outcomes: DataFrame, scans: DataFrame, records: DataFrame, skipped: int) -> None:
+def _finish(catalog: TableStore, scans: DataFrame, records: DataFrame, outcomes: DataFrame, blocks: DataFrame) -> None:
     """Close a run. Its summary counts every status but Success as an error, and is kept as `last_run`."""
     success, judged = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.count("*")).first()
+    skipped = open_run(catalog).skipped
     summary = {"success": success, "errors": judged - success, "skipped": skipped, "total": judged + skipped}
     entries = (
         final_entries(outcomes)
         .join(catalog.read(FILES).select("file_path", "file_id"), "file_path")
         .withColumn("replaces_rows", F.isnotnull("loaded_scan_id"))
     )
-    load(catalog, entries, scans, records, run_is_open=False, last_run=summary)
+    load(catalog, entries, scans, records, blocks, open_run=None, last_run=summary)
     log.info(_SUMMARY, summary)
 
 
@@ -82,21 +116,22 @@ def load(
     entries: DataFrame,
     scans: DataFrame,
     records: DataFrame,
+    blocks: DataFrame,
     other_changes: Mapping[Table, Change] | None = None,
     **marks: object,
 ) -> None:
     """Commit the registry entries together with the child rows of those that say `replaces_rows`.
 
-    The entries come with their `file_id`. The records to load are staged once, in a folder per
-    frame, so that each child table reads only its own share of them.
+    The entries come with their `file_id`, and `blocks` measure the records. Those to load are staged
+    once, in a folder per frame, so that each child table reads only its own share of them.
     """
     spark, ids = catalog.spark, highest_ids(catalog)
     with scratch_folder(spark, "load") as staging:
         # Spark knows the true size of a table, so it joins a small run without shuffling the catalog.
         planned, deliveries = in_parallel(
             spark,
-            lambda: write_table(plan_loads(entries, scans, records, ids["highest_row_id"]), f"{staging}/entries"),
-            lambda: without_floods(records),
+            lambda: write_table(plan_loads(entries, scans, blocks, ids["highest_row_id"]), f"{staging}/entries"),
+            lambda: without_floods(records, blocks),
         )
         replaced = planned.where("replaces_rows")
         staged, new_ids = in_parallel(

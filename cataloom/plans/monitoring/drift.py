@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.cells import present
 from cataloom.functions.ordinals import distinct_ordinals, ordinal_word
 from cataloom.operators.groups import lookup
-from cataloom.operators.loaders import RECORD_KEY, field_cells
+from cataloom.operators.loaders import RECORD_KEY, field_cells, read_dumps
 from cataloom.operators.ordering import block_of, with_position
 from cataloom.plans.harvest.loads import dump_raw_extracts
 from cataloom.sources.parquet import read_inputs, read_table
@@ -84,15 +84,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_fields(dumps: DataFrame) -> DataFrame:
     """The values in raw dumps whose names the catalog doesn't know, in place of `extract_json`."""
-    kept = [name for name in dumps.columns if name != "extract_json"]
-    # By default a text that is very long, or not JSON, would silently give no rows.
-    strict = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
-    objects = F.from_json("extract_json", "array<map<string,string>>", strict)
-    return (
-        dumps.select(*kept, F.posexplode_outer(objects).alias("position", "members"))
-        .select(*kept, "position", F.explode("members").alias("cell_name", "value"))
-        .where(F.isnotnull("value") & ~_is_known())
-    )
+    cells = read_dumps(dumps).select("*", F.explode("members").alias("cell_name", "value")).drop("members")
+    return cells.where(F.isnotnull("value") & ~_is_known())
 
 
 def recover_unmapped_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

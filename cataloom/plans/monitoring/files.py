@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.functions.text import file_name, path_hash
-from cataloom.operators.groups import with_group_totals
-from cataloom.operators.ordering import with_previous
+from cataloom.functions.text import file_name, path_hash, path_matches
+from cataloom.operators.groups import union_all, with_group_totals
+from cataloom.operators.ordering import with_previous, with_running_total
 from cataloom.operators.registry import compare_with_registry
-from cataloom.operators.scans import SCAN_ORDER, last_scans, readable_scans
+from cataloom.operators.scans import SCAN_ORDER, describe_scans, each_obstacle, judge_scans, last_scans, readable_scans
 from cataloom.session import checkpoint
-from cataloom.sources.parquet import read_table
+from cataloom.sources.parquet import deliver, read_inputs, read_table
 from cataloom.sources.store import open_catalog
-from cataloom.tables import FILES, REPORT_PATTERN, SCANS
+from cataloom.tables import FILES, REPORT_PATTERN, SCANS, SUCCESS, UNREGISTERED
+
+REPORT_ROOT = "/reports/"
+PATTERNS = ("*.pbix", "**/*.pbix", "Monthly/*.pbix", "finance/**/*.pbix", "team-?00/*/*.zip", "202[45]/[!A-M]*")
 
 
 def _last_seen(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
@@ -72,25 +77,81 @@ def duplicate_files(
     return with_group_totals(current, ["file_hash"], copies, first_path).where("copies > 1")
 
 
-def redundant_scans(spark: SparkSession, data_dir: str, pattern: str = REPORT_PATTERN) -> DataFrame:
-    """The files that were parsed again with unchanged bytes, and the parser time that skipping them would save.
+def redundant_scans(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, pattern: str = REPORT_PATTERN
+) -> DataFrame:
+    """The scans that an incremental harvest would have skipped, per file, and the parser time that they took.
 
-    Only scans on which the parser gave a model count: trying again after a failure is no waste.
+    Starting from the registry, a scan is redundant if the file's bytes have loaded successfully and
+    not changed since. Trying again after any kind of failure is no waste, nor is a return to older bytes.
     """
-    parsed = (
-        readable_scans(read_table(spark, data_dir, SCANS), pattern)
-        .where("finished_at IS NOT NULL AND error_kind IS NULL")
-        .withColumn("micros", F.expr("greatest(timestampdiff(MICROSECOND, started_at, finished_at), 0)"))
-        .select("file_path", *SCAN_ORDER, "file_hash", "micros")
-        .distinct()
-    )
+    file_scans, records = read_inputs(spark, data_dir)
+    scans = judge_scans(describe_scans(file_scans, pattern), records).where(F.col("status") != UNREGISTERED)
+    state, order = ["file_path", "file_hash", "status"], F.struct(*SCAN_ORDER)
+    micros = "greatest(timestampdiff(MICROSECOND, started_at, finished_at), 0) AS micros"
+    # A registry row has no scan time, which puts it before all scans of its path.
+    stored = open_catalog(spark, catalog_dir or data_dir).read(FILES).select(*state)
+    history = checkpoint(union_all([scans.selectExpr(*state, *SCAN_ORDER, micros), stored]))
+    compared = with_previous(history, ["file_path"], SCAN_ORDER, "previous_hash", "file_hash")
+    edited = F.expr("int(NOT file_hash <=> previous_hash)")
+    editions = with_running_total(compared, ["file_path"], SCAN_ORDER, "edition", edited)
+    loaded = F.min(F.when(F.col("status") == SUCCESS, order)).alias("loaded")
     return (
-        with_previous(parsed, ["file_path"], SCAN_ORDER, "previous_hash", "file_hash")
+        with_group_totals(editions, ["file_path", "edition"], loaded)
+        .withColumn("is_redundant", order > F.col("loaded"))
         .groupBy("file_path")
         .agg(
-            F.count("*").alias("parsed_scans"),
-            F.expr("count_if(file_hash = previous_hash) AS redundant_scans"),
-            F.expr("sum(micros) FILTER (WHERE file_hash = previous_hash) / 1e6 AS wasted_seconds"),
+            F.count("scan_id").alias("parsed_scans"),
+            F.count_if("is_redundant").alias("redundant_scans"),
+            F.expr("sum(micros) FILTER (WHERE is_redundant) / 1e6 AS wasted_seconds"),
         )
         .where("redundant_scans > 0")
     )
+
+
+def find_files_by_pattern(
+    spark: SparkSession, data_dir: str, root: str = REPORT_ROOT, patterns: Sequence[str] = PATTERNS
+) -> DataFrame:
+    """Try out patterns: the scanned paths below `root` that a folder harvest would select with each.
+
+    A pattern may name folders as well as files, and may begin in the root or in any folder below it.
+    """
+    root = root.rstrip("/") + "/"
+    paths = read_table(spark, data_dir, SCANS).select("file_path").where(F.col("file_path").startswith(root))
+    matched = (F.when(path_matches("relative_path", pattern), pattern) for pattern in dict.fromkeys(patterns))
+    return (
+        paths.distinct()
+        .withColumn("relative_path", F.substr("file_path", F.lit(len(root) + 1)))
+        .select(F.explode(F.array_compact(F.array(*matched))).alias("pattern"), "file_path", "relative_path")
+    )
+
+
+def unregistered_files(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    output_dir: str | None = None,
+    pattern: str = REPORT_PATTERN,
+) -> DataFrame:
+    """Write the table of files that a harvest can't register, so that none is lost unseen.
+
+    `reason` is unreadable, path_too_long or name_too_long. It `is_open` if it applies to the path's last
+    scan, and the file `is_stored` if the registry knows it from earlier.
+    """
+    scans = describe_scans(read_table(spark, data_dir, SCANS), pattern)
+    scans, last = checkpoint(scans.select("file_path", *SCAN_ORDER, "is_readable")), F.max(F.struct(*SCAN_ORDER))
+    stored = open_catalog(spark, catalog_dir or data_dir).read(FILES).select("file_path", "file_id")
+    found = (
+        scans.select("file_path", *SCAN_ORDER, each_obstacle())
+        .distinct()
+        .groupBy("file_path", "reason")
+        .agg(F.count("*").alias("scans"), F.min("started_at").alias("first_at"), last.alias("last"))
+        .join(scans.groupBy("file_path").agg(last.alias("last_of_all")), "file_path")
+        .join(stored, "file_path", "left")
+        .selectExpr(
+            *("file_path", "reason", "scans", "first_at", "last.started_at AS last_at"),
+            "last = last_of_all AS is_open",
+            "file_id IS NOT NULL AS is_stored",
+        )
+    )
+    return deliver(found, "unregistered_files", output_dir)

@@ -25,6 +25,11 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names directly in a folder; none if it is missing."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def size(self, path: str) -> int:
         """The bytes of all files at or below `path`."""
         return self._fs.getContentSummary(self._path(path)).getLength()

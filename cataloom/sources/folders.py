@@ -89,16 +89,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """The `root`, `file_path` and `file_size_bytes` of every file at or below the absolute roots.
+    """The `root`, `file_path` and `file_size_bytes` of every file at or below the absolute roots."""
+    return search_folders(spark, roots)[0]
 
-    A subfolder that may not be read is reported in the log and doesn't stop the search.
-    """
+
+def search_folders(spark: SparkSession, roots: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files of `list_files`, and the subfolders that may not be read. These don't stop the search."""
     folders = literal_rows(spark, root=roots, file_path=roots)
     schema = "root string, file_path string, file_size_bytes bigint, kind string"
     found = []
     while True:
         entries = checkpoint(map_rows(folders, _visit, schema))
-        found.append(entries.where("kind = 'file'").drop("kind"))
+        found.append(entries)
         unvisited, forbidden, example = entries.selectExpr(
             "count_if(kind = 'folder')",
             "count_if(kind = 'forbidden')",
@@ -107,7 +109,7 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
         if forbidden:
             log.warning("%d folder(s) may not be read, such as %s", forbidden, example)
         if not unvisited:
-            return union_all(found)
+            return tuple(union_all(found).where(f"kind = '{kind}'").drop("kind") for kind in ("file", "forbidden"))
         folders = spread_paths(entries.where("kind = 'folder'").select("root", "file_path"))
 
 

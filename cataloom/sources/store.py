@@ -2,18 +2,20 @@
 
 Parquet has no transactions, so a commit writes new folders and then names them in one small
 manifest, `commits/<version>.json`. Readers follow the newest manifest and never see the folders
-of a run that died. Nothing is overwritten or deleted.
+of a run that died. Nothing is overwritten, and a writer removes only folders of its own.
 
 Small tables are rewritten whole. A large one keeps its base and gets an increment, holding the new
 rows and the keys that they replace, so a harvest costs what it changes and not what the catalog
 holds. A folder is rewritten only once those after it outweigh it, which keeps their number logarithmic.
+A table without a key is a log: an append adds a folder, and touches no earlier row.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +28,7 @@ from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import empty_table, has_table, read_table, table_path
 from cataloom.tables import EXPORTED_TABLES, Table
 
-REWRITE_BELOW_BYTES = 256 * 1024 * 1024
+REWRITE_BELOW_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._written: dict[tuple[Table, str], int] = {}
         self.version = self._newest_version()
         if self.version:
             self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
@@ -82,11 +85,35 @@ class TableStore:
         }
         self._files.create_text(self._manifest_path(version), json.dumps(manifest, indent=1))
         self.version, self._manifest = version, manifest
+        own = [*self._written, *((table, folder) for table in changes)]
+        self._written |= {(table, part): version for table, part in own if part in self.folders(table)}
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this very object wrote, and that none of the newest versions names any more."""
+        for (table, folder), last_named in list(self._written.items()):
+            if last_named <= self.version - max(keep_versions, 1):
+                for kind in (table, _replaced_keys(table)) if table.key else (table,):
+                    self._files.remove(self._path(kind, folder))
+                del self._written[table, folder]
+
+    def stored_folders(self) -> Iterator[tuple[str, str, int, bool]]:
+        """The table's name, the path and the bytes of each folder that a commit has left, and whether it is current.
+
+        Those of a commit that may still be under way count as current.
+        """
+        for folder in self._files.names_in(f"{self.root}/data"):
+            for name in self._files.names_in(f"{self.root}/data/{folder}"):
+                if ours := re.fullmatch(r"(\d{8,})-[0-9a-f]{8}/(\w+?)(?:_replaced)?\.parquet", f"{folder}/{name}"):
+                    is_named = f"data/{folder}" in self._manifest["tables"].get(ours[2], ())
+                    path = f"{self.root}/data/{ours[0]}"
+                    yield ours[2], path, self._files.size(path), is_named or int(ours[1]) > self.version
 
     def _write(self, folder: str, table: Table, change: Change) -> list[str]:
         """Write one table's change and return the folders that the table then consists of."""
         rows, kept = change.rows.select(*table.columns), []
-        if change.keys is not None:
+        if change.keys is not None and table.key is None:
+            kept = self.folders(table)
+        elif change.keys is not None:
             keys = change.keys.select(table.key)
             kept, folded = self._split_folders(table)
             earlier = self._merged(table, folded) if kept else self.read(table)
@@ -111,6 +138,8 @@ class TableStore:
         """The rows in the folders whose key no later folder replaces."""
         if len(folders) < 2:
             return self._stored(table, folders[0]) if folders else empty_table(self.spark, table)
+        if table.key is None:
+            return self.spark.read.schema(table.schema).parquet(*(self._path(table, folder) for folder in folders))
 
         def stacked(kind: Table, start: int) -> DataFrame:
             numbered = enumerate(folders[start:], start)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.operators.children import measure_blocks
 from cataloom.operators.counts import with_child_rows
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.registry import final_entries, with_file_ids
-from cataloom.operators.scans import describe_scans, id_span, judge_scans
-from cataloom.plans.harvest.run import load
+from cataloom.operators.scans import describe_scans, id_span
+from cataloom.plans.harvest.run import judge, load
 from cataloom.session import checkpoint, new_folder, scratch_folder
 from cataloom.sources.parquet import write_table
 from cataloom.sources.store import Change, TableStore
@@ -30,12 +31,12 @@ LANDED_SCANS = Table(
         Field("is_readable", "boolean"),
         Field("batch", "bigint"),
     ),
-    key="scan_id",
+    key=None,
 )
 
 LANDED_RECORDS = plain_table(
     "landed_records",
-    "scan_id",
+    None,
     scan_id="bigint",
     extract_name="string",
     ordinal="int",
@@ -57,6 +58,8 @@ OUTCOMES = plain_table(
     explanation="string",
 )
 
+STREAM_TABLES = (LANDED_SCANS, LANDED_RECORDS, OUTCOMES)
+
 
 def stream_harvest(
     spark: SparkSession,
@@ -77,7 +80,7 @@ def stream_harvest(
 
     def apply(batch: DataFrame, number: int) -> None:
         if catalog.mark("landed_batch", -1) < number:
-            rows = batch.withColumn("batch", F.lit(number).cast("bigint"))
+            rows = checkpoint(batch.withColumn("batch", F.lit(number).cast("bigint")))
             landed = {LANDED_SCANS: rows.where("is_scan"), LANDED_RECORDS: rows.where("NOT is_scan")}
             catalog.commit({table: Change.append(new) for table, new in landed.items()}, landed_batch=number)
         if catalog.mark("loaded_batch", -1) < number:
@@ -93,15 +96,19 @@ def stream_harvest(
 def _load_batch(catalog: TableStore, number: int) -> None:
     scans, records = catalog.read(LANDED_SCANS), catalog.read(LANDED_RECORDS)
     is_first = number == 0
-    judged = checkpoint(judge_scans(scans, records)) if is_first else _judge_touched(scans, records, number)
+    judged, blocks = judge(scans, records) if is_first else _judge_touched(scans, records, number)
     entries = checkpoint(with_file_ids(_revised_entries(catalog.read(OUTCOMES), judged), catalog.read(FILES)))
     needed = id_span(entries.where("replaces_rows"), "loaded_scan_id")
     outcomes = {OUTCOMES: Change(judged, keys=judged)}
-    load(catalog, entries, scans.where(needed), records.where(needed), outcomes, loaded_batch=number)
+    if not is_first:
+        # A late record can fail a scan and so bring back an earlier one, which this batch hasn't measured.
+        revived = entries.where("replaces_rows AND has_grown IS NULL")
+        blocks = blocks.unionByName(measure_blocks(records.where(id_span(revived, "loaded_scan_id"))))
+    load(catalog, entries, scans.where(needed), records.where(needed), blocks, outcomes, loaded_batch=number)
 
 
-def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> DataFrame:
-    """The outcomes of the scans to which a batch added anything, from all that has arrived for them."""
+def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """`judge` the scans to which a batch added anything, from all that has arrived for them."""
     is_new = F.col("batch") == number
     arrived = union_all(rows.where(is_new).select("scan_id") for rows in (scans, records))
     with scratch_folder(scans.sparkSession, "touched") as folder:
@@ -112,7 +119,7 @@ def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> DataFra
         def completed(rows: DataFrame) -> DataFrame:
             return rows.where(is_new).unionByName(lookup(rows.where(may_belong), touched, ["scan_id"], "semi"))
 
-        return checkpoint(judge_scans(completed(scans), completed(records)))
+        return judge(completed(scans), completed(records))
 
 
 def _revised_entries(earlier: DataFrame, judged: DataFrame) -> DataFrame:

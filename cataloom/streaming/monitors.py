@@ -53,7 +53,7 @@ MATCHES = plain_table(
 )
 
 SIGHTINGS = plain_table(
-    "sightings", "file_path", scan_id="bigint", file_path="string", started_at="timestamp_ntz", file_hash="string"
+    "sightings", None, scan_id="bigint", file_path="string", started_at="timestamp_ntz", file_hash="string"
 )
 
 CONTENT_CHANGES = plain_table(

@@ -24,6 +24,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A running stream keeps its superseded folders for this many commits, so that readers can finish.
+KEPT_VERSIONS = 120
+
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """Follow the files of a table as they appear, with its declared schema."""
@@ -47,6 +50,11 @@ def keep_current(store: TableStore, updates: DataFrame, apply: Callable[[DataFra
 
     After a stop Spark delivers the last batch again, so `apply` must be safe to repeat.
     """
+
+    def apply_and_expire(batch: DataFrame, number: int) -> None:
+        apply(batch, number)
+        store.expire(KEPT_VERSIONS)
+
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress")
     paced = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    paced.foreachBatch(apply).start().awaitTermination()
+    paced.foreachBatch(apply_and_expire).start().awaitTermination()

@@ -39,11 +39,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a fixed schema. Stored rows are replaced by `key`; `frame` feeds it."""
+    """A table with a fixed schema. Stored rows are replaced by `key`, if it has one; `frame` feeds it."""
 
     name: str
     fields: tuple[Field, ...]
-    key: str = "file_id"
+    key: str | None = "file_id"
     frame: str | None = None
 
     @property
@@ -76,7 +76,7 @@ class Feed:
     field: Field
 
 
-def plain_table(name: str, key: str, /, **types: str) -> Table:
+def plain_table(name: str, key: str | None, /, **types: str) -> Table:
     """A table without constraints, from its column names and types."""
     return Table(name, tuple(Field(column, kind) for column, kind in types.items()), key)
 
@@ -236,6 +236,9 @@ RAW_EXTRACTS = _child(
     Field("extract_json"),
 )
 
+# What a folder harvest of `root` couldn't register or list, and why. It is kept beside the eleven tables.
+LEFT_OUT = plain_table("left_out", "root", root="string", file_path="string", reason="string")
+
 FRAME_TABLES = (COLUMNS, MEASURES, CALC_TABLES, QUERIES, PARAMETERS, RELATIONSHIPS, STATISTICS, METADATA)
 TYPED_TABLES = (TABLES, *FRAME_TABLES)
 CHILD_TABLES = (*TYPED_TABLES, RAW_EXTRACTS)

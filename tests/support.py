@@ -83,3 +83,16 @@ def assert_matches_sql(rows: DataFrame, statement: str, folder: str) -> None:
     columns, expected = run_sql(f"FROM ${statement}", folder)
     assert rows.columns == columns
     assert bag(rows) == bag(expected)
+
+
+def executed_plans(spark, action) -> list[str]:
+    """The physical plan of every query that `action` runs."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    before = history.executionsList().last().executionId() if history.executionsCount() else -1
+    action()
+    bus.waitUntilEmpty()
+    runs, plans = history.executionsList().reverseIterator(), []
+    while runs.hasNext() and (run := runs.next()).executionId() > before:
+        plans.append(run.physicalPlanDescription())
+    return plans

@@ -1,4 +1,5 @@
 import hashlib
+from pathlib import PurePosixPath
 from types import SimpleNamespace
 
 import pandas as pd
@@ -6,10 +7,11 @@ import pytest
 
 from cataloom import jobs
 from cataloom.operators.extraction import extract_files
+from cataloom.plans.monitoring.files import PATTERNS
 from cataloom.sources import folders
 from cataloom.sources.extractors import Extract, from_parsed_model, read_package
 from cataloom.sources.store import TableStore
-from cataloom.tables import COLUMNS, FILES, METADATA, PARAMETERS, TABLES
+from cataloom.tables import COLUMNS, FILES, LEFT_OUT, METADATA, PARAMETERS, TABLES
 from tests.packages import package, unpack
 from tests.support import bag, run_sql, scan, write_tables
 
@@ -169,3 +171,37 @@ def test_a_forbidden_subfolder_is_reported_and_the_rest_is_listed(spark, tmp_pat
     root = lay_out(tmp_path, {"locked/a": b"", "open/b": b""})
     assert bag(folders.list_files(spark, [root])) == bag([(root, f"{root}/open/b", 0)])
     assert f"1 folder(s) may not be read, such as {root}/locked" in caplog.text
+
+    deep = "/".join(["d" * 250] * 4) + "/far.zip"
+    lay_out(tmp_path, {deep: package(), "open/near.zip": package()})
+    catalog_dir = f"{root}-catalog"
+    assert bag(jobs.harvest_folder(spark, root, catalog_dir).select("file_name")) == bag([("near.zip",)])
+    assert bag(TableStore(spark, catalog_dir).read(LEFT_OUT)) == bag(
+        [(root, f"{root}/locked", "folder_not_listed"), (root, f"{root}/{deep}", "path_too_long")]
+    )
+
+
+def test_a_folder_harvest_matches_folders_below_its_root_only(spark, tmp_path):
+    names = ["top.zip", "Finance/a.zip", "x/Finance/b.zip", "Finance/old/c.zip"]
+    root = lay_out(tmp_path / "Finance", dict.fromkeys(names, package()))
+    found = jobs.harvest_folder(spark, root, pattern="Finance/*.zip").select("file_name")
+    assert bag(found) == bag([("a.zip",), ("b.zip",)])
+
+
+def test_patterns_select_what_pathlib_does(spark, sample_dir, tmp_path):
+    odd = [
+        "a.pbix", ".pbix", "finance/a.pbix", "x/finance/y/z/_b.pbix", "xfinance/a.pbix", "2024/Z", "2024/A", "2024/Z/y"
+    ]
+    odd += ["team-📈00/q/p.zip", "a+b(1).x", "[", "]", "-", "line\nbreak.pbix", "^", "&"]
+    paths = [path for (path,) in run_sql("SELECT file_path FROM file_scans", sample_dir)[1]]
+    paths += [f"/reports/{path}" for path in odd] + ["/reports2/a.pbix"]
+    patterns = [*PATTERNS, "a+b(?).x", "[", "[]-]", "[!]^]", "[&&^]", "[z-a]", "**/x/**/z/*"]
+    folder = write_tables(tmp_path, file_scans=[scan(number, path) for number, path in enumerate(paths)])
+    relative = {path: path.removeprefix("/reports/") for path in paths if path.startswith("/reports/")}
+    assert bag(jobs.find_files_by_pattern(spark, folder, patterns=patterns)) == bag(
+        [
+            (pattern, *pair)
+            for pair in relative.items()
+            for pattern in patterns if PurePosixPath(pair[1]).full_match(f"**/{pattern}")
+        ]
+    )

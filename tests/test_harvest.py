@@ -177,28 +177,49 @@ def test_row_ids_follow_the_order_of_the_records(spark, tmp_path):
     assert all(0 < row.column_id <= run.highest_ids(catalog)["highest_row_id"] for row in rows)
 
 
-def test_frames_too_large_for_one_text_are_dumped_in_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ordering, "BLOCK_ROWS", 20)
-    monkeypatch.setattr(children, "MAX_RECORDS_DUMPED_WHOLE", 60)
-    frames = [(1, "schema", 50), (1, "statistics", 41), (2, "schema", 50)]
-    records = [record(n, frame, at, Table="T", Column=str(at)) for n, frame, size in frames for at in range(size)]
-    folder = write_tables(tmp_path, file_scans=[scan(1, "/huge.pbix"), scan(2, "/usual.pbix")], extract_records=records)
-    jobs.harvest_catalog(spark, folder, folder)
-    catalog = TableStore(spark, folder)
-    dumps = catalog.read(RAW_EXTRACTS).join(catalog.read(FILES), "file_id")
-    parts = dumps.orderBy("file_path", "extract_name", "raw_extract_id").collect()
-    assert len({part.raw_extract_id for part in parts}) == len(parts) == 3 + 3 + 1
-    dumped = [int(cells["Column"]) for part in parts for cells in json.loads(part.extract_json)]
-    assert dumped == [at for _, _, size in frames for at in range(size)]
+@pytest.mark.parametrize("job", [jobs.harvest_catalog, jobs.stream_harvest])
+def test_a_frame_too_large_for_one_row_fails_its_scan_alone(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(children, "MAX_DUMP_BYTES", 1000)
+    sizes = {1: 1, 2: 20, 3: 10}
+    records = [record(n, "schema", at, Table="T", Column=str(at)) for n, size in sizes.items() for at in range(size)]
+    scans = [scan(1, "/huge.pbix"), scan(2, "/huge.pbix"), scan(3, "/repeated.pbix")]
+    job(spark, write_tables(tmp_path, file_scans=scans, extract_records=records * 5), str(tmp_path / "catalog"))
+    contents = catalog_contents(TableStore(spark, str(tmp_path / "catalog")))
+    message = "1 value(s) refused, first catalog_raw_extracts.extract_json of row 1: too_long"
+    assert bag(contents.select("file_path", "status", "error_message", "child_rows")) == bag(
+        [("/huge.pbix", "Error", message, 1), ("/repeated.pbix", "Success", None, 10)]
+    )
 
 
-def test_a_flood_of_repeats_loads_each_record_once(spark, tmp_path, monkeypatch):
+def test_a_flood_of_repeats_loads_each_record_once_and_dumps_each_frame_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 2)
     monkeypatch.setattr(children, "MAX_ROWS_PER_BLOCK", 50)
-    records = [record(n, "schema", at, Table="T", Column=str(at)) for n in (1, 2) for at in (0, 1)]
+    records = [record(n, "schema", at, Table="T", Column=str(at)) for n in (1, 2) for at in range(5 * n)]
     scans = [scan(1, "/flooded.pbix", table_names=["T"])] * 60 + [scan(2, "/calm.pbix")]
-    folder = write_tables(tmp_path, file_scans=scans, extract_records=records + records[:1] * 60)
-    contents = jobs.harvest_catalog(spark, folder).select("file_path", "child_rows")
-    assert bag(contents) == bag([("/flooded.pbix", 3), ("/calm.pbix", 2)])
+    folder = write_tables(tmp_path, file_scans=scans, extract_records=records + records[:3] * 60)
+    contents = jobs.harvest_catalog(spark, folder, folder).select("file_path", "child_rows")
+    assert bag(contents) == bag([("/flooded.pbix", 6), ("/calm.pbix", 10)])
+    dumps = TableStore(spark, folder).read(RAW_EXTRACTS).select("extract_name", "extract_json")
+    assert bag(dumps) == bag(jobs.dump_raw_extracts(spark, folder).select(*dumps.columns))
+    assert sorted(len(json.loads(row.extract_json)) for row in dumps.collect()) == [5, 10]
+
+
+@pytest.mark.parametrize("job", [jobs.harvest_catalog, jobs.harvest_changed_files])
+def test_a_restart_needs_neither_the_pattern_nor_the_kind_of_harvest(spark, tmp_path, monkeypatch, job):
+    scans = [scan(1, "/a.pbit"), scan(2, "/a.pbit", error_kind="crash"), scan(3, "/b.pbit"), scan(4, "/other.pbix")]
+    folder = write_tables(
+        tmp_path / "input",
+        catalog_files=[stored_file(1, "/same.pbit", file_hash=hashlib.sha256(b"same").hexdigest())],
+        file_scans=[*scans, scan(5, "/same.pbit", content=b"same"), scan(6, "/locked.pbit", content=None)],
+        extract_records=[record(n, "schema", 0, Table="T", Column="c") for n in (1, 3, 4, 5)],
+    )
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    job(spark, folder, whole, "*.pbit")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(run, "load", lambda *arguments, **marks: 1 / 0)
+        job(spark, folder, stopped, "*.pbit")
+    assert bag(jobs.resume_harvest(spark, folder, stopped)) == bag(catalog_contents(TableStore(spark, whole)))
+    assert TableStore(spark, stopped).mark("last_run") == TableStore(spark, whole).mark("last_run")
 
 
 def test_registry_upsert(spark, data_dir):

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cataloom import jobs
-from cataloom.operators.children import plan_loads, stamped_records
+from cataloom.operators.children import measure_blocks, plan_loads, stamped_records
 from cataloom.sources.parquet import read_inputs
+from tests.support import executed_plans
 
 
 @pytest.fixture
@@ -40,6 +41,24 @@ def test_validation_reads_the_cells_once_and_shuffles_none(spark, sample_dir, pl
 def test_records_are_joined_and_made_distinct_in_one_salted_shuffle(spark, sample_dir, plan_of):
     scans, records = read_inputs(spark, sample_dir)
     entries = scans.select("file_path", F.col("scan_id").alias("loaded_scan_id"), F.hash("file_path").alias("file_id"))
-    stamped = stamped_records(records, plan_loads(entries, scans, records, above=0))
+    stamped = stamped_records(records, plan_loads(entries, scans, measure_blocks(records), above=0))
     [with_cells] = [shuffle for shuffle in plan_of(stamped, "Exchange") if "cells#" in shuffle]
     assert re.search(r"hashpartitioning\(scan_id#\d+L, block#", with_cells)
+
+
+def exchanges_of(spark, action):
+    operators = (text for plan in executed_plans(spark, action) for text in plan.split("\n\n"))
+    return [text for text in operators if re.match(r"\s*\(\d+\) Exchange", text)]
+
+
+def test_packages_are_extracted_where_they_are_read(spark, sample_dir, configure):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    shuffles = exchanges_of(spark, lambda: jobs.extract_model_packages(spark, sample_dir))
+    assert shuffles and not any("content#" in shuffle for shuffle in shuffles)
+
+
+def test_no_shuffle_of_the_measure_history_is_keyed_by_a_formula(spark, sample_dir, configure):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    shuffles = exchanges_of(spark, lambda: jobs.measure_history(spark, sample_dir).collect())
+    with_text = [shuffle.partition("Arguments:")[2] for shuffle in shuffles if re.search(r"\bexpression#", shuffle)]
+    assert with_text and all("ordinal#" in key and "expression#" not in key for key in with_text)

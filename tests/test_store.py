@@ -3,6 +3,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
+from cataloom import jobs
 from cataloom.sources import store
 from cataloom.sources.store import Change, TableStore
 from cataloom.tables import plain_table
@@ -59,3 +60,30 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.commit({LEFT: Change(rows_of(spark, [2], 2))})
     assert bag(TableStore(spark, str(tmp_path)).read(LEFT)) == bag([(1, 1)])
+
+
+def test_an_append_writes_only_its_own_rows(spark, tmp_path):
+    log, tables = plain_table("log", None, key="bigint", value="bigint"), TableStore(spark, str(tmp_path))
+    for step in range(4):
+        tables.commit({log: Change.append(rows_of(spark, [1, 2], step))})
+    assert spark.read.parquet(str(tmp_path / "data" / "*" / "*")).count() == 8
+    assert bag(TableStore(spark, str(tmp_path)).read(log)) == bag([(key, step) for key in (1, 2) for step in range(4)])
+
+
+def test_a_writer_expires_only_its_own_superseded_folders_and_the_rest_is_listed(spark, tmp_path):
+    def versions(condition):
+        paths = jobs.catalog_storage(spark, str(tmp_path)).where(condition).select("path").collect()
+        return sorted(int(path.split("/")[-2][:8]) for (path,) in paths)
+
+    TableStore(spark, str(tmp_path)).commit({LEFT: Change(rows_of(spark, [1], 1))})
+    (tmp_path / "data" / "notes.txt").write_text("not the catalog's")
+    tables = TableStore(spark, str(tmp_path))
+    tables.commit({LEFT: Change(rows_of(spark, [2], 2)), RIGHT: Change(rows_of(spark, [2], 2))})
+    for step in (3, 4):
+        tables.commit({LEFT: Change(rows_of(spark, [step], step))})
+    assert (versions("is_superseded"), versions("NOT is_superseded")) == ([1, 2, 3], [2, 4])
+    tables.expire(keep_versions=2)
+    assert versions("is_superseded") == [1, 3]
+    tables.expire()
+    assert versions("is_superseded") == [1] and (tmp_path / "data" / "notes.txt").exists()
+    assert (bag(tables.read(LEFT)), bag(tables.read(RIGHT))) == (bag([(4, 4)]), bag([(2, 2)]))

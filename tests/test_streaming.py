@@ -5,10 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from cataloom import jobs
 from cataloom.sources import store
 from cataloom.sources.store import TableStore
+from cataloom.streaming import runner
 from cataloom.streaming.runner import Pace
 from cataloom.tables import COLUMNS, RAW_EXTRACTS, RECORDS, SCANS
 from tests.support import assert_matches_sql, bag, record, scan, write_rows
@@ -68,3 +70,19 @@ def test_a_late_bad_record_brings_back_the_previous_load_or_none(spark, tmp_path
     catalog = TableStore(spark, str(tmp_path / "catalog"))
     assert bag(catalog.read(COLUMNS).select("column_name")) == bag([("from 1",)])
     assert catalog.read(RAW_EXTRACTS).count() == 1
+
+
+def test_each_row_is_read_and_landed_once_and_superseded_folders_go(spark, tmp_path, monkeypatch):
+    for part in range(3):
+        write_rows(tmp_path / "file_scans.parquet" / f"{part}.parquet", SCANS, [scan(part, "/a.pbix")])
+        records = [record(part, "schema", at, Table="T", Column="c") for at in range(4)]
+        write_rows(tmp_path / "extract_records.parquet" / f"{part}.parquet", RECORDS, records)
+    queries, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query: (queries.append(query), wait(query)))
+    monkeypatch.setattr(runner, "KEPT_VERSIONS", 1)
+    catalog_dir = str(tmp_path / "catalog")
+    assert jobs.stream_harvest(spark, str(tmp_path), catalog_dir, pace=Pace(files_per_batch=1)).first().child_rows == 4
+
+    assert [progress.numInputRows for progress in queries[0].recentProgress] == [5, 5, 5]
+    assert spark.read.parquet(f"{catalog_dir}/data/*/landed_records.parquet").count() == 12
+    assert jobs.catalog_storage(spark, catalog_dir).where("is_superseded").isEmpty()
