@@ -31,13 +31,17 @@ _PARAMETERS = {
     "catalog_dir": {"help": "folder of the catalog"},
     "output_dir": {"help": "folder for the tables that the job writes"},
     "state_dir": {"help": "folder in which the stream keeps its table and its progress"},
-    "pattern": {"help": "shell pattern for the file names; case matters"},
+    "pattern": {"help": "shell pattern for the files, which may name folders too; case matters"},
+    "patterns": {"help": "shell patterns to try out", "nargs": "+"},
+    "spellings": {"help": "added cell names, each written table.column=CellName", "nargs": "+"},
+    "prefix": {"help": "what the names of the three tables begin with"},
     "extractor": {"help": "function that reads one file, as module:name", "type": pkgutil.resolve_name},
     "on_disk": {"help": "let the parser keep very large models out of memory", "action": "store_true"},
     "skip_unchanged": {"help": "leave out files whose bytes are already loaded", "action": "store_true"},
     "database": {
         "help": "name of an environment variable that holds an ODBC connection string or sqlite:<path>",
         "type": _database_in,
+        "nargs": "?",
     },
     "before": {"help": "purge files that were last scanned before this time", "type": datetime.fromisoformat},
     "terms": {"help": "texts to search for", "nargs": "+"},
@@ -67,7 +71,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if parameter.name == "pace":
             command.add_argument("--interval", help='keep running and look for files this often, as in "1 minute"')
             command.add_argument("--files-per-batch", type=int, help="most input files to take at once")
-        elif parameter.default is parameter.empty:
+        elif parameter.default is parameter.empty or parameter.name == "database":
             command.add_argument(parameter.name, **_PARAMETERS[parameter.name])
         else:
             flag = "--" + parameter.name.replace("_", "-")

@@ -15,7 +15,7 @@ from cataloom.plans.expressions.formulas import (
     formula_function_usage,
     unused_columns,
 )
-from cataloom.plans.expressions.lineage import column_source_lineage
+from cataloom.plans.expressions.lineage import column_source_lineage, shaped_column_lineage
 from cataloom.plans.expressions.sources import (
     data_sources,
     parameter_usage,
@@ -23,12 +23,8 @@ from cataloom.plans.expressions.sources import (
     source_impact,
     unused_queries,
 )
-from cataloom.plans.harvest.catalog import (
-    harvest_catalog,
-    harvest_changed_files,
-    harvest_first_load,
-    resume_harvest,
-)
+from cataloom.plans.harvest.backfill import backfill_catalog
+from cataloom.plans.harvest.catalog import harvest_catalog, harvest_changed_files, harvest_first_load, resume_harvest
 from cataloom.plans.harvest.files import decode_report_files, extract_model_packages, harvest_folder, harvest_reports
 from cataloom.plans.harvest.loads import (
     dump_raw_extracts,
@@ -43,6 +39,7 @@ from cataloom.plans.harvest.loads import (
     load_relationships,
 )
 from cataloom.plans.harvest.maintenance import (
+    catalog_storage,
     check_catalog_integrity,
     compact_catalog,
     purge_files_cascade,
@@ -50,7 +47,7 @@ from cataloom.plans.harvest.maintenance import (
     upsert_file_registry,
 )
 from cataloom.plans.harvest.outcomes import run_summary, scan_outcomes, validate_extracts
-from cataloom.plans.harvest.publish import publish_catalog, publish_catalog_as_file
+from cataloom.plans.harvest.publish import publish_catalog
 from cataloom.plans.learning.columns import predict_column_size, predict_key_columns
 from cataloom.plans.learning.subjects import cluster_models_by_subject
 from cataloom.plans.models.consistency import model_consistency
@@ -61,12 +58,7 @@ from cataloom.plans.models.contents import (
     model_overview,
     search_catalog,
 )
-from cataloom.plans.models.memory import (
-    approx_size_quantiles,
-    auto_date_overhead,
-    largest_columns,
-    storage_by_folder,
-)
+from cataloom.plans.models.memory import approx_size_quantiles, auto_date_overhead, largest_columns, storage_by_folder
 from cataloom.plans.models.relationships import (
     ambiguous_filter_paths,
     filter_reach,
@@ -96,7 +88,14 @@ from cataloom.plans.monitoring.failures import (
     parser_version_health,
     stale_extracts,
 )
-from cataloom.plans.monitoring.files import duplicate_files, find_changed_files, inventory_files, redundant_scans
+from cataloom.plans.monitoring.files import (
+    duplicate_files,
+    find_changed_files,
+    find_files_by_pattern,
+    inventory_files,
+    redundant_scans,
+    unregistered_files,
+)
 from cataloom.plans.monitoring.history import measure_history, model_changes, model_growth
 from cataloom.streaming.harvest import stream_harvest
 from cataloom.streaming.monitors import stream_content_changes, stream_match_records, stream_status_counts
@@ -107,8 +106,10 @@ __all__ = [
     "approx_common_columns",
     "approx_size_quantiles",
     "auto_date_overhead",
+    "backfill_catalog",
     "broken_references",
     "catalog_data_files",
+    "catalog_storage",
     "check_catalog_integrity",
     "cluster_models_by_subject",
     "column_impact",
@@ -129,6 +130,7 @@ __all__ = [
     "failure_streaks",
     "filter_reach",
     "find_changed_files",
+    "find_files_by_pattern",
     "formula_function_usage",
     "fullest_record_first",
     "harvest_catalog",
@@ -164,7 +166,6 @@ __all__ = [
     "predict_key_columns",
     "profile_table_columns",
     "publish_catalog",
-    "publish_catalog_as_file",
     "purge_files_cascade",
     "query_source_lineage",
     "recover_unmapped_fields",
@@ -179,6 +180,7 @@ __all__ = [
     "scan_outcomes",
     "schema_drift_report",
     "search_catalog",
+    "shaped_column_lineage",
     "similar_models",
     "source_impact",
     "stale_extracts",
@@ -189,6 +191,7 @@ __all__ = [
     "stream_status_counts",
     "suggest_relationships",
     "table_roles",
+    "unregistered_files",
     "unused_columns",
     "unused_queries",
     "upsert_file_registry",

@@ -16,7 +16,7 @@ from cataloom.operators.counts import row_counts
 from cataloom.operators.groups import lookup, union_all, with_group_totals
 from cataloom.operators.tasks import map_rows, to_tuples
 from cataloom.session import checkpoint, new_folder
-from cataloom.sources.database import PATH_HASH, Database, Staging, move_files, sqlite_database
+from cataloom.sources.database import PATH_HASH, Database, Staging, database_at, insert_rows, move_files
 from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import literal_rows, table_path
 from cataloom.sources.store import open_catalog
@@ -24,15 +24,26 @@ from cataloom.tables import EXPORTED_TABLES, FILES, Table
 
 FILES_PER_TRANSACTION = 500
 
+# An address may hold a password. Spark keeps settings with "secret" in their name out of its logs.
+ADDRESS_SETTING = "spark.cataloom.database.secret"
+
 
 def publish_catalog(
-    spark: SparkSession, catalog_dir: str, database: Database, output_dir: str | None = None
+    spark: SparkSession, catalog_dir: str, database: Database | str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert every file into `database` by its path and replace its child rows there.
+    """Upsert every file into a database by its path and replace its child rows there.
+
+    The database's address, an ODBC connection string or `sqlite:<path>`, is `database` or else the session's
+    `spark.cataloom.database.secret`. Without either, the SQLite file `catalog.db` is made in `output_dir`.
 
     A file arrives whole or not at all, and publishing again is safe. Files that are refused are added to
-    the table `refused_files` with the reason. Returns the stored and published rows per table.
+    the table `refused_files` with the reason. Returns per table the stored rows, and those that the database
+    holds for the files that this run has published.
     """
+    output_dir = output_dir or new_folder(spark, "published")
+    database = database or spark.conf.get(ADDRESS_SETTING, None) or _file_address(spark, output_dir)
+    if isinstance(database, str):
+        database = database_at(database)
     catalog = open_catalog(spark, catalog_dir)
     stored = {table: catalog.read(table) for table in EXPORTED_TABLES}
     checked = checkpoint(stored[FILES].select("file_id").join(_unfit_files(stored), "file_id", "left"))
@@ -43,10 +54,10 @@ def publish_catalog(
         _stage(lookup(_staged_rows(stored), accepted, ["file_id"], "semi").drop("file_id"), database, staging)
         refused = _move(accepted, database, staging)
         unfit = checked.where("reason IS NOT NULL")
-        _record_refusals(refused.unionByName(unfit), output_dir or new_folder(spark, "refused"))
+        _record_refusals(refused.unionByName(unfit), output_dir)
+        counts = staging.published_counts()
 
     names = [table.name for table in EXPORTED_TABLES]
-    counts = database.first_row("SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names))
     return (
         row_counts(stored.get, EXPORTED_TABLES, "source_rows")
         .join(literal_rows(spark, table_name=names, published_rows=counts), "table_name")
@@ -54,17 +65,13 @@ def publish_catalog(
     )
 
 
-def publish_catalog_as_file(spark: SparkSession, catalog_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the catalog to the SQLite database `catalog.db` in `output_dir`, for use without a server.
-
-    Tasks write to the file themselves, so the folder must be mounted on every executor.
-    """
-    folder = output_dir or new_folder(spark, "database")
+def _file_address(spark: SparkSession, folder: str) -> str:
+    """Tasks write to a database file themselves, so its folder must be mounted on every executor."""
     scheme, _, mounted = FileSystem(spark, folder).qualified(folder).partition(":")
     if scheme != "file":
-        raise ValueError(f"A database file needs a mounted folder, and {folder} is not one")
+        raise ValueError(f"Name a database, or set {ADDRESS_SETTING}: {folder} can't hold a database file")
     Path(mounted).mkdir(parents=True, exist_ok=True)
-    return publish_catalog(spark, catalog_dir, sqlite_database(f"{mounted}/catalog.db"), folder)
+    return f"sqlite:{mounted}/catalog.db"
 
 
 def _unfit_files(stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -110,8 +117,7 @@ def _stage(rows: DataFrame, database: Database, staging: Staging) -> None:
                 for name, insert in inserts.items():
                     packed = pa.RecordBatch.from_struct_array(batch.column(name).drop_null())
                     if values := list(to_tuples([packed])):
-                        connection.cursor().executemany(insert, values)
-                        connection.commit()
+                        insert_rows(connection, insert, values)
                 yield pa.record_batch({"sent": [len(batch)]})
 
     # A coalesce would run every partition of the preceding join in these few tasks, and exhaust their memory.

@@ -132,13 +132,23 @@ class Staging:
     def __init__(self, database: Database):
         self._database = database
         self._prefix = f"staged_{uuid.uuid4().hex[:12]}_"
+        self._moved = f"{self._prefix}moved"
 
     def __enter__(self) -> Staging:
-        self._database.execute(map(self._ddl, EXPORTED_TABLES))
+        dialect = self._database.dialect
+        moved = f"file_id {dialect.types['bigint']}, PRIMARY KEY (file_id) {dialect.ignore_repeats}"
+        self._database.execute([*map(self._ddl, EXPORTED_TABLES), f"CREATE TABLE {self._moved} ({moved})"])
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._database.execute(f"DROP TABLE {self._prefix}{table.name}" for table in EXPORTED_TABLES)
+        names = [*(self._prefix + table.name for table in EXPORTED_TABLES), self._moved]
+        self._database.execute(f"DROP TABLE {name}" for name in names)
+
+    def published_counts(self) -> Sequence[int]:
+        """The rows that each real table holds for the files that this run has moved."""
+        moved = f"file_id IN (SELECT file_id FROM {self._moved})"
+        counts = (f"(SELECT count(*) FROM {table.name} WHERE {moved})" for table in EXPORTED_TABLES)
+        return self._database.first_row(f"SELECT {', '.join(counts)}")
 
     @staticmethod
     def fields(table: Table) -> tuple[Field, ...]:
@@ -167,6 +177,8 @@ class Staging:
             f"UPDATE {FILES.name} SET {listed(FILES, '{0} = s.{0}')} FROM {staged} WHERE {same_path} AND {chosen}",
             f"""INSERT INTO {FILES.name} ({listed(FILES)}) SELECT {listed(FILES)} FROM {staged}
                 WHERE {chosen} AND NOT EXISTS (SELECT 1 FROM {FILES.name} WHERE {same_path})""",
+            f"""INSERT INTO {self._moved}
+                SELECT {FILES.name}.file_id FROM {staged} JOIN {FILES.name} ON {same_path} WHERE {chosen}""",
         ]
         for table in TYPED_TABLES:
             statements += [
@@ -181,6 +193,15 @@ class Staging:
         return statements
 
 
+def insert_rows(connection, statement: str, rows: Sequence[tuple]) -> None:
+    """Send rows in one transaction. ODBC binds them as arrays only when asked, and else makes a trip for each."""
+    cursor = connection.cursor()
+    if hasattr(cursor, "fast_executemany"):
+        cursor.fast_executemany = True
+    cursor.executemany(statement, rows)
+    connection.commit()
+
+
 def move_files(connection, statements: Sequence[str], file_ids: Sequence[int]) -> Iterator[tuple[int, str]]:
     """Move a run of consecutive staged files in one transaction; yield those refused, with the reason.
 

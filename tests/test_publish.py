@@ -1,12 +1,13 @@
 import sqlite3
 from contextlib import closing
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from cataloom import jobs
 from cataloom.plans.harvest import publish
-from cataloom.sources.database import TRANSACT_SQL, move_files, sqlite_database, table_ddl
+from cataloom.sources.database import TRANSACT_SQL, insert_rows, move_files, sqlite_database, table_ddl
 from cataloom.tables import COLUMNS, EXPORTED_TABLES, TYPED_TABLES
 from tests.support import bag, run_sql, stored_file, write_tables
 
@@ -60,7 +61,8 @@ def test_files_are_matched_by_path_and_a_refused_one_keeps_its_rows(spark, tmp_p
         ]
     )
     second = {"/vetoed": ["new", "banned"], "/added": ["new"], "/overlong": ["new", "📈" * 128], "/changed": ["new"]}
-    jobs.publish_catalog(spark, catalog_with(tmp_path / "second", second), database, str(tmp_path / "out"))
+    counts = jobs.publish_catalog(spark, catalog_with(tmp_path / "second", second), database, str(tmp_path / "out"))
+    assert {("catalog_files", 4, 2, 2), ("catalog_columns", 6, 2, 4)} <= set(bag(counts))
 
     held = fetch(database, "SELECT file_path, column_name FROM catalog_columns JOIN catalog_files USING (file_id)")
     assert bag(held) == bag([*zip(paths, ["old", "new", "old", "old"]), ("/added", "new")])
@@ -68,6 +70,26 @@ def test_files_are_matched_by_path_and_a_refused_one_keeps_its_rows(spark, tmp_p
     assert bag(refused) == bag([(0, "not here"), (2, "catalog_columns.column_name is too long")])
 
 
+def test_the_caller_names_the_database_and_only_this_runs_files_are_counted(spark, tmp_path, database, monkeypatch):
+    address = f"sqlite:{tmp_path}/warehouse.db"
+    monkeypatch.setattr(publish, "_file_address", lambda *arguments: pytest.fail("no mounted folder is needed"))
+    jobs.publish_catalog(spark, catalog_with(tmp_path / "three", dict.fromkeys(["/a", "/b", "/c"], ["x"])), address)
+    spark.conf.set(publish.ADDRESS_SETTING, address)
+    try:
+        counts = jobs.publish_catalog(spark, catalog_with(tmp_path / "one", {"/a": ["y", "z"]}))
+    finally:
+        spark.conf.unset(publish.ADDRESS_SETTING)
+    assert bag(counts.where("source_rows > 0")) == bag([("catalog_files", 1, 1, 0), ("catalog_columns", 2, 2, 0)])
+    assert fetch(database, "SELECT count(*) FROM catalog_columns") == [(4,)]
+
+
+def test_rows_are_bound_as_arrays_where_the_connection_can():
+    connection = Mock()
+    insert_rows(connection, "INSERT", [(1,), (2,)])
+    assert connection.cursor().fast_executemany is True
+    connection.cursor().executemany.assert_called_once_with("INSERT", [(1,), (2,)])
+
+
 def test_many_shuffle_partitions_reach_the_database_through_few_connections(spark, sample_dir, database, configure):
     configure(
         {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "24"}
@@ -79,7 +101,7 @@ def test_many_shuffle_partitions_reach_the_database_through_few_connections(spar
 
 def test_the_second_file_with_a_path_is_refused_and_reported(spark, tmp_path):
     folder = write_tables(tmp_path, catalog_files=[stored_file(1, "/a"), stored_file(2, "/a"), stored_file(3, "/A")])
-    assert ("catalog_files", 3, 2, 1) in bag(jobs.publish_catalog_as_file(spark, folder, str(tmp_path / "out")))
+    assert ("catalog_files", 3, 2, 1) in bag(jobs.publish_catalog(spark, folder, output_dir=str(tmp_path / "out")))
     refused = spark.read.parquet(str(tmp_path / "out" / "refused_files.parquet"))
     assert bag(refused) == bag([(2, "has the path of file 1")])
 
@@ -95,13 +117,13 @@ def test_a_stopped_run_leaves_whole_files_and_repeated_tasks_double_nothing(spar
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost_connection"):
         patch.setattr(publish, "move_files", stop_midway)
-        jobs.publish_catalog_as_file(spark, folder, str(tmp_path))
+        jobs.publish_catalog(spark, folder, output_dir=str(tmp_path))
     per_file = "SELECT count(column_id) FROM catalog_files LEFT JOIN catalog_columns USING (file_id) GROUP BY file_id"
     arrived = fetch(database, per_file)
     assert set(arrived) == {(3,)} and len(arrived) < 20
 
     monkeypatch.setattr(publish, "_stage", lambda *arguments: [stage(*arguments) for _ in range(2)])
-    assert ("catalog_columns", 60, 60, 0) in bag(jobs.publish_catalog_as_file(spark, folder, str(tmp_path)))
+    assert ("catalog_columns", 60, 60, 0) in bag(jobs.publish_catalog(spark, folder, output_dir=str(tmp_path)))
     assert fetch(database, per_file) == [(3,)] * 20
 
 
