@@ -10,7 +10,6 @@ from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import table_path, write_table
 
 ROW_GROUP_BYTES = 128 << 20
-BROADCAST_ROWS = 2_000_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -60,13 +59,3 @@ def store(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
         return write_table(rows, table_path(folder or new_folder(spark, name), name))
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-
-
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Spare the texts a shuffle when the rows to join, of a few numbers each, are counted to be few."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
-def let(name: str, value: str, body: str) -> str:
-    """SQL for `body` with `name` bound to `value`. Unlike a column, it is never inlined into a lambda's loop."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -15,7 +15,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.llm.corpus import broadcast_if_few, identified, ids_and_texts, let, store
+from cataloom.functions.sql import let
+from cataloom.llm.corpus import identified, ids_and_texts, store
+from cataloom.operators.groups import broadcast_if_few
 
 # Natural logarithms: from terms in a tenth of all documents to terms in one of ten thousand.
 IDF_BAND = (math.log(10), math.log(10_000))

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cataloom.llm.corpus import broadcast_if_few, ids_and_texts, store
+from cataloom.llm.corpus import ids_and_texts, store
 from cataloom.llm.words import offsets_of, owners_of, pack, ranges, split_words, text_slices, unpack
+from cataloom.operators.groups import broadcast_if_few
 from cataloom.operators.ordering import with_position
 from cataloom.session import scratch_folder
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.functions.sql import let
 from cataloom.llm import warc
-from cataloom.llm.corpus import broadcast_if_few, let, read_corpus, store, whole_text
+from cataloom.llm.corpus import read_corpus, store, whole_text
 from cataloom.llm.decontamination import contamination
 from cataloom.llm.jaccard import near_duplicate_groups
 from cataloom.llm.language import language_of, train_language_model
@@ -18,7 +19,7 @@ from cataloom.llm.packing import pack_pieces, token_pieces, tokenizer_path
 from cataloom.llm.sharding import assign_shards
 from cataloom.llm.substrings import remove_spans, repeated_spans
 from cataloom.llm.toxicity import toxicity_of, train_toxicity_model
-from cataloom.operators.groups import lookup
+from cataloom.operators.groups import broadcast_if_few, lookup
 from cataloom.session import new_folder
 
 SHARDS = 24

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import executed_plans
+
 SYLLABLES = {
     "aa": ["ka", "ta", "mi", "no", "shi", "ru", "ko", "na"],
     "bb": ["sch", "ber", "ung", "ö", "lich", "ver", "ein", "tz"],
@@ -86,13 +88,6 @@ def with_unruly_ids(texts: dict[int, str | None]) -> list[tuple]:
 
 def uses_python(spark, action) -> bool:
     """Whether any plan that `action` runs has a Python step."""
-    history = spark._jsparkSession.sharedState().statusStore()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    before = history.executionsList().last().executionId() if history.executionsCount() else -1
-    action()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    runs, plans = history.executionsList().reverseIterator(), []
-    while runs.hasNext() and (run := runs.next()).executionId() > before:
-        plans.append(run.physicalPlanDescription())
+    plans = executed_plans(spark, action)
     assert plans
     return any(re.search("Python|Pandas|InArrow", plan) for plan in plans)

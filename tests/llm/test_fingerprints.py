@@ -4,8 +4,8 @@ import random
 import re
 from collections import Counter
 
-from cataloom.llm import corpus
 from cataloom.llm.fingerprints import build_lexicon, fingerprints, likeness
+from cataloom.operators import groups
 from tests.llm.corpora import documents, prose, tangled_texts, uses_python, with_unruly_ids
 from tests.support import bag
 
@@ -31,7 +31,7 @@ def test_texts_agree_exactly_when_their_lexicon_terms_do(spark):
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     chance = random.Random(2)
     base, other, *rest = (prose(chance, 400) for _ in range(150))
     variants = [

@@ -3,8 +3,8 @@ import random
 
 import pytest
 
-from cataloom.llm import corpus
 from cataloom.llm.warc import read_archives, write_archives
+from cataloom.operators import groups
 from tests.llm.corpora import with_clashes
 from tests.support import bag
 
@@ -20,7 +20,7 @@ def pages(spark, rows):
 
 @pytest.mark.parametrize("gzipped", [True, False])
 def test_pages_come_back_and_copies_become_revisits(spark, tmp_path, monkeypatch, gzipped):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 100 * gzipped)
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 100 * gzipped)
     shared, nested, long = "é" * 50, (record(b"inner") * 3).decode(), random.Random(1).randbytes(300_000).hex()
     rows = [(5, "e", shared), (3, "c", shared), (3, "c", shared), (None, "n", shared), (6, None, None), (7, "g", "")]
     rows += [(8, "h\r\nWARC-Type: x", "y" * 99), (9, "i", "y" * 99), (10, "j", nested), (11, "k", long)]
