@@ -3,25 +3,24 @@
 A node that is to become n shards is cut along its widest dimension, where the bytes to its left are
 those of n // 2 shards. Shards are therefore equally heavy, and each covers a small box of the metadata.
 All nodes of a level are cut in the same Spark jobs, which narrow histograms down to the weighted medians.
-Only the tree itself, one cut per shard, is ever collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from cataloom.llm.corpus import identified, store, whole_text
-from cataloom.operators.groups import with_group_totals
+from cataloom.operators.groups import union_all, with_group_totals
 from cataloom.operators.ordering import with_position
 from cataloom.session import scratch_folder
 
 ID_BYTES = 8
 HISTOGRAM_BINS = 4096
+LEVELS_PER_TABLE = 2
 
 # The share of a shard beyond which a group of equal texts may be cut, to keep the shards even.
 HEAVY_GROUP = 0.02
@@ -31,15 +30,6 @@ _COORDINATES = 1 << 30
 _TIES = 1 << 32
 
 
-class _Search(NamedTuple):
-    """A node's median lies from `low` to `high` on `axis`, with `wanted` bytes of that range to its left."""
-
-    axis: int
-    low: int
-    high: int
-    wanted: int
-
-
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str] = ("lang", "source", "n_chars"),
@@ -67,15 +57,13 @@ def assign_shards(
         shards = shards or max(-(-total // target_bytes), 1)
         slack = max(int(tolerance * total / shards), 1)
 
-        points = store(
-            _keyed(rows, bounds, HEAVY_GROUP * total / shards, slack), "points", folder
-        ).withColumn("shard", F.lit(0))
-        # A node is named by the first of the shards that it is to become.
-        nodes = {0: shards}
-        while nodes := {first: count for first, count in nodes.items() if count > 1}:
-            points = _split(points, nodes, axes, slack, shards)
-            halves = [((first, count // 2), (first + count // 2, count - count // 2)) for first, count in nodes.items()]
-            nodes = dict(half for pair in halves for half in pair)
+        # A node is named by the first `shard` of the `leaves` that it is to become.
+        points = _keyed(rows, bounds, HEAVY_GROUP * total / shards, slack)
+        points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+        for level in range((shards - 1).bit_length()):
+            if level % LEVELS_PER_TABLE == 0:
+                points = store(points, f"points-{level}", folder)
+            points = _split(points, _medians(points.where("leaves > 1"), axes, slack, f"{folder}/level-{level}"))
 
         placed = with_position(points.drop("keys"), ["shard"], ["doc_id", "text_crc32", "size"], "slot")
         return store(placed.selectExpr("doc_id", "size", "text_crc32", "shard", "slot - 1 AS slot"), "shards")
@@ -125,46 +113,45 @@ def _keyed(rows: DataFrame, bounds: list[list], heavy: float, slack: int) -> Dat
     return grouped.selectExpr("doc_id", "size", "text_crc32", f"transform(corner, at -> at * {_TIES} + {tie}) AS keys")
 
 
-def _by_node(values: dict[int, int], shards: int) -> str:
-    """SQL for the value of a row's node, or null."""
-    listed = ", ".join(f"{values[node]}L" if node in values else "bigint(NULL)" for node in range(shards))
-    return f"array({listed})[shard]"
-
-
-def _split(points: DataFrame, nodes: dict[int, int], axes: range, slack: int, shards: int) -> DataFrame:
-    """Move the points beyond each node's weighted median to its right child."""
-    spans = [F.expr(f"array(min(keys[{axis}]), max(keys[{axis}]))") for axis in axes]
-    searches = {}
-    for node, weight, *bounds in points.groupBy("shard").agg(F.sum("size"), *spans).collect():
-        if node in nodes:
-            axis = max(axes, key=lambda axis: bounds[axis][1] // _TIES - bounds[axis][0] // _TIES)
-            searches[node] = _Search(axis, *bounds[axis], weight * (nodes[node] // 2) // nodes[node])
-
-    key = f"keys[int({_by_node({node: search.axis for node, search in searches.items()}, shards)})]"
-    cuts = _medians(points.selectExpr("shard", "size", f"{key} AS key"), searches, slack, shards)
-    steps = _by_node({node: count // 2 for node, count in nodes.items()}, shards)
-    return points.withColumn("shard", F.expr(f"shard + if({key} > {_by_node(cuts, shards)}, int({steps}), 0)"))
+def _medians(points: DataFrame, axes: range, slack: int, folder: str) -> DataFrame:
+    """For each node its widest `axis`, and the `cut`: the last key on the left of its weighted median.
 
-
-def _medians(points: DataFrame, searches: dict[int, _Search], slack: int, shards: int) -> dict[int, int]:
-    """The last key on the left of each node. Every pass narrows a range to one bin of its histogram."""
-    cuts = {}
-    while searches:
-        low, high, wanted = (
-            _by_node({node: getattr(search, name) for node, search in searches.items()}, shards)
-            for name in ("low", "high", "wanted")
-        )
+    The median lies from `low` to `high`, with `wanted` bytes of that range to its left. Every pass narrows
+    the range to one bin of its histogram. There is a row per node, so fewer than shards are ever broadcast.
+    """
+    spans = ", ".join(
+        f"""struct(max(keys[{axis}]) div {_TIES} - min(keys[{axis}]) div {_TIES} AS width, {-axis} AS preference,
+                   min(keys[{axis}]) AS low, max(keys[{axis}]) AS high)"""
+        for axis in axes
+    )
+    nodes = points.groupBy("shard", "leaves").agg(
+        F.expr(f"array_max(array({spans})) AS widest"), F.expr("sum(size)::decimal(20) AS weight")
+    )
+    wanted = "weight * (leaves div 2) div leaves AS wanted"
+    searches = nodes.selectExpr("shard", "-widest.preference AS axis", "widest.low", "widest.high", wanted)
+    settled, is_settled = [], F.expr(f"low = high OR weight <= {slack}")
+    while not settled or not searches.isEmpty():
         bins = (
-            points.where(f"key >= {low} AND key <= {high}")
-            .groupBy("shard", F.expr(f"(key - {low}) div (({high} - {low}) div {HISTOGRAM_BINS} + 1) AS bin"))
+            points.join(F.broadcast(searches), "shard")
+            .withColumn("key", F.expr("keys[axis]"))
+            .where("key >= low AND key <= high")
+            .groupBy(
+                "shard", "axis", "wanted", F.expr(f"(key - low) div ((high - low) div {HISTOGRAM_BINS} + 1) AS bin")
+            )
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
-            .withColumn("wanted", F.expr(f"{wanted} + weight - sum(weight) OVER (PARTITION BY shard ORDER BY bin)"))
+            .withColumn("wanted", F.expr("wanted + weight - sum(weight) OVER (PARTITION BY shard ORDER BY bin)"))
         )
-        narrowed = {}
-        for found in bins.where("wanted >= 0 AND wanted < weight").collect():
-            if found.low == found.high or found.weight <= slack:
-                cuts[found.shard] = found.high if 2 * found.wanted >= found.weight else found.low - 1
-            else:
-                narrowed[found.shard] = _Search(searches[found.shard].axis, found.low, found.high, found.wanted)
-        searches = narrowed
-    return cuts
+        narrowed = store(bins.where("wanted >= 0 AND wanted < weight"), f"pass-{len(settled)}", folder)
+        settled.append(narrowed.where(is_settled))
+        searches = narrowed.where(~is_settled)
+    return union_all(settled).selectExpr("shard", "axis", "if(2 * wanted >= weight, high, low - 1) AS cut")
+
+
+def _split(points: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move the points beyond each node's cut to its right child."""
+    is_right, left_leaves = "keys[axis] > cut", "int(leaves div 2)"
+    children = {
+        "shard": F.expr(f"shard + if({is_right}, {left_leaves}, 0)"),
+        "leaves": F.expr(f"if({is_right}, leaves - {left_leaves}, {left_leaves})"),
+    }
+    return points.join(F.broadcast(cuts), "shard", "left").withColumns(children).drop("axis", "cut")

@@ -50,6 +50,12 @@ def test_cuts_fall_on_weighted_medians_of_the_widest_dimension(spark):
     }
 
 
+def test_a_deep_tree(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "lpad(id, 5, '0') AS text", "id % 97 AS x", "id % 89 AS y")
+    counts = assign_shards(docs, ["x", "y"], shards=3000).groupBy("shard").count()
+    assert bag(counts) == bag([(shard, 4) for shard in range(3000)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a" * 2_000_000), (2, "b"), (3, "c")]])
 def test_fewer_rows_than_shards(spark, rows):
     docs = documents(spark, rows).withColumn("odd", F.expr("double(elt(int(doc_id), 'nan', 'inf', '-1e308'))"))
