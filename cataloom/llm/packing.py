@@ -30,6 +30,7 @@ from cataloom.session import scratch_folder
 REMEMBERED_WORDS = 500_000
 
 _ENCODED_AT_ONCE = 2_000
+_STRETCHES = 10_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = ("length", "first_rank", "ranks", "per_sequence", "first_sequence", "first_offset")
 
@@ -73,9 +74,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         if stock[0]:
             raise ValueError(f"every length must be from 1 to {capacity}")
         places = np.array(list(_places(stock, capacity)), np.int64).reshape(-1, len(_PLACE))
-        plan = broadcast_if_few(spark.createDataFrame(pa.table(dict(zip(_PLACE, places.T)))))
-
-        ranked = with_position(rows, ["length"], ["doc_id", "piece"], "rank").join(plan, "length")
+        plan = spark.createDataFrame(pa.table(dict(zip(_PLACE, places.T))))
+        # A common length has many places. Joining on stretches of ranks keeps each piece from meeting them all.
+        width = stock.total() // _STRETCHES + 1
+        stretches = f"explode(sequence(first_rank div {width}, (first_rank + ranks - 1) div {width})) AS stretch"
+        ranked = with_position(rows, ["length"], ["doc_id", "piece"], "rank")
+        ranked = ranked.selectExpr("*", f"rank div {width} AS stretch")
+        ranked = ranked.join(broadcast_if_few(plan.selectExpr("*", stretches)), ["length", "stretch"])
         placed = ranked.withColumn("turn", F.expr("rank - first_rank")).where("turn >= 0 AND turn < ranks")
         sequence = "first_sequence + turn div per_sequence AS sequence_id"
         return store(

@@ -17,6 +17,7 @@ from tests.support import bag
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(packing, "_STRETCHES", 200)
     odd = ["it's <|endoftext|>ΟΔΟΣ é ́x y\x1c\x85z 🙂 12", "a " * 127, "a " * 128]
     rows, capacity = with_unruly_ids(dict(enumerate(tangled_texts(4) + odd))), 128
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), []
