@@ -11,7 +11,7 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -43,35 +43,46 @@ from cataloom.session import scratch_folder
 BLOCK_SHINGLES = 1 << 18
 BLOCK_TEXTS = 512
 
+# A signature that more blocks than this have is crowded.
+CROWD_BLOCKS = 24
+
 _MATRIX_CELLS = 1 << 22
+_SUMMARIES = "original bigint, root bigint, links bigint"
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """Per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     A document's set is its distinct runs of `width` words, split at ASCII white space and with A-Z in
     lower case; fewer words make one shingle. Two documents are linked if their sets' Jaccard
     similarity is at least `percent`. `component_id` is the smallest id that links reach, and
     `n_links` counts the documents linked directly, copies included.
 
+    To count a crowd's links, each of its blocks must meet each other one. Without `count_links`, texts
+    that are known to be connected aren't compared, so a crowd of close copies takes linear time.
+
     Texts of any length are read whole. One that is null or has no word is linked to nothing. Null and
     repeated ids are settled by `identified`, other columns are ignored, and no rows give no rows.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        members, sets, meetings = _candidates(docs, width, percent, folder)
-        summarise = partial(_link_summaries, percent=percent)
-        found = store(meetings.mapInArrow(summarise, "original bigint, root bigint, links bigint"), "links", folder)
-        roots = connected_components(found.where("original <> root").select("original", "root"))
-        texts = (
-            sets.select("original", "n_shingles")
-            .join(roots.toDF("original", "root"), "original", "left")
-            .join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
-        )
+
+        def linked(blocks: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+            summaries = partial(_link_summaries, percent=percent)
+            return store(_meetings(blocks, pairs).mapInArrow(summaries, _SUMMARIES), name, folder)
+
+        members, sets, blocks = _prepared(docs, width, percent, folder)
+        if count_links:
+            found = linked(blocks, _pairs(_index(blocks)), "links")
+            roots = connected_components(found.drop("links"))
+            sets = sets.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
+        else:
+            roots = _roots_around_crowds(blocks, linked, folder)
+        texts = sets.drop("copies").join(roots.toDF("original", "root"), "original", "left")
         groups = lookup(members, texts, ["original"]).selectExpr(
             "doc_id",
             "n_shingles",
             "if(n_shingles = 0, doc_id, coalesce(root, original)) AS component_id",
-            "if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links",
+            *["if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links"] * count_links,
         )
         return store(groups, "near_duplicate_groups")
 
@@ -82,13 +93,14 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Each text is named by its first document. A crowd of near copies has quadratically many such links.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        _, _, meetings = _candidates(docs, width, percent, folder)
+        _, _, blocks = _prepared(docs, width, percent, folder)
+        meetings = _meetings(blocks, _pairs(_index(blocks)))
         schema = "doc_id bigint, other_id bigint, similarity double"
         return store(meetings.mapInArrow(partial(_link_rows, percent=percent), schema), "similar_texts")
 
 
-def _candidates(docs: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each document with the first of its copies, the set of each such original, and the blocks that meet."""
+def _prepared(docs: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document with the first of its copies, the set of each such original, and the blocks of those sets."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     docs = identified(ids_and_texts(docs))
@@ -100,7 +112,9 @@ def _candidates(docs: DataFrame, width: int, percent: int, folder: str) -> tuple
     originals = members.where("doc_id = original").join(counts, "doc_id", "left").join(docs, "doc_id")
     schema = "original bigint, copies bigint, n_shingles bigint, shared array<bigint>, signatures array<bigint>"
     sets = store(originals.mapInArrow(partial(_signed_sets, width=width, percent=percent), schema), "sets", folder)
-    return members, sets, _meetings(store(_blocks(sets), "blocks", folder))
+    # Partners mostly agree on their smallest shared shingle.
+    texts = sets.where("shared IS NOT NULL").selectExpr("struct(*) AS text", "shared[0] AS family")
+    return members, sets, store(_blocks(texts), "blocks", folder)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,24 +151,64 @@ def _signed_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
         yield pa.record_batch([batch["original"], batch["copies"], pa.array(sizes), *lists], names=names)
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Gather texts by their smallest shared shingle, which partners mostly agree on; salt a large family."""
-    weighed = sets.where("shared IS NOT NULL").selectExpr(
-        "struct(*) AS text", "shared[0] AS family", f"greatest(size(shared), {BLOCK_SHINGLES // BLOCK_TEXTS}) AS weight"
-    )
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Gather each `text` with others of its `family`, which is salted if it is large."""
+    weighed = texts.withColumn("weight", F.greatest(F.size("text.shared"), F.lit(BLOCK_SHINGLES // BLOCK_TEXTS)))
     salted = with_group_totals(weighed, ["family"], F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("salts"))
     block = F.expr("xxhash64(family, pmod(xxhash64(text.original), salts)) AS block")
-    return salted.groupBy(block).agg(F.collect_list("text").alias("texts"))
+    return salted.groupBy("family", block).agg(F.collect_list("text").alias("texts"))
+
+
+def _index(blocks: DataFrame) -> DataFrame:
+    signature = "explode(array_distinct(flatten(texts.signatures))) AS signature"
+    return blocks.withColumn("size", F.size("texts")).selectExpr("family", "block", "size", signature)
 
 
-def _meetings(blocks: DataFrame) -> DataFrame:
-    """The `texts` and `others` of two blocks that share a signature. A block meets itself with no others."""
-    index = blocks.selectExpr("block", "explode(array_distinct(flatten(texts.signatures))) AS signature")
-    pairs = index.join(index.toDF("other", "signature"), "signature").where("block < other").drop("signature")
+def _pairs(index: DataFrame, probes: DataFrame | None = None) -> DataFrame:
+    """The blocks that share a signature with each other, or else with one of the `probes`."""
+    others = (index if probes is None else probes).selectExpr("block AS other", "signature")
+    met = lookup(index.select("block", "signature"), others, ["signature"], "inner").where("block <> other")
+    return met.selectExpr("least(block, other) AS block", "greatest(block, other) AS other")
+
+
+def _meetings(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `texts` and `others` of each pair of blocks. Every block also meets itself, with no others."""
+    blocks = blocks.select("block", "texts")
     across = pairs.distinct().join(blocks, "block").join(blocks.toDF("other", "others"), "other")
     return across.unionByName(blocks.where("size(texts) > 1"), allowMissingColumns=True).select("texts", "others")
 
 
+def _roots_around_crowds(blocks: DataFrame, linked: Callable[..., DataFrame], folder: str) -> DataFrame:
+    """The components of all links, without looking for the links within a crowd that is already connected.
+
+    The blocks on a crowded signature first meet only its fullest one, which connects most near copies.
+    Their texts are then gathered anew by component, and only blocks of different components meet.
+    """
+    index = _index(blocks)
+    crowds = index.groupBy("signature").agg(F.count("*").alias("blocks"), F.max("size").alias("size"))
+    crowds = store(crowds.where(F.col("blocks") > CROWD_BLOCKS).drop("blocks"), "crowds", folder)
+    if crowds.isEmpty():
+        return connected_components(linked(blocks, _pairs(index), "links").drop("links"))
+    hubs = index.join(crowds, ["signature", "size"]).groupBy("signature").agg(F.min("block").alias("block"))
+    pairs = _pairs(lookup(index, crowds.select("signature"), ["signature"], "anti")).union(_pairs(index, hubs))
+    known = connected_components(linked(blocks, pairs, "links").drop("links"))
+
+    texts = blocks.selectExpr("family", "explode(texts) AS text").selectExpr("*", "text.original AS node")
+    signed = texts.selectExpr("node", "explode(text.signatures) AS signature")
+    crowded = lookup(signed, crowds.select("signature"), ["signature"], "semi").select("node").distinct()
+    placed = with_group_totals(crowded.join(known, "node"), ["root"], F.count("*").alias("texts"))
+    # A component too small to fill blocks of its own stays with its family. Odd numbers name components.
+    family = f"if(texts >= {BLOCK_TEXTS}, xxhash64(root) | 1, family & -2) AS family"
+    regrouped = texts.join(crowded, "node").join(placed, "node", "left").selectExpr("text", family)
+    blocks = store(_blocks(regrouped), "regrouped", folder)
+
+    index = lookup(_index(blocks), crowds.select("signature"), ["signature"], "semi")
+    sizes = index.where("family & 1 = 1").groupBy("signature", "family").count()
+    largest = sizes.groupBy("signature").agg(F.max_by("family", F.struct("count", "family")).alias("family"))
+    outsiders = lookup(index, largest, ["signature", "family"], "anti")
+    return connected_components(linked(blocks, _pairs(index, outsiders), "more_links").drop("links").union(known))
+
+
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     """How many elements each left set shares with each right set."""
     values = [side.flatten().to_numpy() for side in (left, right)]

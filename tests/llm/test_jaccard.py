@@ -44,6 +44,15 @@ def test_groups_and_link_counts_match_brute_force(spark, monkeypatch, width, per
     assert bag(found) == bag(brute_force_groups(texts, width, percent))
 
 
+@pytest.mark.parametrize(("crowd_blocks", "percent"), [(1, 80), (3, 70), (1000, 80)])
+def test_groups_are_the_same_when_connected_crowds_are_not_compared(spark, monkeypatch, crowd_blocks, percent):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 3)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", crowd_blocks)
+    texts = dict(enumerate(tangled_texts(crowd_blocks, long_words=900)))
+    found = jaccard.near_duplicate_groups(documents(spark, texts.items()), percent=percent, count_links=False)
+    assert bag(found) == bag([row[:3] for row in brute_force_groups(texts, 5, percent)])
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     texts = tangled_texts(3)
     sets = {texts.index(text): shingles(text, 5) for text in texts}
