@@ -4,6 +4,8 @@ A log-linear classifier gives each block of a page its log-odds of being content
 capacity to one of two terminals. Smoothness edges join neighbouring blocks, the more firmly the closer they
 are in the tree, and siblings across whatever interrupts them. The minimum cut is then the likeliest
 labelling of the whole page: it keeps a short line within the article, and drops a long one among the menus.
+
+The classifier needs no hand-made labels. It learns from the pages whose markup declares their article.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cataloom.llm.convnet import sigmoid
+from cataloom.llm.corpus import whole_text
 from cataloom.llm.html_blocks import HEADINGS, Block, Element, cut_into_blocks
 from cataloom.llm.min_cut import source_side
-from cataloom.llm.words import over_texts
+from cataloom.llm.words import over_texts, text_slices
 
 
 class Features(NamedTuple):
@@ -36,7 +42,8 @@ class Features(NamedTuple):
     in_declared_article: float
 
 
-WEIGHTS = Features(
+# What is expected of each feature before any page is seen.
+PRIOR = Features(
     constant=-6.5,
     log_length=0.9,
     link_share=-7.0,
@@ -61,7 +68,31 @@ _NOTICE = re.compile(
 )
 
 
-def main_text(html: str | Column, weights: Features = WEIGHTS) -> Column:
+def train_block_classifier(pages: DataFrame, sample_pages: int = 5_000, trust: float = 100) -> Features:
+    """Fit the weights by logistic regression on a random sample of about `sample_pages` pages' `html`.
+
+    A page with a declared article gives its blocks twice: as they are, and as if it had no telling tags
+    or classes. Such labels are noisy, so all together count as `trust` blocks against the prior. Without
+    any, the prior is returned.
+    """
+    share = -(-pages.count() // sample_pages) or 1
+    sample = pages.select(whole_text("html").alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    # Features are coarse, so the distinct examples number some tens of thousands at most.
+    examples = sample.mapInArrow(_count_examples, "example array<double>, count bigint")
+    counted = sorted(examples.groupBy("example").sum("count").collect())
+    if not counted:
+        return PRIOR
+    table, counts = map(np.array, zip(*counted))
+    features, labels, shares = table[:, 1:], table[:, 0], counts * min(trust / counts.sum(), 1)
+    # Steps by the greatest curvature that the loss can have never overshoot.
+    weights, curvature = np.array(PRIOR), features.T * shares @ features / 4 + np.eye(len(PRIOR))
+    for _ in range(500):
+        gradient = features.T @ (shares * (sigmoid(features @ weights) - labels)) + weights - PRIOR
+        weights -= np.linalg.solve(curvature, gradient)
+    return Features(*weights.tolist())
+
+
+def main_text(html: str | Column, weights: Features = PRIOR) -> Column:
     """A page's article: its blocks in page order, one per line, with single spaces and decoded references.
 
     Pages of any length are read whole, however broken their markup. A null or empty page, or one
@@ -72,7 +103,7 @@ def main_text(html: str | Column, weights: Features = WEIGHTS) -> Column:
     )
 
 
-def extract(html: str, weights: Features = WEIGHTS) -> str:
+def extract(html: str, weights: Features = PRIOR) -> str:
     """`main_text` for one page."""
     blocks, elements = cut_into_blocks(html)
     terminals = [round(_CAPACITY_UNITS * math.sumprod(features, weights)) for features in describe(blocks, elements)]
@@ -100,6 +131,23 @@ def describe(blocks: list[Block], elements: list[Element]) -> Iterator[Features]
         )
 
 
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct label followed by features, and how often it occurs."""
+    counts = Counter()
+    for html in (html for batch in text_slices(batches) for html in batch["text"].to_pylist()):
+        blocks, elements = cut_into_blocks(html)
+        marked = list(describe(blocks, elements))
+        labels = [features.in_declared_article and not features.in_aside for features in marked]
+        if any(labels):
+            for element in elements:
+                element.role = None
+            unmarked = describe([block._replace(aside=0) for block in blocks], elements)
+            examples = zip(labels * 2, [*marked, *unmarked])
+            counts.update(tuple(round(float(value), 1) for value in (label, *features)) for label, features in examples)
+    if counts:
+        yield pa.record_batch({"example": list(counts), "count": list(counts.values())})
+
+
 def _plain_length(block: Block) -> float:
     return len(block.text) * (1 - max(block.linked, block.aside))
 

@@ -14,7 +14,7 @@ from cataloom.llm.corpus import read_corpus, store, whole_text
 from cataloom.llm.decontamination import contamination
 from cataloom.llm.jaccard import near_duplicate_groups
 from cataloom.llm.language import language_of, train_language_model
-from cataloom.llm.main_text import main_text
+from cataloom.llm.main_text import main_text, train_block_classifier
 from cataloom.llm.packing import pack_pieces, token_pieces, tokenizer_path
 from cataloom.llm.sharding import assign_shards
 from cataloom.llm.substrings import remove_spans, repeated_spans
@@ -132,5 +132,6 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
-    texts = read_corpus(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text("html", train_block_classifier(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -4,7 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cataloom.llm.main_text import extract, main_text
+from cataloom.llm.corpus import read_corpus
+from cataloom.llm.main_text import PRIOR, extract, main_text, train_block_classifier
 from cataloom.llm.min_cut import source_side
 from tests.llm.corpora import with_clashes
 from tests.support import bag
@@ -37,9 +38,22 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir):
+    return train_block_classifier(read_corpus(spark, sample_dir, "pages"), sample_pages=100)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found(layout):
-    assert extract(LAYOUTS[layout]) == ARTICLE
+def test_the_article_is_found_in_layouts_that_training_never_saw(trained, layout):
+    assert extract(LAYOUTS[layout]) == extract(LAYOUTS[layout], trained) == ARTICLE
+
+
+def test_declared_articles_teach_the_classifier_about_undeclared_ones(spark):
+    body = f"<p>{FIRST}</p>" + f"<p><a href=/source>{SECOND}</a></p>" * 6
+    pages = spark.createDataFrame([(f"<nav>{MENU}</nav><article>{body}</article>",), (None,)] * 20, "html string")
+    assert SECOND not in extract(f"{MENU}<div>{body}</div>")
+    assert extract(f"{MENU}<div>{body}</div>", train_block_classifier(pages)) == "\n".join([FIRST, *[SECOND] * 6])
+    assert train_block_classifier(pages.limit(0)) == PRIOR
 
 
 def test_references_and_white_space():
