@@ -38,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Rows without an id go, and a repeated id stays once."""
-    later = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
+    later = near_duplicate_groups(docs, count_links=False).where("doc_id <> component_id").select("doc_id")
     return identified(docs).join(later, "doc_id", "anti")
 
 
