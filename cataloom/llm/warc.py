@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cataloom.llm.corpus import broadcast_if_few, store
+from cataloom.llm.corpus import store
 from cataloom.llm.warc_records import BLANK_LINE, GZIP_MAGIC, PLAIN_MAGIC, NoRecord, read_record
-from cataloom.operators.groups import lookup
+from cataloom.operators.groups import broadcast_if_few, lookup
 from cataloom.operators.tasks import map_rows, row_type, to_tuples
 from cataloom.session import scratch_folder
 from cataloom.sources.filesystem import FileSystem
