@@ -9,13 +9,16 @@ lengths last. Spark then numbers the pieces of each length and joins them to the
 from __future__ import annotations
 
 import os
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,10 +29,11 @@ from cataloom.operators.groups import broadcast_if_few
 from cataloom.operators.ordering import with_position
 from cataloom.session import scratch_folder
 
-# A task remembers the ids of this many words, at some 150 bytes each.
-REMEMBERED_WORDS = 500_000
+# A task remembers words until they have this many ids together, which takes about 100 MB.
+REMEMBERED_IDS = 10_000_000
 
-_ENCODED_AT_ONCE = 2_000
+_ID = np.dtype("<u4")
+_WORDS_AT_ONCE = 1_000
 _STRETCHES = 10_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = ("length", "first_rank", "ranks", "per_sequence", "first_sequence", "first_offset")
@@ -47,7 +51,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """Cut each text's ids, followed by `end_id`, into pieces of `capacity`; the last may be shorter.
 
     Returns `doc_id`, `piece` from 0, `start`, `length`, and the `ids` as little-endian uint32. Set
-    `by_word` for a tokenizer that drops white space: each distinct word is then encoded only once.
+    `by_word` for a tokenizer that drops white space and never joins a letter to the punctuation after it:
+    each distinct word is then encoded only once per task.
 
     Texts of any length are encoded whole, and a null or empty one is `end_id` alone. Every row gives
     its own pieces, also repeated rows and those without an id. Other columns are ignored.
@@ -144,21 +149,48 @@ def _places(stock: Counter, capacity: int) -> Iterator[tuple[int, ...]]:
         sequences += bins
 
 
-def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    for first in range(0, len(texts), _ENCODED_AT_ONCE):
-        for encoding in tokenizer.encode_batch_fast(texts[first : first + _ENCODED_AT_ONCE], add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and the offsets of each text in them."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts.to_pylist())
+    return unpack(pa.array([np.array(encoding.ids, _ID).tobytes() for encoding in encodings], pa.binary()), _ID)
 
 
-def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts)
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = [word for word in words.vocabulary if word not in known]
-    known.update(zip(new, _encoded(tokenizer, new)))
-    ids, bounds = unpack(pa.array([known[word] for word in words.vocabulary], pa.binary()), np.dtype("<u4"))
-    lengths = np.diff(bounds)[words.codes]
-    return ids[ranges(bounds[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+class _WordEncoder:
+    """Encodes texts like `_encode_texts`, but asks the tokenizer only about the words that it hasn't met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # A call costs more than a word does, so words go in by the thousand, each closed by a token of its own.
+        tokenizer.add_special_tokens(["\n"])
+        self.tokenizer = tokenizer
+        reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.punctuation = np.isin(range(256), [ord(mark) for mark in string.punctuation if mark not in reserved])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, _ID), np.zeros(1, np.int64)
+
+    def learn(self, words: pa.Array) -> None:
+        lines = ["\n".join(some) + "\n" for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)]
+        ids, _ = _encode_texts(self.tokenizer, pa.array(lines, pa.string()))
+        ends = len(self.ids) + np.flatnonzero(ids == self.tokenizer.token_to_id("\n")) + 1
+        self.known = pa.concat_arrays([self.known, words])
+        self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, ends)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.ids) > REMEMBERED_IDS:
+            self.forget()
+        words = split_words(texts, ending=self.punctuation)
+        vocabulary = pa.array(words.vocabulary, pa.string())
+        met = pc.index_in(self.known, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.known) + np.arange(len(new))
+        self.learn(vocabulary.take(new))
+
+        starts = self.bounds[places]
+        lengths = (self.bounds[places + 1] - starts - 1)[words.codes]
+        return self.ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
 
 def _pieces(
@@ -166,14 +198,12 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, known = Tokenizer.from_str(definition), {}
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encode = _WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
     for batch in text_slices(batches):
-        if by_word:
-            ids, offsets = _ids_by_word(tokenizer, batch["text"], known)
-        else:
-            ids, offsets = unpack(pa.array(_encoded(tokenizer, batch["text"].to_pylist())), np.dtype("<u4"))
+        ids, offsets = encode(batch["text"])
         totals = np.diff(offsets) + 1
         first_pieces = offsets_of(-(-totals // capacity))
         owners = owners_of(first_pieces)

@@ -22,6 +22,7 @@ SLICE_BYTES = 4 << 20
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 NOT_PUNCTUATION = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
+_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,18 +94,22 @@ def runs_of(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_bounds(inside: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts and ends, given which bytes lie `inside` a word."""
+def word_bounds(inside: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, given which bytes lie `inside` a word and the `cuts` that none crosses."""
     apart = np.ones(len(inside) + 1, bool)
     apart[1:-1] = inside[1:] != inside[:-1]
-    apart[text_offsets] = True
+    apart[cuts] = True
     return np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:]) + 1
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, ending: np.ndarray | None = None) -> Words:
+    """Words are runs of `word_bytes`. A byte that is `ending` starts a new one if it follows an ASCII letter."""
     data, text_offsets = unpack(texts, np.uint8)
-    inside = word_bytes[data]
-    starts, ends = word_bounds(inside, text_offsets)
+    inside, cuts = word_bytes[data], text_offsets
+    if ending is not None:
+        marks = np.flatnonzero(ending[data])
+        cuts = np.append(cuts, marks[_LETTER[data[marks - 1]]])
+    starts, ends = word_bounds(inside, cuts)
     coded = pack(data[inside], offsets_of(ends - starts)).dictionary_encode()
     vocabulary = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
     return Words(vocabulary, coded.indices.to_numpy(), np.searchsorted(starts, text_offsets))

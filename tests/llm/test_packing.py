@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +16,9 @@ from tests.support import bag
 
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_sequences_hold_exactly_the_tokenizers_ids(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+def test_sequences_hold_exactly_the_tokenizers_ids(spark, configure, monkeypatch, name, by_word):
+    configure({"execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(packing, "REMEMBERED_IDS", 3000)
     monkeypatch.setattr(packing, "_STRETCHES", 200)
     odd = ["it's <|endoftext|>ΟΔΟΣ é ́x y\x1c\x85z 🙂 12", "a " * 127, "a " * 128]
     rows, capacity = with_unruly_ids(dict(enumerate(tangled_texts(4) + odd))), 128
@@ -40,6 +42,22 @@ def test_sequences_hold_exactly_the_tokenizers_ids(spark, monkeypatch, name, by_
     assert len(sequences) <= 1.02 * sum(len(piece[3]) for piece in expected) / capacity
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    plain, own = (Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")) for _ in range(2))
+    return plain, packing._WordEncoder(own)
+
+
+AWKWARD = [*"aZs' \n.,|<1Σİ\u0301\u0338\xa0\x1c=", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=30).map("".join))
+def test_encoding_by_word_changes_no_id(encoders, text):
+    plain, by_word = encoders
+    assert by_word(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=11))
 def test_each_bin_is_the_fullest_that_holds_the_longest_piece(lengths):
