@@ -51,10 +51,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """`role` is what the markup says of the element: `aside`, `article`, `main`, `unseen` or nothing."""
+    """`role` is what the markup says of the element: `aside`, `article`, `main`, `unseen` or nothing.
+
+    Siblings of one `kind`, by their class or as sections, are parts of one thing.
+    """
 
     tag: str
     role: str | None
+    kind: str | None
     parent: Element | None
     depth: int
 
@@ -86,35 +90,36 @@ def cut_into_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return page.blocks, page.elements
 
 
-def _role(tag: str, attributes: str) -> str | None:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
+def _role(tag: str, attributes: dict[str, str]) -> str | None:
     if tag in ("html", "body"):
         return None
-    if tag in _UNSEEN_TAGS or "hidden" in values or ("style" in values and _INVISIBLE.search(values["style"])):
+    if tag in _UNSEEN_TAGS or "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return "unseen"
-    labels = " ".join(values[name] for name in values.keys() & {"class", "id", "role", "itemprop"})
     # A heading's id is made from its own words, and says nothing of its part in the page.
-    labels = values.get("class", "") if tag in HEADINGS else labels
-    if tag in _ASIDE_TAGS or (
-        labels and _ASIDE_NAMES & {*map(str.lower, _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", labels)))}
-    ):
+    telling = attributes.keys() & ({"class"} if tag in HEADINGS else {"class", "id", "role", "itemprop"})
+    names = (
+        part.lower() for key in telling for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", attributes[key]))
+    )
+    if tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names):
         return "aside"
-    return next((role for role in ("article", "main") if role in (tag, values.get("role"))), None)
+    return next((role for role in ("article", "main") if role in (tag, attributes.get("role"))), None)
 
 
 class _Page:
     """The open elements and the text so far."""
 
     def __init__(self):
-        self.current = Element("", None, None, 0)
+        self.current = Element("", None, None, None, 0)
         self.elements, self.blocks = [self.current], []
         self.stack, self.open_tags, self.open_roles = [], Counter(), Counter()
+        self.after_break = False
         self.parts, self.linked, self.aside = [], 0, 0
 
     def add_text(self, raw: str) -> None:
         if raw and not self.open_roles["unseen"]:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self.parts.append(text)
+            self.after_break &= text.isspace()
             self.linked += len(text) if self.open_tags["a"] else 0
             self.aside += len(text) if self.open_roles["aside"] else 0
 
@@ -133,12 +138,18 @@ class _Page:
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
                 self.close(self.current.tag)
         if tag == "br":
+            # Two line breaks in a row end a paragraph.
+            if self.after_break:
+                self.end_block()
             self.add_text(" ")
+            self.after_break = True
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag != "a"):
             return
-        role = _role(tag, attributes)
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        role = _role(tag, values)
         if tag in _BLOCK_TAGS:
-            self.current = Element(tag, role, self.current, self.current.depth + 1)
+            kind = values.get("class") or (tag if tag == "section" else None)
+            self.current = Element(tag, role, kind, self.current, self.current.depth + 1)
             self.elements.append(self.current)
             role = role if role == "unseen" else None
         self.stack.append((tag, role))

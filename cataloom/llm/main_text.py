@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -44,14 +45,14 @@ class Features(NamedTuple):
 
 # What is expected of each feature before any page is seen.
 PRIOR = Features(
-    constant=-6.5,
+    constant=-10.5,
     log_length=0.9,
     link_share=-7.0,
     ends_a_sentence=0.5,
     in_prose_tag=1.5,
     reads_like_a_notice=-6.0,
     in_aside=-20.0,
-    in_main_container=4.0,
+    in_main_container=8.0,
     in_declared_article=2.0,
 )
 
@@ -60,6 +61,7 @@ NEIGHBOUR_COST = 3.0
 SIBLING_COST = 0.5
 
 _FAR_APART = 8
+_LEAD_BLOCKS = 3
 _CAPACITY_UNITS = 20
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 _NOTICE = re.compile(
@@ -112,11 +114,13 @@ def extract(html: str, weights: Features = PRIOR) -> str:
 
 
 def describe(blocks: list[Block], elements: list[Element]) -> Iterator[Features]:
+    """The features of each block of a page."""
     asides = _asides(blocks, elements)
-    container = _main_container([block for block in blocks if block.element not in asides], elements)
-    inside = _with_descendants({container}, elements)
+    others = [block for block in blocks if block.element not in asides]
+    article = _declared_article(others, elements)
+    inside = article or _likely_article(others, elements)
     for text, element, linked, aside in blocks:
-        declared = element in inside and container.role == "article"
+        declared = element in article
         is_prose = element.tag in _PROSE_TAGS
         yield Features(
             constant=1,
@@ -191,28 +195,40 @@ def _asides(blocks: list[Block], elements: list[Element]) -> set[Element]:
     return asides - {element for element in elements if element.tag == "h1" and own_headers & {element, element.parent}}
 
 
-def _main_container(blocks: list[Block], elements: list[Element]) -> Element:
-    """The element that holds the article: a declared one if there is any, else where the paragraphs gather."""
+def _declared_article(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The elements of the chief article element, unless it is a mere teaser. Articles within it are comments."""
     lengths, headlines = _text_below(blocks, elements)
-    for role in ("article", "main"):
-        declared = [element for element in elements if element.role == role and lengths[element]]
-        best = max(declared, key=lambda element: (headlines[element] > 0, lengths[element]), default=None)
-        if best and (headlines[best] or role == "main" or 5 * lengths[best] > lengths[elements[0]]):
-            return best
-
-    gathered = Counter()
+    articles = [element for element in elements if element.role == "article" and lengths[element]]
+    best = max(articles, key=lambda element: (headlines[element] > 0, lengths[element]), default=None)
+    if not best or not (headlines[best] or 5 * lengths[best] > lengths[elements[0]]):
+        return set()
+    nested = {element for element in articles if 2 * lengths[element] < lengths[best]}
+    return _with_descendants({best}, elements) - _with_descendants(nested, elements)
+
+
+def _likely_article(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The elements where the paragraphs gather, with their like siblings and what leads there from a headline."""
+    in_main = _with_descendants({element for element in elements if element.role == "main"}, elements)
+    blocks = [block for block in blocks if block.element in in_main] or blocks
+    direct, gathered, headed, since_headline = Counter(block.element for block in blocks), Counter(), set(), math.inf
     for block in blocks:
-        element = block.element.parent
-        for share in (1, 1 / 2, 1 / 6):
-            if element:
-                gathered[element] += share * _plain_length(block)
-                element = element.parent
-    best = max(gathered, key=lambda element: gathered[element] * (2 if headlines[element] else 1), default=elements[0])
-    # The headline often stands just outside the element that holds the paragraphs.
-    outer = best.parent
-    return outer if outer and not headlines[best] and headlines[outer] and outer.tag not in (
-        "body", "html", ""
-    ) else best
+        # A table cell is no paragraph, nor is an element whose text only line breaks divide.
+        is_paragraph = direct[block.element] == 1 and block.element.tag not in ("td", "")
+        holder = block.element.parent if is_paragraph else block.element
+        gathered[holder] += _plain_length(block)
+        gathered[holder.parent or holder] += _plain_length(block) / 2
+        since_headline = 0 if block.element.tag == "h1" else since_headline + 1
+        if 0 < since_headline <= _LEAD_BLOCKS:
+            headed.add(holder)
+    best = max(gathered, key=lambda element: gathered[element] * (3 if element in headed else 1), default=elements[0])
+    parts = {
+        element for element in elements if best.kind and (element.parent, element.kind) == (best.parent, best.kind)
+    }
+    inside = _with_descendants(parts | {best}, elements)
+
+    before = list(takewhile(lambda element: element not in inside, (block.element for block in blocks)))
+    lead = dropwhile(lambda element: element.tag != "h1", before[-_LEAD_BLOCKS:])
+    return inside if any(element.tag == "h1" for element in inside) else inside.union(lead)
 
 
 def _distance(one: Element, other: Element) -> int:

@@ -84,12 +84,9 @@ def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that a `held_out` fifth is kept from. Of two labels, toxic wins."""
     docs, held_out = read_corpus(spark, data_dir, "documents"), in_fold(0, 5)
-    labels = read_corpus(spark, data_dir, "labels").where(~held_out).groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic")
-    )
-    model = train_toxicity_model(
-        docs.select("doc_id", "text", "lang").join(broadcast_if_few(store(labels, "labels")), "doc_id")
-    )
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    labels = store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    model = train_toxicity_model(docs.select("doc_id", "text", "lang").join(broadcast_if_few(labels), "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of("text", model)["score"].alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 

@@ -32,6 +32,15 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{BODY}<td><a href=/x>{CHATTER}</a><tr><td>&copy; 2020</table>",
     "flat": f"{MENU}<h1>Flood</h1>{BODY}{MENU}<div>&copy; The Daily</div>",
     "wrapped in a form": f"<form><nav>{MENU}</nav><div><h1>Flood</h1>{BODY}</div><button>Send</button></form>",
+    "site name as headline": f"""<div><div><h1>The Daily</h1></div>{MENU}<div><h2>Flood</h2>{BODY}</div>
+        <div><div><p>{CHATTER}</p></div><div><p>{CHATTER}</p></div></div></div>""",
+    "in parts": f"""{MENU}<div><div class=a><h1>Flood</h1></div><div class=b><p>{FIRST}</p><p>Yes.</p></div>
+        <div class=c>{MENU}</div><div class=b><p>{SECOND}</p></div><div class=d><div>{CHATTER}</div></div></div>""",
+    "line breaks": f"""<table><tr><td>{MENU}<td><b>Flood</b><br><br>{FIRST}<br> <br>Yes.<br/><br/>{SECOND}
+        <td>{CHATTER}</table>""",
+    "comments in main": f"""<p>{CHATTER * 9}</p><main><div><h1>Flood</h1>{BODY}</div>
+        <div><h3>7 answers</h3>{f"<div><b>Ann</b><p>{CHATTER}</p></div>" * 7}</div></main>""",
+    "nested articles": f"<article><h1>Flood</h1>{BODY}<article><p>{CHATTER}</p></article></article>",
     "interrupted": f"""<article><h1><a href=/self>Flood</a></h1><p>{FIRST}<div class=ad>{CHATTER}</div><p><b>Yes.<br>
         <form><label>Your name</label><textarea><p>{CHATTER}</textarea></form><p hidden>{CHATTER}</p>
         <!-- <p>{CHATTER}</p> --><p>{SECOND}<svg><text>icon</text></svg></p>{MENU}</article>""",
