@@ -4,7 +4,8 @@ import pytest
 
 from cataloom import jobs
 from cataloom.operators import traversal
-from tests.support import bag, write_tables
+from tests.plain_lineage import trace_model
+from tests.support import bag, run_sql, write_tables
 
 SOURCE = 'OData.Feed("s")'
 OTHER = 'OData.Feed("u")'
@@ -182,8 +183,14 @@ def test_column_lineage_covers_every_column_and_stays_within_its_querys_sources(
     assert sources(lineage) <= sources(jobs.query_source_lineage(spark, data_dir).collect())
 
 
-def test_models_outside_the_catalog_are_traced_too(spark, sample_dir):
-    lineage = jobs.shaped_column_lineage(spark, sample_dir).collect()
-    columns = spark.read.parquet(f"{sample_dir}/shaped_columns.parquet").count()
-    assert len({row.column_id for row in lineage}) == columns
-    assert len({row.column_id for row in lineage if row.source_column}) > columns / 2
+def test_reshaped_models_are_traced_as_plain_recursion_traces_them(spark, sample_dir):
+    models = """
+        SELECT (SELECT list((table_name, expression)) FROM shaped_queries q WHERE q.file_id = c.file_id),
+               list((column_id, table_name, column_name))
+        FROM shaped_columns c GROUP BY file_id
+    """
+    expected = [
+        row for queries, columns in run_sql(models, sample_dir)[1] for row in trace_model(queries or [], columns)
+    ]
+    lineage = jobs.shaped_column_lineage(spark, sample_dir).drop("file_id", "table_name", "column_name", "target")
+    assert bag(lineage.distinct()) == bag(expected)
