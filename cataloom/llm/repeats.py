@@ -8,10 +8,11 @@ and only the repeated ones back to their document. The number of buckets grows w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cataloom.llm.words import chained, owners_of, pack, ranges, runs_of, text_slices, unpack
@@ -19,10 +20,14 @@ from cataloom.llm.words import chained, owners_of, pack, ranges, runs_of, text_s
 # About a million words.
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
+# A slice is dealt into at most this many parcels. With more buckets, parcels are dealt again on the way.
+FAN_OUT = 1 << 15
+RELAYED_AT_ONCE = 16 << 20
+
 # The tag of an occurrence that its own slice of the corpus already shows to be frequent.
 _FREQUENT = 0
 
-_PARCELS = "bucket bigint, tags binary, doc_ids binary, places binary"
+_PARCELS = "bucket bigint, onward binary, tags binary, doc_ids binary, places binary"
 
 
 def repeated_hashes(
@@ -37,6 +42,8 @@ def repeated_hashes(
     """
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // TEXT_BYTES_PER_BUCKET)
+    # The buckets that one parcel is bound for when it sets out.
+    span = next(FAN_OUT**hops for hops in range(64) if FAN_OUT ** (hops + 1) >= buckets)
 
     def home(doc_ids: np.ndarray) -> np.ndarray:
         return (chained(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(32)) % np.uint64(buckets)
@@ -49,7 +56,7 @@ def repeated_hashes(
             targets, tags = (hashes >> np.uint64(32)) % np.uint64(buckets), np.maximum(hashes.astype(np.uint32), 1)
             surplus = _surplus(hashes, enough)
             targets[surplus], tags[surplus] = home(doc_ids[surplus]), _FREQUENT
-            yield _parcels(targets, tags, doc_ids, places.astype(np.uint32))
+            yield _parcels(targets, span, tags, doc_ids, places.astype(np.uint32))
 
     def count(parcels: pa.Table) -> pa.Table:
         tags, doc_ids, places = _opened(parcels)
@@ -59,10 +66,30 @@ def repeated_hashes(
         counts[order] = np.repeat(np.minimum(sizes, enough), sizes)
         counts[tags == _FREQUENT] = enough
         again = counts > 1
-        return pa.table(_parcels(home(doc_ids[again]), counts[again], doc_ids[again], places[again]))
+        return pa.table(_parcels(home(doc_ids[again]), span, counts[again], doc_ids[again], places[again]))
+
+    counted = _delivered(docs.mapInArrow(send, _PARCELS), span).applyInArrow(count, _PARCELS)
+    return _delivered(counted, span).applyInArrow(_by_document, "doc_id bigint, places binary, counts binary")
+
+
+def _delivered(parcels: DataFrame, span: int) -> GroupedData:
+    """The parcels by their final bucket. Each hop pools those with one destination and deals them out more finely."""
+    while span > 1:
+        pooled = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        parcels, span = pooled.mapInArrow(partial(_relay, span=span), _PARCELS), span // FAN_OUT
+    return parcels.groupBy("bucket")
+
 
-    counted = docs.mapInArrow(send, _PARCELS).groupBy("bucket").applyInArrow(count, _PARCELS)
-    return counted.groupBy("bucket").applyInArrow(_by_document, "doc_id bigint, places binary, counts binary")
+def _relay(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        pool, held = [first], first.nbytes
+        while held < RELAYED_AT_ONCE and (batch := next(batches, None)) is not None:
+            pool.append(batch)
+            held += batch.nbytes
+        parcels = pa.Table.from_batches(pool)
+        onward, offsets = unpack(parcels["onward"].combine_chunks(), np.uint32)
+        targets = np.repeat(parcels["bucket"].to_numpy(), np.diff(offsets)) * span + onward
+        yield _parcels(targets, span // FAN_OUT, *_opened(parcels))
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
@@ -80,12 +107,14 @@ def _surplus(hashes: np.ndarray, enough: int) -> np.ndarray:
     return order[ranges(runs[long] + enough, runs[long + 1] - runs[long] - enough)]
 
 
-def _parcels(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    order = _stable_order(buckets)
-    runs = runs_of(buckets[order])
-    packed = [pack(column[order], runs) for column in columns]
-    names = ["bucket", "tags", "doc_ids", "places"]
-    return pa.record_batch([pa.array(buckets[order[runs[:-1]]].astype(np.int64)), *packed], names=names)
+def _parcels(targets: np.ndarray, span: int, *columns: np.ndarray) -> pa.RecordBatch:
+    """A parcel for each `span` of target buckets, and the `onward` bucket of each entry within that span."""
+    order = _stable_order(targets)
+    buckets, onward = np.divmod(targets[order].astype(np.uint32), np.uint32(span))
+    runs = runs_of(buckets)
+    packed = [pack(onward, runs * (span > 1)), *(pack(column[order], runs) for column in columns)]
+    names = ["bucket", "onward", "tags", "doc_ids", "places"]
+    return pa.record_batch([pa.array(buckets[runs[:-1]].astype(np.int64)), *packed], names=names)
 
 
 def _opened(parcels: pa.Table) -> list[np.ndarray]:

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cataloom.llm import repeats
 from cataloom.llm.corpus import ids_and_texts
 from cataloom.llm.repeats import repeated_hashes
 from cataloom.llm.substrings import remove_spans, repeated_spans
@@ -52,7 +53,9 @@ def test_corpora_without_a_repeat(spark, rows):
     assert bag(remove_spans(docs, repeated_spans(docs)).select("doc_id", "text")) == bag(rows)
 
 
-def test_counts_stop_at_enough_and_reach_every_occurrence(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, 1000])
+def test_counts_stop_at_enough_and_reach_every_occurrence_over_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     texts = dict(enumerate(tangled_texts(1, long_words=300)))
     counts = Counter(word for text in texts.values() for word in words_of(text))
     found = repeated_hashes(
