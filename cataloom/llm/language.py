@@ -21,6 +21,7 @@ from cataloom.llm.words import (
     NOT_PUNCTUATION,
     SLICE_BYTES,
     chained,
+    limit_batches,
     offsets_of,
     over_texts,
     owners_of,
@@ -82,6 +83,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     rows = rows.where(F.col("lang") != UNDETERMINED)
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    limit_batches()
     partial_counts = rows.mapInArrow(_count_grams, "lang string, slot int, count double")
     totals = partial_counts.groupBy("lang", "slot").agg(F.sum("count").alias("count")).toArrow()
 

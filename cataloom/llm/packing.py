@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cataloom.llm.corpus import ids_and_texts, store
-from cataloom.llm.words import offsets_of, owners_of, pack, ranges, split_words, text_slices, unpack
+from cataloom.llm.words import limit_batches, offsets_of, owners_of, pack, ranges, split_words, text_slices, unpack
 from cataloom.operators.groups import broadcast_if_few
 from cataloom.operators.ordering import with_position
 from cataloom.session import scratch_folder
@@ -59,6 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_batches()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_pieces, definition=definition, capacity=capacity, end_id=end_id, by_word=by_word)
     return ids_and_texts(docs).mapInArrow(cut, _PIECES)

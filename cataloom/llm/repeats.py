@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cataloom.llm.words import chained, owners_of, pack, ranges, runs_of, text_slices, unpack
+from cataloom.llm.words import chained, limit_batches, owners_of, pack, ranges, runs_of, text_slices, unpack
 
 # About a million words.
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -40,6 +40,7 @@ def repeated_hashes(
     their bucket and 32 more bits, so about one count in 4,000 is too high. It is never too low, and
     it is the same wherever the hash occurs.
     """
+    limit_batches()
     text_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // TEXT_BYTES_PER_BUCKET)
     # The buckets that one parcel is bound for when it sets out.

@@ -77,7 +77,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
     has_spans = F.col("spans").isNotNull()
-    shortened = F.arrow_udf(_without, "string")(F.when(has_spans, whole_text("row.text")), "spans.start", "spans.end")
+    # Otherwise Spark would copy the function into any later filter on the text, and start a second worker for it.
+    without = F.arrow_udf(_without, "string").asNondeterministic()
+    shortened = without(F.when(has_spans, whole_text("row.text")), "spans.start", "spans.end")
     text = F.when(has_spans, shortened).otherwise(F.col("row.text"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 

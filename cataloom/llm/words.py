@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.llm.corpus import whole_text
@@ -22,6 +22,7 @@ SLICE_BYTES = 4 << 20
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 NOT_PUNCTUATION = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,6 +35,13 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def limit_batches() -> None:
+    """Unless the session says otherwise, make an Arrow batch one slice: each is held several times off the heap."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of about `max_bytes`. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -54,6 +62,7 @@ def over_texts(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in slices(texts, max_bytes)])
 
+    limit_batches()
     return F.arrow_udf(by_slices, kind)(whole_text(text))
 
 
