@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -51,7 +53,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """A partition's rows, about `max_bytes` of their `text` at a time."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+    yield from (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+    _release_memory()
 
 
 def over_texts(
@@ -59,13 +62,21 @@ def over_texts(
 ) -> Column:
     """A column of type `kind` that `work` computes from slices of whole texts."""
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in slices(texts, max_bytes)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays([work(texts[rows]) for rows in slices(texts, max_bytes)]) for texts in batches)
+        _release_memory()
 
     limit_batches()
     return F.arrow_udf(by_slices, kind)(whole_text(text))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to all that the task has freed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def unpack(values: pa.Array, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Strings or binaries as one array of `dtype`, and the offsets of each row in it. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
