@@ -34,7 +34,7 @@ from cataloom.llm.words import (
     window_hashes,
     word_bounds,
 )
-from cataloom.operators.groups import lookup, with_group_totals
+from cataloom.operators.groups import BROADCAST_ROWS, lookup, with_group_totals
 from cataloom.session import scratch_folder
 
 _PATHS = "doc_id bigint, start int, end int, digest binary"
@@ -75,6 +75,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     The white space before a span goes with it, so the rest keeps its lines. Other texts are untouched.
     """
+    if spans.select(F.explode("spans")).count() <= BROADCAST_ROWS:
+        spans = F.broadcast(spans)
     rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
     has_spans = F.col("spans").isNotNull()
     # Otherwise Spark would copy the function into any later filter on the text, and start a second worker for it.
