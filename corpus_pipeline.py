@@ -20,6 +20,7 @@ from cataloom.llm.jaccard import near_duplicate_groups
 from cataloom.llm.language import language_of, train_language_model
 from cataloom.llm.queries import packed_pieces
 from cataloom.llm.substrings import remove_spans, repeated_spans
+from cataloom.operators.groups import broadcast_if_few
 from cataloom.session import build_session, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -39,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Rows without an id go, and a repeated id stays once."""
     later = near_duplicate_groups(docs, count_links=False).where("doc_id <> component_id").select("doc_id")
-    return identified(docs).join(later, "doc_id", "anti")
+    return identified(docs).join(broadcast_if_few(later), "doc_id", "anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows without an id go, and a repeated id stays once.
     """
     found = contamination(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return identified(docs).join(store(found.where("contaminated").select("doc_id"), "contaminated"), "doc_id", "anti")
+    contaminated = store(found.where("contaminated").select("doc_id"), "contaminated")
+    return identified(docs).join(broadcast_if_few(contaminated), "doc_id", "anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
