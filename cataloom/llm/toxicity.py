@@ -58,9 +58,9 @@ def train_toxicity_model(
     model = ToxicityModel(net, train_language_model(rows), {})
     if len(examples["toxic"].unique()) < 2:
         return model
-    judged = rows.select("toxic", toxicity_of("text", model).alias("found"))
+    scored = rows.select("toxic", toxicity_of("text", model).alias("found"))
     level = F.expr(f"round(least(greatest(found.logit, -{LOGIT_LIMIT}), {LOGIT_LIMIT}) / {LOGIT_STEP}) AS level")
-    histogram = judged.groupBy("found.lang", level).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+    histogram = scored.groupBy("found.lang", level).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     by_language = histogram.toArrow().to_pandas().sort_values("level").groupby("lang")
     thresholds = {
         lang: calibrated_threshold(bins.level.to_numpy() * LOGIT_STEP, bins.texts.to_numpy(), bins.toxic.to_numpy())
@@ -76,13 +76,13 @@ def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
     and an empty text is scored like any other without a telling word.
     """
 
-    def judge(texts: pa.Array) -> pa.StructArray:
+    def score(texts: pa.Array) -> pa.StructArray:
         logits = model.net.logits(*_slots(texts))
         languages = infer_languages(texts, model.languages).field("lang")
         scores = sigmoid(logits - [model.thresholds.get(lang, 0.0) for lang in languages.to_pylist()])
         return pa.StructArray.from_arrays([pa.array(scores), languages, pa.array(logits)], ["score", "lang", "logit"])
 
-    return over_texts(text, judge, _RESULT, model.languages.slice_bytes())
+    return over_texts(text, score, _RESULT, model.languages.slice_bytes())
 
 
 def calibrated_threshold(logits: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> float:
