@@ -174,7 +174,9 @@ def _pairs(index: DataFrame, probes: DataFrame | None = None) -> DataFrame:
 def _meetings(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
     """The `texts` and `others` of each pair of blocks. Every block also meets itself, with no others."""
     blocks = blocks.select("block", "texts")
-    across = pairs.distinct().join(blocks, "block").join(blocks.toDF("other", "others"), "other")
+    # A pair is a few bytes and much work, so a stated number keeps Spark from merging them all into one task.
+    pairs = pairs.distinct().repartition(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "other")
+    across = pairs.join(blocks, "block").join(blocks.toDF("other", "others"), "other")
     return across.unionByName(blocks.where("size(texts) > 1"), allowMissingColumns=True).select("texts", "others")
 
 
