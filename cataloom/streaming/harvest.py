@@ -97,7 +97,10 @@ def _load_batch(catalog: TableStore, number: int) -> None:
     scans, records = catalog.read(LANDED_SCANS), catalog.read(LANDED_RECORDS)
     is_first = number == 0
     judged, blocks = judge(scans, records) if is_first else _judge_touched(scans, records, number)
-    entries = checkpoint(with_file_ids(_revised_entries(catalog.read(OUTCOMES), judged), catalog.read(FILES)))
+    with scratch_folder(catalog.spark, "paths") as folder:
+        paths = write_table(judged.select("file_path").distinct(), folder)
+        before = lookup(catalog.read(OUTCOMES), paths, ["file_path"], "semi")
+        entries = checkpoint(with_file_ids(_revised_entries(before, judged), catalog.read(FILES)))
     needed = id_span(entries.where("replaces_rows"), "loaded_scan_id")
     outcomes = {OUTCOMES: Change(judged, keys=judged)}
     if not is_first:
@@ -122,12 +125,11 @@ def _judge_touched(scans: DataFrame, records: DataFrame, number: int) -> tuple[D
         return judge(completed(scans), completed(records))
 
 
-def _revised_entries(earlier: DataFrame, judged: DataFrame) -> DataFrame:
-    """The registry entries of the paths that have a newly judged scan.
+def _revised_entries(before: DataFrame, judged: DataFrame) -> DataFrame:
+    """The registry entries of the paths that have a newly judged scan, given their outcomes from `before`.
 
     An entry `replaces_rows` if another scan is now the one to load, or if that scan has grown.
     """
-    before = lookup(earlier, judged.select("file_path").distinct(), ["file_path"], "semi")
     after = before.join(judged, "scan_id", "anti").unionByName(judged.select(*OUTCOMES.columns))
     was_loaded = final_entries(before).selectExpr("file_path", "loaded_scan_id AS was_loaded")
     entries = final_entries(after).join(was_loaded, "file_path", "left")

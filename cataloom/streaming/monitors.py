@@ -13,7 +13,8 @@ from cataloom.functions.ordinals import distinct_ordinals, ordinal_word
 from cataloom.operators.groups import lookup, union_all
 from cataloom.operators.ordering import with_previous
 from cataloom.operators.scans import SCAN_ORDER, describe_scans, id_span, last_scans, readable_scans
-from cataloom.session import checkpoint, new_folder
+from cataloom.session import checkpoint, new_folder, scratch_folder
+from cataloom.sources.parquet import write_table
 from cataloom.sources.store import Change, TableStore, open_catalog
 from cataloom.streaming.runner import CATCH_UP, Pace, gathered, keep_current, read_stream
 from cataloom.tables import FILES, LIVE_CONNECTION_KIND, NO_MODEL_KIND, RECORDS, REPORT_PATTERN, SCANS, plain_table
@@ -185,12 +186,14 @@ def stream_content_changes(
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(batch)
-        touched = arrived.groupBy("file_path").agg(F.min(order).alias("since"))
-        history = lookup(store.read(SIGHTINGS), touched, ["file_path"], "inner")
-        settled = last_scans(history.where(order < F.col("since")), "file_hash")
-        revised = history.where(order >= F.col("since")).drop("since").unionByName(arrived).distinct()
-        events = _content_changes(revised, settled, registry.join(touched, "file_path", "semi"))
-        store.commit({SIGHTINGS: Change.append(arrived), CONTENT_CHANGES: Change(events, keys=revised)})
+        with scratch_folder(spark, "paths") as folder:
+            # Spark knows the true size of a table, so it joins a small batch without shuffling the history.
+            touched = write_table(arrived.groupBy("file_path").agg(F.min(order).alias("since")), folder)
+            history = lookup(store.read(SIGHTINGS), touched, ["file_path"], "inner")
+            settled = last_scans(history.where(order < F.col("since")), "file_hash")
+            revised = history.where(order >= F.col("since")).drop("since").unionByName(arrived).distinct()
+            events = _content_changes(revised, settled, registry.join(touched, "file_path", "semi"))
+            store.commit({SIGHTINGS: Change.append(arrived), CONTENT_CHANGES: Change(events, keys=revised)})
 
     keep_current(store, sightings, apply, pace)
     return store.read(CONTENT_CHANGES)
