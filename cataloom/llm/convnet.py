@@ -29,10 +29,15 @@ REACH = max(FILTER_WIDTHS)
 
 BATCH_TEXTS = 32
 LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.03
+EMBEDDING_RATE = 0.005
 WEIGHT_DECAY = 0.01
 
-# Standard deviations by which a slot's share of positive texts is discounted.
+# A text gives a slot one vote for each of its distinct words there, up to a limit. A label says little about
+# any one word of a long text, so the votes of a text with more distinct words than this are scaled down.
+MAX_VOTES = 6
+VOTING_WORDS = 100
+
+# Standard deviations by which a slot's share of positive votes is discounted.
 CAUTION = 3.0
 
 # Words that are convolved at a time, however long a text is.
@@ -52,7 +57,10 @@ class ConvNet(NamedTuple):
 
     def logits(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log-odds of each text, given the slots of all words and the offsets of the texts."""
-        words = self.embeddings.take(slots, axis=0)
+        return self.forward(self.embeddings.take(slots, axis=0), offsets)
+
+    def forward(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The log-odds of each text, given the embeddings of all words."""
         windows, bounds, _ = _windows(words, offsets)
         pooled = np.zeros((len(self.biases), len(offsets) - 1), np.float32)
         for first in range(0, len(windows), _STRETCH):
@@ -69,24 +77,32 @@ def word_slots(words: list[str]) -> np.ndarray:
     return (np.column_stack([own, stems]) >> (32 - SLOT_BITS)).view(np.int32)
 
 
-def train_convnet(slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
-    """Fit by backpropagation, in `steps` batches: Adam for the dense weights, plain descent for the embeddings."""
+def train_convnet(
+    slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0
+) -> tuple[ConvNet, np.ndarray]:
+    """Fit by backpropagation, in `steps` batches: Adam for the dense weights, plain descent for the embeddings.
+
+    Also returns each text's log-odds without its own votes, which come close to those of a text never seen.
+    """
     random = np.random.default_rng(seed)
     base_rate = (labels.sum() + 0.1) / (len(labels) + 1)
     net = _initial(base_rate, random)
     if len(set(labels.tolist())) < 2:
-        return net
+        return net, np.full(len(labels), net.output[-1])
     net.embeddings[:, COUNTED], from_others = _counted_evidence(slots, offsets, labels, base_rate)
 
+    def embedded(places: np.ndarray | slice) -> np.ndarray:
+        words = net.embeddings.take(slots[places], axis=0)
+        words[:, :, COUNTED] = from_others[places]
+        return words
+
     dense = net[1:]
     means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
     for step in range(1, steps + 1):
         texts = random.integers(len(labels), size=BATCH_TEXTS)
         lengths = offsets[texts + 1] - offsets[texts]
         batch = ranges(offsets[texts], lengths)
-        words = net.embeddings.take(slots[batch], axis=0)
-        words[:, :, COUNTED] = from_others[batch]
-        gradients, peak_words, word_gradients = backpropagate(net, words, offsets_of(lengths), labels[texts])
+        gradients, peak_words, word_gradients = backpropagate(net, embedded(batch), offsets_of(lengths), labels[texts])
 
         pace = 1 - (step - 1) / steps
         descent = pace * EMBEDDING_RATE * word_gradients[:, :, LEARNED]
@@ -96,7 +112,7 @@ def train_convnet(slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray, st
             square += 0.01 * (gradient**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
             weights -= pace * LEARNING_RATE * (direction + WEIGHT_DECAY * weights)
-    return net
+    return net, net.forward(embedded(slice(None)), offsets)
 
 
 def backpropagate(net: ConvNet, words: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
@@ -134,7 +150,8 @@ def _windows(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def _features(pooled: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # A long text has high peaks by chance alone. The density of evidence tells those from the real thing.
     counted, owners = words[:, :, COUNTED], owners_of(offsets)
-    strengths = np.minimum(counted[:, 0], counted[:, 1]), counted[:, 2]
+    own = np.minimum(counted[:, 0], counted[:, 1])
+    strengths = own, np.maximum(own, counted[:, 2])
     totals = np.array([np.bincount(owners, strength**2, len(pooled)) for strength in strengths])
     return np.column_stack([pooled, *np.sqrt(100 * totals / (np.diff(offsets) + 50)), np.ones(len(pooled))])
 
@@ -144,22 +161,34 @@ def _counted_evidence(slots: np.ndarray, offsets: np.ndarray, labels: np.ndarray
 
     Training on the latter keeps the network from trusting counts more than new texts would bear out.
     """
-    owners = owners_of(offsets)[:, None]
-    pairs, _ = np.unique(owners << SLOT_BITS | slots, return_counts=True)
-    slot_of = pairs & ((1 << SLOT_BITS) - 1)
-    texts, positives = (np.bincount(slot_of, weights, 1 << SLOT_BITS) for weights in (None, labels[pairs >> SLOT_BITS]))
-
-    def evidence(positives: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """How far the lower end of Wilson's interval lies above the base rate."""
-        spread = CAUTION * np.sqrt(positives * np.maximum(texts - positives, 0) / np.maximum(texts, 1) + CAUTION**2 / 4)
-        return np.maximum(
-            (positives + CAUTION**2 / 2 - spread) / (texts + CAUTION**2) - base_rate, 0
-        ).astype(np.float32)
-
-    overall = evidence(positives, texts)
-    without = np.array([evidence(np.maximum(positives - own, 0), np.maximum(texts - 1, 0)) for own in (0, 1)])
+    owners = owners_of(offsets)
+    _, firsts = np.unique((owners << SLOT_BITS | slots[:, 0]) << SLOT_BITS | slots[:, 1], return_index=True)
+    weights = np.sqrt(VOTING_WORDS / np.maximum(np.bincount(owners[firsts], minlength=len(labels)), VOTING_WORDS))
+
+    votes, positives = np.zeros((2, 1 << SLOT_BITS), np.float32)
+    own_votes = np.empty(slots.shape, np.float32)
+    for column, own in zip(slots.T, own_votes.T):
+        pairs, pair_of = np.unique(owners << SLOT_BITS | column, return_inverse=True)
+        text, slot = np.divmod(pairs, 1 << SLOT_BITS)
+        cast = np.minimum(np.bincount(pair_of[firsts], minlength=len(pairs)) * weights[text], MAX_VOTES)
+        votes += np.bincount(slot, cast, len(votes))
+        positives += np.bincount(slot, cast * labels[text], len(votes))
+        own[:] = cast[pair_of]
+
+    overall, is_positive = _evidence(positives, votes, base_rate), labels[owners] > 0
+    from_others = [
+        _evidence(positives[column] - own * is_positive, votes[column] - own, base_rate)
+        for column, own in zip(slots.T, own_votes.T)
+    ]
     scale = 3 / max(overall.max(), 0.1)
-    return scale * overall, (scale * without)[labels[owners], slots]
+    return scale * overall, scale * np.column_stack(from_others)
+
+
+def _evidence(positives: np.ndarray, votes: np.ndarray, base_rate: float) -> np.ndarray:
+    """How far the lower end of Wilson's interval lies above the base rate."""
+    variance = np.maximum(positives * (votes - positives), 0) / np.maximum(votes, 1)
+    lower = (positives + CAUTION**2 / 2 - CAUTION * np.sqrt(variance + CAUTION**2 / 4)) / (votes + CAUTION**2)
+    return np.maximum(lower - np.float32(base_rate), 0)
 
 
 def _initial(base_rate: float, random: np.random.Generator) -> ConvNet:

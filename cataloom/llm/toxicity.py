@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cataloom.llm.convnet import SLOTS_PER_WORD, ConvNet, sigmoid, train_convnet, word_slots
 from cataloom.llm.corpus import whole_text
-from cataloom.llm.language import LanguageModel, infer_languages, train_language_model
+from cataloom.llm.language import LanguageModel, infer_languages, language_of, train_language_model
 from cataloom.llm.words import NOT_PUNCTUATION, over_texts, pack, split_words, unpack
 
 # Log-odds are counted in bins of this width, up to this far from zero.
@@ -40,33 +40,27 @@ def train_toxicity_model(
     """Learn from rows of `text`, `lang` and `toxic`, which is 0 or 1. Rows without a label are left out.
 
     The network sees a random sample of whole texts, within both `sample_texts` and `sample_bytes`, in
-    `steps` batches. If the labels are all alike or there are none, every text gets their base rate.
+    `steps` batches; copies count once there. For the thresholds, a text of the sample is scored without
+    the evidence of its own label. If the labels are all alike or there are none, every text gets their base rate.
     """
     rows = labelled.where("toxic IS NOT NULL").select(
         whole_text().alias("text"), "lang", F.expr("int(boolean(toxic)) AS toxic")
     )
-    sample = _sample(rows, sample_texts, sample_bytes)
-    words = over_texts("text", _packed_slots, "binary")
-    # Copies would let a text's own label back into the evidence that it is trained on.
-    examples = sample.select("toxic", words.alias("words")).distinct().toArrow()
-    examples = examples.sort_by([("words", "ascending"), ("toxic", "ascending")])
-    slots, offsets = unpack(examples["words"].combine_chunks(), np.int32)
-    net = train_convnet(
-        slots.reshape(-1, SLOTS_PER_WORD), offsets // SLOTS_PER_WORD, examples["toxic"].to_numpy(), steps
+    languages, in_sample = train_language_model(rows), _in_sample(rows, sample_texts, sample_bytes)
+    words, detected = over_texts("text", _packed_slots, "binary"), language_of("text", languages)["lang"]
+    sample = rows.where(in_sample).select(words.alias("words"), "toxic", detected.alias("lang")).distinct().toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    slots, offsets = unpack(sample["words"].combine_chunks(), np.int32)
+    net, logits = train_convnet(
+        slots.reshape(-1, SLOTS_PER_WORD), offsets // SLOTS_PER_WORD, sample["toxic"].to_numpy(), steps
     )
 
-    model = ToxicityModel(net, train_language_model(rows), {})
-    if len(examples["toxic"].unique()) < 2:
+    model = ToxicityModel(net, languages, {})
+    if len(sample["toxic"].unique()) < 2:
         return model
-    scored = rows.select("toxic", toxicity_of("text", model).alias("found"))
-    level = F.expr(f"round(least(greatest(found.logit, -{LOGIT_LIMIT}), {LOGIT_LIMIT}) / {LOGIT_STEP}) AS level")
-    histogram = scored.groupBy("found.lang", level).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-    by_language = histogram.toArrow().to_pandas().sort_values("level").groupby("lang")
-    thresholds = {
-        lang: calibrated_threshold(bins.level.to_numpy() * LOGIT_STEP, bins.texts.to_numpy(), bins.toxic.to_numpy())
-        for lang, bins in by_language
-    }
-    return model._replace(thresholds=thresholds)
+    seen = rows.sparkSession.createDataFrame(sample.drop_columns("words").append_column("logit", pa.array(logits)))
+    unseen = rows.where(~in_sample).select("toxic", toxicity_of("text", model).alias("found"))
+    return model._replace(thresholds=_thresholds(unseen.select("toxic", "found.lang", "found.logit").unionByName(seen)))
 
 
 def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
@@ -93,15 +87,25 @@ def calibrated_threshold(logits: np.ndarray, texts: np.ndarray, toxic: np.ndarra
     return float(shifts[loss.argmin()])
 
 
-def _sample(rows: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+def _thresholds(scored: DataFrame) -> dict[str, float]:
+    """The threshold of each `lang`, from a histogram of its rows' `logit` and `toxic`."""
+    level = F.expr(f"round(least(greatest(logit, -{LOGIT_LIMIT}), {LOGIT_LIMIT}) / {LOGIT_STEP}) AS level")
+    histogram = scored.groupBy("lang", level).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
+    return {
+        lang: calibrated_threshold(bins.level.to_numpy() * LOGIT_STEP, bins.texts.to_numpy(), bins.toxic.to_numpy())
+        for lang, bins in histogram.toArrow().to_pandas().sort_values("level").groupby("lang")
+    }
+
+
+def _in_sample(rows: DataFrame, max_texts: int, max_bytes: int) -> Column:
     """Deal the texts into random lots, and take each lot in turn that still fits both bounds."""
-    drawn = rows.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(_LOTS)))
-    lots = drawn.groupBy("lot").agg(F.count("*"), F.sum(F.octet_length("text"))).toArrow().sort_by("lot")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(_LOTS))
+    lots = rows.groupBy(drawn.alias("lot")).agg(F.count("*"), F.sum(F.octet_length("text"))).toArrow().sort_by("lot")
     taken = bytearray(_LOTS)
     for lot, texts, size in zip(*lots.to_pydict().values()):
         if texts <= max_texts and size <= max_bytes:
             taken[lot], max_texts, max_bytes = 1, max_texts - texts, max_bytes - size
-    return drawn.where(F.substr(F.lit(bytes(taken)), F.col("lot") + 1, F.lit(1)) == F.lit(b"\1"))
+    return F.substr(F.lit(bytes(taken)), drawn + 1, F.lit(1)) == F.lit(b"\1")
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

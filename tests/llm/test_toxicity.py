@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +67,8 @@ def test_labels_of_one_kind_give_their_base_rate(spark, rows, toxic):
 
 def test_the_sample_keeps_both_bounds_despite_a_flood_of_copies(spark):
     rows = labelled(spark, [*samples(1, 400), *[(0, "ka ta", "aa", "0")] * 400])
-    count, size = toxicity._sample(rows, 100, 30_000).selectExpr("count(*)", "sum(octet_length(text))").first()
+    sample = rows.where(toxicity._in_sample(rows, 100, 30_000))
+    count, size = sample.selectExpr("count(*)", "sum(octet_length(text))").first()
     assert 20 < count <= 100 and size <= 30_000
 
 
@@ -76,10 +78,33 @@ def test_a_language_with_inflated_scores_gets_a_higher_threshold():
     assert abs(calibrated_threshold(np.array([1.0]), np.array([1]), np.array([0]))) < 1
 
 
+def test_a_few_texts_teach_a_stem_and_long_ones_do_not_spoil_their_other_words():
+    chance = random.Random(4)
+
+    def text(length, insults, lang):
+        return " ".join(prose(chance, length, lang) + [f"quaxo{ending}" for ending in prose(chance, insults, "bb")])
+
+    clean = [text(60, 0, lang) for lang in ["aa"] * 150 + ["cc"] * 30]
+    toxic = [text(60, 4, "aa") for _ in range(5)] + [text(5000, 40, "cc") for _ in range(6)]
+    labels = np.repeat([0, 1], [len(clean), len(toxic)])
+    net, _ = convnet.train_convnet(*toxicity._slots(pa.array(clean + toxic)), labels, steps=300)
+    new = [text(60, insults, lang) for insults, lang in ((4, "aa"), (0, "aa"), (0, "cc")) for _ in range(20)]
+    assert (net.logits(*toxicity._slots(pa.array(new))) > 0).tolist() == [True] * 20 + [False] * 40
+
+
+def test_a_training_text_is_scored_without_the_votes_of_its_own_label():
+    _, texts, _, labels = zip(*samples(3, 300))
+    taught, new = (" ".join(stem + ending for ending in "abcdefgh") for stem in ("plugh", "xyzzy"))
+    slots, offsets = toxicity._slots(pa.array([*texts, taught]))
+    net, logits = convnet.train_convnet(slots, offsets, np.array([*labels, 1], int), steps=200)
+    with_votes, never_seen = net.logits(*toxicity._slots(pa.array([taught, new])))
+    assert logits[-1] == pytest.approx(never_seen, abs=0.05) != with_votes
+
+
 def test_backpropagation_matches_finite_differences():
     slots = convnet.word_slots(prose(random.Random(0), 40))
     offsets, labels = np.array([0, 1, 1, 15, 40]), np.array([1, 0, 0, 1])
-    net = convnet.train_convnet(slots, offsets, labels, steps=0)
+    net, _ = convnet.train_convnet(slots, offsets, labels, steps=0)
     net.embeddings[:] = np.random.default_rng(0).normal(size=net.embeddings.shape)
     dense, words, word_gradients = convnet.backpropagate(net, net.embeddings[slots], offsets, labels)
     sparse = np.zeros_like(net.embeddings)
