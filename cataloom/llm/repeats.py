@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cataloom.llm.words import chained, limit_batches, owners_of, pack, ranges, runs_of, text_slices, unpack
+from cataloom.llm.words import chained, limit_batches, offsets_of, owners_of, pack, ranges, runs_of, text_slices, unpack
 
 # About a million words.
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -29,10 +29,10 @@ _FREQUENT = 0
 
 _PARCELS = "bucket bigint, onward binary, tags binary, doc_ids binary, places binary"
 
+HashesOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def repeated_hashes(
-    docs: DataFrame, hashes_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], enough: int
-) -> DataFrame:
+
+def repeated_hashes(docs: DataFrame, hashes_of: HashesOf, enough: int) -> DataFrame:
     """Per `doc_id` with any repeat: the `places` of its repeated hashes and their `counts`, as packed uint32.
 
     `hashes_of` turns texts into flat hashes and offsets. Counting stops at `enough`, which lets each
@@ -46,19 +46,6 @@ def repeated_hashes(
     # The buckets that one parcel is bound for when it sets out.
     span = next(FAN_OUT**hops for hops in range(64) if FAN_OUT ** (hops + 1) >= buckets)
 
-    def home(doc_ids: np.ndarray) -> np.ndarray:
-        return (chained(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(32)) % np.uint64(buckets)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            hashes, offsets = hashes_of(batch["text"])
-            owners = owners_of(offsets)
-            doc_ids, places = batch["doc_id"].to_numpy()[owners], np.arange(len(hashes)) - offsets[owners]
-            targets, tags = (hashes >> np.uint64(32)) % np.uint64(buckets), np.maximum(hashes.astype(np.uint32), 1)
-            surplus = _surplus(hashes, enough)
-            targets[surplus], tags[surplus] = home(doc_ids[surplus]), _FREQUENT
-            yield _parcels(targets, span, tags, doc_ids, places.astype(np.uint32))
-
     def count(parcels: pa.Table) -> pa.Table:
         tags, doc_ids, places = _opened(parcels)
         order = _stable_order(tags)
@@ -67,12 +54,35 @@ def repeated_hashes(
         counts[order] = np.repeat(np.minimum(sizes, enough), sizes)
         counts[tags == _FREQUENT] = enough
         again = counts > 1
-        return pa.table(_parcels(home(doc_ids[again]), span, counts[again], doc_ids[again], places[again]))
+        return pa.table(_parcels(_home(doc_ids[again], buckets), span, counts[again], doc_ids[again], places[again]))
 
-    counted = _delivered(docs.mapInArrow(send, _PARCELS), span).applyInArrow(count, _PARCELS)
+    counted = _delivered(_sent(docs, hashes_of, enough, buckets, span), span).applyInArrow(count, _PARCELS)
     return _delivered(counted, span).applyInArrow(_by_document, "doc_id bigint, places binary, counts binary")
 
 
+def _home(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which each document's repeats are gathered."""
+    return (chained(doc_ids.view(np.uint64), np.uint64(0)) >> np.uint64(32)) % np.uint64(buckets)
+
+
+def _sent(docs: DataFrame, hashes_of: HashesOf, enough: int, buckets: int, span: int) -> DataFrame:
+    """The parcels as they set out. An occurrence is bound for its hash's bucket, or if it is surplus for home."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes, offsets = hashes_of(batch["text"])
+            owners = owners_of(offsets)
+            doc_ids, places = batch["doc_id"].to_numpy()[owners], np.arange(len(hashes)) - offsets[owners]
+            targets, tags = (hashes >> np.uint64(32)) % np.uint64(buckets), np.maximum(hashes.astype(np.uint32), 1)
+            surplus = _surplus(hashes, enough)
+            targets[surplus], tags[surplus] = _home(doc_ids[surplus], buckets), _FREQUENT
+            yield _parcels(targets, span, tags, doc_ids, places.astype(np.uint32))
+
+    # What is surplus depends on the order of the rows, which a shuffle doesn't keep. After a lost executor,
+    # some buckets read a task's first run and some its second, and both must have sent the same.
+    return docs.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
+
+
 def _delivered(parcels: DataFrame, span: int) -> GroupedData:
     """The parcels by their final bucket. Each hop pools those with one destination and deals them out more finely."""
     while span > 1:
@@ -101,11 +111,15 @@ def _stable_order(keys: np.ndarray) -> np.ndarray:
 
 
 def _surplus(hashes: np.ndarray, enough: int) -> np.ndarray:
-    """The places of all but `enough` occurrences of each hash."""
+    """The places of all but the first `enough` occurrences of each hash."""
     order = np.argsort(hashes)
     runs = runs_of(hashes[order])
     long = np.flatnonzero(np.diff(runs) > enough)
-    return order[ranges(runs[long] + enough, runs[long + 1] - runs[long] - enough)]
+    sizes = runs[long + 1] - runs[long]
+    offsets = offsets_of(sizes)
+    # That sort leaves ties as the processor likes, so each long run is put in order of place.
+    places = np.sort(owners_of(offsets) << 32 | order[ranges(runs[long], sizes)]).astype(np.uint32)
+    return places[ranges(offsets[:-1] + enough, sizes - enough)]
 
 
 def _parcels(targets: np.ndarray, span: int, *columns: np.ndarray) -> pa.RecordBatch:
