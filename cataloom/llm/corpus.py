@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cataloom.operators.groups import broadcast_if_few
 from cataloom.session import new_folder
 from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import table_path, write_table
@@ -33,12 +34,17 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all its columns, for the operators that refer to documents by their id.
 
     A row without an id is no document. Of rows that share an id, the one with the greatest text stands.
+    While such ids are few, no other row is shuffled.
     """
     named = docs.where("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
         return named
+    repeated = broadcast_if_few(store(repeated, "repeated_ids"))
     rows = named.select("doc_id", "text", F.struct("*").alias("row"))
-    return rows.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")).select("row.*")
+    greatest = F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")
+    settled = rows.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(greatest)
+    return rows.join(repeated, "doc_id", "anti").select("row.*").union(settled.select("row.*"))
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
