@@ -2,9 +2,11 @@
 
 1. Every shingle is counted over the corpus, and equal texts are reduced to their first document.
 2. A text with enough shared shingles to have a partner gets its signatures (see `prefixes`).
-3. Texts are put into blocks of bounded size, likely partners together, and the blocks are joined on
+3. Twins are texts with equally many shingles and the same shared ones, such as the fillings of a template.
+   They overlap alike with every other text, so only the first of them, their leader, is joined.
+4. Texts are put into blocks of bounded size, likely partners together, and the blocks are joined on
    their signatures. A crowd of near copies thus makes a few pairs of blocks, and no row per pair.
-4. For each pair of blocks, the texts that share a signature are verified on their whole sets.
+5. For each pair of blocks, the texts that share a signature are verified on their whole sets.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -18,6 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,8 @@ BLOCK_TEXTS = 512
 CROWD_BLOCKS = 24
 
 _MATRIX_CELLS = 1 << 22
+_SETS = """original bigint, copies bigint, n_shingles bigint, n_shared bigint, shape binary,
+    shared array<bigint>, signatures array<bigint>"""
 _SUMMARIES = "original bigint, root bigint, links bigint"
 
 
@@ -58,8 +63,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, co
     similarity is at least `percent`. `component_id` is the smallest id that links reach, and
     `n_links` counts the documents linked directly, copies included.
 
-    To count a crowd's links, each of its blocks must meet each other one. Without `count_links`, texts
-    that are known to be connected aren't compared, so a crowd of close copies takes linear time.
+    Twins take linear time, however many they are. To count the other links of a crowd, each of its blocks
+    must meet each other one. Without `count_links`, texts that are known to be connected aren't compared.
 
     Texts of any length are read whole. One that is null or has no word is linked to nothing. Null and
     repeated ids are settled by `identified`, other columns are ignored, and no rows give no rows.
@@ -70,19 +75,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, co
             summaries = partial(_link_summaries, percent=percent)
             return store(_meetings(blocks, pairs).mapInArrow(summaries, _SUMMARIES), name, folder)
 
-        members, sets, blocks = _prepared(docs, width, percent, folder)
+        members, sets = _prepared(docs, width, percent, folder)
+        twins = store(_twins(sets, percent), "twins", folder)
+        texts = sets.join(twins, "original", "left").withColumn("leader", F.coalesce("leader", "original"))
+        leaders = texts.where("leader = original").withColumn("copies", F.coalesce("documents", "copies"))
+        blocks = store(_blocks(_in_families(leaders)), "blocks", folder)
         if count_links:
             found = linked(blocks, _pairs(_index(blocks)), "links")
             roots = connected_components(found.drop("links"))
-            sets = sets.join(found.groupBy("original").agg(F.sum("links").alias("links")), "original", "left")
+            texts = lookup(texts, found.groupBy("original").sum("links").toDF("leader", "links"), ["leader"])
         else:
             roots = _roots_around_crowds(blocks, linked, folder)
-        texts = sets.drop("copies").join(roots.toDF("original", "root"), "original", "left")
-        groups = lookup(members, texts, ["original"]).selectExpr(
+        # Twins that aren't linked with each other are still connected by any partner of their leader.
+        partnered = roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("leader", "root")
+        partners = "if(are_linked, documents, copies) - 1 + coalesce(links, 0)"
+        groups = lookup(members.drop("copies"), lookup(texts, partnered, ["leader"]), ["original"]).selectExpr(
             "doc_id",
             "n_shingles",
-            "if(n_shingles = 0, doc_id, coalesce(root, original)) AS component_id",
-            *["if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0)) AS n_links"] * count_links,
+            "if(n_shingles = 0, doc_id, coalesce(root, if(are_linked, leader, original))) AS component_id",
+            *[f"if(n_shingles = 0, 0, {partners}) AS n_links"] * count_links,
         )
         return store(groups, "near_duplicate_groups")
 
@@ -93,14 +104,15 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Each text is named by its first document. A crowd of near copies has quadratically many such links.
     """
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        _, _, blocks = _prepared(docs, width, percent, folder)
+        _, sets = _prepared(docs, width, percent, folder)
+        blocks = store(_blocks(_in_families(sets)), "blocks", folder)
         meetings = _meetings(blocks, _pairs(_index(blocks)))
         schema = "doc_id bigint, other_id bigint, similarity double"
         return store(meetings.mapInArrow(partial(_link_rows, percent=percent), schema), "similar_texts")
 
 
-def _prepared(docs: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each document with the first of its copies, the set of each such original, and the blocks of those sets."""
+def _prepared(docs: DataFrame, width: int, percent: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each document with the first of its copies, and the set of each such original."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     docs = identified(ids_and_texts(docs))
@@ -110,11 +122,22 @@ def _prepared(docs: DataFrame, width: int, percent: int, folder: str) -> tuple[D
     counts = store(repeated_hashes(docs, partial(_shingle_sets, width=width), CLASS_COUNTS[-1]), "counts", folder)
 
     originals = members.where("doc_id = original").join(counts, "doc_id", "left").join(docs, "doc_id")
-    schema = "original bigint, copies bigint, n_shingles bigint, shared array<bigint>, signatures array<bigint>"
-    sets = store(originals.mapInArrow(partial(_signed_sets, width=width, percent=percent), schema), "sets", folder)
-    # Partners mostly agree on their smallest shared shingle.
-    texts = sets.where("shared IS NOT NULL").selectExpr("struct(*) AS text", "shared[0] AS family")
-    return members, sets, store(_blocks(texts), "blocks", folder)
+    sets = originals.mapInArrow(partial(_signed_sets, width=width, percent=percent), _SETS)
+    return members, store(sets, "sets", folder)
+
+
+def _twins(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `original` that has twins: their `leader`, their number of `documents`, and whether they `are_linked`."""
+    shaped = sets.where("shape IS NOT NULL")
+    kin = with_group_totals(shaped, ["shape"], F.min("original").alias("leader"), F.sum("copies").alias("documents"))
+    are_linked = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared) AS are_linked"
+    return kin.where("documents > copies").selectExpr("original", "leader", "documents", are_linked)
+
+
+def _in_families(sets: DataFrame) -> DataFrame:
+    """Each `text` that can have a partner. Its `family` is its smallest shared shingle, on which most agree."""
+    text = "struct(original, copies, n_shingles, shared, signatures) AS text"
+    return sets.where("shared IS NOT NULL").selectExpr(text, "shared[0] AS family")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +153,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signed_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Each text's set size and, if it can have a partner, its shared shingles and signatures."""
+    """Each text's set size and, if it can have a partner, its shared shingles, signatures and the twins' `shape`."""
     for batch in text_slices(batches):
         shingles, offsets = _shingle_sets(batch["text"], width)
         (places, repeats), (counts, _) = unpack(batch["places"], np.uint32), unpack(batch["counts"], np.uint32)
@@ -140,15 +163,24 @@ def _signed_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
         tokens, arities = shingles[offsets[owners] + places][elsewhere], arities_of(counts[elsewhere])
         bounds = np.searchsorted(owners[elsewhere], np.arange(len(batch) + 1))
 
-        sizes = np.diff(offsets)
-        shared, signed = [None] * len(batch), [None] * len(batch)
-        for row in np.flatnonzero((np.diff(bounds) >= least_overlap(sizes, percent)) & (sizes > 0)):
+        sizes, n_shared = np.diff(offsets), np.diff(bounds)
+        shapes, shared, signed = ([None] * len(batch) for _ in range(3))
+        for row in np.flatnonzero((n_shared >= least_overlap(sizes, percent)) & (sizes > 0)):
             own = slice(bounds[row], bounds[row + 1])
+            shapes[row] = xxhash.xxh3_128_digest(sizes[row].tobytes() + tokens[own].tobytes())
             shared[row] = tokens[own].view(np.int64)
             signed[row] = signatures(tokens[own], arities[own], int(sizes[row]), percent).view(np.int64)
-        lists = [pa.array(rows, pa.list_(pa.int64())) for rows in (shared, signed)]
-        names = ["original", "copies", "n_shingles", "shared", "signatures"]
-        yield pa.record_batch([batch["original"], batch["copies"], pa.array(sizes), *lists], names=names)
+        yield pa.record_batch(
+            {
+                "original": batch["original"],
+                "copies": batch["copies"],
+                "n_shingles": sizes,
+                "n_shared": n_shared,
+                "shape": pa.array(shapes, pa.binary()),
+                "shared": pa.array(shared, pa.list_(pa.int64())),
+                "signatures": pa.array(signed, pa.list_(pa.int64())),
+            }
+        )
 
 
 def _blocks(texts: DataFrame) -> DataFrame:

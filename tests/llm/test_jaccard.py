@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cataloom.llm import jaccard
 from cataloom.llm.prefixes import least_overlap, signatures
-from tests.llm.corpora import ascii_lower, documents, tangled_texts, with_unruly_ids, words_of
+from tests.llm.corpora import ascii_lower, documents, prose, tangled_texts, with_unruly_ids, words_of
 from tests.support import bag
 
 
@@ -53,6 +53,36 @@ def test_groups_are_the_same_when_connected_crowds_are_not_compared(spark, monke
     assert bag(found) == bag([row[:3] for row in brute_force_groups(texts, 5, percent)])
 
 
+def filled(template, blanks, count):
+    """Texts that differ from `template` and from each other in the words at `blanks`."""
+    return [
+        " ".join(f"{word}{number}" if place in blanks else word for place, word in enumerate(template))
+        for number in range(count)
+    ]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_twins_are_linked_directly_through_a_partner_or_not_at_all(spark, count_links):
+    chance = random.Random(2)
+    close, apart, bridged, led = (prose(chance, 64) for _ in range(4))
+    tail = range(54, 64)
+    texts = [*filled(close, [20], 9), *filled(close, [63], 4), *filled(apart, tail, 9), " ".join(led[:54])]
+    texts += [*filled(led, tail, 9), *filled(bridged, tail, 9), " ".join(bridged[:54])]
+    texts = dict(enumerate(texts + texts[::4]))
+    expected = brute_force_groups(texts, 5, 80)
+    assert len({component_id for _, _, component_id, _ in expected}) == 1 + 9 + 1 + 1
+    found = jaccard.near_duplicate_groups(documents(spark, texts.items()), count_links=count_links)
+    assert bag(found) == bag([row[: 3 + count_links] for row in expected])
+
+
+def test_a_crowd_of_twins_is_joined_as_one_text(spark, monkeypatch):
+    joined, blocks = [], jaccard._blocks
+    monkeypatch.setattr(jaccard, "_blocks", lambda texts: joined.append(texts.count()) or blocks(texts))
+    found = jaccard.near_duplicate_groups(documents(spark, enumerate(filled(prose(random.Random(2), 64), [20], 3000))))
+    assert bag(found) == bag([(doc_id, 60, 0, 2999) for doc_id in range(3000)])
+    assert joined == [1]
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     texts = tangled_texts(3)
     sets = {texts.index(text): shingles(text, 5) for text in texts}
