@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from cataloom.functions.sql import let
 from cataloom.llm.corpus import identified, ids_and_texts, store
 from cataloom.operators.groups import broadcast_if_few
+from cataloom.session import scratch_folder
 
 # Natural logarithms: from terms in a tenth of all documents to terms in one of ten thousand.
 IDF_BAND = (math.log(10), math.log(10_000))
 
+# A crowd of copies makes all its words frequent. A text with this share of frequent terms is taken to be in one.
+CROWDED_SHARE = 0.75
+
 # The lexicon is thinned at random to one term in each of these numbers, and then dealt into subsets.
 THINNINGS = (1, 4, 16)
 SUBSETS_PER_THINNING = 16
@@ -33,12 +37,19 @@ def build_lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Data
     """The hashed `term` of every word in at least two documents whose inverse document frequency is in `band`.
 
     Terms are runs of letters and digits in lower case, counted over all `identified` documents. The
-    band's rare end bounds the lexicon's size, however many documents there are.
+    band's rare end bounds the lexicon's size, however many documents there are. At the frequent end,
+    crowds of copies and near copies count as one document, so that they can't turn their own words into
+    stop words, whatever share of the rows they hold.
     """
     docs = identified(ids_and_texts(docs))
-    terms = docs.selectExpr(f"explode({_TERMS}) AS word").groupBy(F.xxhash64("word").alias("term")).count()
-    in_band = F.log(F.lit(docs.count()) / F.col("count")).between(*band) & (F.col("count") > 1)
-    return store(terms.where(in_band).select("term"), "lexicon")
+    terms = docs.selectExpr("doc_id", f"explode({_TERMS}) AS word").selectExpr("doc_id", "xxhash64(word) AS term")
+    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    frequent_end, rare_end = band
+    with scratch_folder(docs.sparkSession, "terms") as folder:
+        counts = store(terms.groupBy("term").count().where("count > 1").where(idf <= rare_end), "counts", folder)
+        surplus = _surplus_of_crowds(terms, counts.where(idf < frequent_end))
+        counts = counts.join(surplus, "term", "left").selectExpr("term", "count - coalesce(surplus, 0) AS count")
+        return store(counts.where(idf >= frequent_end).select("term"), "lexicon")
 
 
 def fingerprints(docs: DataFrame, lexicon: DataFrame, seed: int = 0, ids_are_unique: bool = False) -> DataFrame:
@@ -46,7 +57,7 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, seed: int = 0, ids_are_uni
 
     A fingerprint is hashes joined by `-`. The first is that of the whole lexicon, by which copies can
     be grouped. The others are those of the subsets, empty where the text has no term of the subset.
-    A text without any lexicon term is hashed as it is, so it is like no other text.
+    A text without any lexicon term is hashed by all its terms, and one without any term as it is.
 
     Texts of any length are read whole, and null is empty. Null and repeated ids are settled by
     `identified`, unless the caller knows that `ids_are_unique`. Other columns are ignored.
@@ -55,16 +66,21 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, seed: int = 0, ids_are_uni
     # The text's digest rides along as the first word, so that each text is read only once.
     words = docs.selectExpr("doc_id", f"posexplode(concat(array(sha2(text, 256)), {_TERMS})) AS (place, word)")
     known = words.join(broadcast_if_few(lexicon), F.xxhash64("word") == F.col("term"), "left")
-    known = known.where("place = 0 OR term IS NOT NULL").selectExpr(
-        "doc_id", "term", "if(place = 0, word, NULL) AS digest"
+    known = known.selectExpr(
+        "doc_id",
+        "term",
+        "if(place = 0, word, NULL) AS digest",
+        "if(place > 0 AND term IS NULL, xxhash64(word), NULL) AS other",
     )
     gathered = known.groupBy("doc_id").agg(
-        F.collect_list("digest")[0].alias("text_sha256"), F.sort_array(F.collect_list("term")).alias("terms")
+        F.collect_list("digest")[0].alias("text_sha256"),
+        F.size(F.collect_list("term")).alias("n_terms"),
+        F.expr("sort_array(if(size(collect_list(term)) > 0, collect_list(term), collect_list(other))) AS terms"),
     )
     whole = "if(size(terms) = 0, left(text_sha256, 16), lpad(hex(xxhash64(terms)), 16, '0'))"
     subsets = ", ".join(_subset_hashes(thinning, seed) for thinning in THINNINGS)
     return gathered.selectExpr(
-        "doc_id", "text_sha256", "size(terms) AS n_terms", f"lower(concat_ws('-', {whole}, {subsets})) AS fingerprint"
+        "doc_id", "text_sha256", "n_terms", f"lower(concat_ws('-', {whole}, {subsets})) AS fingerprint"
     )
 
 
@@ -76,6 +92,15 @@ def likeness(fingerprint: str | Column, other: str | Column) -> Column:
     return F.size(F.filter(pairs, lambda same: same)) / F.size(F.array_compact(pairs))
 
 
+def _surplus_of_crowds(terms: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Per `frequent` term, its `surplus`: all but one of the documents in crowds that hold it."""
+    frequent = broadcast_if_few(frequent.selectExpr("term AS frequent"))
+    marked = terms.join(frequent, F.col("term") == F.col("frequent"), "left")
+    texts = marked.groupBy("doc_id").agg(F.count("*").alias("n_terms"), F.collect_list("frequent").alias("frequent"))
+    crowded = texts.where(F.size("frequent") >= CROWDED_SHARE * F.col("n_terms"))
+    return crowded.selectExpr("explode(frequent) AS term").groupBy("term").agg(F.expr("count(*) - 1 AS surplus"))
+
+
 def _subset_hashes(thinning: int, seed: int) -> str:
     """SQL for a hash of the sorted `terms` in each subset of one thinning."""
 

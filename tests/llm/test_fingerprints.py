@@ -4,12 +4,21 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from cataloom.llm.fingerprints import build_lexicon, fingerprints, likeness
 from cataloom.operators import groups
-from tests.llm.corpora import documents, prose, tangled_texts, uses_python, with_unruly_ids
+from tests.llm.corpora import documents, edited, prose, tangled_texts, uses_python, with_unruly_ids
 from tests.support import bag
 
 
+def likeness_to_first(docs, lexicon):
+    prints = fingerprints(docs, lexicon)
+    first = prints.where("doc_id = 0").first().fingerprint
+    return [row[1] for row in sorted(prints.select("doc_id", likeness("fingerprint", F.lit(first))).collect())]
+
+
 def test_texts_agree_exactly_when_their_lexicon_terms_do(spark):
     texts = dict(enumerate(tangled_texts(1)))
     terms = {doc_id: set(re.findall(r"[^\W_]+", (text or "").lower())) for doc_id, text in texts.items()}
@@ -26,7 +35,8 @@ def test_texts_agree_exactly_when_their_lexicon_terms_do(spark):
             for doc_id, text in texts.items()
         ]
     )
-    pairs = {(frozenset(terms[row.doc_id] & in_band) or texts[row.doc_id] or "", row.fingerprint) for row in rows}
+    hashed = {doc_id: frozenset(own & in_band or own) or texts[doc_id] or "" for doc_id, own in terms.items()}
+    pairs = {(hashed[row.doc_id], row.fingerprint) for row in rows}
     assert len(pairs) == len({key for key, _ in pairs}) == len({fingerprint[:16] for _, fingerprint in pairs})
 
 
@@ -44,6 +54,32 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, monkeypatch):
     assert reordered == 1 > touched > 0.5 > half > unrelated >= 0
 
 
+@pytest.mark.parametrize("crowd, edits", [(100, 0), (25, 1), (100, 1), (100, 10), (800, 1)])
+def test_near_copies_are_found_however_many_rows_their_text_holds(spark, crowd, edits):
+    chance = random.Random(3)
+    base, *rest = (prose(chance, 200) for _ in range(201))
+    borrowed = max(set(rest[0]) & set(rest[1]) - set(base), key=lambda word: (len(word), word))
+    variants = [base, [f" {word.upper()}" for word in base], [*base[:-1], borrowed]]
+    copies = [edited(chance, base, edits) for _ in range(crowd)]
+    docs = documents(spark, enumerate(" ".join(words) for words in variants + copies + rest))
+    lexicon = build_lexicon(docs)
+    _, respelled, touched, *others = likeness_to_first(docs, lexicon)
+    assert respelled == 1 > touched > 0.7
+    assert min(others[:crowd]) > 0.3 > max(others[crowd:])
+    assert lexicon.where("term = xxhash64('ka')").isEmpty()
+
+
+def test_a_text_without_lexicon_terms_is_compared_by_all_its_terms(spark):
+    chance = random.Random(4)
+    base, other = prose(chance, 200), prose(chance, 200, "bb")
+    variants = [base, [f" {word.upper()}" for word in base], [*base[:-1], "typo"], other, [], ["?!"]]
+    docs = documents(spark, enumerate(" ".join(words) for words in variants))
+    lexicon = build_lexicon(docs)
+    _, respelled, touched, *unrelated = likeness_to_first(docs, lexicon)
+    assert lexicon.isEmpty()
+    assert respelled == 1 > touched > 0.7 and unrelated == [0, 0, 0]
+
+
 def test_no_rows_and_no_python(spark):
     none, few = documents(spark, []), documents(spark, [(1, "a b"), (2, None)])
     assert fingerprints(none, build_lexicon(none)).count() == 0
