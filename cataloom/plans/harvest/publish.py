@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.text import exceeds, path_hash
 from cataloom.operators.counts import row_counts
-from cataloom.operators.groups import lookup, union_all, with_group_totals
+from cataloom.operators.groups import broadcast_if_few, lookup, union_all, with_group_totals
 from cataloom.operators.tasks import map_rows, to_tuples
 from cataloom.session import checkpoint, new_folder
-from cataloom.sources.database import PATH_HASH, Database, Staging, database_at, insert_rows, move_files
+from cataloom.sources.database import PATH_HASH, Database, PartStaging, Staging, database_at, insert_rows, move_files
 from cataloom.sources.filesystem import FileSystem
 from cataloom.sources.parquet import literal_rows, table_path
 from cataloom.sources.store import open_catalog
@@ -47,13 +49,15 @@ def publish_catalog(
     catalog = open_catalog(spark, catalog_dir)
     stored = {table: catalog.read(table) for table in EXPORTED_TABLES}
     checked = checkpoint(stored[FILES].select("file_id").join(_unfit_files(stored), "file_id", "left"))
-    accepted = checked.where("reason IS NULL").select("file_id")
+    accepted = checked.where("reason IS NULL AND file_id IS NOT NULL").select("file_id")
+    unfit = checked.where("reason IS NOT NULL")
+    # Rows without a registry row may be staged, as they are never moved. That spares all rows a shuffle.
+    fit_rows = lookup(_staged_rows(stored), broadcast_if_few(unfit.select("file_id")), ["file_id"], "anti")
 
     database.create_tables()
-    with Staging(database) as staging:
-        _stage(lookup(_staged_rows(stored), accepted, ["file_id"], "semi").drop("file_id"), database, staging)
+    with database.staging() as staging:
+        _stage(fit_rows.where("file_id IS NOT NULL"), database, staging)
         refused = _move(accepted, database, staging)
-        unfit = checked.where("reason IS NOT NULL")
         _record_refusals(refused.unionByName(unfit), output_dir)
         counts = staging.published_counts()
 
@@ -94,44 +98,87 @@ def _record_refusals(refused: DataFrame, output_dir: str) -> None:
     refused.write.mode("append").parquet(table_path(output_dir, "refused_files"))
 
 
+def _slots(table: Table) -> dict[str, str]:
+    """SQL for each staged field of a table, in order, by the name of the shared column that carries it."""
+    slots, used = {}, Counter()
+    for field in Staging.fields(table):
+        kind = "string" if field.type == "timestamp_ntz" else field.type
+        if field.name in ("file_id", table.id_column):
+            slots["file_id" if field.name == "file_id" else "row_id"] = field.name
+        else:
+            used[kind] += 1
+            slots[f"{kind}_{used[kind]}"] = f"{kind}({field.name})"
+    return slots
+
+
 def _staged_rows(stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The rows of all tables, each packed into a column that bears its table's name."""
+    """The rows of all tables, each with its `table_number`.
+
+    The tables share a few columns of each type, since even an empty column costs time on every row.
+    """
 
     def packed(table: Table, rows: DataFrame) -> DataFrame:
         if table is FILES:
             rows = rows.withColumn(PATH_HASH.name, path_hash("file_path"))
-        values = ", ".join(f"string({f.name})" if f.type == "timestamp_ntz" else f.name for f in Staging.fields(table))
-        return rows.selectExpr("file_id", f"{table.id_column} AS row_id", f"struct({values}) AS {table.name}")
+        values = (f"{value} AS {slot}" for slot, value in _slots(table).items())
+        return rows.selectExpr(f"{EXPORTED_TABLES.index(table)} AS table_number", *values)
 
     return union_all(packed(table, rows) for table, rows in stored.items())
 
 
 def _stage(rows: DataFrame, database: Database, staging: Staging) -> None:
     """Fill all staging tables in one job, which bounds the number of open connections."""
-    inserts = {table.name: staging.insert_statement(table) for table in EXPORTED_TABLES}
+    inserts = [(staging.insert_statement(table), list(_slots(table))) for table in EXPORTED_TABLES]
     connect = database.connect
 
+    def insert_batch(connection, batch: pa.RecordBatch) -> None:
+        for number, (insert, slots) in enumerate(inserts):
+            own = batch.select(slots).filter(pc.equal(batch["table_number"], number))
+            if values := list(to_tuples([own])):
+                insert_rows(connection, insert, values)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(connect()) as connection:
             for batch in batches:
-                for name, insert in inserts.items():
-                    packed = pa.RecordBatch.from_struct_array(batch.column(name).drop_null())
-                    if values := list(to_tuples([packed])):
-                        insert_rows(connection, insert, values)
+                insert_batch(connection, batch)
                 yield pa.record_batch({"sent": [len(batch)]})
 
-    # A coalesce would run every partition of the preceding join in these few tasks, and exhaust their memory.
-    rows.repartition(database.max_connections, "row_id").mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()
+    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, connection = staging.new_part()
+        with closing(connection):
+            for batch in batches:
+                insert_batch(connection, batch)
+        yield pa.record_batch({"part": [part]})
+
+    if isinstance(staging, PartStaging):
+        # In the order of the staging key, rows are appended and later read from front to back.
+        ordered = rows.repartition("file_id").sortWithinPartitions("file_id", "row_id")
+        staging.parts = [part for (part,) in ordered.mapInArrow(write_part, "part string").collect()]
+    else:
+        # A coalesce would run every partition of the preceding join in these few tasks, and exhaust their memory.
+        rows.repartition(database.max_connections, "row_id").mapInArrow(send, "sent bigint").agg(F.sum("sent")).first()
 
 
 def _move(files: DataFrame, database: Database, staging: Staging) -> DataFrame:
     """Move the staged files into the real tables once the result, the refused files, is computed."""
     statements, connect = staging.move_statements(), database.connect
+    refusal = "file_id bigint, reason string"
+
+    def in_batches(connection, file_ids: Iterable[int]) -> Iterator[tuple]:
+        for batch in batched(file_ids, FILES_PER_TRANSACTION):
+            yield from move_files(connection, statements, batch)
 
     def move(rows: Iterator[tuple]) -> Iterator[tuple]:
         with closing(connect()) as connection:
-            for file_ids in batched((file_id for (file_id,) in rows), FILES_PER_TRANSACTION):
-                yield from move_files(connection, statements, file_ids)
+            yield from in_batches(connection, (file_id for (file_id,) in rows))
+
+    def move_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (part,) in rows:
+            with closing(staging.connect_with(part)) as connection:
+                yield from in_batches(connection, staging.file_ids(connection))
 
+    if isinstance(staging, PartStaging):
+        parts = files.sparkSession.range(1).select(F.explode(F.lit(list(staging.parts)).cast("array<string>")))
+        return map_rows(parts.repartition(database.max_connections), move_parts, refusal)
     ranges = files.repartitionByRange(database.max_connections, "file_id").sortWithinPartitions("file_id")
-    return map_rows(ranges, move, "file_id bigint, reason string")
+    return map_rows(ranges, move, refusal)

@@ -3,15 +3,20 @@
 Rows first go into staging tables without constraints, from many tasks at once and in any order.
 Files then move into the real tables a batch at a time, each batch in one transaction inside the
 database. Both steps can be repeated, so a lost task or a stopped run does no harm.
+
+A database in one file admits one writer at a time. There each task fills staging tables in a file of its
+own, a part, and only the move waits for the database.
 """
 
 from __future__ import annotations
 
+import shutil
 import sqlite3
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 from cataloom.tables import EXPORTED_TABLES, FILES, TYPED_TABLES, Field, Table
@@ -51,11 +56,15 @@ TRANSACT_SQL = Dialect(
 
 
 class Database(NamedTuple):
-    """How to reach a database. `connect` opens a DB-API connection that takes `?` placeholders."""
+    """How to reach a database. `connect` opens a DB-API connection that takes `?` placeholders.
+
+    `path` is the file that holds a SQLite database.
+    """
 
     connect: Callable
     dialect: Dialect
     max_connections: int = 8
+    path: str | None = None
 
     def execute(self, statements: Iterable[str]) -> None:
         with closing(self.connect()) as connection:
@@ -74,6 +83,9 @@ class Database(NamedTuple):
         missing = [table for table in EXPORTED_TABLES if not self.first_row(self.dialect.table_exists, table.name)]
         self.execute(statement for table in missing for statement in table_ddl(table, self.dialect))
 
+    def staging(self) -> Staging:
+        return PartStaging(self) if self.path else Staging(self)
+
 
 def database_at(address: str) -> Database:
     """The database at `sqlite:<path>`, or else the one that an ODBC connection string names."""
@@ -93,13 +105,15 @@ def odbc_database(connection_string: str, max_connections: int = 8) -> Database:
 
 
 def sqlite_database(path: str) -> Database:
-    """A database in one file, which every executor must be able to open and lock."""
-    return Database(partial(_connect_sqlite, path), SQLITE, max_connections=4)
+    """A database in one file, which every executor must be able to open and lock. Rows are staged beside it."""
+    return Database(partial(_connect_sqlite, path), SQLITE, max_connections=4, path=path)
 
 
 def _connect_sqlite(path: str) -> sqlite3.Connection:
     connection = sqlite3.connect(path, timeout=3600, isolation_level="IMMEDIATE")
     connection.execute("PRAGMA foreign_keys = ON")
+    # 64 MB. A transaction that outgrows the cache syncs its journal again and again before it commits.
+    connection.execute("PRAGMA cache_size = -65536")
     return connection
 
 
@@ -133,15 +147,16 @@ class Staging:
         self._database = database
         self._prefix = f"staged_{uuid.uuid4().hex[:12]}_"
         self._moved = f"{self._prefix}moved"
+        self._in_database: Sequence[Table] = EXPORTED_TABLES
 
     def __enter__(self) -> Staging:
         dialect = self._database.dialect
         moved = f"file_id {dialect.types['bigint']}, PRIMARY KEY (file_id) {dialect.ignore_repeats}"
-        self._database.execute([*map(self._ddl, EXPORTED_TABLES), f"CREATE TABLE {self._moved} ({moved})"])
+        self._database.execute([*map(self._ddl, self._in_database), f"CREATE TABLE {self._moved} ({moved})"])
         return self
 
     def __exit__(self, *error: object) -> None:
-        names = [*(self._prefix + table.name for table in EXPORTED_TABLES), self._moved]
+        names = [*(self._prefix + table.name for table in self._in_database), self._moved]
         self._database.execute(f"DROP TABLE {name}" for name in names)
 
     def published_counts(self) -> Sequence[int]:
@@ -193,6 +208,48 @@ class Staging:
         return statements
 
 
+class PartStaging(Staging):
+    """Staging tables in SQLite files, in a new folder beside the database. Each of the `parts` holds whole files."""
+
+    def __init__(self, database: Database):
+        super().__init__(database)
+        self._in_database = ()
+        self._folder = Path(database.path).absolute().with_name(f"{self._prefix}parts")
+        self.parts: Sequence[str] = ()
+
+    def __enter__(self) -> PartStaging:
+        super().__enter__()
+        self._folder.mkdir()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        # The tasks of a failed job may still be writing, which must not hide why it failed.
+        shutil.rmtree(self._folder, ignore_errors=True)
+        super().__exit__(*error)
+
+    def new_part(self) -> tuple[str, sqlite3.Connection]:
+        """The name of an empty part, and a connection to it. A task that runs again starts another."""
+        name = f"{uuid.uuid4().hex}.db"
+        connection = sqlite3.connect(self._folder / name)
+        # A part is only read once its task has finished, so nothing in it is ever rolled back.
+        connection.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF")
+        connection.executescript(";".join(map(self._ddl, EXPORTED_TABLES)))
+        return name, connection
+
+    def connect_with(self, part: str) -> sqlite3.Connection:
+        """A connection to the database, on which the staging tables are those of one part."""
+        connection = self._database.connect()
+        connection.execute("ATTACH ? AS part", [str(self._folder / part)])
+        # Otherwise each transaction would be committed across both files, though it only reads the part.
+        connection.execute("PRAGMA part.synchronous = OFF")
+        return connection
+
+    def file_ids(self, connection: sqlite3.Connection) -> list[int]:
+        """The files in the connection's part, in order."""
+        staged = connection.execute(f"SELECT file_id FROM {self._prefix}{FILES.name} ORDER BY file_id")
+        return [file_id for (file_id,) in staged]
+
+
 def insert_rows(connection, statement: str, rows: Sequence[tuple]) -> None:
     """Send rows in one transaction. ODBC binds them as arrays only when asked, and else makes a trip for each."""
     cursor = connection.cursor()

@@ -127,6 +127,37 @@ def test_a_stopped_run_leaves_whole_files_and_repeated_tasks_double_nothing(spar
     assert fetch(database, per_file) == [(3,)] * 20
 
 
+def test_rows_are_staged_without_writing_to_a_database_file(spark, tmp_path, database, configure, monkeypatch):
+    configure({"adaptive.coalescePartitions.enabled": "false"})
+    folder = catalog_with(tmp_path / "catalog", {f"/{number}": [f"c{number}", "b", "b"] for number in range(20)})
+    stage, file = publish._stage, tmp_path / "warehouse.db"
+
+    def stage_and_compare(*arguments):
+        before = file.read_bytes()
+        stage(*arguments)
+        assert file.read_bytes() == before
+        assert len(list(tmp_path.glob("staged_*/*.db"))) > database.max_connections
+
+    monkeypatch.setattr(publish, "_stage", stage_and_compare)
+    jobs.publish_catalog(spark, folder, database)
+    query = "SELECT file_path, column_name FROM catalog_columns JOIN catalog_files USING (file_id)"
+    assert bag(fetch(database, query)) == bag(run_sql(query, folder)[1])
+    assert {path.name for path in tmp_path.iterdir()} == {"catalog", "warehouse.db"}
+
+
+def test_rows_without_a_registry_row_are_refused(spark, tmp_path, database):
+    columns = [{"file_id": file_id, "table_name": "T", "column_name": f"c{file_id}"} for file_id in (1, 5, 6, 7)]
+    folder = write_tables(tmp_path, catalog_files=[stored_file(5, "/a"), stored_file(7, "/b")], catalog_columns=columns)
+    assert ("catalog_columns", 4, 2, 2) in bag(jobs.publish_catalog(spark, folder, database))
+    assert bag(fetch(database, "SELECT column_name FROM catalog_columns")) == bag([("c5",), ("c7",)])
+
+
+def test_a_database_known_only_by_its_connections_holds_the_staging_tables(spark, tmp_path, database):
+    folder = catalog_with(tmp_path / "catalog", {"/a": ["x", "x"], "/b": ["y"]})
+    assert ("catalog_columns", 3, 3, 0) in bag(jobs.publish_catalog(spark, folder, database._replace(path=None)))
+    assert len(fetch(database, "SELECT name FROM sqlite_master WHERE type = 'table'")) == len(EXPORTED_TABLES)
+
+
 @pytest.mark.parametrize("values", ["2, 'T', 'c'", "1, NULL, 'c'", f"1, 'T', '{'c' * 256}'"])
 def test_the_database_enforces_the_constraints(database, values):
     database.create_tables()
