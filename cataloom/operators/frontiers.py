@@ -11,6 +11,8 @@ import pyarrow as pa
 # Starts and edges that are numbered together; and the walks that advance together, each weighted by its edges.
 ROWS_AT_ONCE = 50_000
 STEPS_AT_ONCE = 1 << 23
+# Reached states that are spelled out together. As rows with their names they are far larger than as numbers.
+REACHED_AT_ONCE = 10_000
 
 
 def walk_shares(
@@ -37,11 +39,13 @@ def walk_shares(
         states = np.array([walks, node[is_start], label[is_start], *(np.zeros_like(walks) for _ in marks)])
         sizes = [len(distinct) for distinct in values]
         for first, some in _turns(states, np.bincount(shares)[shares[is_start][_examples(walks)]], math.prod(sizes)):
-            walk, *reached, hops = _search(some, departures, moves, sizes)
-            columns = [*names.take(walk + first).columns, *(own.take(codes) for own, codes in zip(values, reached))]
-            yield pa.record_batch(
-                [*columns, hops.astype(np.int32)], [*within, *origin, "node", "label", *marks, "hops"]
-            )
+            for walk, *reached, hops in _in_slices(_search(some, departures, moves, sizes)):
+                columns = [*names.take(walk + first).columns, *(own.take(codes) for own, codes in zip(values, reached))]
+                yield pa.record_batch(
+                    [*columns, hops.astype(np.int32)], [*within, *origin, "node", "label", *marks, "hops"]
+                )
+        # Arrow's allocator keeps what is freed, and a worker lives through many batches and tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def _whole_shares(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -95,16 +99,31 @@ def _turns(states: np.ndarray, weights: np.ndarray, places: int) -> Iterator[tup
         first = last
 
 
-def _search(frontier: np.ndarray, departures: np.ndarray, moves: np.ndarray, sizes: list[int]) -> np.ndarray:
-    """Every state of walk, node, label and marks that the frontier leads to, and its hops, as columns."""
-    shape, seen, found = (frontier[0, -1] + 1, *sizes), [], []
+def _in_slices(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same states in slices of one size, but for the last: wide frontiers are cut and narrow ones joined."""
+    waiting, held = [], 0
+    for states in found:
+        waiting.append(states)
+        held += states.shape[1]
+        if held >= REACHED_AT_ONCE:
+            *full, rest = np.hsplit(np.hstack(waiting), range(REACHED_AT_ONCE, held + 1, REACHED_AT_ONCE))
+            yield from full
+            waiting, held = [rest], rest.shape[1]
+    if held:
+        yield np.hstack(waiting)
+
+
+def _search(frontier: np.ndarray, departures: np.ndarray, moves: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
+    """Hop by hop, every state of walk, node, label and marks that the frontier leads to, and its hops, as columns."""
+    shape, seen, hops = (frontier[0, -1] + 1, *sizes), [], 0
     while frontier.size:
         keys, places = np.unique(np.ravel_multi_index(frontier, shape), return_index=True)
         for known in seen:
             is_new = known.take(np.searchsorted(known, keys), mode="clip") != keys
             keys, places = keys[is_new], places[is_new]
         frontier = frontier[:, places]
-        found.append(np.vstack([frontier, np.full(len(keys), len(found))]))
+        yield np.vstack([frontier, np.full(len(keys), hops)])
+        hops += 1
         # Sorted runs of doubling size, so that a deep walk doesn't sort all that it has seen at every hop.
         while seen and len(seen[-1]) <= 2 * len(keys):
             keys = np.sort(np.concatenate([seen.pop(), keys]))
@@ -118,4 +137,3 @@ def _search(frontier: np.ndarray, departures: np.ndarray, moves: np.ndarray, siz
         walk, _, label, *kept = np.repeat(frontier, counts, axis=1)
         marked = (np.where(own > 0, own, new) for own, new in zip(kept, taken[2:]))
         frontier = np.array([walk, taken[0], np.where(taken[1] > 0, taken[1], label), *marked])[:, taken[0] >= 0]
-    return np.hstack(found)

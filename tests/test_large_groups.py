@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -82,6 +83,22 @@ def test_graphs_that_span_batches_and_walks_that_take_turns(spark, odd_dir, conf
         assert_matches_sql(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
 
 
+def test_a_task_hands_over_what_its_walks_reach_without_holding_all_of_it():
+    length = 600
+    nodes = [f"{number:0200}" for number in range(length)]
+    starts = [{"node": node, "origin": number, "is_start": True} for number, node in enumerate(nodes)]
+    edges = [{"node": node, "next_node": after, "is_start": False} for node, after in zip(nodes, nodes[1:])]
+    types = dict.fromkeys(["node", "label", "next_node", "next_label"], pa.string())
+    types |= dict.fromkeys(["file_id", "share", "origin"], pa.int64()) | {"is_start": pa.bool_()}
+    rows = pa.RecordBatch.from_pylist([row | {"file_id": 1, "share": 0} for row in starts + edges], pa.schema(types))
+
+    reached, before = [], pa.total_allocated_bytes()
+    for batch in frontiers.walk_shares(iter([rows]), ["file_id"], ["origin"], []):
+        assert pa.total_allocated_bytes() - before < 8 << 20
+        reached += [(row["origin"], int(row["node"]), row["hops"]) for row in batch.to_pylist()]
+    assert sorted(reached) == [(start, end, end - start) for start in range(length) for end in range(start, length)]
+
+
 def test_long_walks_by_joins_go_on_after_short_ones_have_ended(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(traversal, "SHARE_SIZE", 3)
     monkeypatch.setattr(traversal, "MAX_SIZE_IN_TASK", 4)
