@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ ROWS_AT_ONCE = 50_000
 STEPS_AT_ONCE = 1 << 23
 # Reached states that are spelled out together. As rows with their names they are far larger than as numbers.
 REACHED_AT_ONCE = 10_000
+# States that several walks may have seen or be about to reach, as numbers, and still advance together.
+STATES_AT_ONCE = 1 << 18
 
 
 def walk_shares(
@@ -113,27 +116,66 @@ def _in_slices(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _search(frontier: np.ndarray, departures: np.ndarray, moves: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
-    """Hop by hop, every state of walk, node, label and marks that the frontier leads to, and its hops, as columns."""
-    shape, seen, hops = (frontier[0, -1] + 1, *sizes), [], 0
-    while frontier.size:
-        keys, places = np.unique(np.ravel_multi_index(frontier, shape), return_index=True)
-        for known in seen:
-            is_new = known.take(np.searchsorted(known, keys), mode="clip") != keys
-            keys, places = keys[is_new], places[is_new]
-        frontier = frontier[:, places]
-        yield np.vstack([frontier, np.full(len(keys), hops)])
-        hops += 1
-        # Sorted runs of doubling size, so that a deep walk doesn't sort all that it has seen at every hop.
-        while seen and len(seen[-1]) <= 2 * len(keys):
-            keys = np.sort(np.concatenate([seen.pop(), keys]))
-        seen.append(keys)
-
-        general = frontier[1] * sizes[1]
-        low, high = (np.searchsorted(departures, [general + frontier[2], general], side) for side in ("left", "right"))
-        low, high = np.where(high[0] > low[0], [low[0], high[0]], [low[1], high[1]])
-        counts = high - low
-        taken = moves[:, np.arange(counts.sum()) + np.repeat(high - np.cumsum(counts), counts)]
-        walk, _, label, *kept = np.repeat(frontier, counts, axis=1)
+def _search(starts: np.ndarray, departures: np.ndarray, moves: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
+    """Every state of walk, node, label and marks that the starts lead to, and its hops, as columns.
+
+    A walk takes an edge once for each label and set of marks, so a graph's size doesn't tell how much it will hold.
+    The moves are therefore counted before each hop, and where they are too many, half of the walks wait.
+    States are kept as sorted numbers, among which those of one walk lie together.
+    """
+    shape, places, seen = (starts[0, -1] + 1, *sizes), math.prod(sizes), []
+    frontier = _newly_seen(np.ravel_multi_index(starts, shape), seen)
+    waiting = [(0, frontier, *seen)]
+    while waiting:
+        hops, frontier, *seen = waiting.pop()
+        ends, offsets = _exits(frontier, departures, sizes)
+        first, last = frontier[[0, -1]] // places
+        if first < last and ends[-1] + sum(map(len, seen)) > STATES_AT_ONCE:
+            for half in pairwise(np.array([first, (first + last + 1) // 2, last + 1]) * places):
+                parts = (keys[slice(*np.searchsorted(keys, half))] for keys in (frontier, *seen))
+                waiting.append((hops, *(part.copy() for part in parts if part.size)))
+            continue
+        for keys in np.split(frontier, range(REACHED_AT_ONCE, len(frontier), REACHED_AT_ONCE)):
+            yield np.array([*np.unravel_index(keys, shape), np.full(len(keys), hops)])
+        arrived = [_newly_seen(keys, seen) for keys in _arrivals(frontier, ends, offsets, moves, shape)]
+        if any(map(len, arrived)):
+            waiting.append((hops + 1, np.sort(np.concatenate(arrived)), *seen))
+
+
+def _exits(frontier: np.ndarray, departures: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Number the steps out of a frontier: where each state's numbers end, and how far from them its moves lie."""
+    place = frontier // math.prod(sizes[2:]) % math.prod(sizes[:2])
+    has_own = np.searchsorted(departures, place, "right") > np.searchsorted(departures, place)
+    place = np.where(has_own, place, place - place % sizes[1])
+    high = np.searchsorted(departures, place, "right")
+    ends = np.cumsum(high - np.searchsorted(departures, place))
+    return ends, high - ends
+
+
+def _arrivals(
+    frontier: np.ndarray, ends: np.ndarray, offsets: np.ndarray, moves: np.ndarray, shape: tuple[int, ...]
+) -> Iterator[np.ndarray]:
+    """The states one hop on, with repeats, a slice of the steps at a time."""
+    for first in range(0, ends[-1], REACHED_AT_ONCE):
+        steps = np.arange(first, min(first + REACHED_AT_ONCE, ends[-1]))
+        movers = np.searchsorted(ends, steps, "right")
+        taken = moves[:, steps + offsets[movers]]
+        walk, _, label, *kept = np.unravel_index(frontier[movers], shape)
         marked = (np.where(own > 0, own, new) for own, new in zip(kept, taken[2:]))
-        frontier = np.array([walk, taken[0], np.where(taken[1] > 0, taken[1], label), *marked])[:, taken[0] >= 0]
+        states = np.array([walk, taken[0], np.where(taken[1] > 0, taken[1], label), *marked])
+        yield np.ravel_multi_index(states[:, taken[0] >= 0], shape)
+
+
+def _newly_seen(keys: np.ndarray, seen: list[np.ndarray]) -> np.ndarray:
+    """Add to `seen` the states that it lacks, and return those, each once and in order."""
+    keys = np.sort(keys)
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    for known in seen:
+        keys = keys[known.take(np.searchsorted(known, keys), mode="clip") != keys]
+    # Sorted runs of doubling size, so that a deep walk doesn't sort all that it has seen at every hop.
+    run = keys
+    while seen and len(seen[-1]) <= 2 * len(run):
+        run = np.sort(np.concatenate([seen.pop(), run]))
+    if run.size:
+        seen.append(run)
+    return keys

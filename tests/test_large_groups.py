@@ -1,6 +1,8 @@
 """The routes that only very large groups take, reached here by lowering the sizes at which they start."""
 
 import random
+import tracemalloc
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -99,6 +101,34 @@ def test_a_task_hands_over_what_its_walks_reach_without_holding_all_of_it():
     assert sorted(reached) == [(start, end, end - start) for start in range(length) for end in range(start, length)]
 
 
+@pytest.mark.parametrize("paths_meet", [False, True])
+def test_walks_that_fan_out_far_beyond_the_size_of_their_graph_take_little_memory(paths_meet):
+    walks, width = 150, 100
+    starts = [{"node": "result", "label": "total", "origin": number} for number in range(walks)]
+    fields = [{"node": "result", "next_node": "all", "next_label": f"field {number}"} for number in range(width)]
+    parts = [
+        {"node": "all", "next_node": f"part {number}", "next_label": "line" if paths_meet else None}
+        for number in range(width)
+    ]
+    types = dict.fromkeys(["node", "label", "next_node", "next_label"], pa.string())
+    types |= dict.fromkeys(["file_id", "share", "origin"], pa.int64()) | {"is_start": pa.bool_()}
+    graph = [row | {"file_id": 1, "share": 0, "is_start": "origin" in row} for row in starts + fields + parts]
+    rows = pa.RecordBatch.from_pylist(graph, pa.schema(types))
+
+    tracemalloc.start()
+    try:
+        reached = pa.Table.from_batches(frontiers.walk_shares(iter([rows]), ["file_id"], ["origin"], []))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
+    per_hop = [1, width, width if paths_meet else width * width]
+    assert Counter(zip(reached["origin"].to_numpy().tolist(), reached["hops"].to_numpy().tolist())) == {
+        (walk, hops): states for walk in range(walks) for hops, states in enumerate(per_hop)
+    }
+    assert len(reached.group_by(["origin", "node", "label"]).aggregate([])) == len(reached)
+
+
 def test_long_walks_by_joins_go_on_after_short_ones_have_ended(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(traversal, "SHARE_SIZE", 3)
     monkeypatch.setattr(traversal, "MAX_SIZE_IN_TASK", 4)
