@@ -9,7 +9,7 @@ from cataloom.operators.groups import lookup
 from cataloom.operators.ids import new_id, nth_id
 from cataloom.operators.loaders import RECORD_KEY, dump_objects, frame_rows, raw_dumps, setting_rows, table_rows
 from cataloom.operators.ordering import BLOCK_ROWS, block_of
-from cataloom.operators.validation import TOO_LONG
+from cataloom.operators.validation import TOO_LONG, inspect_records
 from cataloom.session import checkpoint
 from cataloom.tables import DUMPED_FRAMES, FRAME_TABLES, METADATA, RAW_EXTRACTS, TABLES, Table
 
@@ -27,14 +27,17 @@ def measure_blocks(records: DataFrame) -> DataFrame:
     """All that a load must know beforehand, from one pass over the records and by block of each frame's ordinals.
 
     `most_bytes` is what the block's dump would take if no record were a repeat and every byte had to be escaped.
+    The same pass finds the bad cells, which come as further rows without measures; see `inspect_records`.
     """
     most_bytes = f"6L * octet_length(concat_ws('', cells.name, cells.value)) + 8 * size(cells) + {2 * BYTES_PER_OBJECT}"
     return checkpoint(
-        records.groupBy("scan_id", "extract_name", block_of("ordinal").alias("block")).agg(
-            F.count("*").alias("deliveries"),
-            F.min("ordinal").alias("lowest"),
-            F.max("ordinal").alias("highest"),
-            F.expr(f"sum({most_bytes}) AS most_bytes"),
+        inspect_records(
+            records.withColumns({"block": block_of("ordinal"), "most_bytes": F.expr(most_bytes)}),
+            by=["extract_name", "block"],
+            deliveries="count(*)",
+            lowest="min(ordinal)",
+            highest="max(ordinal)",
+            most_bytes="sum(most_bytes)",
         )
     )
 

@@ -48,20 +48,23 @@ def cell_for(field: Field) -> Column:
     return pick_cell(map(sql_text, field.spellings))
 
 
-def field_cells(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def field_cells(records: DataFrame, feeds: Sequence[Feed], with_records: bool = False) -> DataFrame:
     """One indexed row per record and field that its frame feeds, with the field's `spec` and its `cell`.
 
     The declarations travel as a literal, so one small expression serves all frames in a
-    single pass over the records.
+    single pass over the records. `with_records` adds a row without a spec for each record of any frame.
     """
-    specs = defaultdict(list)
+    specs = defaultdict(lambda: ["NULL"] if with_records else [])
     for feed in feeds:
         specs[feed.frame].append(_spec(feed))
     by_frame = ", ".join(f"'{frame}', array({', '.join(fields)})" for frame, fields in specs.items())
+    own_specs = f"map({by_frame})[extract_name]"
+    if with_records:
+        own_specs = f"coalesce({own_specs}, array(NULL))"
     most_spellings = max(len(feed.field.spellings) for feed in feeds)
     return (
         indexed(records)
-        .selectExpr("*", f"explode(map({by_frame})[extract_name]) AS spec")
+        .selectExpr("*", f"explode({own_specs}) AS spec")
         .withColumn("cell", pick_cell(f"get(spec.spellings, {at})" for at in range(most_spellings)))
     )
 

@@ -86,13 +86,16 @@ def parser_status() -> Column:
     )
 
 
-def judge_scans(scans: DataFrame, records: DataFrame, *other_violations: DataFrame) -> DataFrame:
+def judge_scans(
+    scans: DataFrame, records: DataFrame, *other_violations: DataFrame, inspected: DataFrame | None = None
+) -> DataFrame:
     """One row per described scan with its final status, message and count of violations.
 
     `explanation` names the first violation of a scan that failed on validation alone.
+    For records that were already `inspected`, see `find_violations`.
     """
     first = F.min(F.struct("target", "ordinal", "field", "rule"))
-    violations = union_all([find_violations(scans, records), *other_violations])
+    violations = union_all([find_violations(scans, records, inspected), *other_violations])
     refusals = violations.groupBy("scan_id").agg(
         F.count("*").alias("violations"),
         F.format_string(

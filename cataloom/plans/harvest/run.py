@@ -84,17 +84,10 @@ def resume(catalog: TableStore, scans: DataFrame, records: DataFrame) -> None:
 
 
 def judge(scans: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The scans' outcomes and the records' measured blocks, both stored."""
-
-    def measured() -> tuple[DataFrame, list[DataFrame]]:
-        blocks = measure_blocks(records)
-        return blocks, oversized_dumps(records, blocks)
-
-    outcomes, (blocks, oversized) = in_parallel(
-        scans.sparkSession, lambda: checkpoint(judge_scans(scans, records)), measured
-    )
-    # A frame of that size is so rare that judging twice then is cheaper than always waiting for the sizes.
-    return checkpoint(judge_scans(scans, records, *oversized)) if oversized else outcomes, blocks
+    """The scans' outcomes and the records' measured blocks, both stored and from one pass over the records."""
+    blocks = measure_blocks(records)
+    outcomes = judge_scans(scans, records, *oversized_dumps(records, blocks), inspected=blocks)
+    return checkpoint(outcomes), blocks
 
 
 def _finish(catalog: TableStore, scans: DataFrame, records: DataFrame, outcomes: DataFrame, blocks: DataFrame) -> None:

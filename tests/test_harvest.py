@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from cataloom import jobs
 from cataloom.operators import children, ordering
+from cataloom.operators.scans import describe_scans, judge_scans
 from cataloom.plans.harvest import run
 from cataloom.plans.harvest.catalog import catalog_contents
 from cataloom.sources import store
+from cataloom.sources.parquet import read_inputs
 from cataloom.sources.store import TableStore
 from cataloom.tables import CATALOG_TABLES, COLUMNS, FILES, MEASURES, RAW_EXTRACTS, TYPED_TABLES
 from tests.support import assert_matches_sql, bag, record, run_sql, scan, stored_file, write_tables
@@ -166,6 +168,33 @@ def test_setting_up_again_starts_from_empty_tables(spark, small_dir, empty_dir,
     assert bag(counts) == bag([(table.name, 0, 0) for table in CATALOG_TABLES])
 
 
+def test_one_pass_judges_and_measures_null_repeated_and_unknown_records(spark, tmp_path):
+    # These faulty records are made up for the test.
+    overlong = [("k" * 300, "v")]
+    scans = [scan(n, f"/{n}.pbix", table_names=["T"], metadata=overlong if n > 3 else None) for n in range(1, 6)]
+    records = [
+        record(1, "statistics", 0, Table="T", RowCount="7"),
+        record(1, "statistics", ordering.BLOCK_ROWS, Table="T", RowCount="many"),
+        record(2, "statistics", 0, Table="T", RowCount="many"),
+        record(2, "statistics", 5, Table="T", RowCount="7"),
+        record(3, "schema", 0) | {"cells": None},
+        record(4, "metadata", 0, Key="k"),
+        record(4, "unknown", 3),
+        record(4, None, 0) | {"ordinal": None},
+        record(None, "schema", 0),
+    ]
+    file_scans, records = read_inputs(spark, write_tables(tmp_path, file_scans=scans * 2, extract_records=records * 2))
+    scans = describe_scans(file_scans, "*.pbix")
+    outcomes, blocks = run.judge(scans, records)
+    assert dict(outcomes.select("scan_id", "violations").collect()) == {1: 0, 2: 1, 3: 2, 4: 0, 5: 1}
+    assert bag(outcomes) == bag(judge_scans(scans, records))
+    measured = blocks.where("deliveries > 0")
+    by_block = records.groupBy("scan_id", "extract_name", ordering.block_of("ordinal"))
+    assert bag(measured.select("scan_id", "extract_name", "block", "deliveries", "lowest", "highest")) == bag(
+        by_block.agg(F.count("*"), F.min("ordinal"), F.max("ordinal"))
+    )
+
+
 def test_row_ids_follow_the_order_of_the_records(spark, tmp_path):
     ordinals = [-3, 0, 1, 70_000, 2**31 - 1]
     records = [record(n, "schema", ordinal, Table="T", Column=str(ordinal)) for n in (1, 2) for ordinal in ordinals]

@@ -46,6 +46,13 @@ def test_records_are_joined_and_made_distinct_in_one_salted_shuffle(spark, sampl
     assert re.search(r"hashpartitioning\(scan_id#\d+L, block#", with_cells)
 
 
+def test_a_harvest_reads_the_records_once_to_judge_and_once_to_load(spark, sample_dir, configure):
+    configure({"adaptive.enabled": "false"})
+    plans = executed_plans(spark, lambda: jobs.harvest_catalog(spark, sample_dir))
+    operators = (text for plan in plans for text in plan.split("\n\n"))
+    assert sum("Scan parquet" in text and "extract_records.parquet" in text for text in operators) == 2
+
+
 def exchanges_of(spark, action):
     operators = (text for plan in executed_plans(spark, action) for text in plan.split("\n\n"))
     return [text for text in operators if re.match(r"\s*\(\d+\) Exchange", text)]
