largest_columns: rank and total a file in one shuffle

Symptom: largest_columns shuffled 73 MB for a statistics table of 9 MB.
Evidence: Repeats were removed twice, for the ranking (30 MB) and for the totals (21 MB). That scattered each file's rows, and 22 MB more brought them together again.
Fix: Shuffle the rows once by file, then remove repeats, total and rank them there. A count finds the files with over 20,000 rows, which keep the plan that spreads them over tasks.
Effect: at 1 GB of input CPU 218 -> 178 s, shuffle 0.84 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 550 -> 381 s, shuffle 5.29 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.57 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 336 -> 570 MB; with hot keys, at 1 GB of input CPU 205 -> 195 s, shuffle 0.71 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 159 -> 126 MB.

@@ -5,10 +5,11 @@ Sizes that add up to more than 64 bits are nonsense. Such a total is null, and f
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cataloom.operators.groups import first_per_key, lookup
+from cataloom.operators.groups import broadcast_if_few, first_per_key, lookup, union_all
+from cataloom.session import checkpoint
 from cataloom.sources.store import open_catalog
 from cataloom.tables import COLUMNS, FILES, STATISTICS, SUCCESS, TABLES
 
@@ -24,15 +25,28 @@ IS_AUTO_DATE = "startswith(table_name, 'LocalDateTable_') OR startswith(table_na
 
 QUANTILE_ACCURACY = 2_000
 
+# A file with more statistics rows than this is never gathered in one task.
+MAX_GATHERED_ROWS = 20_000
+
 
 def total_bytes(size: str) -> Column:
     """The sum of an SQL expression: 0 without any value, and null if it doesn't fit 64 bits."""
     return F.expr(f"try_cast(coalesce(sum(CAST({size} AS decimal(21))), 0) AS bigint)")
 
 
-def column_sizes(statistics: DataFrame) -> DataFrame:
-    """Each column's first statistics row, with its `size_bytes` as a decimal."""
-    return first_per_key(statistics.withColumn("size_bytes", F.expr(COLUMN_SIZE)), COLUMN_KEY, ["statistic_id"])
+def column_sizes(statistics: DataFrame, by_file: bool = False) -> DataFrame:
+    """Each column's first statistics row, with its `size_bytes` as a decimal.
+
+    With `by_file`, the shuffle gathers each file's rows, so that further work per file needs no other.
+    Of a row's other figures, only its `cardinality` is kept then.
+    """
+    sized = statistics.withColumn("size_bytes", F.expr(COLUMN_SIZE))
+    if not by_file:
+        return first_per_key(sized, COLUMN_KEY, ["statistic_id"])
+    # Spark picks a struct with one sort, where separate numbers would fill two hash tables in the same task.
+    place = [*COLUMN_KEY, "statistic_id"]
+    gathered = sized.repartition("file_id").select(*place, F.struct("cardinality", "size_bytes").alias("figures"))
+    return first_per_key(gathered, COLUMN_KEY, ["statistic_id"]).select(*place, "figures.*")
 
 
 def model_sizes(statistics: DataFrame) -> DataFrame:
@@ -64,21 +78,35 @@ def storage_by_folder(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def largest_columns(spark: SparkSession, catalog_dir: str, top: int = 5) -> DataFrame:
     """The `top` columns that take the most memory in each model, with their share of it."""
-    sizes = column_sizes(open_catalog(spark, catalog_dir).read(STATISTICS))
-    totals = sizes.groupBy("file_id").agg(total_bytes("size_bytes").alias("model_bytes"))
-    # Spark applies the limit before the shuffle, so a task sends on at most `top` rows per file.
-    by_size = Window.partitionBy("file_id").orderBy(F.desc("size_bytes"), "statistic_id")
+    statistics = open_catalog(spark, catalog_dir).read(STATISTICS).where("file_id IS NOT NULL")
+    huge = statistics.groupBy("file_id").count().where(F.col("count") > MAX_GATHERED_ROWS).select("file_id")
+    huge = broadcast_if_few(checkpoint(huge))
+
+    gathered = column_sizes(statistics.join(huge, "file_id", "anti"), by_file=True)
+    whole_file = _by_size().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = gathered.withColumn("model_bytes", F.sum("size_bytes").over(whole_file).try_cast("bigint"))
+
+    spread = column_sizes(statistics.join(huge, "file_id", "semi"))
+    totals = spread.groupBy("file_id").agg(total_bytes("size_bytes").alias("model_bytes"))
+    # Spark applies the limit before the shuffle, so a task sends on at most `top` rows of a huge file.
+    return union_all([_largest(gathered, top), _largest(spread, top).join(totals, "file_id")]).selectExpr(
+        *("file_id", "position", "table_name", "column_name", "cardinality"),
+        "try_cast(size_bytes AS bigint) AS size_bytes",
+        "try_divide(double(size_bytes), model_bytes) AS share",
+        "try_divide(double(running_bytes), model_bytes) AS running_share",
+    )
+
+
+def _by_size() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy(F.desc("size_bytes"), "statistic_id")
+
+
+def _largest(sizes: DataFrame, top: int) -> DataFrame:
+    """Each file's `top` largest columns, with their `position` and the `running_bytes` up to there."""
     return (
-        sizes.withColumn("position", F.row_number().over(by_size))
+        sizes.withColumn("position", F.row_number().over(_by_size()))
         .where(F.col("position") <= top)
-        .withColumn("running_bytes", F.sum("size_bytes").over(by_size))
-        .join(totals, "file_id")
-        .selectExpr(
-            *("file_id", "position", "table_name", "column_name", "cardinality"),
-            "try_cast(size_bytes AS bigint) AS size_bytes",
-            "try_divide(double(size_bytes), model_bytes) AS share",
-            "try_divide(double(running_bytes), model_bytes) AS running_share",
-        )
+        .withColumn("running_bytes", F.sum("size_bytes").over(_by_size()))
     )
 
 

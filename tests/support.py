@@ -96,3 +96,16 @@ def executed_plans(spark, action) -> list[str]:
     while runs.hasNext() and (run := runs.next()).executionId() > before:
         plans.append(run.physicalPlanDescription())
     return plans
+
+
+def shuffle_written(rows: DataFrame, unit: str) -> list[int]:
+    """Compute the rows, and give the "Bytes" or "Records" that each shuffle of their plan wrote."""
+
+    def below(plan) -> list[int]:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = [plan.metrics().apply(f"shuffle{unit}Written").value()] if plan.nodeName() == "Exchange" else []
+        return sum((below(plan.children().apply(at)) for at in range(plan.children().size())), own)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

@@ -16,7 +16,8 @@ from cataloom.operators import frontiers, ordering, similarity, traversal
 from cataloom.operators.components import connected_components
 from cataloom.operators.groups import with_group_totals
 from cataloom.operators.ids import new_id
-from tests.support import assert_matches_sql, bag, write_tables
+from cataloom.plans.models import memory
+from tests.support import assert_matches_sql, bag, run_sql, shuffle_written, write_tables
 
 
 @pytest.fixture
@@ -60,6 +61,27 @@ def test_ordered_reports_across_many_blocks(spark, odd_dir, configure, monkeypat
     assert_matches_sql(getattr(jobs, name)(spark, odd_dir), name, odd_dir)
 
 
+def test_the_largest_columns_of_ordinary_files_take_one_shuffle_of_their_rows(spark, tmp_path):
+    rows = [{"file_id": n // 20, "column_name": f"c{n}", "total_size_bytes": n} for n in range(2000)]
+    largest = jobs.largest_columns(spark, write_tables(tmp_path, catalog_statistics=rows))
+    assert shuffle_written(largest, "Records") == [2000]
+
+
+@pytest.mark.parametrize("most_gathered", [0, 100])
+def test_a_huge_file_is_reduced_before_the_shuffle_and_odd_rows_rank_alike(spark, tmp_path, monkeypatch, most_gathered):
+    monkeypatch.setattr(memory, "MAX_GATHERED_ROWS", most_gathered)
+    names = [None, *"abcdefg"]
+    files = [1] * 1000 + [2] * 20 + [None] * 3
+    rows = [
+        {"statistic_id": n, "file_id": file_id, "column_name": names[n % 8], "data_size_bytes": n % 5 or None}
+        for n, file_id in enumerate(files)
+    ]
+    folder = write_tables(tmp_path, catalog_statistics=rows * 2 + [{"statistic_id": -1, "file_id": 3}])
+    largest = jobs.largest_columns(spark, folder)
+    assert max(shuffle_written(largest, "Records")) < 100
+    assert bag(largest) == bag(run_sql("FROM $largest_columns WHERE file_id IS NOT NULL", folder)[1])
+
+
 def test_new_ids_are_unique_and_independent_of_partitioning(skewed):
     ids = [bag(rows.select("id", new_id("id", above=70))) for rows in (skewed, skewed.repartition(3, "x"))]
     assert ids[0] == ids[1]
