@@ -30,6 +30,9 @@ CROWDED_SHARE = 0.75
 THINNINGS = (1, 4, 16)
 SUBSETS_PER_THINNING = 16
 
+# Text compresses by about a third and 8-byte hashes hardly do, so words below this size are cheaper to shuffle as text.
+SHORT_WORD_BYTES = 12
+
 _TERMS = r"array_distinct(array_remove(split(lower(text), r'[^\p{L}\p{M}\p{N}]+'), ''))"
 
 
@@ -63,15 +66,15 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, seed: int = 0, ids_are_uni
     `identified`, unless the caller knows that `ids_are_unique`. Other columns are ignored.
     """
     docs = ids_and_texts(docs) if ids_are_unique else identified(ids_and_texts(docs))
-    # The text's digest rides along as the first word, so that each text is read only once.
-    words = docs.selectExpr("doc_id", f"posexplode(concat(array(sha2(text, 256)), {_TERMS})) AS (place, word)")
-    known = words.join(broadcast_if_few(lexicon), F.xxhash64("word") == F.col("term"), "left")
-    known = known.selectExpr(
-        "doc_id",
-        "term",
-        "if(place = 0, word, NULL) AS digest",
-        "if(place > 0 AND term IS NULL, xxhash64(word), NULL) AS other",
+    shared = broadcast_if_few(lexicon)
+    # A broadcast join keeps the partitioning, so documents that are dealt out first need no shuffle to be regrouped.
+    hashes = _hashed_words(docs, deal_out=shared is not lexicon).select(
+        "doc_id", "text_sha256", F.posexplode_outer("hashes").alias("place", "hash")
     )
+    # The text's digest rides along with the first word, so that each text is read only once.
+    words = hashes.selectExpr("doc_id", "hash", "if(place > 0, NULL, text_sha256) AS digest")
+    known = words.join(shared, F.col("hash") == F.col("term"), "left")
+    known = known.selectExpr("doc_id", "term", "digest", "if(term IS NULL, hash, NULL) AS other")
     gathered = known.groupBy("doc_id").agg(
         F.collect_list("digest")[0].alias("text_sha256"),
         F.size(F.collect_list("term")).alias("n_terms"),
@@ -92,6 +95,23 @@ def likeness(fingerprint: str | Column, other: str | Column) -> Column:
     return F.size(F.filter(pairs, lambda same: same)) / F.size(F.array_compact(pairs))
 
 
+def _hashed_words(docs: DataFrame, deal_out: bool) -> DataFrame:
+    """Per document its `text_sha256` and the `hashes` of its terms; with `deal_out`, partitioned by `doc_id`."""
+    texts = docs.selectExpr("doc_id", "sha2(text, 256) AS text_sha256", f"{_TERMS} AS words")
+    hashes = F.expr("transform(words, word -> xxhash64(word))")
+    if not deal_out:
+        return texts.withColumn("hashes", hashes)
+    line = F.array_join("words", " ")
+    is_short = F.octet_length(line) / SHORT_WORD_BYTES < F.size("words")
+    return (
+        texts.withColumns({"line": F.when(is_short, line), "hashes": F.when(~is_short, hashes)})
+        .drop("words")
+        .repartition("doc_id")
+        .withColumn("words", F.split("line", " "))
+        .withColumn("hashes", F.coalesce("hashes", hashes))
+    )
+
+
 def _surplus_of_crowds(terms: DataFrame, frequent: DataFrame) -> DataFrame:
     """Per `frequent` term, its `surplus`: all but one of the documents in crowds that hold it."""
     frequent = broadcast_if_few(frequent.selectExpr("term AS frequent"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cataloom.llm.fingerprints import build_lexicon, fingerprints, likeness
 from cataloom.operators import groups
 from tests.llm.corpora import documents, edited, prose, tangled_texts, uses_python, with_unruly_ids
-from tests.support import bag
+from tests.support import bag, shuffle_written
 
 
 def likeness_to_first(docs, lexicon):
@@ -80,6 +80,26 @@ def test_a_text_without_lexicon_terms_is_compared_by_all_its_terms(spark):
     assert respelled == 1 > touched > 0.7 and unrelated == [0, 0, 0]
 
 
+@pytest.mark.parametrize("spelling, most_bytes", [("string", 7), ("md5", 9)])
+def test_a_term_is_shuffled_as_its_word_or_its_hash_whichever_is_shorter(spark, spelling, most_bytes):
+    lexicon = spark.range(50_000).selectExpr(f"xxhash64({spelling}(string(id))) AS term")
+    words = f"transform(sequence(0, 999), n -> {spelling}(string(pmod(hash(id, n), 50000))))"
+    # Like those of a stored table, and unlike a range's own, these ids come in no partitioning that Spark knows.
+    docs = spark.range(200).selectExpr("id + 1 AS doc_id", f"array_join({words}, ' ') AS text")
+    prints = fingerprints(docs, lexicon, ids_are_unique=True)
+    assert sum(shuffle_written(prints, "Bytes")) < most_bytes * 200 * 1000
+    distinct_words = docs.selectExpr("doc_id", "size(array_distinct(split(text, ' ')))")
+    assert bag(prints.select("doc_id", "n_terms")) == bag(distinct_words)
+
+
+def test_odd_texts_and_ids_get_the_same_fingerprints_whether_or_not_the_lexicon_is_broadcast(spark, monkeypatch):
+    docs = documents(spark, with_unruly_ids(dict(enumerate(tangled_texts(5)))))
+    lexicon = build_lexicon(docs)
+    expected = bag(fingerprints(docs, lexicon))
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    assert bag(fingerprints(docs, lexicon)) == expected
+
+
 def test_no_rows_and_no_python(spark):
     none, few = documents(spark, []), documents(spark, [(1, "a b"), (2, None)])
     assert fingerprints(none, build_lexicon(none)).count() == 0
